@@ -116,9 +116,9 @@ def require_columns(rows: DataFrame, names: Sequence[str], table: str) -> DataFr
     return rows.selectExpr(*(f"{quoted(spelling[name.lower()])} AS {quoted(name)}" for name in names))
 
 
-def require_layout(rows: DataFrame, names: Sequence[str], table: str) -> None:
-    """The table has exactly these columns, in this order."""
-    found, wanted = [name.lower() for name in rows.columns], [name.lower() for name in names]
+def require_layout(columns: Sequence[str], names: Sequence[str], table: str) -> None:
+    """A table's columns are exactly these, in this order."""
+    found, wanted = [name.lower() for name in columns], [name.lower() for name in names]
     if found != wanted:
         detail = sorted(set(found) ^ set(wanted)) or "their order"
         raise ValidationError(f"The {len(found)} columns of {table} differ from the {len(wanted)} expected in {detail}")

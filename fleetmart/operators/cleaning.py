@@ -29,8 +29,9 @@ def in_cohort(column: str, code: str) -> Column:
 def keep_unrepeated(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The keys and values of the rows that are alone with their key. No copy of a repeat wins.
 
-    An aggregation, not a window: the copies of a hot key collapse before the shuffle.
+    An aggregation, not a window: the copies of a hot key collapse before the shuffle. The values
+    travel as one struct, which Spark copies without decoding them.
     """
-    carried = [F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in values]
+    carried = [F.expr(f"first(struct({', '.join(map(quoted, values))})) AS _values")] if values else []
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), *carried)
-    return groups.where(F.col("_copies") == 1).drop("_copies")
+    return groups.where(F.col("_copies") == 1).select(*keys, *(["_values.*"] if values else []))

@@ -3,24 +3,29 @@
 For a window of N days, the current window ends on the row's day and the previous window is the
 N days before it. Missing days are not filled in, nulls are skipped, and no later day is read.
 
-The windows overlap, so their edges cut the past into a few bands of ages: 7, 14 and 30 days give
-[0, 7), [7, 14), [14, 28), [28, 30) and [30, 60). Each band is summed once and every window is
-put together from bands. A band is summed afresh rather than as a difference of running totals,
-so one enormous reading cannot blur the means after it, and a row's features do not depend on
-how much older history was read.
+Each window is summed on its own and not as a difference of running totals. One enormous reading
+therefore cannot blur the means after it, and a row's features do not depend on how much older
+history was read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.sql_text import quoted
 
-FEATURE_KINDS = ("mean", "count", "prev_count", "mean_valid", "mean_shift", "mean_shift_valid")
+# The kinds of feature and their types, in table order.
+FEATURE_KINDS = {
+    "mean": "double",
+    "count": "bigint",
+    "prev_count": "bigint",
+    "mean_valid": "int",
+    "mean_shift": "double",
+    "mean_shift_valid": "int",
+}
 
 _SALTS = 64
 
@@ -47,11 +52,9 @@ def rolling_features(
     All measures share one shuffle, one sort and one window operator, and no entity holds more
     rows than the calendar has days.
     """
-    prepared = days.selectExpr(
-        "*", f"unix_date({quoted(day)}) AS _day", *(f"CAST({name} AS DOUBLE) AS {name}__value" for name in measures)
-    )
-    totals = {name: (f"sum({name}__value)", f"count({name}__value)") for name in measures}
-    return _from_bands(_sum_bands(prepared, days.columns, entity, totals, windows), days.columns, measures, windows)
+    totals = _window_totals(measures, windows, "count(_{})", _frame(entity, day))
+    kept = [quoted(name) for name in days.columns]
+    return _as_numbers(days, measures).selectExpr(*kept, *totals).selectExpr(*kept, *_features(measures, windows))
 
 
 def rolling_features_of_readings(
@@ -64,75 +67,75 @@ def rolling_features_of_readings(
 ) -> DataFrame:
     """Add the features to readings of which an entity may have any number per day. All count.
 
-    The window runs over daily subtotals, which are then joined back. Subtotals and join are
-    salted by ``row_key``: a crowded day is split over many tasks, while an ordinary day has just
-    the one salt that its reading drew, so nothing is replicated.
+    The windows run over daily subtotals, which are then joined back. The join is salted by
+    ``row_key``, and a day's totals are repeated only for the salts that its readings drew: a
+    crowded day is split over many tasks, while an ordinary day stays a single row.
     """
-    keys = [*entity, day, "_salt"]
-    salted = readings.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(_SALTS)))
+    keys = [*entity, day]
+    salted = readings.withColumn("_salt", F.pmod(F.hash(*row_key), F.lit(_SALTS)))
     subtotals = salted.groupBy(*keys).agg(
-        *(F.sum(F.col(name).cast("double")).alias(f"{name}__sum") for name in measures),
-        *(F.count(name).alias(f"{name}__count") for name in measures),
+        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
+        *(F.sum(F.col(name).cast("double")).alias(f"_{name}") for name in measures),
+        *(F.count(name).alias(f"_{name}_count") for name in measures),
     )
-    totals = {name: (f"sum({name}__sum)", f"sum({name}__count)") for name in measures}
-    bands = _sum_bands(subtotals.withColumn("_day", F.unix_date(day)), keys, entity, totals, windows)
-    features = _from_bands(bands, keys, measures, windows)
-    return salted.join(features, keys).select(*readings.columns, *features.columns[len(keys):])
+    totals = subtotals.selectExpr(*keys, "_salts", *_window_totals(measures, windows, "sum(_{}_count)", _frame(entity, day)))
+    drawn = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
+    joined = salted.join(totals.withColumn("_salt", F.explode_outer(drawn)), [*keys, "_salt"])
+    return joined.selectExpr(*map(quoted, readings.columns), *_features(measures, windows))
 
 
 def latest_features(
     days: DataFrame, keys: Sequence[str], age: str, measure: str, windows: Sequence[int], **extra: Column
 ) -> DataFrame:
     """One row per key: the value and the features of its day of ``age`` 0, and any extra aggregates."""
-    bands = []
-    for start, end in _bands(windows):
-        value = F.when(F.col(age).between(start, end - 1), F.col(measure).cast("double"))
-        bands += [F.sum(value).alias(f"{measure}__sum{start}"), F.count(value).alias(f"{measure}__count{start}")]
-    latest = F.max(F.when(F.col(age) == 0, F.col(measure))).alias(measure)
-    totals = days.groupBy(*keys).agg(latest, *bands, *(value.alias(name) for name, value in extra.items()))
-    return _from_bands(totals, [*keys, *extra, measure], [measure], windows)
-
-
-def _bands(windows: Sequence[int]) -> list[tuple[int, int]]:
-    return list(pairwise(sorted({0, *windows, *(2 * days for days in windows)})))
 
+    def of_ages(youngest: int, oldest: int) -> str:
+        return f"FILTER (WHERE {quoted(age)} BETWEEN {youngest} AND {oldest})"
 
-def _sum_bands(
-    rows: DataFrame, keep: Sequence[str], entity: Sequence[str], totals: dict[str, tuple[str, str]], windows: Sequence[int]
-) -> DataFrame:
-    """Evaluate each measure's (sum, count) aggregates over every band of ages."""
-    series = f"PARTITION BY {', '.join(map(quoted, entity))} ORDER BY _day"
-    columns = []
-    for start, end in _bands(windows):
-        frame = f"OVER ({series} RANGE BETWEEN {end - 1} PRECEDING AND {start} PRECEDING)"
-        for name, (total, count) in totals.items():
-            columns += [f"{total} {frame} AS {name}__sum{start}", f"{count} {frame} AS {name}__count{start}"]
-    return rows.selectExpr(*map(quoted, keep), *columns)
-
-
-def _from_bands(rows: DataFrame, keep: Sequence[str], measures: Sequence[str], windows: Sequence[int]) -> DataFrame:
-    """Combine the band columns into each measure's features."""
-
-    def window(name: str, start: int, end: int) -> tuple[str, str]:
-        bands = [band for band, _ in _bands(windows) if start <= band < end]
-        total, count = (" + ".join(f"coalesce({name}__{part}{band}, 0)" for band in bands) for part in ("sum", "count"))
-        return f"try_divide({total}, {count})", count
-
-    columns = []
-    for name in measures:
-        features = {}
-        for days in windows:
-            mean, count = window(name, 0, days)
-            previous_mean, previous_count = window(name, days, 2 * days)
-            features[days] = {
-                "mean": mean,
-                "count": count,
-                "prev_count": previous_count,
-                "mean_valid": f"CAST({count} > 0 AS INT)",
-                "mean_shift": f"{mean} - {previous_mean}",
-                "mean_shift_valid": f"CAST({count} > 0 AND {previous_count} > 0 AS INT)",
-            }
-        columns += [
-            f"{features[days][kind]} AS {feature_name(name, kind, days)}" for kind in FEATURE_KINDS for days in windows
-        ]
-    return rows.selectExpr(*map(quoted, keep), *columns)
+    totals = _as_numbers(days, [measure]).groupBy(*keys).agg(
+        *(value.alias(name) for name, value in extra.items()),
+        F.max(F.when(F.col(age) == 0, F.col(measure))).alias(measure),
+        *map(F.expr, _window_totals([measure], windows, "count(_{})", of_ages)),
+    )
+    return totals.selectExpr(*keys, measure, *_features([measure], windows), *extra)
+
+
+def _as_numbers(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", *(f"CAST({name} AS DOUBLE) AS _{name}" for name in measures))
+
+
+def _frame(entity: Sequence[str], day: str) -> Callable[[int, int], str]:
+    series = f"PARTITION BY {', '.join(map(quoted, entity))} ORDER BY {quoted(day)}"
+    return lambda youngest, oldest: f"OVER ({series} RANGE BETWEEN {oldest} PRECEDING AND {youngest} PRECEDING)"
+
+
+def _window_totals(
+    measures: Sequence[str], windows: Sequence[int], count: str, of_ages: Callable[[int, int], str]
+) -> list[str]:
+    """Each measure's sum and ``count`` in every window, whose days ``of_ages`` picks."""
+    totals = []
+    for days in windows:
+        for when, ages in (("now", of_ages(0, days - 1)), ("before", of_ages(days, 2 * days - 1))):
+            for name in measures:
+                totals.append(f"sum(_{name}) {ages} AS _{name}_sum_{when}{days}")
+                totals.append(f"{count.format(name)} {ages} AS _{name}_count_{when}{days}")
+    return totals
+
+
+def _features(measures: Sequence[str], windows: Sequence[int]) -> list[str]:
+    """The feature columns, from the columns of ``_window_totals``. An empty window's sum is null."""
+    mean, previous_mean = "_{m}_sum_now{n} / _{m}_count_now{n}", "_{m}_sum_before{n} / _{m}_count_before{n}"
+    templates = {
+        "mean": mean,
+        "count": "_{m}_count_now{n}",
+        "prev_count": "coalesce(_{m}_count_before{n}, 0L)",
+        "mean_valid": "int(_{m}_sum_now{n} IS NOT NULL)",
+        "mean_shift": f"{mean} - {previous_mean}",
+        "mean_shift_valid": "int(_{m}_sum_now{n} IS NOT NULL AND _{m}_sum_before{n} IS NOT NULL)",
+    }
+    return [
+        f"{templates[kind].format(m=name, n=days)} AS {feature_name(name, kind, days)}"
+        for name in measures
+        for kind in FEATURE_KINDS
+        for days in windows
+    ]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from fleetmart.plans.telemetry.queries import land_archives
 from fleetmart.plans.telemetry.reports import identified
 from fleetmart.schemas.telemetry import DATASETS, DRIVE, DRIVE_DAY, RECORD_KEY
 from fleetmart.sources.relations import read_table, use_all_cores
-from fleetmart.sources.store import Store
+from fleetmart.sources.store import Snapshot, Store
 from fleetmart.sources.workspace import materialize
 
 TRIAL_SCOPE = Scope(date(2019, 1, 1), date(2019, 1, 31), drive_limit=100)
@@ -72,15 +75,20 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, inputs = Store.scratch(spark), _inputs(spark, data_dir)
     published = _built(store, FEATURE_TABLES[FULL], build_features(store, inputs), inputs)
-    counts = ", ".join(name for name in ALL_FEATURES.features() if "_count_" in name)
-    return published.selectExpr(*_EXCERPT, f"aggregate(array({counts}), 0L, (total, n) -> total + n) AS count_total")
+    counts, excerpt = [name for name in ALL_FEATURES.features() if "_count_" in name], _EXCERPT
+
+    def with_total(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.select(excerpt).append_column("count_total", reduce(pc.add, batch.select(counts).columns))
+
+    batches = store.batches(published, [*excerpt, *counts])
+    return batches.map(with_total, batches.schema[: len(excerpt)].add("count_total", "long")).to_frame()
 
 
 def feature_build_bounded(spark: SparkSession, data_dir: str, scope: Scope = TRIAL_SCOPE) -> DataFrame:
     """Try the build on a date range and a limited number of drives; return an excerpt of its stage."""
     store, inputs = Store.scratch(spark), _inputs(spark, data_dir, scope)
     result = build_features(store, inputs, BuildOptions(scope))
-    return _built(store, stage_name(FULL, result.run_id), result, inputs).selectExpr(*_EXCERPT)
+    return store.read(_built(store, stage_name(FULL, result.run_id), result, inputs).select(_EXCERPT))
 
 
 def feature_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +102,7 @@ def archives_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer from the ZIP files on; return the published reallocated-sector families."""
     store = Store.scratch(spark)
     result = run_all_layers(store, land_archives(spark, data_dir, list(DATASETS.values())))
-    return _built(store, FEATURE_TABLES[FULL], result, warehouse_inputs(store)).selectExpr(*_EXCERPT)
+    return store.read(_built(store, FEATURE_TABLES[FULL], result, warehouse_inputs(store)).select(_EXCERPT))
 
 
 def feature_daily_refresh(spark: SparkSession, data_dir: str, cutoff: date = REFRESH_CUTOFF) -> DataFrame:
@@ -115,10 +123,10 @@ def _inputs(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> Featu
     return FeatureInputs.from_typed(readings.where(scope.context_dates(ALL_FEATURES)), failures, ALL_FEATURES)
 
 
-def _built(store: Store, name: str, result: BuildResult, inputs: FeatureInputs) -> DataFrame:
+def _built(store: Store, name: str, result: BuildResult, inputs: FeatureInputs) -> Snapshot:
     """The table that a build stored; an empty one if it had no input. Any other failure is raised."""
     if result.error is None:
-        return store.read(name)
+        return store.tables()[name]
     if isinstance(result.error, EmptyInputError):
-        return table.feature_table(inputs.days.limit(0), inputs.failures, ALL_FEATURES)
+        return store.stage_batches(name, table.feature_batches(inputs.days.limit(0), inputs.failures, ALL_FEATURES))
     raise result.error

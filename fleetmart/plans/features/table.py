@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from fleetmart.errors import ValidationError
 from fleetmart.functions.dates import within_dates
 from fleetmart.operators.labels import horizon_labels
+from fleetmart.operators.wide_windows import rolling_feature_batches
 from fleetmart.operators.windows import rolling_features
-from fleetmart.plans.features.spec import FeatureSpec
+from fleetmart.plans.features.spec import IDENTITY, FeatureSpec
+from fleetmart.session import shuffle_partitions
+from fleetmart.sources.columnar import Batches
 
 
 @dataclass(frozen=True)
@@ -57,20 +60,31 @@ def labelled_days(days: DataFrame, failures: DataFrame, spec: FeatureSpec) -> Da
 
 
 def feature_table(days: DataFrame, failures: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The full table for the given cohort days.
+    """The table for the given cohort days, from Spark's own windows. The rows are shuffled once.
 
-    The rows are shuffled once, by drive, while they are still narrow. The partition count is
-    fixed, because adaptive execution would size it for those rows and not for the result, which
-    is nearly twenty times as wide.
+    Columns that the caller does not select are not computed.
     """
-    partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labelled = labelled_days(days.repartition(partitions, "ssd_key"), failures, spec)
+    labelled = labelled_days(_by_drive(days), failures, spec)
     featured = rolling_features(labelled, ["ssd_key"], "observation_date", spec.measures(), spec.windows)
     return featured.selectExpr(*spec.columns())
 
 
+def feature_batches(days: DataFrame, failures: DataFrame, spec: FeatureSpec, scope: Scope = Scope()) -> Batches:
+    """The same table as Arrow batches, for storing it in its full width, cut to the scope's dates."""
+    packed = days.selectExpr(*IDENTITY, f"struct({', '.join(spec.measures())}) AS measures")
+    labelled = labelled_days(_by_drive(packed), failures, spec)
+    return rolling_feature_batches(
+        labelled, "ssd_key", "observation_date", "measures", spec.windows, spec.columns(), scope.output_dates()
+    )
+
+
 def label_balance(labelled: DataFrame) -> DataFrame:
     """Rows and drives per year of observation and label status."""
     return labelled.groupBy(F.year("observation_date").alias("observation_year"), "label_status").agg(
         F.count("*").alias("row_count"), F.count_distinct("ssd_key").alias("drive_count")
     )
+
+
+def _by_drive(days: DataFrame) -> DataFrame:
+    """Adaptive execution would size the partitions for these narrow rows and not for their features."""
+    return days.repartition(shuffle_partitions(days.sparkSession), "ssd_key")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.plans.features.cohort import cohort_days, cohort_failures
 from fleetmart.plans.features.queries import typed_fleet
-from fleetmart.plans.features.spec import ALL_FEATURES, FeatureSpec
-from fleetmart.plans.features.table import feature_table
+from fleetmart.plans.features.spec import ALL_FEATURES, FEATURE_TABLES, FULL, FeatureSpec
+from fleetmart.plans.features.table import feature_batches, feature_table
 from fleetmart.plans.prediction import models
 from fleetmart.plans.prediction.selection import select_features
 from fleetmart.sources.store import Store
@@ -40,9 +40,16 @@ def representation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each of the 836 feature columns whether it earns a place in the model, and why."""
-    return select_features(_features(spark, data_dir, ALL_FEATURES))
+    store, name = Store.scratch(spark), FEATURE_TABLES[FULL]
+    features = feature_batches(*_days_and_failures(spark, data_dir, ALL_FEATURES), ALL_FEATURES)
+    store.commit({name: store.stage_batches(name, features)})
+    return select_features(store, name)
 
 
 def _features(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
+    return feature_table(*_days_and_failures(spark, data_dir, spec), spec)
+
+
+def _days_and_failures(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> tuple[DataFrame, DataFrame]:
     readings, failures = typed_fleet(spark, data_dir)
-    return feature_table(cohort_days(readings, spec.measures()), cohort_failures(failures), spec)
+    return cohort_days(readings, spec.measures()), cohort_failures(failures)

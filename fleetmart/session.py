@@ -6,12 +6,10 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,38 +18,53 @@ SQL_DEFAULTS = {
     # Equal branches of a union then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
+# On one machine the inputs are small, and they should still be split at every row group.
+LOCAL_SQL_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """The session, with the library's SQL defaults filled in wherever it has made no choice itself."""
+    for key, value in (SQL_DEFAULTS | (LOCAL_SQL_DEFAULTS if is_local(spark) else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def build_session(
     app_name: str = "fleetmart", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Settings made by the cluster or the caller win over the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    conf.setIfMissing("spark.ui.enabled", "false")
-    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
-    if master:
-        conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
-        if not chosen.contains(key) and not conf.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    """Start or join a session. Without ``master`` it runs wherever it was submitted."""
+    base = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    builder = SparkSession.builder.appName(app_name).config(map={**base, **(settings or {})})
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A single-machine session sized so that small files still keep every core busy."""
+    """A single-machine session."""
     local = {
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
         "-XX:ReservedCodeCacheSize=768m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
     }
     return build_session(master=f"local[{cores}]", settings={**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The task count for a step whose cost adaptive execution cannot see from the size of its input."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 

@@ -28,7 +28,9 @@ from fleetmart.functions.dates import within_dates
 from fleetmart.functions.parsing import parse_compact_date
 from fleetmart.operators.sets import union_all
 from fleetmart.schemas.telemetry import Dataset
-from fleetmart.sources.landing import list_files, open_file, ship_with_tasks
+from fleetmart.session import shuffle_partitions
+from fleetmart.sources.landing import list_files
+from fleetmart.sources.task_files import open_file, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -133,9 +135,8 @@ def read_archive_csv(members: DataFrame, datasets: Sequence[Dataset], with_recor
         if rows:
             yield _as_batch(rows)
 
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = members.repartition(tasks, "uri", "position").sortWithinPartitions("uri", "position")
-    return spread.mapInArrow(read, _CONTENT_SCHEMA)
+    spread = members.repartition(shuffle_partitions(members.sparkSession), "uri", "position")
+    return spread.sortWithinPartitions("uri", "position").mapInArrow(read, _CONTENT_SCHEMA)
 
 
 def check_csv_contract(contents: DataFrame) -> DataFrame:

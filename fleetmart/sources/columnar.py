@@ -1,0 +1,88 @@
+"""Tables too wide for Spark's row format, kept as Arrow batches inside the tasks.
+
+Spark turns columns into rows to run a function and again to write Parquet. With many hundreds of
+columns those conversions miss the CPU caches and cost far more than the work between them.
+``Batches`` is ``mapInArrow`` with the Parquet scan before it or the write after it done in the
+same task, so only narrow rows ever cross into the JVM.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fleetmart.sources.task_files import create_file, open_file, reachable, run_tasks, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Transform = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+# Rows per batch and Parquet row group: about 200 MB of memory at 850 columns.
+BATCH_ROWS = 32768
+
+
+@dataclass(frozen=True)
+class Batches:
+    """The rows that ``transform`` makes of each partition of ``source``. Nothing runs until they are used."""
+
+    source: DataFrame
+    transform: Transform
+    schema: StructType
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Batches:
+        """Any DataFrame's rows."""
+        return cls(rows, iter, rows.schema)
+
+    @classmethod
+    def of_files(cls, rows: DataFrame, files: Iterable[str]) -> Batches:
+        """The same for rows that are exactly those of some Parquet files, read by one task per file."""
+        names, uris = rows.columns, sorted(map(unquote, files))
+        if not uris or not reachable(uris[0]):
+            return cls.of(rows)
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                with open_file(uris[number]) as stream:
+                    yield from pq.ParquetFile(stream).iter_batches(BATCH_ROWS, columns=names, use_threads=False)
+
+        return cls(rows.sparkSession.range(len(uris), numPartitions=len(uris)), read, rows.schema)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.names
+
+    def map(self, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | None = None) -> Batches:
+        """Apply a function to every batch. Give the schema if it changes."""
+        transform = self.transform
+        return Batches(self.source, lambda batches: map(step, transform(batches)), schema or self.schema)
+
+    def to_frame(self) -> DataFrame:
+        return self.source.mapInArrow(self.transform, self.schema)
+
+    def write(self, folder: str) -> None:
+        """Write one Parquet file per partition into a new folder, given by its full URI.
+
+        A file is named after its partition and appears only when complete, so a repeated task
+        replaces it. The source must therefore be partitioned alike in every attempt, as by a key.
+        """
+        if not reachable(folder):
+            self.to_frame().write.parquet(folder)
+            return
+        transform, schema = self.transform, to_arrow_schema(self.schema.toNullable())
+
+        def write_partition(batches: Iterable[pa.RecordBatch]) -> None:
+            name = f"part-{TaskContext.get().partitionId():05d}.parquet"
+            with create_file(folder, name) as stream, pq.ParquetWriter(stream, schema, store_schema=False) as writer:
+                for batch in transform(batches):
+                    writer.write_batch(pa.record_batch(batch.columns, schema=schema))
+
+        run_tasks(self.source, write_partition)

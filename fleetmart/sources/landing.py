@@ -1,74 +1,40 @@
-"""Landing folders: shared storage where source files wait, and how tasks open those files.
+"""Landing folders: shared storage where source files wait to be loaded.
 
 Spark's binary file source holds a whole file in one value, which rules out yearly archives of
-tens of gigabytes. Tasks therefore open files for random access through Arrow's file systems.
+tens of gigabytes. The readers therefore start from a listing, and their tasks open the files.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from uuid import uuid4
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.sources.folders import Folder
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need not install the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-ship_with_tasks(__name__)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a landed file for random access."""
-    files, path = _locate(uri)
-    return files.open_input_file(path)
+from fleetmart.sources.task_files import create_file, locate, run_tasks
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``uri`` of every file in a folder, empty files included."""
     uri = Folder(spark, folder).uri
-    files, path = _locate(uri)
-    names = [info.base_name for info in files.get_file_info(fs.FileSelector(path, allow_not_found=True)) if info.is_file]
-    listing = {"file_name": names, "uri": [f"{uri}/{name}" for name in names]}
-    return spark.createDataFrame(pa.table({column: pa.array(values, pa.string()) for column, values in listing.items()}))
+    files, path = locate(uri)
+    entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    listing = [{"file_name": entry.base_name, "uri": f"{uri}/{entry.base_name}"} for entry in entries if entry.is_file]
+    return spark.createDataFrame(pa.Table.from_pylist(listing, pa.schema({"file_name": pa.string(), "uri": pa.string()})))
 
 
 def land_files(blobs: DataFrame, folder: str) -> None:
-    """Unload a table of ``file_name``, ``content`` and optionally ``subfolder`` into real files.
-
-    Executors write the files. Each appears whole or not at all, so a retried task does no harm.
-    """
+    """Have the executors unload a table of ``file_name``, ``content`` and optionally ``subfolder``."""
     uri = Folder(blobs.sparkSession, folder).uri
 
-    def write(rows: Iterator[Row]) -> None:
-        files, root = _locate(uri)
-        for row in rows:
-            parts = [row[name] for name in ("subfolder", "file_name") if name in row]
-            if any(part in ("", ".", "..") or "/" in part for part in parts):
-                raise ValueError(f"Not a plain file name: {'/'.join(parts)}")
-            draft, target = f"{root}/_drafts/{uuid4().hex}", "/".join([root, *parts])
-            for path in (draft, target):
-                files.create_dir(path.rpartition("/")[0])
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(row.content)
-            files.move(draft, target)
-
-    blobs.foreachPartition(write)
-
+    def write(batches: Iterable[pa.RecordBatch]) -> None:
+        for blob in (blob for batch in batches for blob in batch.to_pylist()):
+            names = [blob[column] for column in ("subfolder", "file_name") if column in blob]
+            if any(name in ("", ".", "..") or "/" in name for name in names):
+                raise ValueError(f"Not a plain file name: {'/'.join(names)}")
+            with create_file(uri, "/".join(names)) as stream:
+                stream.write(blob["content"])
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI, whose path is not percent-encoded."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    files, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return files, f"{base.rstrip('/')}/{path}"
+    run_tasks(blobs, write)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.parsing import parse_clock_time, parse_double, parse_whole_number
 from fleetmart.functions.sql_text import any_of
-from fleetmart.sources.landing import open_file, ship_with_tasks
+from fleetmart.session import shuffle_partitions
+from fleetmart.sources.task_files import open_file, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -69,12 +70,11 @@ def read_conformed(footers: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         if pending:
             yield pa.concat_batches(pending)
 
-    tasks = int(footers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     carried = ", ".join(f"{name} {kind}, {name}__text string" for name, kind in fields.items())
     rows = (
         footers.where(F.col("row_groups") > 0)
         .select("file_name", "uri", F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group"))
-        .repartition(tasks, "uri", "row_group")
+        .repartition(shuffle_partitions(footers.sparkSession), "uri", "row_group")
         .mapInArrow(read, f"file_name string, damaged boolean, {carried}")
         .withColumns({name: F.coalesce(name, _FROM_TEXT[kind](F.col(f"{name}__text"))) for name, kind in fields.items()})
     )

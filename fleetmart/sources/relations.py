@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.errors import ValidationError
+from fleetmart.session import with_defaults
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``, be that a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table stored as ``<data_dir>/<name>.parquet``, be that a file or a folder.
+
+    Queries accept any session, so this is also where it gets the library's SQL defaults.
+    """
+    return with_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_relation(spark: SparkSession, table: str | None = None, query: str | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from fleetmart.errors import ValidationError
 from fleetmart.functions.sql_text import literal, quoted
 from fleetmart.operators.merge import matching_rows, other_rows, within_key_range
 from fleetmart.session import concurrently
+from fleetmart.sources.columnar import Batches
 from fleetmart.sources.folders import Folder
 from fleetmart.sources.workspace import work_folder
 
@@ -86,15 +87,31 @@ class Store:
 
     def read(self, table: str | Snapshot) -> DataFrame:
         """A committed table by name, or staged rows by their snapshot."""
-        return self._scan(self._snapshot(table) if isinstance(table, str) else table)
+        return self._scan(self._snapshot(table))
+
+    def batches(self, table: str | Snapshot, columns: Sequence[str] | None = None) -> Batches:
+        """The same rows as Arrow batches, for work on very many columns."""
+        snapshot = self._snapshot(table)
+        rows = self._scan(snapshot.select(columns) if columns else snapshot)
+        if snapshot.partition_by or self._format != PARQUET:
+            return Batches.of(rows)
+        replaced = set(snapshot.replaced_files)
+        return Batches.of_files(rows, [uri for uri in rows.inputFiles() if uri.rpartition("/write_id=")[2] not in replaced])
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write the full new contents of a table."""
-        folder = f"{name}/write_id={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        folder = _new_folder(name)
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         writer.save(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return Snapshot(dict(rows.dtypes), list(partition_by), [folder])
 
+    def stage_batches(self, name: str, batches: Batches) -> Snapshot:
+        """Write the full new contents of a very wide Parquet table."""
+        folder = _new_folder(name)
+        batches.write(f"{self.root}/{folder}")
+        columns = {field.name: field.dataType.simpleString() for field in batches.schema}
+        return Snapshot(columns, [], [folder] if self._folder.exists(folder) else [])
+
     def stage_append(self, name: str, rows: DataFrame) -> Snapshot:
         """Write rows to be added to a table, which need not exist yet."""
         stored = self._compatible(name, dict(rows.dtypes))
@@ -192,10 +209,10 @@ class Store:
             return {"version": 0, "tables": {}, "batches": {}}
         return json.loads(self._folder.read_text(f"_commits/{name}"))
 
-    def _snapshot(self, name: str) -> Snapshot:
-        snapshot = self.tables().get(name)
+    def _snapshot(self, table: str | Snapshot) -> Snapshot:
+        snapshot = self.tables().get(table) if isinstance(table, str) else table
         if snapshot is None:
-            raise ValidationError(f"{self.root} has no table {name}")
+            raise ValidationError(f"{self.root} has no table {table}")
         return snapshot
 
     def _compatible(self, name: str, columns: Mapping[str, str]) -> Snapshot | None:
@@ -215,9 +232,15 @@ class Store:
             rows = rows.where(_file_among(only_files))
         elif snapshot.replaced_files:
             rows = rows.where(~_file_among(snapshot.replaced_files))
+        if not with_file and [name for name in rows.columns if name != "write_id"] == list(snapshot.columns):
+            return rows.drop("write_id")
         return rows.selectExpr(*map(quoted, snapshot.columns), *([f"{_FILE} AS _file"] if with_file else []))
 
 
+def _new_folder(table: str) -> str:
+    return f"{table}/write_id={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+
+
 # A data file's name from its write id on. Spark applies filters on it while listing files.
 _FILE = "substring_index(_metadata.file_path, '/write_id=', -1)"
 

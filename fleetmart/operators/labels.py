@@ -16,9 +16,10 @@ def target_name(horizon: int) -> str:
     return f"target_{horizon}d"
 
 
-def label_columns(horizon: int) -> list[str]:
-    """The columns that ``horizon_labels`` adds."""
-    return ["first_failure_date", "last_seen_date", "days_to_failure", "label_status", target_name(horizon)]
+def label_columns(horizon: int) -> dict[str, str]:
+    """The columns that ``horizon_labels`` adds, with their types."""
+    dates = dict.fromkeys(["first_failure_date", "last_seen_date"], "date")
+    return dates | {"days_to_failure": "int", "label_status": "string", target_name(horizon): "int"}
 
 
 def failure_summary(failures: DataFrame, entity: Sequence[str]) -> DataFrame:

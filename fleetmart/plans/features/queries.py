@@ -15,7 +15,7 @@ from fleetmart.operators.windows import rolling_features_of_readings
 from fleetmart.plans.features import cohort, table
 from fleetmart.plans.features.audit import read_audit
 from fleetmart.plans.features.build import BuildOptions, BuildResult, build_features, stage_name
-from fleetmart.plans.features.end_to_end import run_all_layers, warehouse_inputs
+from fleetmart.plans.features.end_to_end import run_all_layers
 from fleetmart.plans.features.inputs import FeatureInputs
 from fleetmart.plans.features.refresh import describe_changes, refresh_features
 from fleetmart.plans.features.spec import ALL_FEATURES, FEATURE_TABLES, FULL, REALLOCATED_SECTORS
@@ -73,8 +73,8 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the full table's identity, reallocated-sector families and labels, and as a control
     total over all families the sum of each row's window counts.
     """
-    store, inputs = Store.scratch(spark), _inputs(spark, data_dir)
-    published = _built(store, FEATURE_TABLES[FULL], build_features(store, inputs), inputs)
+    store = Store.scratch(spark)
+    published = _built(store, FEATURE_TABLES[FULL], build_features(store, _inputs(spark, data_dir)))
     counts, excerpt = [name for name in ALL_FEATURES.features() if "_count_" in name], _EXCERPT
 
     def with_total(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -86,9 +86,9 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_build_bounded(spark: SparkSession, data_dir: str, scope: Scope = TRIAL_SCOPE) -> DataFrame:
     """Try the build on a date range and a limited number of drives; return an excerpt of its stage."""
-    store, inputs = Store.scratch(spark), _inputs(spark, data_dir, scope)
-    result = build_features(store, inputs, BuildOptions(scope))
-    return store.read(_built(store, stage_name(FULL, result.run_id), result, inputs).select(_EXCERPT))
+    store = Store.scratch(spark)
+    result = build_features(store, _inputs(spark, data_dir, scope), BuildOptions(scope))
+    return store.read(_built(store, stage_name(FULL, result.run_id), result).select(_EXCERPT))
 
 
 def feature_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def archives_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer from the ZIP files on; return the published reallocated-sector families."""
     store = Store.scratch(spark)
     result = run_all_layers(store, land_archives(spark, data_dir, list(DATASETS.values())))
-    return store.read(_built(store, FEATURE_TABLES[FULL], result, warehouse_inputs(store)).select(_EXCERPT))
+    return store.read(_built(store, FEATURE_TABLES[FULL], result).select(_EXCERPT))
 
 
 def feature_daily_refresh(spark: SparkSession, data_dir: str, cutoff: date = REFRESH_CUTOFF) -> DataFrame:
@@ -123,10 +123,10 @@ def _inputs(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> Featu
     return FeatureInputs.from_typed(readings.where(scope.context_dates(ALL_FEATURES)), failures, ALL_FEATURES)
 
 
-def _built(store: Store, name: str, result: BuildResult, inputs: FeatureInputs) -> Snapshot:
+def _built(store: Store, name: str, result: BuildResult) -> Snapshot:
     """The table that a build stored; an empty one if it had no input. Any other failure is raised."""
     if result.error is None:
         return store.tables()[name]
     if isinstance(result.error, EmptyInputError):
-        return store.stage_batches(name, table.feature_batches(inputs.days.limit(0), inputs.failures, ALL_FEATURES))
+        return Snapshot(ALL_FEATURES.types(), partition_by=(), folders=())
     raise result.error

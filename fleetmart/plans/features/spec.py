@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle
 
 from fleetmart.operators.labels import label_columns, target_name
-from fleetmart.operators.windows import feature_family, lookback_days
-from fleetmart.schemas.telemetry import COHORT_ATTRIBUTES
-
-IDENTITY = ("smart_daily_key", "ssd_key", "disk_id", "model_code", "observation_date_key", "observation_date")
+from fleetmart.operators.windows import FEATURE_KINDS, feature_family, lookback_days
+from fleetmart.schemas.telemetry import COHORT_ATTRIBUTES, MEASURE_TYPE
+
+IDENTITY = {
+    "smart_daily_key": "string",
+    "ssd_key": "string",
+    "disk_id": "bigint",
+    "model_code": "string",
+    "observation_date_key": "int",
+    "observation_date": "date",
+}
 
 # The published tables by representation: raw and normalised values, or only one of the two.
 FULL = "RN"
@@ -25,7 +33,7 @@ class FeatureSpec:
 
     @property
     def labels(self) -> list[str]:
-        return label_columns(self.horizon)
+        return list(label_columns(self.horizon))
 
     @property
     def target(self) -> str:
@@ -47,6 +55,11 @@ class FeatureSpec:
         """All columns of the representation's table, in order."""
         return [*IDENTITY, *self.features(representation), *self.labels]
 
+    def types(self) -> dict[str, str]:
+        """The full table's columns with their types."""
+        family = [MEASURE_TYPE, *(kind for kind in FEATURE_KINDS.values() for _ in self.windows)]
+        return IDENTITY | dict(zip(self.features(), cycle(family))) | label_columns(self.horizon)
+
 
 ALL_FEATURES = FeatureSpec()
 REALLOCATED_SECTORS = FeatureSpec(attributes=(5,))

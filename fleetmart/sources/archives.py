@@ -94,7 +94,7 @@ def list_members(archives: DataFrame) -> DataFrame:
     members = (
         archives.coalesce(cores)
         .mapInArrow(read_directories, f"{archives.schema.toDDL()}, paths array<string>")
-        .select(*ARCHIVE, "dated", "uri", F.posexplode_outer("paths").alias("position", "member_path"))
+        .select(*ARCHIVE, "dated", "uri", F.posexplode("paths").alias("position", "member_path"))
         .where(path.isNull() | (path.rlike(_CSV_PATH) & ~path.rlike(_HIDDEN_PATH)))
         .withColumn("member_date", day)
     )
@@ -155,12 +155,13 @@ def check_csv_contract(contents: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _member_paths(uri: str) -> list[str] | None:
+def _member_paths(uri: str) -> list[str | None]:
+    """The paths in a ZIP's directory; one null if it cannot be read."""
     with open_file(uri) as stream:
         try:
             return zipfile.ZipFile(stream).namelist()
         except _DAMAGED_ZIP:
-            return None
+            return [None]
 
 
 def _archive_contents(

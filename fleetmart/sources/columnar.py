@@ -40,7 +40,7 @@ class Batches:
     @classmethod
     def of(cls, rows: DataFrame) -> Batches:
         """Any DataFrame's rows."""
-        return cls(rows, iter, rows.schema)
+        return cls(rows, lambda batches: iter(batches), rows.schema)
 
     @classmethod
     def of_files(cls, rows: DataFrame, files: Iterable[str]) -> Batches:

@@ -9,10 +9,14 @@ from fleetmart.sources.store import FileFormat
 _WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READ = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
 _CHECK_HEADER = {"enforceSchema": "false"}
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # Reports tell null (nothing) from empty text (""). Spark does so only if its null marker is
 # some other text, so the reader is given one that no report holds.
-CSV_REPORTS = FileFormat("csv", _WRITE, _READ | _CHECK_HEADER | {"nullValue": "\0null"})
+CSV_REPORTS = FileFormat("csv", _WRITE | _MICROSECONDS, _READ | _CHECK_HEADER | {"nullValue": "\0null"})
 
 STAGED_FILES = "*.csv.gz"
 

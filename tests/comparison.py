@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -39,3 +40,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             row = int(np.argmin(same))
             key = actual.slice(row, 1).select(actual.column_names[:4]).to_pylist()[0]
             raise AssertionError(f"{name} differs in {(~same).sum()} rows, as at {key}: {left[row]} is not {right[row]}")
+
+
+def rows_of(frame, *columns: str) -> Counter:
+    """The rows of a DataFrame, or of some of its columns, as a multiset of tuples."""
+    return Counter(tuple(row.values()) for row in frame.select(*columns or frame.columns).toArrow().to_pylist())

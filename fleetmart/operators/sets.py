@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.records import checksum
+from fleetmart.functions.sql_text import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,15 +46,30 @@ def multiset_differences(expected: DataFrame, copies: Mapping[str, DataFrame], c
     )
 
 
+def same_rows(tables: Sequence[DataFrame], columns: Sequence[str]) -> bool:
+    """Whether the tables hold the same rows equally often, judged without shuffling any.
+
+    Each table is reduced to its row count and the sum of its rows' 64-bit checksums.
+    """
+    digests = union_all(
+        table.select(F.lit(index).alias("table"), checksum(columns).alias("checksum")) for index, table in enumerate(tables)
+    )
+    totals = digests.groupBy("table").agg(F.count("*"), F.sum(F.col("checksum").cast("decimal(38,0)"))).collect()
+    return len(totals) in (0, len(tables)) and len({total[1:] for total in totals}) <= 1
+
+
 def reconcile(whole: DataFrame, parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The keys at which the parts together differ from the whole, in either direction.
 
     It proves both that a union holds its sources and that a split has lost nothing. All columns
-    of the whole are compared, but only the keys and a checksum of the rest are shuffled.
+    of the whole are compared. Only if ``same_rows`` sees a difference are rows shuffled to find
+    it, and then just their keys and checksums.
     """
-    digest = [*keys, checksum([name for name in whole.columns if name not in keys]).alias("checksum")]
-    together = union_all(part.select(*digest) for part in (whole.limit(0), *parts))
-    return multiset_differences(whole.select(*digest), {"parts": together}, [*keys, "checksum"]).drop("variant")
+    together = union_all(part.selectExpr(*map(quoted, whole.columns)) for part in (whole.limit(0), *parts))
+    if same_rows([whole, together], whole.columns):
+        whole = together = whole.select(*keys).limit(0)
+    expected, found = (rows.select(*keys, checksum(whole.columns).alias("checksum")) for rows in (whole, together))
+    return multiset_differences(expected, {"parts": found}, [*keys, "checksum"]).drop("variant")
 
 
 def reconcile_load(staged: DataFrame, stored: DataFrame, keys: Sequence[str], hash_column: str) -> DataFrame:

@@ -27,7 +27,8 @@ FEATURE_KINDS = {
     "mean_shift_valid": "int",
 }
 
-_SALTS = 64
+# One salt for each bit of a positive bigint.
+_SALTS = 63
 
 
 def feature_name(measure: str, kind: str, days: int) -> str:
@@ -79,7 +80,8 @@ def rolling_features_of_readings(
         *(F.count(name).alias(f"_{name}_count") for name in measures),
     )
     totals = subtotals.selectExpr(*keys, "_salts", *_window_totals(measures, windows, "sum(_{}_count)", _frame(entity, day)))
-    drawn = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
+    several = f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
+    drawn = F.expr(f"if(bit_count(_salts) = 1, array(bit_count(_salts - 1)), {several})")
     joined = salted.join(totals.withColumn("_salt", F.explode_outer(drawn)), [*keys, "_salt"])
     return joined.selectExpr(*map(quoted, readings.columns), *_features(measures, windows))
 

@@ -1,8 +1,10 @@
 """ZIP archives of CSV files as DataFrames.
 
 Tasks first list each archive's directory. The members are then shuffled over the cluster, so a
-huge archive is read by many tasks, and each member is streamed in bounded batches. Python only
-inflates and splits the text; choosing members, packing and hashing are Spark expressions.
+huge archive is read by many tasks, and each member is streamed in bounded batches. A compressed
+member has no entry points, so a huge one is shared out differently: several tasks inflate it, which
+is cheap, and each takes its own records. Python only inflates the text and finds the records;
+choosing members, splitting plain lines, packing and hashing are Spark expressions.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetmart.errors import ValidationError
 from fleetmart.functions.dates import within_dates
@@ -36,32 +39,38 @@ ship_with_tasks(__name__)
 
 OK = "OK"
 BAD_ARCHIVE = "BAD_ARCHIVE"
+# A member gets the first of these that applies.
+VERDICTS = (
+    BAD_ARCHIVE, "UNDATED", "DUPLICATE", "BAD_ENCODING", "BAD_QUOTING", "BAD_HEADER", "FIELD_COUNT", "NO_ROWS", OK,
+)
 ARCHIVE = ("dataset", "archive_name")
 MEMBER = (*ARCHIVE, "member_path", "member_date")
 
+# Inflated bytes per task. Beyond the most shares, inflating outweighs the work that is shared out.
+SHARE_BYTES = 32 << 20
+_MOST_SHARES = 32
+_BATCH_RECORDS = 4096
+
 _CSV_PATH = r"(?i)\.csv\z"
 _HIDDEN_PATH = r"(^|/)(\.|__MACOSX/)"
 _DAY_IN_NAME = r"(?i)(?:^|/)(\d{8})\.csv\z"
 _DAMAGED_ZIP = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError,
 )
-_BATCH_RECORDS = 4096
 # Stands in for a carriage return that ends no line. Valid UTF-8 cannot decode to it.
 _LONE_CR = "\udc0d"
 
-_CONTENT_SCHEMA = (
-    "dataset string, archive_name string, member_path string, member_date date, "
-    "record_number bigint, fields array<string>, verdict string"
-)
-_CONTENT_TYPES = {
+_DIRECTORY = pa.list_(pa.struct({"member_path": pa.string(), "size": pa.int64()}))
+_CONTENTS = pa.schema({
     "dataset": pa.string(),
     "archive_name": pa.string(),
     "member_path": pa.string(),
     "member_date": pa.date32(),
     "record_number": pa.int64(),
+    "line": pa.string(),
     "fields": pa.list_(pa.string()),
     "verdict": pa.string(),
-}
+})
 
 
 def list_archives(spark: SparkSession, landing: str, datasets: Sequence[Dataset]) -> DataFrame:
@@ -85,25 +94,24 @@ def list_members(archives: DataFrame) -> DataFrame:
 
     def read_directories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [_member_paths(uri) for uri in batch["uri"].to_pylist()]
-            yield batch.append_column("paths", pa.array(paths, pa.list_(pa.string())))
+            yield batch.append_column("entries", pa.array(map(_directory, batch["uri"].to_pylist()), _DIRECTORY))
 
-    cores = archives.sparkSession.sparkContext.defaultParallelism
+    schema = f"{archives.schema.toDDL()}, entries array<struct<member_path: string, size: bigint>>"
     path = F.col("member_path")
-    day = F.when(F.col("dated"), parse_compact_date(F.regexp_extract(path, _DAY_IN_NAME, 1)))
     members = (
-        archives.coalesce(cores)
-        .mapInArrow(read_directories, f"{archives.schema.toDDL()}, paths array<string>")
-        .select(*ARCHIVE, "dated", "uri", F.posexplode("paths").alias("position", "member_path"))
+        archives.coalesce(archives.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(read_directories, schema)
+        .select(*ARCHIVE, "dated", "uri", F.posexplode("entries").alias("position", "entry"))
+        .select("*", "entry.*")
         .where(path.isNull() | (path.rlike(_CSV_PATH) & ~path.rlike(_HIDDEN_PATH)))
-        .withColumn("member_date", day)
+        .withColumn("member_date", F.when(F.col("dated"), parse_compact_date(F.regexp_extract(path, _DAY_IN_NAME, 1))))
     )
     verdict = (
         F.when(path.isNull(), BAD_ARCHIVE)
         .when(F.col("dated") & F.col("member_date").isNull(), "UNDATED")
         .when(F.count("*").over(Window.partitionBy(*ARCHIVE, "member_date")) > 1, "DUPLICATE")
     )
-    return members.select(*MEMBER, "uri", "position", verdict.alias("verdict"))
+    return members.select(*MEMBER, "uri", "position", "size", verdict.alias("verdict"))
 
 
 def select_backfill(members: DataFrame, start: date | None, end: date | None) -> DataFrame:
@@ -113,30 +121,32 @@ def select_backfill(members: DataFrame, start: date | None, end: date | None) ->
     return members.where(F.col("member_date").isNull() | within_dates("member_date", start, end))
 
 
-def read_archive_csv(members: DataFrame, datasets: Sequence[Dataset], with_records: bool = True) -> DataFrame:
+def read_archive_csv(
+    members: DataFrame, datasets: Sequence[Dataset], with_records: bool = True, share_bytes: int = SHARE_BYTES
+) -> DataFrame:
     """Read and check the members in one pass.
 
     Each data record gives a row with its ``fields`` and ``record_number`` (the header is 1). Each
-    member also gives one closing row with its ``verdict`` and the number of its last record.
+    task that reads a member adds a closing row with its ``verdict`` and the last record's number.
     Records of a member that turns out to be faulty are the caller's to discard.
     """
     headers = {dataset.name: list(dataset.header) for dataset in datasets}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = (member for batch in batches for member in batch.to_pylist())
-        rows = []
-        for uri, same_archive in groupby(work, itemgetter("uri")):
-            with open_file(uri) as stream:
-                for row in _archive_contents(stream, same_archive, headers, with_records):
-                    rows.append(row)
-                    if len(rows) == _BATCH_RECORDS:
-                        yield _as_batch(rows)
-                        rows = []
-        if rows:
-            yield _as_batch(rows)
-
-    spread = members.repartition(shuffle_partitions(members.sparkSession), "uri", "position")
-    return spread.sortWithinPartitions("uri", "position").mapInArrow(read, _CONTENT_SCHEMA)
+        work = groupby((share for batch in batches for share in batch.to_pylist()), itemgetter("uri"))
+        rows = (row for uri, shares in work for row in _archive_contents(uri, shares, headers, with_records))
+        while chunk := list(islice(rows, _BATCH_RECORDS)):
+            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=_CONTENTS)
+
+    needed = F.least(F.floor(F.col("size") / share_bytes) + 1, F.lit(_MOST_SHARES))
+    contents = (
+        members.withColumn("shares", F.when(F.col("verdict").isNull() & with_records, needed).otherwise(1))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(shuffle_partitions(members.sparkSession), "uri", "position", "share")
+        .sortWithinPartitions("uri", "position")
+        .mapInArrow(read, from_arrow_schema(_CONTENTS))
+    )
+    return contents.withColumn("fields", F.coalesce("fields", F.split("line", ","))).drop("line")
 
 
 def check_csv_contract(contents: DataFrame) -> DataFrame:
@@ -155,76 +165,74 @@ def check_csv_contract(contents: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _member_paths(uri: str) -> list[str | None]:
-    """The paths in a ZIP's directory; one null if it cannot be read."""
+def _directory(uri: str) -> list[tuple]:
+    """The path and inflated size of each entry; one entry without a path if the ZIP is unreadable."""
     with open_file(uri) as stream:
         try:
-            return zipfile.ZipFile(stream).namelist()
+            return [(entry.filename, entry.file_size) for entry in zipfile.ZipFile(stream).infolist()]
         except _DAMAGED_ZIP:
-            return [None]
+            return [(None, None)]
 
 
 def _archive_contents(
-    stream: pa.NativeFile, members: Iterable[dict], headers: dict[str, list[str]], with_records: bool
+    uri: str, shares: Iterable[dict], headers: dict[str, list[str]], with_records: bool
 ) -> Iterator[tuple]:
-    archive = None
-    for member in members:
-        name = itemgetter(*MEMBER)(member)
-        if member["verdict"]:
-            yield *name, None, None, member["verdict"]
-            continue
-        try:
-            archive = archive or zipfile.ZipFile(stream)
-            with archive.open(archive.infolist()[member["position"]]) as data:
-                lines = io.TextIOWrapper(io.BufferedReader(data, 1 << 20), encoding="utf-8-sig", newline="\n")
-                for number, fields, verdict in _checked_records(lines, headers[member["dataset"]]):
-                    if with_records or verdict:
-                        yield *name, number, fields, verdict
-        except _DAMAGED_ZIP:
-            yield *name, None, None, BAD_ARCHIVE
+    with open_file(uri) as stream:
+        archive = None
+        for share in shares:
+            member = itemgetter(*MEMBER)(share)
+            if share["verdict"]:
+                yield *member, None, None, None, share["verdict"]
+                continue
+            try:
+                archive = archive or zipfile.ZipFile(stream)
+                with archive.open(archive.infolist()[share["position"]]) as data:
+                    lines = io.TextIOWrapper(io.BufferedReader(data, 1 << 20), encoding="utf-8-sig", newline="\n")
+                    for number, line, fields, verdict in _checked_records(lines, headers[share["dataset"]]):
+                        if verdict or (with_records and number % share["shares"] == share["share"]):
+                            yield *member, number, line, fields, verdict
+            except _DAMAGED_ZIP:
+                yield *member, None, None, None, BAD_ARCHIVE
 
 
 def _checked_records(lines: io.TextIOWrapper, header: list[str]) -> Iterator[tuple]:
-    """The records up to the first defect, then the member's verdict.
+    """The records up to the first defect, as a plain line or as fields, then the member's verdict.
 
     Reading goes on after a defect, because a graver one further down decides the verdict.
     """
-    number, defect = 0, None
+    number, defects = 0, set()
     try:
-        try:
-            for number, fields in enumerate(_split_records(lines), start=1):
-                if number == 1:
-                    defect = None if fields == header else "BAD_HEADER"
-                elif len(fields) != len(header):
-                    defect = defect or "FIELD_COUNT"
-                elif not defect:
-                    yield number, fields, None
-        except csv.Error:
-            defect = "BAD_QUOTING"
-            while lines.read(1 << 20):
-                pass
+        for number, line in enumerate(lines, start=1):
+            if '"' not in line:
+                line, fields = line.removesuffix("\r\n").removesuffix("\n"), None
+            elif fields := _quoted_record(chain([line], lines)):
+                line = None
+            else:
+                defects.add("BAD_QUOTING")
+            if number == 1 and (fields or line.split(",")) != header:
+                defects.add("BAD_HEADER")
+            if (len(fields) if fields else line.count(",") + 1) != len(header):
+                defects.add("FIELD_COUNT")
+            if number > 1 and not defects:
+                yield number, line, fields, None
     except UnicodeDecodeError:
-        defect = "BAD_ENCODING"
-    yield number, None, defect or {0: "BAD_HEADER", 1: "NO_ROWS"}.get(number, OK)
+        defects.add("BAD_ENCODING")
+    defects.add({0: "BAD_HEADER", 1: "NO_ROWS"}.get(number, OK))
+    yield number, None, None, min(defects, key=VERDICTS.index)
 
 
-def _split_records(lines: Iterable[str]) -> Iterator[list[str]]:
-    """Strict CSV records that end only in LF or CRLF; the csv module would also end one at CR."""
-    csv.field_size_limit(sys.maxsize)
-    masked = False
+def _quoted_record(lines: Iterator[str]) -> list[str] | None:
+    """The fields of the next record, which may span lines; None if its quoting is bad.
+
+    Only LF and CRLF end a record, so a lone CR is hidden from the csv module.
+    """
 
-    def mask(line: str) -> str:
-        nonlocal masked
+    def hide_lone_cr(line: str) -> str:
         text = line.removesuffix("\r\n")
-        if "\r" not in text:
-            return line
-        masked = True
         return text.replace("\r", _LONE_CR) + line[len(text):]
 
-    for fields in csv.reader(map(mask, lines), strict=True):
-        yield [value.replace(_LONE_CR, "\r") for value in fields] if masked else fields
-        masked = False
-
-
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([list(values) for values in zip(*rows)], schema=pa.schema(_CONTENT_TYPES))
+    csv.field_size_limit(sys.maxsize)
+    try:
+        return [field.replace(_LONE_CR, "\r") for field in next(csv.reader(map(hide_lone_cr, lines), strict=True))]
+    except csv.Error:
+        return None

@@ -67,6 +67,7 @@ class Store:
         self._folder = Folder(spark, root)
         self._format = file_format
         self._commit_lock = threading.Lock()
+        self._known_commit = {"version": 0, "tables": {}, "batches": {}}
         self.root = self._folder.uri
 
     @classmethod
@@ -178,7 +179,9 @@ class Store:
                 "tables": {name: entry for name, entry in tables.items() if entry},
                 "batches": last["batches"] | dict(batches or {}),
             }
-            self._folder.create_text(f"_commits/{state['version']:010d}.json", json.dumps(state))
+            text = json.dumps(state)
+            self._folder.create_text(_commit_file(state["version"]), text)
+            self._known_commit = json.loads(text)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Rebuild one table and return it as stored."""
@@ -204,10 +207,12 @@ class Store:
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
     def _last_commit(self) -> dict:
-        name = self._folder.last_name("_commits/*.json")
-        if name is None:
-            return {"version": 0, "tables": {}, "batches": {}}
-        return json.loads(self._folder.read_text(f"_commits/{name}"))
+        """The newest commit. The folder is listed only if one after the last known has appeared."""
+        known = self._known_commit
+        if not known["version"] or self._folder.exists(_commit_file(known["version"] + 1)):
+            if name := self._folder.last_name("_commits/*.json"):
+                known = self._known_commit = json.loads(self._folder.read_text(f"_commits/{name}"))
+        return known
 
     def _snapshot(self, table: str | Snapshot) -> Snapshot:
         snapshot = self.tables().get(table) if isinstance(table, str) else table
@@ -237,6 +242,10 @@ class Store:
         return rows.selectExpr(*map(quoted, snapshot.columns), *([f"{_FILE} AS _file"] if with_file else []))
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
 def _new_folder(table: str) -> str:
     return f"{table}/write_id={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 

@@ -9,10 +9,12 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
 from fleetmart.plans.telemetry import queries, raw
 from fleetmart.schemas.telemetry import DATASETS, FAILURE_DATASET
+from fleetmart.sources import archives
 from tests.builders import daily_csv, land, raw_record, zipped
 from tests.comparison import rows_of
 
@@ -143,6 +145,18 @@ def test_members_are_listed_and_dated_by_name(spark, tmp_path):
     ])
 
 
+def test_a_large_member_is_shared_among_tasks(spark, tmp_path):
+    records = [[f"model\n{n}" if n % 7 == 0 else "MC1", "", str(n)] for n in range(2, 3000)]
+    lines = [f'"{model}",,{n}' if "\n" in model else f"{model},,{n}" for model, _, n in records]
+    landing = land(tmp_path, {"failure_labels/a.zip": zipped({"labels.csv": HEADER + b"\n" + "\r\n".join(lines).encode()})})
+    members = archives.list_members(archives.list_archives(spark, landing, [FAILURE_DATASET]))
+    contents = archives.read_archive_csv(members, [FAILURE_DATASET], share_bytes=3000)
+    found = contents.withColumn("task", F.spark_partition_id()).where("verdict IS NULL").collect()
+    assert sorted((row.record_number, row.fields) for row in found) == list(enumerate(records, start=2))
+    assert len({row.task for row in found}) > 1
+    assert rows_of(archives.check_csv_contract(contents), "verdict", "row_count") == {("OK", len(records)): 1}
+
+
 def test_a_backfill_opens_only_its_days_and_leaves_the_others(store, tmp_path):
     days = {f"2019030{n}.csv": daily_csv({"r_5": "1"}, {"r_5": "1"}) for n in (1, 2, 3)}
     raw.ingest_archives(store, land(tmp_path / "first", {"smart_2019/a.zip": zipped(days)}), [YEAR_2019])

@@ -72,7 +72,7 @@ def test_failed_builds_keep_their_stages_and_the_published_tables(store, inputs,
         # A made-up credential, which must not reach the audit.
         raise OSError("storage refused password=made-up-1")
 
-    monkeypatch.setattr(build, "variant_parity", outage)
+    monkeypatch.setattr(build, "same_rows", outage)
     broken = build_features(store, inputs, spec=SPEC)
     assert broken.exit_code == 3
 
@@ -84,6 +84,17 @@ def test_failed_builds_keep_their_stages_and_the_published_tables(store, inputs,
     assert (audit[2].mc1_obt_row_count, audit[2].multiple_failure_ssd_count) == (len(READINGS), 1)
 
 
+def test_a_variant_that_lost_rows_is_not_published(store, inputs, monkeypatch):
+    whole = store.batches
+
+    def lossy(table, columns=None):
+        return whole(table, columns).map(lambda batch: batch[1:]) if columns else whole(table)
+
+    monkeypatch.setattr(store, "batches", lossy)
+    result = build_features(store, inputs, spec=SPEC)
+    assert result.exit_code == 2 and "variants differ" in result.message and "features_r" not in store
+
+
 def test_a_bounded_build_publishes_nothing_and_has_the_full_features(store, inputs, full_table):
     result = build_features(store, inputs, BuildOptions(Scope(day(20), day(25), drive_limit=1)), SPEC)
     assert set(store.tables()) == {*stages_of(result), AUDIT}

@@ -11,7 +11,7 @@ from fleetmart.functions.sql_text import any_of, quoted
 
 
 def any_present(columns: Iterable[str]) -> Column:
-    """At least one column is filled. Only null bits are read; no value is decoded."""
+    """At least one column is filled. Evaluation stops at the first that is."""
     return F.expr(any_of(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 

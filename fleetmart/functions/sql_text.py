@@ -22,6 +22,7 @@ def literal(value: str | int) -> str:
 
 
 def any_of(conditions: Iterable[str]) -> str:
-    """True if any condition is true, else false. Unlike a chain of ORs, the expression stays flat."""
-    terms = list(conditions)
-    return f"greatest(false, {', '.join(terms)})" if terms else "false"
+    """The conditions joined by OR as a balanced tree, since a long chain would overflow the planner."""
+    terms = list(conditions) or ["false"]
+    half = len(terms) // 2
+    return f"({any_of(terms[:half])} OR {any_of(terms[half:])})" if half else f"({terms[0]})"

@@ -11,14 +11,25 @@ from fleetmart.functions.nulls import any_present
 from fleetmart.functions.sql_text import quoted
 
 
+def where_wide(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition over many columns that the first few usually settle.
+
+    A filter decodes every column that it names before it starts, while a projection decodes only
+    those that it gets to. The one-element explode keeps Spark from merging the two again; other
+    filters and column pruning still pass through it.
+    """
+    judged = rows.withColumn("_met", condition).withColumn("_met", F.explode(F.array("_met")))
+    return judged.where("_met").drop("_met")
+
+
 def keep_measured_rows(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The rows with at least one measure. Partial nulls stay as they are."""
-    return rows.where(any_present(measures))
+    return where_wide(rows, any_present(measures))
 
 
 def quarantine_empty_rows(rows: DataFrame, measures: Sequence[str], reason: str) -> DataFrame:
     """Exactly the rows that ``keep_measured_rows`` leaves out, with an ``audit_reason``."""
-    return rows.where(~any_present(measures)).withColumn("audit_reason", F.lit(reason))
+    return where_wide(rows, ~any_present(measures)).withColumn("audit_reason", F.lit(reason))
 
 
 def in_cohort(column: str, code: str) -> Column:

@@ -27,7 +27,7 @@ def variable_label(column: str) -> str:
 def stack(rows: DataFrame, keep: Sequence[str], items: Sequence[Fields], per_scan: int = 16) -> DataFrame:
     """One output row per input row and item."""
     return union_all(
-        rows.selectExpr(*map(quoted, keep), f"inline({_array_of(part)})") for part in _parts(items, per_scan)
+        rows.selectExpr(*map(quoted, keep), f"inline({_array_of(part)})") for part in split_evenly(items, per_scan)
     )
 
 
@@ -35,7 +35,7 @@ def aggregate_each(rows: DataFrame, by: Sequence[str], items: Sequence[Fields],
     """One output row per group and item, whose fields are aggregates or constants."""
     return union_all(
         rows.groupBy(*by).agg(F.expr(_array_of(part)).alias("_items")).select(*by, F.inline("_items"))
-        for part in _parts(items, per_scan)
+        for part in split_evenly(items, per_scan)
     )
 
 
@@ -44,7 +44,8 @@ def unpivot(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> Dat
     return stack(rows, keep, [{"variable": variable_label(name), "value": quoted(name)} for name in columns])
 
 
-def _parts(items: Sequence[Fields], size: int) -> list[Sequence[Fields]]:
+def split_evenly(items: Sequence, size: int) -> list[Sequence]:
+    """The items in as few parts of at most ``size`` as possible, all about equally long."""
     count = -(-len(items) // size)
     return [items[start::count] for start in range(count)]
 

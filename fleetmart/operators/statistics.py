@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fleetmart.functions.nulls import all_present
 from fleetmart.functions.numeric import rounded_percent
 from fleetmart.functions.sql_text import quoted
-from fleetmart.operators.columnwise import stack, unpivot
+from fleetmart.operators.columnwise import split_evenly, unpivot
 from fleetmart.operators.ranking import top_per_group, with_totals
+from fleetmart.operators.sets import union_all
 from fleetmart.sources.workspace import materialize
 
 # A correlation this close to zero is rounding noise and has no sign.
@@ -85,13 +86,11 @@ def pairwise_stats(
     filled. What a constant column leaves undefined is null rather than an error. Where pairs
     share columns, raise ``per_scan`` so that those are read once.
     """
-    columns = dict.fromkeys(name for pair in pairs for name in pair)
-    numbers = rows.selectExpr(*by, *(f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" for name in columns))
-    items = [{"pair": str(index), "a": quoted(a), "b": quoted(b)} for index, (a, b) in enumerate(pairs)]
+    values = union_all(_pair_values(rows, by, part) for part in split_evenly(list(enumerate(pairs)), per_scan))
     paired = all_present(["a", "b"])
     a, b = F.when(paired, F.col("a")), F.when(paired, F.col("b"))
     flat_a, flat_b = F.min(a) == F.max(a), F.min(b) == F.max(b)
-    moments = stack(numbers, by, items, per_scan).groupBy(*by, "pair").agg(
+    moments = values.groupBy(*by, "pair").agg(
         F.count(a).alias("paired_rows"),
         _zero_if(flat_a | flat_b, F.covar_samp(a, b)).alias("covariance"),
         _zero_if(flat_a, F.var_samp(a)).alias("variance_a"),
@@ -137,6 +136,18 @@ def sample_pairs(
     return top_per_group(kept, by, [F.col(name) for name in ("_draw", *row_key)], limit, "_rank").drop("_draw", "_rank")
 
 
+def _pair_values(rows: DataFrame, by: Sequence[str], pairs: Sequence[tuple[int, tuple[str, str]]]) -> DataFrame:
+    """``pair``, ``a`` and ``b`` for every row and numbered pair. Each column is converted once."""
+    columns = list(dict.fromkeys(name for _, pair in pairs for name in pair))
+    numbers = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in columns)
+    positions = ", ".join(f"({number}, {columns.index(a)}, {columns.index(b)})" for number, (a, b) in pairs)
+    return (
+        rows.selectExpr(*by, f"array({numbers}) AS numbers")
+        .selectExpr("*", f"inline(array({positions})) AS (pair, i, j)")
+        .selectExpr(*by, "pair", "numbers[i] AS a", "numbers[j] AS b")
+    )
+
+
 def _zero_if(constant: Column, moment: Column) -> Column:
     """Merging partial moments leaves rounding noise where a constant column must give exactly 0."""
     return F.when(constant & moment.isNotNull(), 0.0).otherwise(moment)

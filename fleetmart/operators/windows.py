@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.sql_text import quoted
+from fleetmart.session import shuffle_partitions
 
 # The kinds of feature and their types, in table order.
 FEATURE_KINDS = {
@@ -79,7 +80,8 @@ def rolling_features_of_readings(
         *(F.sum(F.col(name).cast("double")).alias(f"_{name}") for name in measures),
         *(F.count(name).alias(f"_{name}_count") for name in measures),
     )
-    totals = subtotals.selectExpr(*keys, "_salts", *_window_totals(measures, windows, "sum(_{}_count)", _frame(entity, day)))
+    series = subtotals.repartition(shuffle_partitions(readings.sparkSession), *entity)
+    totals = series.selectExpr(*keys, "_salts", *_window_totals(measures, windows, "sum(_{}_count)", _frame(entity, day)))
     several = f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
     drawn = F.expr(f"if(bit_count(_salts) = 1, array(bit_count(_salts - 1)), {several})")
     joined = salted.join(totals.withColumn("_salt", F.explode_outer(drawn)), [*keys, "_salt"])

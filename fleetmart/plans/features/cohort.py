@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetmart.errors import ValidationError
 from fleetmart.functions.nulls import any_present
 from fleetmart.operators.checks import check_unique
-from fleetmart.operators.cleaning import keep_unrepeated
+from fleetmart.operators.cleaning import keep_unrepeated, where_wide
 from fleetmart.plans.features.spec import ALL_FEATURES, IDENTITY
 from fleetmart.plans.telemetry.clean import is_cohort
 from fleetmart.plans.telemetry.star import daily_fact, event_fact
@@ -43,8 +43,9 @@ def cohort_failures(failures: DataFrame) -> DataFrame:
 def set_aside(readings: DataFrame) -> DataFrame:
     """The cohort's readings that are no cohort day, each with its ``audit_reason``."""
     repeated = materialize(check_unique(_candidates(readings), DRIVE_DAY))
-    reason = F.coalesce(_defect(), F.when(F.col("row_count").isNotNull(), "REPEATED_DRIVE_DAY"))
-    judged = readings.where(is_cohort()).join(repeated, list(DRIVE_DAY), "left").withColumn("audit_reason", reason)
+    cohort = readings.where(is_cohort()).withColumn("defect", _defect())
+    reason = F.coalesce("defect", F.when(F.col("row_count").isNotNull(), "REPEATED_DRIVE_DAY"))
+    judged = cohort.join(repeated, list(DRIVE_DAY), "left").withColumn("audit_reason", reason)
     return judged.dropna(subset="audit_reason").selectExpr(
         *RECORD_KEY, "source_date", *DRIVE_DAY, *COHORT_MEASURES, "audit_reason"
     )
@@ -78,4 +79,4 @@ def _defect() -> Column:
 
 
 def _candidates(readings: DataFrame) -> DataFrame:
-    return readings.where(is_cohort() & _defect().isNull())
+    return where_wide(readings.where(is_cohort()), _defect().isNull())

@@ -23,7 +23,7 @@ from fleetmart.plans.features.table import Scope
 from fleetmart.plans.telemetry.queries import land_archives
 from fleetmart.plans.telemetry.reports import identified
 from fleetmart.schemas.telemetry import DATASETS, DRIVE, DRIVE_DAY, RECORD_KEY
-from fleetmart.sources.relations import read_table, use_all_cores
+from fleetmart.sources.relations import read_table
 from fleetmart.sources.store import Snapshot, Store
 from fleetmart.sources.workspace import materialize
 
@@ -40,8 +40,7 @@ def typed_fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def cohort_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable MC1 drive-days, quarantine the other MC1 readings, and return the former."""
-    readings = use_all_cores(read_table(spark, data_dir, "smart_readings"), RECORD_KEY)
-    return cohort.build_cohort_days(Store.scratch(spark), readings)
+    return cohort.build_cohort_days(Store.scratch(spark), read_table(spark, data_dir, "smart_readings"))
 
 
 def cohort_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import any_present
 from fleetmart.operators.checks import count_failures, count_violations, grade, require_absent
-from fleetmart.operators.cleaning import in_cohort, keep_measured_rows
+from fleetmart.operators.cleaning import in_cohort, keep_measured_rows, quarantine_empty_rows
 from fleetmart.operators.sets import reconcile
 from fleetmart.plans.telemetry.typed import data_year, record_id
 from fleetmart.schemas.telemetry import COHORT_MEASURES, COHORT_MODEL, MEASURES, RECORD_KEY, RETAINED_MEASURES
@@ -88,12 +88,11 @@ def clean_test_report(store: Store, readings: DataFrame) -> DataFrame:
     for name, rows in ((CLEAN, clean), (QUARANTINE, quarantine)):
         require_absent(rows, set(MEASURES) - set(RETAINED_MEASURES), name)
     source = prune_attributes(readings, RETAINED_MEASURES)
-    measured = any_present(RETAINED_MEASURES)
     return grade([
         _count_differences(CLEAN, "outputs", reconcile(source, [clean, quarantine], RECORD_KEY)),
         _count_year_differences(store, CLEAN),
-        count_violations(CLEAN, "no_measure", clean.where(~measured)),
-        count_violations(QUARANTINE, "has_measure", quarantine.where(measured)),
+        count_violations(CLEAN, "no_measure", quarantine_empty_rows(clean, RETAINED_MEASURES, NO_MEASURES)),
+        count_violations(QUARANTINE, "has_measure", keep_measured_rows(quarantine, RETAINED_MEASURES)),
     ])
 
 

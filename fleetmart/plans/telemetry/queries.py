@@ -179,7 +179,7 @@ def clean_layer_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the MC1 readings with their 44 measures from the clean telemetry of all years."""
     store = Store.scratch(spark)
-    clean.build_cohort(store, use_all_cores(_clean_and_failures(spark, data_dir)[0], RECORD_KEY))
+    clean.build_cohort(store, _clean_and_failures(spark, data_dir)[0])
     record_tests(store, "cohort_tests", clean.cohort_test_report(store))
     return store.read(clean.COHORT).selectExpr(
         "disk_id", "observation_date", "model_code", *RECORD_KEY, "source_date", *COHORT_MEASURES
@@ -282,7 +282,7 @@ def _typed_load(spark: SparkSession, data_dir: str, table: typed.TypedTable, sou
 
 def _build_clean_layer(store: Store, data_dir: str) -> DataFrame:
     readings = read_table(store.spark, data_dir, "smart_readings")
-    clean.build_clean(store, use_all_cores(readings, RECORD_KEY))
+    clean.build_clean(store, readings)
     return record_tests(store, "clean_tests", clean.clean_test_report(store, readings))
 
 

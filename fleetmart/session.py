@@ -20,6 +20,17 @@ SQL_DEFAULTS = {
 }
 # On one machine the inputs are small, and they should still be split at every row group.
 LOCAL_SQL_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
+# Wide tables generate a lot of code. In a short run it pays to compile it sooner rather than better.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=768m",
+    "-XX:CICompilerCount=8",
+    "-XX:MaxInlineLevel=4",
+    "-XX:InlineSmallCode=700",
+)
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
@@ -47,8 +58,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     """A single-machine session."""
     local = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
-        "-XX:ReservedCodeCacheSize=768m",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
     }

@@ -20,20 +20,22 @@ def canonical_json(fields: Mapping[str, str]) -> Column:
     return F.to_json(F.expr(f"named_struct({entries})"), {"ignoreNullFields": "false"})
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """Hex SHA-256 of the columns' names and values: safe to group by in place of the columns."""
-    return F.sha2(F.to_json(F.expr(f"struct({', '.join(map(quoted, columns))})")), 256)
-
+def checksum(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit digest of the values. Spark's hash passes over nulls, so their positions are hashed too."""
+    return F.xxhash64(null_flags(columns), F.expr(f"xxhash64({seed}, {', '.join(map(quoted, columns))})"))
 
-def checksum(columns: Sequence[str]) -> Column:
-    """A cheap 64-bit digest for comparing two copies of a keyed row.
 
-    Spark's hash passes over nulls, so their positions are hashed as well.
-    """
-    return F.xxhash64(null_flags(columns), F.expr(f"xxhash64({', '.join(map(quoted, columns))})"))
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit digest as hex: wide enough to group billions of rows by, in place of their columns."""
+    return F.lower(F.concat(*(F.lpad(F.hex(checksum(columns, seed)), 16, "0") for seed in (1, 2))))
 
 
 def value_list(columns: Sequence[str]) -> Column:
     """The values as comma-separated text, nulls empty."""
     values = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in columns)
     return F.array_join(F.expr(f"array({values})"), ",", "")
+
+
+def comma_list(values: Column | str) -> Column:
+    """An array in ascending order as comma-separated text; '' if it is empty."""
+    return F.array_join(F.sort_array(values).cast("array<string>"), ",")

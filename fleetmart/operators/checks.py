@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from fleetmart.errors import ValidationError
 from fleetmart.functions.nulls import all_present
-from fleetmart.functions.sql_text import quoted
+from fleetmart.functions.sql_text import literal, quoted
 from fleetmart.operators.sets import union_all
 
 
@@ -72,11 +72,7 @@ def check_continuous_dates(rows: DataFrame, day: str, series: Sequence[str] = ()
 
 def count_failures(table: str, rows: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     """Several tests of one table in a single pass. Each is an aggregate that counts failures."""
-    results = (
-        F.struct(F.lit(name).alias("test"), F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
-        for name, failures in tests.items()
-    )
-    return rows.agg(F.array(*results).alias("results")).select(F.lit(table).alias("table_name"), F.inline("results"))
+    return _count(rows, {(table, test): failures for test, failures in tests.items()})
 
 
 def count_violations(table: str, test: str, violations: DataFrame, weight: str | None = None) -> DataFrame:
@@ -84,14 +80,20 @@ def count_violations(table: str, test: str, violations: DataFrame, weight: str |
     return count_failures(table, violations, {test: F.sum(weight) if weight else F.count("*")})
 
 
-def count_key_failures(table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Test that a key is filled and unique: the rows without one, and the values that repeat."""
-    missing = F.col(key).isNull()
-    tests = {
-        f"null_{key}": F.sum(F.when(missing, F.col("count"))),
-        f"duplicate_{key}": F.count_if(~missing & (F.col("count") > 1)),
-    }
-    return count_failures(table, rows.groupBy(key).count(), tests)
+def count_key_failures(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Test that keys are filled and unique: the rows without one, and the values that repeat.
+
+    ``keys`` maps each table's name to its key column. All tables share one shuffle.
+    """
+    values = union_all(
+        rows.select(F.lit(table).alias("table"), rows[0].cast("string").alias("key")) for table, rows in keys.items()
+    )
+    tests = {}
+    for table, rows in keys.items():
+        key, own = rows.columns[0], f"`table` = {literal(table)}"
+        tests[table, f"null_{key}"] = F.expr(f"sum(count) FILTER (WHERE {own} AND key IS NULL)")
+        tests[table, f"duplicate_{key}"] = F.expr(f"count(key) FILTER (WHERE {own} AND count > 1)")
+    return _count(values.groupBy("table", "key").count(), tests)
 
 
 def count_lost_rows(table: str, rows: DataFrame, source: DataFrame) -> DataFrame:
@@ -134,3 +136,11 @@ def require_numeric(rows: DataFrame, names: Collection[str], table: str) -> None
     """These columns of the table hold numbers."""
     if other := [f.name for f in rows.schema if f.name in names and not isinstance(f.dataType, NumericType)]:
         raise ValidationError(f"The columns {other} of {table} are not numeric")
+
+
+def _count(rows: DataFrame, tests: Mapping[tuple[str, str], Column]) -> DataFrame:
+    totals = rows.agg(*(failures.alias(f"_{number}") for number, failures in enumerate(tests.values())))
+    results = (
+        f"{literal(table)}, {literal(test)}, coalesce(_{number}, 0L)" for number, (table, test) in enumerate(tests)
+    )
+    return totals.selectExpr(f"stack({len(tests)}, {', '.join(results)}) AS (table_name, test, failures)")

@@ -22,7 +22,9 @@ def entity_dimension(sources: Iterable[DataFrame], business_key: Sequence[str],
 
 def date_spine(sources: Iterable[DataFrame]) -> DataFrame:
     """Every day from the earliest to the latest in the one-column sources, with ISO week fields."""
-    span = union_all(source.toDF("day") for source in sources).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    span = union_all(source.toDF("day") for source in sources).agg(
+        F.min("day").alias("first"), F.max("day").alias("last")
+    )
     day = F.col("full_date")
     return span.select(F.explode(F.sequence("first", "last")).alias("full_date")).select(
         *_calendar_fields(day),
@@ -80,7 +82,9 @@ def code_dimensions(
     """
     items = [{"dimension": literal(name), "code": quoted(column)} for name, (column, _) in dimensions.items()]
     codes = stack(rows, [], items).where(F.col("code").isNotNull() | F.col("dimension").isin(*keep_null)).distinct()
-    labels = (F.when(F.col("dimension") == name, describe_code("code", known)) for name, (_, known) in dimensions.items())
+    labels = (
+        F.when(F.col("dimension") == name, describe_code("code", known)) for name, (_, known) in dimensions.items()
+    )
     return codes.withColumn("description", F.coalesce(*labels))
 
 

@@ -81,12 +81,16 @@ def approx_distinct_by_period(rows: DataFrame, by: Sequence[str], period: str, k
 
     Only sketches are shuffled, and the overall figure merges the periods' sketches.
     """
-    sketches = rows.groupBy(*by, period).agg(F.count("*").alias("rows"), F.hll_sketch_agg(key, _SKETCH_BITS).alias("sketch"))
+    sketches = rows.groupBy(*by, period).agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg(key, _SKETCH_BITS).alias("sketch")
+    )
     merged = sketches.groupingSets([[*by, period], list(by)], *by, period).agg(
         F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
     )
     # A sketch that was never merged estimates from its input order; merging makes it order-free.
-    return merged.select(*by, period, "row_count", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("estimate"))
+    return merged.select(
+        *by, period, "row_count", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("estimate")
+    )
 
 
 def _with_share(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -63,7 +63,7 @@ def identical_rows(
 ) -> DataFrame:
     """The sets of rows equal in keys and payload, nulls equal, with a ``fingerprint`` and ``row_count``.
 
-    The payload is never shuffled, only its SHA-256. While the repeated keys are few enough to
+    The payload is never shuffled, only its digest. While the repeated keys are few enough to
     broadcast, other rows are not even hashed; beyond that all rows are, with the same result.
     """
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))

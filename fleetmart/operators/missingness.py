@@ -12,10 +12,17 @@ from fleetmart.functions.sql_text import quoted
 from fleetmart.operators.columnwise import aggregate_each, variable_label
 
 
+def filled_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and ``variable``: the group's ``rows``, and in how many the column is ``filled``."""
+    items = [
+        {"variable": variable_label(name), "filled": f"count({quoted(name)})", "rows": "count(*)"} for name in columns
+    ]
+    return aggregate_each(rows, by, items, per_scan=40)
+
+
 def null_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The columns that have nulls in a group, ranked by how many."""
-    items = [{"variable": variable_label(name), "filled": f"count({quoted(name)})", "rows": "count(*)"} for name in columns]
-    counts = aggregate_each(rows, by, items, per_scan=40).withColumn("null_rows", F.col("rows") - F.col("filled"))
+    counts = filled_counts(rows, by, columns).withColumn("null_rows", F.col("rows") - F.col("filled"))
     ranking = Window.partitionBy(*by).orderBy(F.desc("null_rows"), "variable")
     return counts.where(F.col("null_rows") > 0).select(
         *by,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import null_flags
 from fleetmart.functions.numeric import percent, rounded_percent
+from fleetmart.functions.records import comma_list
 from fleetmart.functions.sql_text import any_of
 from fleetmart.operators.columnwise import variable_label
 from fleetmart.operators.ranking import rank_all, top_per_group, with_totals
@@ -160,13 +161,13 @@ def null_structure(
 ) -> DataFrame:
     """Per group: rows with a usual number of nulls, rows without any measure, and split pairs."""
     flags = {key: [f"null_flags[{columns.index(name)}]" for name in pair] for key, pair in sorted(pairs.items())}
-    split = {key: f"{a} != {b}" for key, (a, b) in flags.items()}
+    split_keys = ", ".join(f"if({a} != {b}, {key}, NULL)" for key, (a, b) in flags.items())
     judged = counts.select(
         *by,
         "row_count",
         pattern_size().isin(*usual_sizes).alias("usual"),
         (~F.expr(any_of(f"NOT ({a} AND {b})" for a, b in flags.values()))).alias("empty"),
-        F.expr(f"array_compact(array({', '.join(f'if({test}, {key}, NULL)' for key, test in split.items())}))").alias("split"),
+        F.expr(f"array_compact(array({split_keys}))").alias("split"),
     ).select("*", F.posexplode_outer("split").alias("position", "split_key"))
     # A pattern has one row per split pair here; its first row stands for it in the counts.
     once = F.coalesce("position", F.lit(0)) == 0
@@ -183,5 +184,5 @@ def null_structure(
         percent(rows_where(F.col("empty")), total).alias("all_null_percent"),
         F.count_if(once & mismatched).alias("mismatched_patterns"),
         rows_where(mismatched).alias("mismatched_rows"),
-        F.array_join(F.sort_array(F.collect_set("split_key")).cast("array<string>"), ",").alias("mismatched_attributes"),
+        comma_list(F.collect_set("split_key")).alias("mismatched_attributes"),
     )

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.numeric import percent, rounded_percent
-from fleetmart.functions.sql_text import quoted
-from fleetmart.operators.columnwise import aggregate_each, variable_label
+from fleetmart.operators.missingness import filled_counts
 from fleetmart.operators.null_patterns import count_patterns, leading_patterns
 from fleetmart.sources.workspace import materialize
 
@@ -59,10 +58,9 @@ def largest_deviations(risk: DataFrame, by: Sequence[str], others: int = 15) ->
 
 def missingness_risk(rows: DataFrame, by: Sequence[str], columns: Sequence[str], target: str) -> DataFrame:
     """Each column's target rate when null and when filled, where the group has rows of both kinds."""
-    items = [{"variable": variable_label(name), "filled": f"count({quoted(name)})", "rows": "count(*)"} for name in columns]
     present, missing = F.col("filled"), F.col("rows") - F.col("filled")
     null_rate, present_rate = (percent(F.sum(side * F.col(target)), F.sum(side)) for side in (missing, present))
-    rates = aggregate_each(rows, [*by, target], items, per_scan=40).groupBy(*by, "variable").agg(
+    rates = filled_counts(rows, [*by, target], columns).groupBy(*by, "variable").agg(
         F.sum(missing).alias("null_observations"),
         F.sum(present).alias("present_observations"),
         null_rate.alias("rate_when_null_percent"),

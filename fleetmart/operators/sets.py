@@ -52,7 +52,8 @@ def same_rows(tables: Sequence[DataFrame], columns: Sequence[str]) -> bool:
     Each table is reduced to its row count and the sum of its rows' 64-bit checksums.
     """
     digests = union_all(
-        table.select(F.lit(index).alias("table"), checksum(columns).alias("checksum")) for index, table in enumerate(tables)
+        table.select(F.lit(index).alias("table"), checksum(columns).alias("checksum"))
+        for index, table in enumerate(tables)
     )
     totals = digests.groupBy("table").agg(F.count("*"), F.sum(F.col("checksum").cast("decimal(38,0)"))).collect()
     return len(totals) in (0, len(tables)) and len({total[1:] for total in totals}) <= 1

@@ -81,7 +81,9 @@ def rolling_features_of_readings(
         *(F.count(name).alias(f"_{name}_count") for name in measures),
     )
     series = subtotals.repartition(shuffle_partitions(readings.sparkSession), *entity)
-    totals = series.selectExpr(*keys, "_salts", *_window_totals(measures, windows, "sum(_{}_count)", _frame(entity, day)))
+    totals = series.selectExpr(
+        *keys, "_salts", *_window_totals(measures, windows, "sum(_{}_count)", _frame(entity, day))
+    )
     several = f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
     drawn = F.expr(f"if(bit_count(_salts) = 1, array(bit_count(_salts - 1)), {several})")
     joined = salted.join(totals.withColumn("_salt", F.explode_outer(drawn)), [*keys, "_salt"])

@@ -45,13 +45,17 @@ def cohort_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the MC1 readings that get no feature row, each with the reason."""
-    return cohort.set_aside(read_table(spark, data_dir, "smart_readings")).select(*RECORD_KEY, *DRIVE_DAY, "audit_reason")
+    return cohort.set_aside(read_table(spark, data_dir, "smart_readings")).select(
+        *RECORD_KEY, *DRIVE_DAY, "audit_reason"
+    )
 
 
 def rolling_trend_features(spark: SparkSession, data_dir: str, measure: str = "r_5") -> DataFrame:
     """Compute one measure's rolling means, counts and shifts for every reading of every model."""
     readings = identified(read_table(spark, data_dir, "smart_readings")).select(*RECORD_KEY, *DRIVE_DAY, measure)
-    return rolling_features_of_readings(readings, DRIVE, "observation_date", [measure], ALL_FEATURES.windows, RECORD_KEY)
+    return rolling_features_of_readings(
+        readings, DRIVE, "observation_date", [measure], ALL_FEATURES.windows, RECORD_KEY
+    )
 
 
 def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +114,18 @@ def feature_daily_refresh(spark: SparkSession, data_dir: str, cutoff: date = REF
     readings, failures = typed_fleet(spark, data_dir)
     days, events = materialize(cohort.cohort_days(readings, spec.measures())), cohort.cohort_failures(failures)
     known = F.col("observation_date") <= cutoff
-    before = store.write(name, table.feature_table(days.where(known), events.where(F.col("failure_date") <= cutoff), spec))
+    before = store.write(
+        name, table.feature_table(days.where(known), events.where(F.col("failure_date") <= cutoff), spec)
+    )
     refresh_features(store, days.where(~known), events, spec)
     return describe_changes(before, store.read(name), spec).select(
-        "smart_daily_key", "ssd_key", "observation_date", *spec.features("R"), *spec.labels, "previous_label_status", "row_change"
+        "smart_daily_key",
+        "ssd_key",
+        "observation_date",
+        *spec.features("R"),
+        *spec.labels,
+        "previous_label_status",
+        "row_change",
     )
 
 

@@ -9,7 +9,8 @@ SELECT smart_daily_key, measure, value,
        (mean_30d IS NOT NULL)::INT AS mean_valid_30d,
        mean_7d - avg(value) OVER before7 AS mean_shift_7d, mean_14d - avg(value) OVER before14 AS mean_shift_14d,
        mean_30d - avg(value) OVER before30 AS mean_shift_30d,
-       (mean_shift_7d IS NOT NULL)::INT AS mean_shift_valid_7d, (mean_shift_14d IS NOT NULL)::INT AS mean_shift_valid_14d,
+       (mean_shift_7d IS NOT NULL)::INT AS mean_shift_valid_7d,
+       (mean_shift_14d IS NOT NULL)::INT AS mean_shift_valid_14d,
        (mean_shift_30d IS NOT NULL)::INT AS mean_shift_valid_30d
 FROM cohort_days UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS('^[nr]_\d+$')))
 WINDOW series AS (PARTITION BY measure, ssd_key ORDER BY observation_date - DATE '1970-01-01'),

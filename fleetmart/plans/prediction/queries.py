@@ -15,7 +15,7 @@ from fleetmart.sources.workspace import materialize
 
 
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys, the target and the risk model's inputs of every feature row, as a stored table."""
+    """Store the keys, the risk model's inputs and the target of every feature row, and return them."""
     keys = ["smart_daily_key", "ssd_key", "observation_date"]
     features = _features(spark, data_dir, models.RISK_SPEC)
     return materialize(features.selectExpr(*keys, *models.risk_inputs(), models.RISK_SPEC.target))

@@ -54,7 +54,10 @@ def export_failure_profile(exports: Store, failures: DataFrame) -> bool:
         },
     )
     complete = exports.read(LABEL_COMBINATIONS).where(F.col("null_column_count") > 0).isEmpty()
-    log.log(logging.INFO if complete else logging.WARNING, "The failure labels are %scomplete", "" if complete else "in")
+    if complete:
+        log.info("The failure labels are complete")
+    else:
+        log.warning("The failure labels are incomplete; see the report %s", LABEL_NULL_COUNTS)
     return complete
 
 
@@ -65,7 +68,8 @@ def describe_exports(exports: Store, names: Iterable[str]) -> DataFrame:
         rows = exports.read(name)
         # Hashing every field makes the reader parse them all and check the whole header line.
         parsed = F.count_if(F.abs(F.hash("*").cast("bigint")) >= 0)
-        return rows.agg(F.lit(name).alias("report"), parsed.alias("row_count"), F.lit(",".join(rows.columns)).alias("header"))
+        header = F.lit(",".join(rows.columns))
+        return rows.agg(F.lit(name).alias("report"), parsed.alias("row_count"), header.alias("header"))
 
     return union_all(map(describe, names))
 

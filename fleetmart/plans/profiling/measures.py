@@ -28,7 +28,11 @@ def cohort_correlations(readings: DataFrame) -> DataFrame:
     cohort = readings.where(is_cohort()).unionByName(readings.sparkSession.range(1).select(), allowMissingColumns=True)
     first, second = zip(*pairs)
     return pairwise_stats(cohort, [], columns, per_scan=len(columns)).select(
-        _of_pair(first).alias("attribute_a"), _of_pair(second).alias("attribute_b"), "paired_rows", "covariance", "correlation"
+        _of_pair(first).alias("attribute_a"),
+        _of_pair(second).alias("attribute_b"),
+        "paired_rows",
+        "covariance",
+        "correlation",
     )
 
 

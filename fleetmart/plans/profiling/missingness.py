@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.functions.records import comma_list
 from fleetmart.operators import missingness, null_patterns, risk
 from fleetmart.operators.labels import eligible_followup, event_within_horizon, target_name
 from fleetmart.plans.telemetry.clean import is_cohort
@@ -38,11 +39,15 @@ def cohort_availability(readings: DataFrame) -> DataFrame:
 
 def retention_policy(readings: DataFrame) -> DataFrame:
     """Which attributes the data says to drop everywhere, drop for the cohort, or keep."""
-    policy = F.when(F.col("reported_by_cohort"), "KEEP").when(F.col("reported"), "DROP_FOR_MC1").otherwise("DROP_EVERYWHERE")
+    policy = (
+        F.when(F.col("reported_by_cohort"), "KEEP")
+        .when(F.col("reported"), "DROP_FOR_MC1")
+        .otherwise("DROP_EVERYWHERE")
+    )
     return missingness.absent_attributes(by_year(readings), YEAR, pairs_of(ATTRIBUTES), is_cohort()).select(
         "attribute_id",
-        F.array_join(F.col("absent_periods").cast("array<string>"), ",").alias("absent_years"),
-        F.array_join(F.col("cohort_absent_periods").cast("array<string>"), ",").alias("mc1_absent_years"),
+        comma_list("absent_periods").alias("absent_years"),
+        comma_list("cohort_absent_periods").alias("mc1_absent_years"),
         policy.alias("policy"),
     )
 
@@ -69,7 +74,9 @@ def overlap_between_years(counts: DataFrame) -> DataFrame:
 
 def null_structure(counts: DataFrame) -> DataFrame:
     """How concentrated the null counts are, and where raw and normalised values part."""
-    return null_patterns.null_structure(_regroup(counts), [YEAR], COMBINATION_COLUMNS, pairs_of(ATTRIBUTES), USUAL_NULL_COUNTS)
+    return null_patterns.null_structure(
+        _regroup(counts), [YEAR], COMBINATION_COLUMNS, pairs_of(ATTRIBUTES), USUAL_NULL_COUNTS
+    )
 
 
 def model_signatures(counts: DataFrame) -> DataFrame:

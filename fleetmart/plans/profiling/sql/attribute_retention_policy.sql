@@ -1,7 +1,8 @@
 -- The years in which nobody, or no MC1 drive, reports each attribute, and what follows from that.
 -- uses: attributes, attribute_cells
 WITH years AS (
-    SELECT attribute_id, data_year, count(coalesce(r, n)) AS reports, count(coalesce(r, n)) FILTER (in_cohort) AS by_cohort
+    SELECT attribute_id, data_year, count(coalesce(r, n)) AS reports,
+           count(coalesce(r, n)) FILTER (in_cohort) AS by_cohort
     FROM attribute_cells GROUP BY ALL
 )
 SELECT attribute_id,

@@ -8,8 +8,10 @@ WITH counts AS (
     FROM attribute_cells GROUP BY ALL
 )
 SELECT data_year, attribute_id,
-       size - r_filled AS r_null_count, r_filled AS r_non_null_count, 100 * r_null_count / nullif(size, 0) AS r_null_percent,
-       size - n_filled AS n_null_count, n_filled AS n_non_null_count, 100 * n_null_count / nullif(size, 0) AS n_null_percent,
+       size - r_filled AS r_null_count, r_filled AS r_non_null_count,
+       100 * r_null_count / nullif(size, 0) AS r_null_percent,
+       size - n_filled AS n_null_count, n_filled AS n_non_null_count,
+       100 * n_null_count / nullif(size, 0) AS n_null_percent,
        agreeing AS same_missingness_count, 100 * agreeing / nullif(size, 0) AS same_missingness_percent,
        size > 0 AND agreeing = size AS missingness_always_matches, r_other_count, n_other_count,
        size > 0 AND r_filled = 0 AND r_other_count > 0 AS r_structurally_unavailable,

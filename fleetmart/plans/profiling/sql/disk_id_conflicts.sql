@@ -1,6 +1,7 @@
 -- The disk ids with several models, per year and over all years.
 WITH scoped AS (
-    SELECT unnest([year(source_date)::VARCHAR, 'ALL']) AS scope, year(source_date)::INT AS data_year, disk_id, model_code,
+    SELECT unnest([year(source_date)::VARCHAR, 'ALL']) AS scope, year(source_date)::INT AS data_year, disk_id,
+           model_code,
            observation_date
     FROM smart_readings
 )

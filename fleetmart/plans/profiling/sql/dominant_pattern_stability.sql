@@ -9,4 +9,5 @@ FROM leaders AS own
 LEFT JOIN leaders AS earlier ON earlier.model_code = own.model_code AND earlier.data_year = own.data_year - 1
 LEFT JOIN leaders AS cohort ON cohort.model_code = 'MC1' AND cohort.data_year = own.data_year
 LEFT JOIN model_null_patterns AS same
-    ON same.data_year = own.data_year AND same.model_code = own.model_code AND same.null_pattern_id = cohort.null_pattern_id
+    ON same.data_year = own.data_year AND same.model_code = own.model_code
+       AND same.null_pattern_id = cohort.null_pattern_id

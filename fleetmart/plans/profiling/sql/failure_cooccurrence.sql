@@ -7,7 +7,8 @@ WITH pairs AS (
     WHERE a.position < b.position
     GROUP BY ALL
 )
-SELECT variable_a, variable_b, (row_number() OVER (pair ORDER BY record_count DESC, value_a, value_b))::INT AS pair_rank,
+SELECT variable_a, variable_b,
+       (row_number() OVER (pair ORDER BY record_count DESC, value_a, value_b))::INT AS pair_rank,
        value_a, value_b, record_count, round(100 * record_count / sum(record_count) OVER pair, 6) AS record_percent
 FROM pairs
 WINDOW pair AS (PARTITION BY variable_a, variable_b)

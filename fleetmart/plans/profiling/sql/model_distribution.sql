@@ -7,6 +7,6 @@ WITH models AS (
     FROM populations GROUP BY ALL
 )
 SELECT *, round(100 * record_count / sum(record_count) OVER (PARTITION BY population), 6) AS record_percent,
-       (row_number() OVER (PARTITION BY population ORDER BY model_group DESC, record_count DESC, model_code NULLS LAST))::INT
-           AS display_rank
+       (row_number() OVER (PARTITION BY population
+                           ORDER BY model_group DESC, record_count DESC, model_code NULLS LAST))::INT AS display_rank
 FROM models

@@ -10,7 +10,8 @@ rates AS (
            100 * size / sum(size) OVER whole AS share
     FROM counts WINDOW whole AS (PARTITION BY data_year)
 )
-SELECT data_year, (row_number() OVER (PARTITION BY data_year ORDER BY size DESC, sha256(null_pattern)))::INT AS pattern_rank,
+SELECT data_year,
+       (row_number() OVER (PARTITION BY data_year ORDER BY size DESC, sha256(null_pattern)))::INT AS pattern_rank,
        sha256(null_pattern) AS null_pattern_id, null_pattern, size AS total_observations, size - hits AS target_0_count,
        hits AS target_1_count, round(rate, 6) AS failure_rate_percent, round(baseline, 6) AS baseline_percent,
        round(rate - baseline, 6) AS difference_pp, round(share, 6) AS observation_percent,

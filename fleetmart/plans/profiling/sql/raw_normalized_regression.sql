@@ -3,7 +3,8 @@
 WITH fits AS (
     SELECT data_year, attribute_id, regr_count(n, r)::BIGINT AS paired_rows, covar_samp(n, r) AS covariance,
            corr(n, r) AS pearson, regr_slope(n, r) AS gradient, regr_intercept(n, r) AS offset_at_zero,
-           count(DISTINCT r) FILTER (n IS NOT NULL) > 1 AS r_varies, count(DISTINCT n) FILTER (r IS NOT NULL) > 1 AS n_varies
+           count(DISTINCT r) FILTER (n IS NOT NULL) > 1 AS r_varies,
+           count(DISTINCT n) FILTER (r IS NOT NULL) > 1 AS n_varies
     FROM attribute_cells GROUP BY ALL
 )
 SELECT data_year, attribute_id, paired_rows, covariance, if(r_varies AND n_varies, pearson, NULL) AS correlation,

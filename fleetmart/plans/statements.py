@@ -14,13 +14,15 @@ _PACKAGE = Path(__file__).resolve().parent.parent
 
 def load_statements(*more_folders: Path) -> dict[str, str]:
     """Every statement by its file's name, made self-contained."""
-    texts = {path.stem: path.read_text("utf-8") for folder in (_PACKAGE, *more_folders) for path in folder.rglob("*.sql")}
+    paths = [path for folder in (_PACKAGE, *more_folders) for path in folder.rglob("*.sql")]
+    texts = {path.stem: path.read_text("utf-8") for path in paths}
 
     def with_needs(name: str) -> list[str]:
         used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", texts[name], re.MULTILINE)))
         return [*dict.fromkeys(need for other in used for need in with_needs(other)), name]
 
-    return {
-        name: "WITH " + ",\n".join(f"{part} AS (\n{texts[part]})" for part in with_needs(name)) + f"\nSELECT * FROM {name}"
-        for name in texts
-    }
+    def self_contained(name: str) -> str:
+        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in with_needs(name))
+        return f"WITH {parts}\nSELECT * FROM {name}"
+
+    return {name: self_contained(name) for name in texts}

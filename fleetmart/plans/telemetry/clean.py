@@ -100,7 +100,9 @@ def cohort_test_report(store: Store) -> DataFrame:
     """Prove that the all-years cohort equals its years, and holds no other model or measure."""
     cohort = store.read(COHORT)
     require_absent(cohort, set(MEASURES) - set(COHORT_MEASURES), COHORT)
-    return grade([_count_year_differences(store, COHORT), count_violations(COHORT, "other_model", cohort.where(~is_cohort()))])
+    return grade(
+        [_count_year_differences(store, COHORT), count_violations(COHORT, "other_model", cohort.where(~is_cohort()))]
+    )
 
 
 def _stem(table: str) -> str:
@@ -118,7 +120,9 @@ def _commit_with_years(store: Store, tables: dict[str, Snapshot]) -> None:
 
 def _count_year_differences(store: Store, table: str) -> DataFrame:
     """Both sides read the same files, so their record keys show any that one of them lacks."""
-    whole, *years = (store.read(name).select(*RECORD_KEY, "source_year") for name in (table, *yearly_tables(store, table)))
+    whole, *years = (
+        store.read(name).select(*RECORD_KEY, "source_year") for name in (table, *yearly_tables(store, table))
+    )
     return _count_differences(table, "years", reconcile(whole, years, RECORD_KEY))
 
 

@@ -43,7 +43,9 @@ def land_archives(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset
     """Unload the datasets' ZIP files from the ``drive_archives`` table into a new landing folder."""
     landing = work_folder(spark, "landing")
     archives = read_table(spark, data_dir, "drive_archives").where(F.col("dataset").isin([d.name for d in datasets]))
-    land_files(archives.selectExpr("dataset AS subfolder", "archive_name AS file_name", "zip_bytes AS content"), landing)
+    land_files(
+        archives.selectExpr("dataset AS subfolder", "archive_name AS file_name", "zip_bytes AS content"), landing
+    )
     return landing
 
 
@@ -150,7 +152,9 @@ def telemetry_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
 def typed_layer_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every typed reading and failure that breaks a completeness, date or pairing rule."""
     sources = {"smart_readings": typed.READINGS, "drive_failures": typed.FAILURES}
-    return union_all(typed.rule_violations(kind, read_table(spark, data_dir, name), name) for name, kind in sources.items())
+    return union_all(
+        typed.rule_violations(kind, read_table(spark, data_dir, name), name) for name, kind in sources.items()
+    )
 
 
 def telemetry_clean_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +277,9 @@ def _prepare_reload(store: Store, data_dir: str) -> list[DataFrame]:
     )
 
 
-def _typed_load(spark: SparkSession, data_dir: str, table: typed.TypedTable, source: str, full_refresh: bool) -> DataFrame:
+def _typed_load(
+    spark: SparkSession, data_dir: str, table: typed.TypedTable, source: str, full_refresh: bool
+) -> DataFrame:
     store = Store.scratch(spark)
     rows = typed.load_typed(store, table, {source: read_table(spark, data_dir, source)}, full_refresh)
     record_tests(store, "typed_tests", typed.typed_test_report({table: rows}))

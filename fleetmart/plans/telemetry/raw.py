@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
@@ -42,7 +42,8 @@ class IngestReport:
 
 def pack_raw_records(staged: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
     """Turn rows of lineage and text fields into raw records. Lineage does not affect the hash."""
-    return _as_records(staged, canonical_json({name: name for name in fields}))
+    packed = staged.withColumn("raw_record", canonical_json({name: name for name in fields}))
+    return _with_hash(packed).select(*RECORD_COLUMNS)
 
 
 def check_archives(spark: SparkSession, landing: str) -> DataFrame:
@@ -86,10 +87,11 @@ def ingest_archives(
     _, loaded_days, _ = concurrently(
         spark,
         partial(merge_records, store, records, loaded_at),
-        partial(store.write, LOADED_DAYS, days),
+        partial(store.stage, LOADED_DAYS, days),
         partial(warn_about, rejected, "Rejected archive"),
     )
-    return IngestReport(rejected, loaded_days)
+    store.commit({LOADED_DAYS: loaded_days})
+    return IngestReport(rejected, store.read(loaded_days))
 
 
 def distinct_records(staged: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
@@ -107,7 +109,9 @@ def merge_records(store: Store, records: Mapping[str, DataFrame], loaded_at: dat
     committed unless every record is then found in its table.
     """
     stamp = loaded_at or datetime.now(UTC)
-    merges = [partial(_stage_merge, store, table, rows.select(*RECORD_COLUMNS), stamp) for table, rows in records.items()]
+    merges = [
+        partial(_stage_merge, store, table, rows.select(*RECORD_COLUMNS), stamp) for table, rows in records.items()
+    ]
     store.commit(dict(zip(records, concurrently(store.spark, *merges))))
 
 
@@ -141,10 +145,6 @@ def rows_per_source_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def _as_records(rows: DataFrame, record: Column) -> DataFrame:
-    return _with_hash(rows.withColumn("raw_record", record)).select(*RECORD_COLUMNS)
-
-
 def _with_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn("source_sha256", F.sha2("raw_record", 256))
 

@@ -6,7 +6,8 @@ WITH records AS (
 ),
 texts AS (
     SELECT raw_record, from_json(document, '"MAP(VARCHAR, VARCHAR)"') AS fields,
-           (SELECT flatten(list(['n_' || attribute_id, 'r_' || attribute_id] ORDER BY position)) FROM attributes) AS names
+           (SELECT flatten(list(['n_' || attribute_id, 'r_' || attribute_id] ORDER BY position)) FROM attributes)
+               AS names
     FROM records
 ),
 numbers AS (
@@ -16,7 +17,8 @@ numbers AS (
 )
 SELECT raw_record,
        TRY_CAST(TRY_CAST(digits[1] AS DECIMAL(38, 0)) AS BIGINT) AS disk_id,
-       if(regexp_full_match(fields['ds'], '\d{8}'), try_strptime(fields['ds'], '%Y%m%d')::DATE, NULL) AS observation_date,
+       if(regexp_full_match(fields['ds'], '\d{8}'), try_strptime(fields['ds'], '%Y%m%d')::DATE, NULL)
+           AS observation_date,
        nullif(trim(fields['model'], ' '), '') AS model_code,
        list_transform(digits[2:], lambda text: TRY_CAST(text AS DECIMAL(38, 6))) AS measure_list,
        map(names, measure_list) AS measures

@@ -69,7 +69,10 @@ def calendar_dimension(clean: DataFrame, failures: DataFrame) -> DataFrame:
 def daily_fact(clean: DataFrame, carried: Sequence[str] = RETAINED_MEASURES) -> DataFrame:
     """One row per reading that names its drive and day. Repeats of a drive-day share their key."""
     keyed = clean.where(all_present(DRIVE_DAY)).withColumn("ssd_key", drive_key()).withColumns(
-        {"smart_daily_key": hash_key("ssd_key", "observation_date"), "observation_date_key": date_key("observation_date")}
+        {
+            "smart_daily_key": hash_key("ssd_key", "observation_date"),
+            "observation_date_key": date_key("observation_date"),
+        }
     )
     return keyed.selectExpr("smart_daily_key", "ssd_key", "observation_date_key", "observation_date", *carried)
 
@@ -108,41 +111,12 @@ def build_star(store: Store, clean: DataFrame, failures: DataFrame) -> dict[str,
 
 
 def star_test_report(star: dict[str, DataFrame], clean: DataFrame, failures: DataFrame) -> DataFrame:
-    """Run the grain, key, count and measure tests. Two failures of a drive on one day only warn.
-
-    Each fact is read once and reduced to one row per drive-day before it meets the dimensions.
-    """
-    days = union_all([
-        _fact_rows(star, DAILY, "observation_date", RETAINED_ATTRIBUTES),
-        _fact_rows(star, COHORT_DAILY, "observation_date", COHORT_ATTRIBUTES),
-        _fact_rows(star, EVENTS, "failure_date"),
-        _fact_rows(star, COHORT_EVENTS, "failure_date"),
-    ])
-    known_dates = star[CALENDAR].select("date_key", F.lit(True).alias("dated")).distinct()
-    known_drives = star[DRIVES].groupBy("ssd_key").agg(F.bool_and(is_cohort().eqNullSafe(True)).alias("in_cohort"))
-    rows = F.col("rows")
-    found = (
-        # The calendar has one row per day.
-        days.join(F.broadcast(known_dates), "date_key", "left")
-        .groupBy("table_name", "ssd_key", "day")
-        .agg(F.count("*").alias("rows"), F.count("dated").alias("dated"), *(F.count_if(t).alias(t) for t in _MEASURE_TESTS))
-        .groupBy("table_name", "ssd_key")
-        .agg(F.count_if(rows > 1).alias("repeats"), *(F.sum(name).alias(name) for name in ("rows", "dated", *_MEASURE_TESTS)))
-        .join(known_drives, "ssd_key", "left")
-        .select(
-            "table_name",
-            F.col("repeats").alias("duplicate_drive_day"),
-            F.when(F.col("in_cohort").isNull(), rows).otherwise(rows - F.col("dated")).alias("orphan_key"),
-            (-rows).alias("lost_rows"),
-            *_MEASURE_TESTS,
-            F.when(~F.col("in_cohort"), rows).otherwise(0).alias("other_model"),
-        )
-    )
-    expected = [_source_rows(clean, DAILY, COHORT_DAILY), _source_rows(failures, EVENTS, COHORT_EVENTS)]
+    """Run the grain, key, count and measure tests. Two failures of a drive on one day only warn."""
+    expected = _source_rows(clean, DAILY, COHORT_DAILY).union(_source_rows(failures, EVENTS, COHORT_EVENTS))
+    findings = _findings_per_drive(star).unionByName(expected, allowMissingColumns=True)
     totals = (
-        found.unionByName(union_all(expected), allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(*(F.coalesce(F.sum(test), F.lit(0)).alias(test) for test in found.columns[1:]))
+        findings.groupBy("table_name")
+        .agg(*(F.coalesce(F.sum(test), F.lit(0)).alias(test) for test in _FACT_TESTS[COHORT_DAILY]))
         .unpivot("table_name", None, "test", "failures")
     )
     applicable = [f"{table}.{test}" for table, tests in _FACT_TESTS.items() for test in tests]
@@ -176,11 +150,44 @@ def dimension_violations(fact: DataFrame, drives: DataFrame, calendar: DataFrame
         "ORPHAN_DATE_KEY": F.col("date_agrees").isNull(),
         "DATE_MISMATCH": ~F.col("date_agrees"),
     }
-    return check_rules(spans, [*DRIVE, "rows", "first", "last"], rules).groupBy(F.col("rule").alias("violation"), *DRIVE).agg(
+    broken = check_rules(spans, [*DRIVE, "rows", "first", "last"], rules)
+    return broken.groupBy(F.col("rule").alias("violation"), *DRIVE).agg(
         F.sum("rows").alias("row_count"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
     )
 
 
+def _findings_per_drive(star: dict[str, DataFrame]) -> DataFrame:
+    """What each drive adds to every test of every fact. Its rows count against ``lost_rows``.
+
+    Each fact is read once, and is reduced to one row per drive before it meets the drive dimension.
+    """
+    facts = union_all([
+        _fact_rows(star, DAILY, "observation_date", RETAINED_ATTRIBUTES),
+        _fact_rows(star, COHORT_DAILY, "observation_date", COHORT_ATTRIBUTES),
+        _fact_rows(star, EVENTS, "failure_date"),
+        _fact_rows(star, COHORT_EVENTS, "failure_date"),
+    ])
+    # The calendar has one row per day.
+    known_dates = F.broadcast(star[CALENDAR].select("date_key", F.lit(True).alias("dated")).distinct())
+    known_drives = star[DRIVES].groupBy("ssd_key").agg(F.bool_and(is_cohort().eqNullSafe(True)).alias("in_cohort"))
+    flags, rows = ("dated", *_MEASURE_TESTS), F.col("rows")
+    drives = (
+        facts.join(known_dates, "date_key", "left")
+        .groupBy("table_name", "ssd_key", "day")
+        .agg(F.count("*").alias("rows"), *(F.count_if(flag).alias(flag) for flag in flags))
+        .groupBy("table_name", "ssd_key")
+        .agg(F.count_if(rows > 1).alias("repeats"), *(F.sum(name).alias(name) for name in ("rows", *flags)))
+    )
+    return drives.join(known_drives, "ssd_key", "left").select(
+        "table_name",
+        F.col("repeats").alias("duplicate_drive_day"),
+        F.when(F.col("in_cohort").isNull(), rows).otherwise(rows - F.col("dated")).alias("orphan_key"),
+        (-rows).alias("lost_rows"),
+        *_MEASURE_TESTS,
+        F.when(~F.col("in_cohort"), rows).otherwise(0).alias("other_model"),
+    )
+
+
 def _fact_rows(star: dict[str, DataFrame], table: str, day: str, attributes: Sequence[int] = ()) -> DataFrame:
     return star[table].select(
         F.lit(table).alias("table_name"),

@@ -127,10 +127,10 @@ def load_typed(
 
 def typed_test_report(tables: Mapping[TypedTable, DataFrame]) -> DataFrame:
     """Test each table's record id and count the rows that break each of its rules."""
-    counts = []
+    counts = [count_key_failures({table.name: rows.select("silver_record_id") for table, rows in tables.items()})]
     for table, rows in tables.items():
         tests = {name.lower(): F.count_if(broken) for name, broken in table.rules().items()}
-        counts += [count_key_failures(table.name, rows, "silver_record_id"), count_failures(table.name, rows, tests)]
+        counts.append(count_failures(table.name, rows, tests))
     return grade(counts)
 
 
@@ -148,7 +148,10 @@ def _with_record(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _lineage_keys() -> list[Column]:
-    return [record_id().alias("silver_record_id"), hash_key("source_file", "source_sha256").alias("source_file_row_hash_key")]
+    return [
+        record_id().alias("silver_record_id"),
+        hash_key("source_file", "source_sha256").alias("source_file_row_hash_key"),
+    ]
 
 
 def _lineage(loaded_at: datetime) -> list[Column | str]:

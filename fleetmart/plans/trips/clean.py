@@ -44,7 +44,8 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 def clean_test_report(clean: DataFrame) -> DataFrame:
     """Test that the id is filled and unique and that both times are filled."""
     times = {f"null_{name}": F.count_if(F.col(name).isNull()) for name in (PICKUP, DROPOFF)}
-    return grade([count_key_failures(CLEAN_TRIPS, clean, "trip_id"), count_failures(CLEAN_TRIPS, clean, times)])
+    ids = count_key_failures({CLEAN_TRIPS: clean.select("trip_id")})
+    return grade([ids, count_failures(CLEAN_TRIPS, clean, times)])
 
 
 def cleaning_account(raw: DataFrame) -> DataFrame:
@@ -57,7 +58,9 @@ def cleaning_account(raw: DataFrame) -> DataFrame:
     all_rows = raw.select(*period, F.coalesce(*broken, F.lit("REPEATED")).alias("outcome"), F.lit(1).alias("rows"))
     transfer = F.create_map(F.lit("KEPT"), F.lit(1), F.lit("REPEATED"), F.lit(-1))
     kept = clean_trips(raw).select(*period, F.explode(transfer).alias("outcome", "rows"))
-    account = all_rows.union(kept).groupBy("source_year", "source_month", "outcome").agg(F.sum("rows").alias("row_count"))
+    account = all_rows.union(kept).groupBy("source_year", "source_month", "outcome").agg(
+        F.sum("rows").alias("row_count")
+    )
     return account.where(F.col("row_count") > 0)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
+from fleetmart.functions.records import comma_list
 from fleetmart.plans.reporting import warn_about
 from fleetmart.schemas.trips import TRIP_FIELDS
 from fleetmart.session import concurrently
@@ -63,16 +64,12 @@ def schema_drift(files: DataFrame) -> DataFrame:
     numbers = F.lit([name for name, kind in TRIP_FIELDS.items() if kind in ("bigint", "double")])
     names = F.col("columns.name")
     not_numeric = F.filter("columns", lambda column: ~column.numeric).getField("name")
-
-    def listed(columns: Column) -> Column:
-        return F.array_join(F.sort_array(columns), ",")
-
     return read_footers(files).select(
         "file_name",
         "readable",
-        listed(F.array_except(expected, names)).alias("missing_columns"),
-        listed(F.array_except(names, expected)).alias("unexpected_columns"),
-        listed(F.array_intersect(numbers, not_numeric)).alias("non_numeric_columns"),
+        comma_list(F.array_except(expected, names)).alias("missing_columns"),
+        comma_list(F.array_except(names, expected)).alias("unexpected_columns"),
+        comma_list(F.array_intersect(numbers, not_numeric)).alias("non_numeric_columns"),
         (names == expected).alias("exact_order"),
         "row_count",
     )

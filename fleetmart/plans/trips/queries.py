@@ -27,7 +27,9 @@ def prepare_load(store: Store, data_dir: str, with_raw_trips: bool = False) -> s
     """Copy the load log, and optionally the raw trips, into a store; return the landed files' folder."""
     sources = {load.LOAD_LOG: "trip_load_log"} | ({load.RAW_TRIPS: "taxi_trips"} if with_raw_trips else {})
     tables = {name: read_table(store.spark, data_dir, source) for name, source in sources.items()}
-    landing, staged = concurrently(store.spark, lambda: land_trip_files(store.spark, data_dir), lambda: store.stage_all(tables))
+    landing, staged = concurrently(
+        store.spark, lambda: land_trip_files(store.spark, data_dir), lambda: store.stage_all(tables)
+    )
     store.commit(staged)
     return landing
 
@@ -92,7 +94,8 @@ def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store, seed = Store.scratch(spark), work_folder(spark, "seed")
     write_seed(_zones(spark, data_dir), seed)
     locations = store.write(star.LOCATIONS, star.location_dimension(read_seed(spark, seed, ZONE_SCHEMA)))
-    record_tests(store, "location_tests", grade([count_key_failures(star.LOCATIONS, locations, "location_key")]))
+    key_tests = count_key_failures({star.LOCATIONS: locations.select("location_key")})
+    record_tests(store, "location_tests", grade([key_tests]))
     return locations
 
 

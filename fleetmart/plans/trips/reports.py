@@ -23,7 +23,9 @@ def ingestion_report(log: DataFrame, raw: DataFrame) -> DataFrame:
 
     A file is mismatched if it was loaded twice, loaded without a log entry, or miscounted.
     """
-    claimed = log.where(F.col("status") == SUCCESS).select(*_PERIOD, "source_file", "row_count", F.lit(True).alias("logged"))
+    claimed = log.where(F.col("status") == SUCCESS).select(
+        *_PERIOD, "source_file", "row_count", F.lit(True).alias("logged")
+    )
     held = raw.withColumnsRenamed(_LOG_NAMES).select(*_PERIOD, "source_file", PICKUP, F.lit(False).alias("logged"))
     files = claimed.unionByName(held, allowMissingColumns=True).groupBy(*_PERIOD, "source_file").agg(
         F.count_if("logged").alias("entries"),
@@ -79,7 +81,12 @@ def key_violations(raw: DataFrame, zones: DataFrame) -> DataFrame:
     for field, labels in CODE_DIMENSIONS.values():
         offending[field, "UNKNOWN_CODE"] = check_accepted_values(raw, field, labels)
     values = union_all(
-        rows.select(F.lit(field).alias("column_name"), F.col(field).alias("bad_value"), F.lit(rule).alias("rule"), "_source_file")
+        rows.select(
+            F.lit(field).alias("column_name"),
+            F.col(field).alias("bad_value"),
+            F.lit(rule).alias("rule"),
+            "_source_file",
+        )
         for (field, rule), rows in offending.items()
     )
     return values.groupBy("column_name", "bad_value", "rule").agg(
@@ -90,7 +97,9 @@ def key_violations(raw: DataFrame, zones: DataFrame) -> DataFrame:
 def revenue_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Clean trips, revenue and tips by pickup month, borough pair and payment method."""
     for field, borough in (("pulocationid", "pickup_borough"), ("dolocationid", "dropoff_borough")):
-        trips = trips.join(zones.select(F.col("locationid").alias(field), F.col("borough").alias(borough)), field, "left")
+        trips = trips.join(
+            zones.select(F.col("locationid").alias(field), F.col("borough").alias(borough)), field, "left"
+        )
     payment = F.when(F.col("payment_type").isNotNull(), describe_code("payment_type", PAYMENT_LABELS))
     return trips.groupBy(
         F.trunc(F.to_date(PICKUP), "month").alias("month_start"),
@@ -113,7 +122,9 @@ def demand_profile(trips: DataFrame, zones: DataFrame, top: int = 10) -> DataFra
         F.col("pulocationid").alias("location_key"),
     ).agg(F.count("*").alias("trip_count"), F.avg("fare_amount").alias("mean_fare"))
     known = demand.join(zones.withColumnRenamed("locationid", "location_key"), "location_key")
-    shares = known.withColumn("slot_percent", percent("trip_count", F.sum("trip_count").over(Window.partitionBy(*slot))))
+    shares = known.withColumn(
+        "slot_percent", percent("trip_count", F.sum("trip_count").over(Window.partitionBy(*slot)))
+    )
     return top_per_group(shares, slot, [F.desc("trip_count"), F.asc("location_key")], top, "zone_rank").select(
         *slot, "zone_rank", "location_key", "borough", "zone_name", "trip_count", "slot_percent", "mean_fare"
     )

@@ -11,7 +11,8 @@ SELECT * EXCLUDE (defect), coalesce(defect, if(row_number() OVER copies = 1, 'KE
 FROM flawed
 WINDOW copies AS (
     PARTITION BY defect, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, total_amount
-    ORDER BY _loaded_at, passenger_count, trip_distance, ratecodeid, store_and_fwd_flag, payment_type, fare_amount, extra,
+    ORDER BY _loaded_at, passenger_count, trip_distance, ratecodeid, store_and_fwd_flag, payment_type, fare_amount,
+             extra,
              mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee,
              cbd_congestion_fee, _source_file, _source_year, _source_month
 )

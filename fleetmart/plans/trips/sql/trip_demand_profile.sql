@@ -10,7 +10,8 @@ WITH demand AS (
     GROUP BY ALL
 )
 SELECT is_weekend, period_of_day, (row_number() OVER (slot ORDER BY trip_count DESC, location_key))::INT AS zone_rank,
-       location_key, borough, zone_name, trip_count, 100 * trip_count / sum(trip_count) OVER slot AS slot_percent, mean_fare
+       location_key, borough, zone_name, trip_count, 100 * trip_count / sum(trip_count) OVER slot AS slot_percent,
+       mean_fare
 FROM demand
 WINDOW slot AS (PARTITION BY is_weekend, period_of_day)
 QUALIFY zone_rank <= 10

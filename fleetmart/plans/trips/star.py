@@ -29,6 +29,7 @@ DIMENSION_KEYS = {
     LOCATIONS: "location_key",
     **{f"dim_{name}": f"{name}_key" for name in CODE_DIMENSIONS},
 }
+PRIMARY_KEYS = DIMENSION_KEYS | {FACT: "trip_id"}
 FOREIGN_KEYS = {
     "date_key": DATES,
     "time_key": TIMES,
@@ -39,8 +40,19 @@ FOREIGN_KEYS = {
 _REQUIRED_KEYS = ("date_key", "time_key")
 # The fact's additive columns, in table order.
 _MEASURES = (
-    "passenger_count", "trip_distance", "trip_duration_minutes", "fare_amount", "extra", "mta_tax", "tip_amount",
-    "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee", "cbd_congestion_fee", "total_amount",
+    "passenger_count",
+    "trip_distance",
+    "trip_duration_minutes",
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "cbd_congestion_fee",
+    "total_amount",
 )
 
 
@@ -93,7 +105,9 @@ def star_tables(trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
     }
     for name, (field, _) in CODE_DIMENSIONS.items():
         codes = code_dimensions(trips).where(F.col("dimension") == name)
-        tables[f"dim_{name}"] = codes.select(F.col("code").alias(f"{name}_key"), F.col("code").alias(field), "description")
+        tables[f"dim_{name}"] = codes.select(
+            F.col("code").alias(f"{name}_key"), F.col("code").alias(field), "description"
+        )
     return tables
 
 
@@ -117,9 +131,11 @@ def star_test_report(star: dict[str, DataFrame], trips: DataFrame) -> DataFrame:
         .count()
         .join(keys, ["dimension", "key"], "left_anti")
     )
-    orphan_tests = {f"orphan_{column}": F.sum(F.when(F.col("column") == column, F.col("count"))) for column in FOREIGN_KEYS}
+    orphan_tests = {
+        f"orphan_{column}": F.sum(F.when(F.col("column") == column, F.col("count"))) for column in FOREIGN_KEYS
+    }
     return grade([
-        *(count_key_failures(table, star[table], key) for table, key in (DIMENSION_KEYS | {FACT: "trip_id"}).items()),
+        count_key_failures({table: star[table].select(key) for table, key in PRIMARY_KEYS.items()}),
         count_failures(FACT, orphans, orphan_tests),
         count_lost_rows(FACT, star[FACT], trips),
     ])

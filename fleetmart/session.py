@@ -18,8 +18,6 @@ SQL_DEFAULTS = {
     # Equal branches of a union then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
-# On one machine the inputs are small, and they should still be split at every row group.
-LOCAL_SQL_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
 # Wide tables generate a lot of code. In a short run it pays to compile it sooner rather than better.
 _LOCAL_JVM_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions",
@@ -35,7 +33,12 @@ _LOCAL_JVM_OPTIONS = (
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """The session, with the library's SQL defaults filled in wherever it has made no choice itself."""
-    for key, value in (SQL_DEFAULTS | (LOCAL_SQL_DEFAULTS if is_local(spark) else {})).items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        # On one machine the inputs are small, and they should still be split at every row group.
+        defaults["spark.sql.files.openCostInBytes"] = "512k"
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -60,7 +63,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return build_session(master=f"local[{cores}]", settings={**local, **(settings or {})})
 

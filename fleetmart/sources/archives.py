@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetmart.errors import ValidationError
 from fleetmart.functions.dates import within_dates
 from fleetmart.functions.parsing import parse_compact_date
+from fleetmart.operators.ranking import with_totals
 from fleetmart.operators.sets import union_all
 from fleetmart.schemas.telemetry import Dataset
 from fleetmart.session import shuffle_partitions
@@ -46,8 +47,9 @@ VERDICTS = (
 ARCHIVE = ("dataset", "archive_name")
 MEMBER = (*ARCHIVE, "member_path", "member_date")
 
-# Inflated bytes per task. Beyond the most shares, inflating outweighs the work that is shared out.
-SHARE_BYTES = 32 << 20
+# A member is shared out only if it exceeds both this size and one task's fair part of the load.
+LEAST_SHARE_BYTES = 4 << 20
+# Beyond this many shares, inflating outweighs the work that is shared out.
 _MOST_SHARES = 32
 _BATCH_RECORDS = 4096
 
@@ -122,7 +124,7 @@ def select_backfill(members: DataFrame, start: date | None, end: date | None) ->
 
 
 def read_archive_csv(
-    members: DataFrame, datasets: Sequence[Dataset], with_records: bool = True, share_bytes: int = SHARE_BYTES
+    members: DataFrame, datasets: Sequence[Dataset], with_records: bool = True, least_share: int = LEAST_SHARE_BYTES
 ) -> DataFrame:
     """Read and check the members in one pass.
 
@@ -138,11 +140,16 @@ def read_archive_csv(
         while chunk := list(islice(rows, _BATCH_RECORDS)):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=_CONTENTS)
 
-    needed = F.least(F.floor(F.col("size") / share_bytes) + 1, F.lit(_MOST_SHARES))
+    tasks = shuffle_partitions(members.sparkSession)
+    shares = F.lit(1)
+    if with_records:
+        members = with_totals(members, [], share_size=F.greatest(F.sum("size") / tasks, F.lit(least_share)))
+        needed = F.least(F.floor(F.col("size") / F.col("share_size")) + 1, F.lit(_MOST_SHARES))
+        shares = F.when(F.col("verdict").isNull(), needed).otherwise(1)
     contents = (
-        members.withColumn("shares", F.when(F.col("verdict").isNull() & with_records, needed).otherwise(1))
+        members.withColumn("shares", shares.cast("int"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(shuffle_partitions(members.sparkSession), "uri", "position", "share")
+        .repartitionById(tasks, F.pmod(F.hash("uri", "position"), F.lit(tasks)) + F.col("share"))
         .sortWithinPartitions("uri", "position")
         .mapInArrow(read, from_arrow_schema(_CONTENTS))
     )
@@ -169,7 +176,9 @@ def _directory(uri: str) -> list[tuple]:
     """The path and inflated size of each entry; one entry without a path if the ZIP is unreadable."""
     with open_file(uri) as stream:
         try:
-            return [(entry.filename, entry.file_size) for entry in zipfile.ZipFile(stream).infolist()]
+            # zipfile probes before the start of a tiny archive, which Arrow's files do not allow.
+            archive = zipfile.ZipFile(io.BytesIO(stream.read()) if stream.size() < 1024 else stream)
+            return [(entry.filename, entry.file_size) for entry in archive.infolist()]
         except _DAMAGED_ZIP:
             return [(None, None)]
 

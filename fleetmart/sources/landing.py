@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.sources.folders import Folder
+from fleetmart.sources.relations import small_table
 from fleetmart.sources.task_files import create_file, locate, run_tasks
 
 
@@ -21,8 +22,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = Folder(spark, folder).uri
     files, path = locate(uri)
     entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    listing = [{"file_name": entry.base_name, "uri": f"{uri}/{entry.base_name}"} for entry in entries if entry.is_file]
-    return spark.createDataFrame(pa.Table.from_pylist(listing, pa.schema({"file_name": pa.string(), "uri": pa.string()})))
+    listing = [(entry.base_name, f"{uri}/{entry.base_name}") for entry in entries if entry.is_file]
+    return small_table(spark, listing, "file_name string, uri string")
 
 
 def land_files(blobs: DataFrame, folder: str) -> None:

@@ -23,7 +23,9 @@ ship_with_tasks(__name__)
 
 _DAMAGED_FILE = (pa.ArrowException, OSError)
 _BATCH_ROWS = 32768
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us"), "string": pa.string()}
+_ARROW_TYPES = {
+    "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us"), "string": pa.string()
+}
 _FROM_TEXT = {
     "bigint": parse_whole_number,
     "double": parse_double,
@@ -76,7 +78,9 @@ def read_conformed(footers: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         .select("file_name", "uri", F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group"))
         .repartition(shuffle_partitions(footers.sparkSession), "uri", "row_group")
         .mapInArrow(read, f"file_name string, damaged boolean, {carried}")
-        .withColumns({name: F.coalesce(name, _FROM_TEXT[kind](F.col(f"{name}__text"))) for name, kind in fields.items()})
+        .withColumns(
+            {name: F.coalesce(name, _FROM_TEXT[kind](F.col(f"{name}__text"))) for name, kind in fields.items()}
+        )
     )
     unconverted = F.expr(any_of(f"{name}__text IS NOT NULL AND {name} IS NULL" for name in fields))
     problem = F.when(F.col("damaged"), "UNREADABLE").when(unconverted, "BAD_VALUE")

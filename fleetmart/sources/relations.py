@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetmart.errors import ValidationError
 from fleetmart.session import with_defaults
@@ -25,6 +28,12 @@ def read_relation(spark: SparkSession, table: str | None = None, query: str | No
     return spark.table(table) if query is None else spark.sql(query)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows at hand, such as a model's terms, as a DataFrame. Unlike a list, Arrow needs no Python task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def use_all_cores(scan: DataFrame, key: Sequence[str]) -> DataFrame:
     """Spread a file scan by an evenly distributed key if it has too few splits for the cluster.
 

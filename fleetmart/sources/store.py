@@ -97,7 +97,9 @@ class Store:
         if snapshot.partition_by or self._format != PARQUET:
             return Batches.of(rows)
         replaced = set(snapshot.replaced_files)
-        return Batches.of_files(rows, [uri for uri in rows.inputFiles() if uri.rpartition("/write_id=")[2] not in replaced])
+        return Batches.of_files(
+            rows, [uri for uri in rows.inputFiles() if uri.rpartition("/write_id=")[2] not in replaced]
+        )
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write the full new contents of a table."""

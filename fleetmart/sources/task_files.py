@@ -12,8 +12,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Hadoop's URI schemes, and what Arrow calls the same file systems.
-_SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+_ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -36,7 +35,7 @@ def run_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], None])
 
 def reachable(uri: str) -> bool:
     """Whether Arrow has a file system for a Hadoop URI."""
-    return uri.partition(":")[0] in _SCHEMES
+    return uri.partition(":")[0] in _ARROW_SCHEMES
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -45,7 +44,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority, _, path = rest.removeprefix("//").partition("/")
-    files, base = fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/")
+    files, base = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
     return files, f"{base.rstrip('/')}/{path}"
 
 

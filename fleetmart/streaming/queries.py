@@ -24,7 +24,9 @@ def stream_raw_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry.route_raw_stream(store, Feed.replay(read_table(spark, data_dir, "smart_raw"))).awaitTermination()
     measure_count = present_count(RETAINED_MEASURES).alias("measure_count")
     return union_all(
-        store.read(table).select("silver_record_id", *DRIVE_DAY, "r_5", measure_count, F.lit(label).alias("destination"))
+        store.read(table).select(
+            "silver_record_id", *DRIVE_DAY, "r_5", measure_count, F.lit(label).alias("destination")
+        )
         for table, label in ((CLEAN, "CLEAN"), (QUARANTINE, "QUARANTINE"))
     )
 

@@ -62,7 +62,9 @@ def track_counter_jumps(store: Store, feed: Feed, counters: Sequence[str] = ("r_
         added = store.stage(COUNTER_DAYS, values.groupBy(*_SERIES, _DAY).agg(F.max("value").alias("value")))
         history = store.appended(COUNTER_DAYS, added)
         with cached(_steps_since(store.read(history), store.read(added))) as steps:
-            alerts = store.stage_upsert(COUNTER_ALERTS, steps.where("rose").drop("rose"), [*_SERIES, _DAY], replacing=steps)
+            alerts = store.stage_upsert(
+                COUNTER_ALERTS, steps.where("rose").drop("rose"), [*_SERIES, _DAY], replacing=steps
+            )
         return {COUNTER_DAYS: history, COUNTER_ALERTS: alerts}
 
     return start_job(store, COUNTER_ALERTS, feed, _read_series(store, feed, counters), stage)
@@ -74,8 +76,8 @@ def _read_series(store: Store, feed: Feed, measures: Sequence[str]) -> DataFrame
 
 def _current_features(readings: DataFrame, measure: str, windows: Sequence[int]) -> DataFrame:
     days = readings.groupBy(*DRIVE_DAY).agg(F.max(measure).alias(measure))
-    aged = days.withColumn("latest", F.max(_DAY).over(Window.partitionBy(*DRIVE))).withColumn("age", F.datediff("latest", _DAY))
-    recent = aged.where(F.col("age") <= lookback_days(windows))
+    dated = days.withColumn("latest", F.max(_DAY).over(Window.partitionBy(*DRIVE)))
+    recent = dated.withColumn("age", F.datediff("latest", _DAY)).where(F.col("age") <= lookback_days(windows))
     kept = F.sort_array(F.collect_list(F.struct(_DAY, measure)))
     features = latest_features(recent, [*DRIVE, "latest"], "age", measure, windows, recent_days=kept)
     return features.withColumnRenamed("latest", _DAY)

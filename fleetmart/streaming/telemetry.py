@@ -48,7 +48,9 @@ def monitor_delivery(store: Store, feed: Feed) -> StreamingQuery:
         F.max(delay).alias("max_delay_days"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    return start_job(store, DELIVERY_MONITOR, feed, days, lambda rows: store.stage_all({DELIVERY_MONITOR: rows}), "complete")
+    return start_job(
+        store, DELIVERY_MONITOR, feed, days, lambda rows: store.stage_all({DELIVERY_MONITOR: rows}), "complete"
+    )
 
 
 def score_feature_stream(store: Store, feed: Feed) -> StreamingQuery:
@@ -57,7 +59,9 @@ def score_feature_stream(store: Store, feed: Feed) -> StreamingQuery:
     An older day that arrives late is counted, but never replaces a newer score.
     """
     model = load_risk_model(store)
-    schema = ", ".join(["smart_daily_key string, ssd_key string, observation_date date", *(f"{n} double" for n in model.inputs)])
+    schema = ", ".join(
+        ["smart_daily_key string, ssd_key string, observation_date date", *(f"{n} double" for n in model.inputs)]
+    )
     scored = F.struct("observation_date", "smart_daily_key", model.score().alias("risk_score"))
     drives = (
         feed.read(store.spark, schema)

@@ -91,12 +91,20 @@ def reading(disk_id, observed, model="MC1", filed=None, **measures) -> dict:
 
 def failure(disk_id, failed: date | None, model="MC1") -> dict:
     time = failed and datetime(failed.year, failed.month, failed.day, 23, 59, 59)
-    return {"disk_id": disk_id, "model_code": model, "failure_at": time, **_lineage(next(_row_numbers)), "ingested_at": LOADED}
+    return {
+        "disk_id": disk_id,
+        "model_code": model,
+        "failure_at": time,
+        **_lineage(next(_row_numbers)),
+        "ingested_at": LOADED,
+    }
 
 
 def raw_record(fields: dict) -> dict:
     """The canonical JSON and hash of text fields, from Python's own encoder."""
-    text = json.dumps({k: v or None for k, v in fields.items()}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(
+        {k: v or None for k, v in fields.items()}, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+    )
     return {"source_sha256": hashlib.sha256(text.encode()).hexdigest(), "raw_record": text}
 
 
@@ -119,7 +127,9 @@ def staged_reading(number: int, **fields: str | None) -> dict:
 
 def trip(**changes) -> dict:
     values = {name: {"bigint": 1, "double": 2.5, "string": "N"}.get(kind) for name, kind in TRIP_FIELDS.items()}
-    times = {"tpep_pickup_datetime": datetime(2025, 3, 9, 2, 0, 59), "tpep_dropoff_datetime": datetime(2025, 3, 9, 2, 1, 1)}
+    times = {
+        "tpep_pickup_datetime": datetime(2025, 3, 9, 2, 0, 59), "tpep_dropoff_datetime": datetime(2025, 3, 9, 2, 1, 1)
+    }
     lineage = {"_source_file": "test_2025-03.parquet", "_source_year": 2025, "_source_month": 3}
     return values | times | lineage | {"_loaded_at": datetime(2025, 4, 1)} | changes
 
@@ -158,14 +168,23 @@ def awkward_rows() -> dict[str, list[dict]]:
     pick = random.Random(7)
     identities = [(disk, model) for disk in (None, -1, 2**62) for model in ("MC1", "Mc1", " MC1", "", None, 'é, "b"')]
     readings = [
-        reading(disk, observed, model, **{name: pick.choice([None, 0, -2.5, 0.000001, 7]) for name in pick.sample(MEASURES, 60)})
+        reading(
+            disk,
+            observed,
+            model,
+            **{name: pick.choice([None, 0, -2.5, 0.000001, 7]) for name in pick.sample(MEASURES, 60)},
+        )
         for disk, model in identities
         for observed in (None, day(-1), day(0), day(3), day(365))
     ]
-    readings += [reading(900, day(age), r_5=age, n_5=100 - age, r_199=age % 3) for age in (-59, -30, -29, -14, -13, -7, -6, 0, 1, 62)]
+    readings += [
+        reading(900, day(age), r_5=age, n_5=100 - age, r_199=age % 3)
+        for age in (-59, -30, -29, -14, -13, -7, -6, 0, 1, 62)
+    ]
     readings += [reading(901, day(2), r_5=value, n_5=1) for value in (1, 1, 0, 0, None, None, 3)]
     readings += [reading(902, day(2), r_5=1, n_5=1), reading(902, day(2), r_5=2), reading(902, day(3), r_2=1, n_2=1)]
-    readings += [reading(903, day(offset), r_241=1, n_241=1) for offset in (0, 5)] + [reading(904, day(340), r_5=1, n_5=1)]
+    readings += [reading(903, day(offset), r_241=1, n_241=1) for offset in (0, 5)]
+    readings += [reading(904, day(340), r_5=1, n_5=1)]
     failures = [failure(900, day(31)), failure(900, day(31)), failure(900, day(1), "mc1"), failure(904, day(300))]
     failures += [failure(None, day(364)), failure(-1, None), failure(-1, day(0), ""), failure(None, None, None)]
     trips = [
@@ -177,10 +196,19 @@ def awkward_rows() -> dict[str, list[dict]]:
         trip(dolocationid=999, store_and_fwd_flag="a", _loaded_at=datetime(2025, 5, 1), _source_month=4),
         trip(tpep_pickup_datetime=datetime(2025, 3, 8, 23, 59, 59, 999999), pulocationid=900, tip_amount=None),
         trip(tpep_pickup_datetime=datetime(2025, 3, 9, 2, 1, 1), pulocationid=901, payment_type=None),
-        *(trip(**{name: bad}) for name in ("trip_distance", "fare_amount", "total_amount") for bad in (None, float("nan"), -0.01)),
+        *(
+            trip(**{name: bad})
+            for name in ("trip_distance", "fare_amount", "total_amount")
+            for bad in (None, float("nan"), -0.01)
+        ),
         trip(tpep_dropoff_datetime=None, fare_amount=-1.0),
     ]
-    entry = {"source_file": "other_2024-01.parquet", "source_year": 2024, "source_month": 1, "loaded_at": datetime(2024, 2, 1)}
+    entry = {
+        "source_file": "other_2024-01.parquet",
+        "source_year": 2024,
+        "source_month": 1,
+        "loaded_at": datetime(2024, 2, 1),
+    }
     return {
         "smart_readings": readings,
         "drive_failures": failures,
@@ -195,9 +223,13 @@ def awkward_rows() -> dict[str, list[dict]]:
             staged_reading(2, r_5="1", r_9=""),
             staged_reading(3, r_12="3"),
             staged_reading(3, r_12="3"),
-            staged_reading(7, model=' a,"b"\\\r\n\t😀 ', r_1="\r", r_5="\\", r_9='"', r_12=" ", n_1="null", n_232="last\r"),
+            staged_reading(
+                7, model=' a,"b"\\\r\n\t😀 ', r_1="\r", r_5="\\", r_9='"', r_12=" ", n_1="null", n_232="last\r"
+            ),
+        ],
+        "failure_raw": [
+            raw_failure(2, "2019-03-10T02:30"), raw_failure(3, "2019-02-29"), raw_failure(4, "2019-01-01 10:00:00Z")
         ],
-        "failure_raw": [raw_failure(2, "2019-03-10T02:30"), raw_failure(3, "2019-02-29"), raw_failure(4, "2019-01-01 10:00:00Z")],
         "taxi_trips": trips,
         "trip_load_log": [entry | {"status": status} for status in ("SUCCESS", "SUCCESS", "success", "FAILED")],
         "taxi_zones": [
@@ -208,4 +240,6 @@ def awkward_rows() -> dict[str, list[dict]]:
 
 
 def _lineage(number: int, filed: date = day(0)) -> dict:
-    return {"source_archive": "test.zip", "source_file": f"{filed:%Y%m%d}.csv", "source_row": number, "source_date": filed}
+    return {
+        "source_archive": "test.zip", "source_file": f"{filed:%Y%m%d}.csv", "source_row": number, "source_date": filed
+    }

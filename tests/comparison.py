@@ -24,7 +24,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles agree to nine digits."""
     assert actual.column_names == expected.column_names
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=lambda name: name in doubles)]
@@ -39,7 +39,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if not same.all():
             row = int(np.argmin(same))
             key = actual.slice(row, 1).select(actual.column_names[:4]).to_pylist()[0]
-            raise AssertionError(f"{name} differs in {(~same).sum()} rows, as at {key}: {left[row]} is not {right[row]}")
+            raise AssertionError(
+                f"{name} differs in {(~same).sum()} rows, as at {key}: {left[row]} is not {right[row]}"
+            )
 
 
 def rows_of(frame, *columns: str) -> Counter:

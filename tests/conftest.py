@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # The tests run thousands of tiny plans, which never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = local_session(3, "4g", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -50,6 +50,12 @@ def judge_by_hand(content: bytes, header: tuple[str, ...]) -> tuple[str, list]:
     return "OK" if records[1:] else "NO_ROWS", [dict(zip(header, record)) for record in records[1:]]
 
 
+def day_by_hand(name: str) -> date | None:
+    with suppress(ValueError):
+        return datetime.strptime(name[:-4], "%Y%m%d").date() if len(name) == 12 else None
+    return None
+
+
 def members_by_hand(archive: dict) -> list[tuple]:
     """(path, day, verdict, records) of each listed member."""
     dataset = DATASETS[archive["dataset"]]
@@ -61,23 +67,27 @@ def members_by_hand(archive: dict) -> list[tuple]:
     for path in opened.namelist():
         *_, name = parts = path.split("/")
         if name.lower().endswith(".csv") and not any(part == "__MACOSX" or part.startswith(".") for part in parts):
-            days[path] = None
-            with suppress(ValueError):
-                days[path] = datetime.strptime(name[:-4], "%Y%m%d").date() if dataset.dated and len(name) == 12 else None
-    members = []
+            days[path] = day_by_hand(name) if dataset.dated else None
+    members, copies = [], Counter(days.values())
     for path, day in days.items():
-        by_name = "UNDATED" if dataset.dated and not day else "DUPLICATE" if list(days.values()).count(day) > 1 else None
+        by_name = "UNDATED" if dataset.dated and not day else "DUPLICATE" if copies[day] > 1 else None
         members.append((path, day, *((by_name, []) if by_name else judge_by_hand(opened.read(path), dataset.header))))
     return members
 
 
 def load_by_hand(data_dir, datasets, start=date.min, end=date.max) -> list[dict]:
+    table = pq.read_table(f"{data_dir}/drive_archives.parquet", filters=[("dataset", "in", datasets)])
     rows = []
-    for archive in pq.read_table(f"{data_dir}/drive_archives.parquet", filters=[("dataset", "in", datasets)]).to_pylist():
+    for archive in table.to_pylist():
         selected = [member for member in members_by_hand(archive) if not member[1] or start <= member[1] <= end]
         if all(verdict == "OK" for _, _, verdict, _ in selected):
             rows += [
-                {"source_archive": archive["archive_name"], "source_file": path, "source_row": number, "source_date": day}
+                {
+                    "source_archive": archive["archive_name"],
+                    "source_file": path,
+                    "source_row": number,
+                    "source_date": day,
+                }
                 | raw_record(record)
                 for path, day, _, records in selected
                 for number, record in enumerate(records, start=2)
@@ -138,7 +148,8 @@ def test_members_are_listed_and_dated_by_name(spark, tmp_path):
         "smart_2019/no_members.zip": zipped({}),
         "unknown/ignored.zip": b"",
     }
-    assert rows_of(raw.check_archives(spark, land(tmp_path, files)), "archive_name", "member_path", "verdict") == Counter([
+    verdicts = raw.check_archives(spark, land(tmp_path, files))
+    assert rows_of(verdicts, "archive_name", "member_path", "verdict") == Counter([
         *(("_odd name %20.zip", *pair) for pair in zip(names, ["DUPLICATE", "DUPLICATE", "OK", "UNDATED", "UNDATED"])),
         ("empty.zip", "", "BAD_ARCHIVE"),
         ("flipped.zip", "", "BAD_ARCHIVE"),
@@ -148,9 +159,11 @@ def test_members_are_listed_and_dated_by_name(spark, tmp_path):
 def test_a_large_member_is_shared_among_tasks(spark, tmp_path):
     records = [[f"model\n{n}" if n % 7 == 0 else "MC1", "", str(n)] for n in range(2, 3000)]
     lines = [f'"{model}",,{n}' if "\n" in model else f"{model},,{n}" for model, _, n in records]
-    landing = land(tmp_path, {"failure_labels/a.zip": zipped({"labels.csv": HEADER + b"\n" + "\r\n".join(lines).encode()})})
+    landing = land(
+        tmp_path, {"failure_labels/a.zip": zipped({"labels.csv": HEADER + b"\n" + "\r\n".join(lines).encode()})}
+    )
     members = archives.list_members(archives.list_archives(spark, landing, [FAILURE_DATASET]))
-    contents = archives.read_archive_csv(members, [FAILURE_DATASET], share_bytes=3000)
+    contents = archives.read_archive_csv(members, [FAILURE_DATASET], least_share=3000)
     found = contents.withColumn("task", F.spark_partition_id()).where("verdict IS NULL").collect()
     assert sorted((row.record_number, row.fields) for row in found) == list(enumerate(records, start=2))
     assert len({row.task for row in found}) > 1
@@ -162,7 +175,9 @@ def test_a_backfill_opens_only_its_days_and_leaves_the_others(store, tmp_path):
     raw.ingest_archives(store, land(tmp_path / "first", {"smart_2019/a.zip": zipped(days)}), [YEAR_2019])
     before = rows_of(store.read(YEAR_2019.raw_table))
 
-    resent = days | {"20190302.csv": daily_csv({"r_5": "1"}, {"r_5": "2"}), "20190303.csv": daily_csv({"model": "FLIP"})}
+    resent = days | {
+        "20190302.csv": daily_csv({"r_5": "1"}, {"r_5": "2"}), "20190303.csv": daily_csv({"model": "FLIP"})
+    }
     files = {
         "smart_2019/a.zip": zipped(resent, zipfile.ZIP_STORED).replace(b"FLIP", b"FLOP"),
         "smart_2019/elsewhere.zip": zipped({"20190401.csv": daily_csv({})}),

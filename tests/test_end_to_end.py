@@ -29,7 +29,8 @@ def typed_by_sql(stated, raw_dir, folder) -> str:
 def test_the_warehouse_totals_equal_those_of_the_statements(spark, data_dir, stated, tmp_path):
     typed = typed_by_sql(stated, data_dir, tmp_path)
     routed, daily, events, drives = (
-        stated(name, typed) for name in ("telemetry_clean_quarantine", "telemetry_star_build", "failure_event_fact", "drive_dimension")
+        stated(name, typed)
+        for name in ("telemetry_clean_quarantine", "telemetry_star_build", "failure_event_fact", "drive_dimension")
     )
     cohort_keys = drives.filter(pc.utf8_upper(pc.field("model_code")) == "MC1")["ssd_key"]
     tables = {
@@ -51,12 +52,17 @@ def test_the_warehouse_totals_equal_those_of_the_statements(spark, data_dir, sta
         sectors = [row["r_5"] for row in rows if row.get("r_5") is not None]
         return name, len(rows), min(days, default=None), max(days, default=None), sum(sectors) if sectors else None
 
-    assert rows_of(warehouse_build_from_raw(spark, data_dir)) == Counter(totals(name, rows.to_pylist()) for name, rows in tables.items())
+    assert rows_of(warehouse_build_from_raw(spark, data_dir)) == Counter(
+        totals(name, rows.to_pylist()) for name, rows in tables.items()
+    )
 
 
 def test_features_from_archives_equal_those_of_the_statements(spark, data_dir, stated, tmp_path):
     records = {"smart_raw": ["smart_2018", "smart_2019"], "failure_raw": ["failure_labels"]}
-    raw = {name: [row | {"ingested_at": LOADED} for row in load_by_hand(data_dir, datasets)] for name, datasets in records.items()}
+    raw = {
+        name: [row | {"ingested_at": LOADED} for row in load_by_hand(data_dir, datasets)]
+        for name, datasets in records.items()
+    }
     typed = typed_by_sql(stated, write_tables(tmp_path / "raw", **raw), tmp_path / "typed")
     expected = stated("feature_table_build", typed).drop_columns("count_total")
     assert expected.num_rows
@@ -80,7 +86,9 @@ def test_a_run_resumes_after_its_first_layers(spark, store, tmp_path):
     assert cli.main(["run-all", *paths]) == 0
     assert rows_of(describe_warehouse(store)) == totals
     assert len(store.read("features_rn").columns) == 847
-    assert rows_of(store.read("features_r"), "r_5_mean_7d", "label_status") == {(1.0, "CENSORED"): 1, (2.0, "POSITIVE"): 1}
+    assert rows_of(store.read("features_r"), "r_5_mean_7d", "label_status") == {
+        (1.0, "CENSORED"): 1, (2.0, "POSITIVE"): 1
+    }
     assert cli.main(["build-features", *paths[:2], "--drive-limit", "0", "--validate-only"]) == 2
 
 
@@ -90,9 +98,12 @@ def test_trips_are_updated_and_queried_from_the_command_line(spark, store, tmp_p
         "zones.csv": b'"LocationID","Borough","Zone","service_zone"\n1,"N/A","Harbour, East",\n',
     }
     land(tmp_path, files)
-    assert cli.main(["update-trips", "--store", store.root, "--landing", f"{tmp_path}/landing", "--zones", f"{tmp_path}/zones.csv"]) == 0
+    assert cli.main(
+        ["update-trips", "--store", store.root, "--landing", f"{tmp_path}/landing", "--zones", f"{tmp_path}/zones.csv"]
+    ) == 0
     assert "FAIL" not in capsys.readouterr().out
-    statement = "SELECT borough || count(*) FROM fct_trips JOIN dim_location ON location_key = pickup_location_key GROUP BY borough"
+    statement = """SELECT borough || count(*) FROM fct_trips
+                   JOIN dim_location ON location_key = pickup_location_key GROUP BY borough"""
     assert cli.main(["sql", "--store", store.root, statement]) == 0 and "N/A2" in capsys.readouterr().out
 
 

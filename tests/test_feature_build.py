@@ -29,7 +29,9 @@ FAILURES = [failure(1, day(45)), failure(1, day(50))]
 
 @pytest.fixture(scope="module")
 def inputs(spark) -> FeatureInputs:
-    return FeatureInputs.from_typed(frame(spark, "smart_readings", READINGS), frame(spark, "drive_failures", FAILURES), SPEC)
+    return FeatureInputs.from_typed(
+        frame(spark, "smart_readings", READINGS), frame(spark, "drive_failures", FAILURES), SPEC
+    )
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +102,9 @@ def test_a_bounded_build_publishes_nothing_and_has_the_full_features(store, inpu
     assert set(store.tables()) == {*stages_of(result), AUDIT}
     assert (result.status, read_audit(store).first().error_message[:14]) == ("SUCCEEDED", "NON_PRODUCTION")
     least = min(full_table["ssd_key"].to_pylist())
-    inside = [row["ssd_key"] == least and day(20) <= row["observation_date"] <= day(25) for row in full_table.to_pylist()]
+    inside = [
+        row["ssd_key"] == least and day(20) <= row["observation_date"] <= day(25) for row in full_table.to_pylist()
+    ]
     staged = store.read(stage_name("RN", result.run_id)).toArrow()
     assert_same_table(staged.drop_columns(SPEC.labels), full_table.filter(inside).drop_columns(SPEC.labels))
 
@@ -114,7 +118,11 @@ def test_a_bounded_build_publishes_nothing_and_has_the_full_features(store, inpu
         ("days", lambda rows: rows.withColumn("R_241", F.lit(1)), "must not have"),
         ("days", lambda rows: rows.withColumn("r_5", F.lit("1")), "not numeric"),
         ("days", lambda rows: rows.withColumn("smart_daily_key", F.col("ssd_key")), "days.duplicate_key"),
-        ("days", lambda rows: rows.union(rows.withColumn("smart_daily_key", F.md5("smart_daily_key"))), "duplicate_drive_day"),
+        (
+            "days",
+            lambda rows: rows.union(rows.withColumn("smart_daily_key", F.md5("smart_daily_key"))),
+            "duplicate_drive_day",
+        ),
         ("days", lambda rows: rows.withColumn("observation_date_key", F.lit(20190102)), "days.unmatched_date"),
         ("drives", lambda rows: rows.where("disk_id = 1"), "days.orphan_drive"),
         ("drives", lambda rows: rows.union(rows), "drives.duplicate_ssd_key"),
@@ -156,7 +164,9 @@ def test_every_rule_finds_its_own_defect(spark, full_table):
     ]
     rows = [row for row in full_table.to_pylist() if row["label_status"] == "POSITIVE"]
     spoiled = [row | change for row, (_, change) in zip(rows, defects)] + [rows[-1]] * 2
-    table = Batches.of(spark.createDataFrame([tuple(row.values()) for row in spoiled], ", ".join(map(" ".join, SPEC.types().items()))))
+    table = Batches.of(
+        spark.createDataFrame([tuple(row.values()) for row in spoiled], ", ".join(map(" ".join, SPEC.types().items())))
+    )
     rules = [rule for rule, _ in defects if rule] + ["row_count", "duplicate_key", "duplicate_drive_day"]
     assert rows_of(check_feature_table(table, SPEC, len(spoiled) - 1)) == {
         (rule, rules.count(rule), rule != "rn_count"): 1 for rule in rules
@@ -169,9 +179,17 @@ def test_a_table_with_columns_out_of_order_is_refused(spark, full_table):
 
 
 def test_parity_counts_repeats(spark, full_table):
-    variants = {"short": full_table[1:], "long": pa.concat_tables([full_table, full_table[:1], full_table[:1]]), "same": full_table}
-    found = variant_parity(spark.createDataFrame(full_table), {name: spark.createDataFrame(t) for name, t in variants.items()}, SPEC)
-    assert rows_of(found, "variant", "difference", "copies") == {("short", "MISSING", 1): 1, ("long", "UNEXPECTED", 2): 1}
+    variants = {
+        "short": full_table[1:],
+        "long": pa.concat_tables([full_table, full_table[:1], full_table[:1]]),
+        "same": full_table,
+    }
+    found = variant_parity(
+        spark.createDataFrame(full_table), {name: spark.createDataFrame(t) for name, t in variants.items()}, SPEC
+    )
+    assert rows_of(found, "variant", "difference", "copies") == {
+        ("short", "MISSING", 1): 1, ("long", "UNEXPECTED", 2): 1
+    }
 
 
 def test_messages_lose_their_credentials_and_are_cut():

@@ -40,14 +40,20 @@ NUMBERS = {
     "0" * 60 + "1": Decimal(1),
     "0e999": Decimal(0),
     "1e-999999999": Decimal(0),
-    **dict.fromkeys(["9" * 33, "9" * 32 + ".9999995", "1e999999999", "NaN", "inf", "1,024", "0x1F", "1d", "", " ", ".", None]),
+    **dict.fromkeys(
+        ["9" * 33, "9" * 32 + ".9999995", "1e999999999", "NaN", "inf", "1,024", "0x1F", "1d", "", " ", ".", None]
+    ),
     **dict.fromkeys(["\t1", "1\n", "1 2", "１２", "٣", "1e", "--1"]),
 }
-WHOLE_NUMBERS = {"12.7": 13, "-2.5": -3, "0.4": 0, "1e2": 100, str(2**63 - 1): 2**63 - 1, str(2**63): None, "sn-4": None}
+WHOLE_NUMBERS = {
+    "12.7": 13, "-2.5": -3, "0.4": 0, "1e2": 100, str(2**63 - 1): 2**63 - 1, str(2**63): None, "sn-4": None
+}
 DATES = {
     "20200229": date(2020, 2, 29),
     "00010101": date(1, 1, 1),
-    **dict.fromkeys(["20190229", "20191301", "2019011", "201901011", "2019-01-01", " 20190101", "20190101\n", "00000101", None]),
+    **dict.fromkeys(
+        ["20190229", "20191301", "2019011", "201901011", "2019-01-01", " 20190101", "20190101\n", "00000101", None]
+    ),
 }
 TIMES = {
     "2019-03-10": datetime(2019, 3, 10),
@@ -89,7 +95,9 @@ def test_numbers_are_parsed_like_exact_decimals(spark, texts):
 
 def test_a_hashed_key_is_null_if_any_part_is(spark):
     rows = spark.sql("SELECT * FROM VALUES (7, 'MC1'), (NULL, 'MC1'), (7, NULL) AS t(id, model)")
-    assert [row[0] for row in rows.select(keys.hash_key("id", "model")).collect()] == [hashlib.sha256(b"7|MC1").hexdigest(), None, None]
+    assert [row[0] for row in rows.select(keys.hash_key("id", "model")).collect()] == [
+        hashlib.sha256(b"7|MC1").hexdigest(), None, None
+    ]
 
 
 @pytest.mark.parametrize("digest", [records.checksum, records.fingerprint])
@@ -102,7 +110,9 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
     session = spark.newSession()
     # Clocks there skip from 02:00 to 03:00 on this day.
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    row = session.sql("SELECT TIMESTAMP_NTZ '2025-03-08 23:59:59.9' AS a, TIMESTAMP_NTZ '2025-03-09 02:30:00.1' AS b").select(
+    row = session.sql(
+        "SELECT TIMESTAMP_NTZ '2025-03-08 23:59:59.9' AS a, TIMESTAMP_NTZ '2025-03-09 02:30:00.1' AS b"
+    ).select(
         dates.minute_boundaries("a", "b"),
         dates.hour_text("b"),
         keys.time_key("b"),

@@ -46,7 +46,9 @@ def test_a_stage_with_two_versions_of_a_record_is_refused(spark):
 def test_only_staged_files_of_the_right_name_are_read(spark, tmp_path):
     write_staged_csv(frame(spark, "smart_staged", [staged_reading(2)]), str(tmp_path / "stage"))
     (tmp_path / "stage" / "notes.csv").write_text("not,a,staged\nfile")
-    assert rows_of(read_staged_csv(spark, str(tmp_path / "stage"), STAGED_SCHEMA)) == {tuple(staged_reading(2).values()): 1}
+    assert rows_of(read_staged_csv(spark, str(tmp_path / "stage"), STAGED_SCHEMA)) == {
+        tuple(staged_reading(2).values()): 1
+    }
 
 
 def test_the_typed_load_takes_only_rows_after_its_high_water_mark(spark, store):
@@ -56,7 +58,11 @@ def test_the_typed_load_takes_only_rows_after_its_high_water_mark(spark, store):
 
     assert load([]) == {}
     assert load([raw_failure(2, "2019-01-01"), raw_failure(3, "2019-01-01")]) == {(2, day(0)): 1, (3, day(0)): 1}
-    changed = [raw_failure(2, None, ingested_at=LATER), raw_failure(4, "2019-01-02"), raw_failure(5, "2019-01-02", ingested_at=LATER)]
+    changed = [
+        raw_failure(2, None, ingested_at=LATER),
+        raw_failure(4, "2019-01-02"),
+        raw_failure(5, "2019-01-02", ingested_at=LATER),
+    ]
     assert load(changed) == {(2, None): 1, (3, day(0)): 1, (5, day(1)): 1}
     assert load(changed, full_refresh=True) == {(2, None): 1, (4, day(1)): 1, (5, day(1)): 1}
 
@@ -72,7 +78,8 @@ def test_damaged_records_give_nulls_and_are_reported(spark, store):
     rows += [raw_reading(9, r_5="1e0", ds="00010101")] * 2
     table = typed.load_typed(store, typed.READINGS, {"raw": frame(spark, "smart_raw", rows)})
     assert rows_of(table, "disk_id", "r_5") == {(None, None): 5, (1, Decimal(1)): 2}
-    assert {test: failures for (_, test), failures in not_passed(typed.typed_test_report({typed.READINGS: table})).items()} == {
+    report = typed.typed_test_report({typed.READINGS: table})
+    assert {test: failures for (_, test), failures in not_passed(report).items()} == {
         "duplicate_silver_record_id": 1,
         **dict.fromkeys(["null_disk_id", "null_model_code", "null_date"], 5),
         **dict.fromkeys(["date_out_of_range", "date_not_file_date", "unpaired_measure"], 2),
@@ -86,7 +93,9 @@ def test_a_rebuild_replaces_the_yearly_tables(spark, store):
         "clean_all_years": 2, "clean_2018": 1, "clean_2019": 1, "quarantine": 1, "quarantine_2019": 1,
     }
     clean.build_clean(store, frame(spark, "smart_readings", rows[:1]))
-    assert {name: store.read(name).count() for name in store.tables()} == {"clean_all_years": 1, "clean_2018": 1, "quarantine": 0}
+    assert {name: store.read(name).count() for name in store.tables()} == {
+        "clean_all_years": 1, "clean_2018": 1, "quarantine": 0
+    }
 
 
 def test_the_clean_tests_find_lost_changed_and_misrouted_rows(spark, store):
@@ -109,10 +118,13 @@ def test_the_clean_tests_find_lost_changed_and_misrouted_rows(spark, store):
 
 def test_the_star_tests_find_keys_that_do_not_resolve(spark, store):
     rows = [reading(disk, day(offset), r_5=1, n_5=1) for disk, offset in [(1, 0), (1, 1), (2, 0), (2, 1), (3, 2)]]
-    readings, failures = clean.clean_readings(frame(spark, "smart_readings", rows)), frame(spark, "drive_failures", [failure(3, day(1))])
+    readings = clean.clean_readings(frame(spark, "smart_readings", rows))
+    failures = frame(spark, "drive_failures", [failure(3, day(1))])
     tables = star.build_star(store, readings, failures)
     tables[star.CALENDAR] = tables[star.CALENDAR].where(F.col("full_date") != day(1))
-    tables[star.DRIVES] = tables[star.DRIVES].where("disk_id != 1").withColumn("model_code", F.expr("if(disk_id = 3, 'KA7', 'MC1')"))
+    tables[star.DRIVES] = tables[star.DRIVES].where("disk_id != 1").withColumn(
+        "model_code", F.expr("if(disk_id = 3, 'KA7', 'MC1')")
+    )
     assert Counter(not_passed(star.star_test_report(tables, readings, failures))) == {
         (star.DAILY, "orphan_key"): 3,
         (star.COHORT_DAILY, "orphan_key"): 3,

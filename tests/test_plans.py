@@ -31,7 +31,9 @@ def plan_of(rows) -> str:
 
 
 def test_the_daily_fact_needs_no_shuffle(large, data_dir):
-    assert "Exchange" not in plan_of(star.daily_fact(clean.clean_readings(read_table(large, data_dir, "smart_readings"))))
+    assert "Exchange" not in plan_of(
+        star.daily_fact(clean.clean_readings(read_table(large, data_dir, "smart_readings")))
+    )
 
 
 def test_drive_days_are_shuffled_once_for_dimension_labels_and_windows(large, data_dir):
@@ -68,7 +70,9 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(large):
     session.conf.set("spark.sql.shuffle.partitions", "40")
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "16k")
-    days = session.range(90_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS drive", "DATE '2019-01-01' AS day")
+    days = session.range(90_000, numPartitions=6).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS drive", "DATE '2019-01-01' AS day"
+    )
     failures = session.sql("SELECT 0L AS drive, DATE '2019-01-09' AS failure_date")
     totals = event_within_horizon(days, failures, ["drive"], "day", 30).agg(F.sum("target_30d"), F.max("id"))
     assert totals.collect()[0][0] == 30_000 and "skew=true" in plan_of(totals)

@@ -27,24 +27,42 @@ LARGEST = 10**38 - 1
 
 
 def in_millionths(spark, groups: dict[str, list[int]]):
-    names, values = zip(*((name, Decimal(v).scaleb(-6, Context(prec=38))) for name, listed in groups.items() for v in listed))
+    names, values = zip(
+        *((name, Decimal(v).scaleb(-6, Context(prec=38))) for name, listed in groups.items() for v in listed)
+    )
     return spark.createDataFrame(pa.table({"name": names, "x": pa.array(values, pa.decimal128(38, 6))})).repartition(3)
 
 
 def test_histogram_edges_are_exact_over_the_whole_decimal_range(spark):
-    ranges = {"small": (0, 300_000), "narrow": (2**47 * 10**6, 2**47 * 10**6 + 80), "vast": (0, 4 * 10**37), "full": (-LARGEST, LARGEST)}
+    ranges = {
+        "small": (0, 300_000),
+        "narrow": (2**47 * 10**6, 2**47 * 10**6 + 80),
+        "vast": (0, 4 * 10**37),
+        "full": (-LARGEST, LARGEST),
+    }
     groups = {
-        name: [v for edge in range(41) for nudge in (-1, 0, 1) if low <= (v := low + (high - low) * edge // 40 + nudge) <= high]
+        name: [
+            v
+            for edge in range(41)
+            for nudge in (-1, 0, 1)
+            if low <= (v := low + (high - low) * edge // 40 + nudge) <= high
+        ]
         for name, (low, high) in ranges.items()
     }
-    expected = Counter((name, min(40, 1 + 40 * (v - low) // (high - low))) for name, (low, high) in ranges.items() for v in groups[name])
+    expected = Counter(
+        (name, min(40, 1 + 40 * (v - low) // (high - low)))
+        for name, (low, high) in ranges.items()
+        for v in groups[name]
+    )
     buckets = statistics.histogram(in_millionths(spark, groups | {"constant": [7, 7]}), ["name"], ["x"])
     assert {(row.name, row.bucket): row.row_count for row in buckets.collect()} == {**expected, ("constant", 1): 2}
 
 
 def test_statistics_of_constant_single_and_enormous_values(spark):
     groups = {"constant": [100_000] * 1000, "single": [5], "enormous": [LARGEST, LARGEST, 0, 0]}
-    stats = {row.name: row for row in statistics.univariate_stats(in_millionths(spark, groups), ["name"], ["x"]).collect()}
+    stats = {
+        row.name: row for row in statistics.univariate_stats(in_millionths(spark, groups), ["name"], ["x"]).collect()
+    }
     assert (stats["constant"].sample_variance, stats["single"].standard_deviation) == (0, None)
     assert (stats["enormous"].mean, stats["enormous"].sample_variance) == pytest.approx((5e31, 1e64 / 3))
 
@@ -60,8 +78,12 @@ def test_regressions_of_degenerate_pairs(spark):
         "none": ([(None, 1)], (0, None, None, None, None, "NO_LINEAR_RELATIONSHIP")),
     }
     rows = [{"name": name, "a": a, "b": b} for name, (pairs, _) in cases.items() for a, b in pairs]
-    fits = statistics.pairwise_stats(spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(3), ["name"], [("a", "b")])
-    assert {row.name: row[2:] for row in fits.collect()} == {name: pytest.approx(fit, abs=1e-12) for name, (_, fit) in cases.items()}
+    fits = statistics.pairwise_stats(
+        spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(3), ["name"], [("a", "b")]
+    )
+    assert {row.name: row[2:] for row in fits.collect()} == {
+        name: pytest.approx(fit, abs=1e-12) for name, (_, fit) in cases.items()
+    }
 
 
 def test_quartiles_lie_within_one_percent_of_their_rank(spark, test_data, stated):
@@ -72,16 +94,23 @@ def test_quartiles_lie_within_one_percent_of_their_rank(spark, test_data, stated
     for box in boxes:
         exact = bounds[box[:2]]
         assert all(box[name] == exact[name] for name in ("non_null_rows", "minimum", "maximum"))
-        assert all(low <= q <= high for low, q, high in zip(exact["lower_bounds"], (box.q1, box.median, box.q3), exact["upper_bounds"]))
+        assert all(
+            low <= q <= high
+            for low, q, high in zip(exact["lower_bounds"], (box.q1, box.median, box.q3), exact["upper_bounds"])
+        )
 
 
 def test_active_drives_are_estimated_within_their_error(spark, data_dir, stated):
     exact = {tuple(row.values())[:3]: row["disks"] for row in stated("exact_active_drives", data_dir).to_pylist()}
-    assert {row[:3]: row.approx_disks for row in approx_active_drives(spark, data_dir).collect()} == pytest.approx(exact, rel=0.05, abs=2)
+    assert {
+        row[:3]: row.approx_disks for row in approx_active_drives(spark, data_dir).collect()
+    } == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_large_estimates_ignore_order_and_repeats(spark):
-    rows = spark.range(300_000, numPartitions=1).selectExpr("'fleet' AS name", "int(id >= 100000) AS month", "id % 250000 AS disk")
+    rows = spark.range(300_000, numPartitions=1).selectExpr(
+        "'fleet' AS name", "int(id >= 100000) AS month", "id % 250000 AS disk"
+    )
     once, twice = (
         dict(approx_distinct_by_period(source, ["name"], "month", "disk").select("month", "estimate").collect())
         for source in (rows, rows.union(rows).repartition(5))
@@ -95,7 +124,9 @@ def test_a_sample_has_its_size_whatever_the_partitioning(spark):
     assert abs(len(sample) - 1000) <= 5 * math.sqrt(1000) and all(b is not None for *_, b in sample)
     assert sample == rows_of(statistics.sample_pairs(rows.repartition(7), ["half"], ["id"], ("a", "b"), percent=0.5))
     assert sample != rows_of(statistics.sample_pairs(rows, ["half"], ["id"], ("a", "b"), percent=0.5, seed=1))
-    assert rows_of(statistics.sample_pairs(rows, ["half"], ["id"], ("a", "b"), percent=20), "half") == {(0,): 10_000, (1,): 10_000}
+    assert rows_of(statistics.sample_pairs(rows, ["half"], ["id"], ("a", "b"), percent=20), "half") == {
+        (0,): 10_000, (1,): 10_000
+    }
 
 
 def test_rankings_equal_a_sort(spark):
@@ -104,10 +135,18 @@ def test_rankings_equal_a_sort(spark):
     session.conf.set("spark.sql.shuffle.partitions", "7")
     values = random.Random(1).sample(range(10**6), 4000)
     groups = {None: values[:3000], "b": values[3000:]}
-    rows = session.createDataFrame(pa.Table.from_pylist([{"g": g, "v": v} for g, listed in groups.items() for v in listed]))
-    ranks = [(g, v, rank, len(listed)) for g, listed in groups.items() for rank, v in enumerate(sorted(listed)[::-1], start=1)]
+    rows = session.createDataFrame(
+        pa.Table.from_pylist([{"g": g, "v": v} for g, listed in groups.items() for v in listed])
+    )
+    ranks = [
+        (g, v, rank, len(listed))
+        for g, listed in groups.items()
+        for rank, v in enumerate(sorted(listed)[::-1], start=1)
+    ]
     assert rows_of(rank_all(rows, ["g"], [F.desc("v")], "rank", "size")) == Counter(ranks)
-    assert rows_of(top_per_group(rows, ["g"], [F.desc("v")], 1500, "rank")) == Counter(row[:3] for row in ranks if row[2] <= 1500)
+    assert rows_of(top_per_group(rows, ["g"], [F.desc("v")], 1500, "rank")) == Counter(
+        row[:3] for row in ranks if row[2] <= 1500
+    )
     assert rows_of(with_totals(rows, ["g"], size=F.count("*")), "g", "size") == {(None, 3000): 3000, ("b", 1000): 1000}
     assert rows_of(with_totals(rows, [], size=F.count("*")), "size") == {(4000,): 4000}
 
@@ -115,7 +154,9 @@ def test_rankings_equal_a_sort(spark):
 @pytest.mark.parametrize("broadcast_hashes", [0, 100])
 def test_identical_rows_are_found_with_and_without_a_broadcast(spark, broadcast_hashes):
     values = "(1, 1, NULL), (1, 1, NULL), (1, NULL, 1), (1, 0, 0), (1, 0, 0), (1, 0, 0), (1, 1, 0), (2, 0, 0)"
-    found = identical_rows(spark.sql(f"SELECT * FROM VALUES {values} AS t(k, a, b)"), ["k"], ["a", "b"], broadcast_hashes)
+    found = identical_rows(
+        spark.sql(f"SELECT * FROM VALUES {values} AS t(k, a, b)"), ["k"], ["a", "b"], broadcast_hashes
+    )
     assert rows_of(found, "k", "row_count") == {(1, 2): 1, (1, 3): 1} and len(rows_of(found, "fingerprint")) == 2
 
 
@@ -134,7 +175,9 @@ def test_exported_reports_read_back_as_their_statements(spark, data_dir, stated,
 
 def test_a_rerun_replaces_the_failure_exports(spark, tmp_path):
     exports = Store(spark, str(tmp_path), CSV_REPORTS)
-    assert not export.export_failure_profile(exports, frame(spark, "drive_failures", [failure(None, day(0)), failure(1, day(0))]))
+    assert not export.export_failure_profile(
+        exports, frame(spark, "drive_failures", [failure(None, day(0)), failure(1, day(0))])
+    )
     assert rows_of(exports.read(export.LABEL_NULL_COUNTS)) == {("DISK_ID", 1, 50.0): 1}
     assert export.export_failure_profile(exports, frame(spark, "drive_failures", [failure(1, day(0), "")]))
     assert rows_of(exports.read(export.LABEL_NULL_COUNTS)) == {}

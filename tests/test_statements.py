@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetmart.catalog import QUERIES
@@ -13,16 +15,28 @@ PARTLY_STATED = {
     "feature_build_audit": ("feature_build_metrics", ["run_id", "started_at_utc", "completed_at_utc"]),
     "exact_duplicates": ("identical_reading_sets", ["fingerprint"]),
 }
+STATED = [name for name in QUERIES if name in load_statements()]
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """A query's rows. Those of all selected tests are computed side by side, since each mostly waits."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        results = {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected
+        }
+        yield lambda name: results[name].result()
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in load_statements()])
-def test_query_equals_its_statement(spark, data_dir, stated, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), stated(name, data_dir))
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(result_of, data_dir, stated, name):
+    assert_same_table(result_of(name), stated(name, data_dir))
 
 
 @pytest.mark.parametrize("name", PARTLY_STATED)
-def test_query_equals_its_statement_apart_from_open_columns(spark, data_dir, stated, name):
+def test_query_equals_its_statement_apart_from_open_columns(result_of, data_dir, stated, name):
     statement, open_columns = PARTLY_STATED[name]
-    result = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_table(result.drop_columns(open_columns), stated(statement, data_dir))
-    assert not any(result[column].null_count for column in open_columns)
+    assert_same_table(result_of(name).drop_columns(open_columns), stated(statement, data_dir))
+    assert not any(result_of(name)[column].null_count for column in open_columns)

@@ -27,7 +27,9 @@ def test_staged_rows_show_only_after_their_commit(spark, store):
     store.commit(staged)
     assert rows_of(reader.read("a")) == {(1, "new"): 1} and rows_of(reader.read("b")) == {(2, "new"): 1}
     assert rows_of(earlier) == {(1, "old"): 1}
-    assert [Path(folder).name for folder in store.unused_folders()] == [Path(unquote(earlier.inputFiles()[0])).parent.name]
+    assert [Path(folder).name for folder in store.unused_folders()] == [
+        Path(unquote(earlier.inputFiles()[0])).parent.name
+    ]
 
 
 def test_an_upsert_rewrites_only_files_that_hold_its_keys(spark, store):
@@ -43,7 +45,9 @@ def test_an_upsert_rewrites_only_files_that_hold_its_keys(spark, store):
 
 def test_an_upsert_can_withdraw_rows_and_move_them_between_partitions(spark, store):
     store.write("t", pairs(spark, "(1, 'a'), (2, 'a'), (3, 'b')"), ["v"])
-    store.commit({"t": store.stage_upsert("t", pairs(spark, "(1, 'b')"), ["k"], replacing=pairs(spark, "(1, ''), (3, '')"))})
+    store.commit(
+        {"t": store.stage_upsert("t", pairs(spark, "(1, 'b')"), ["k"], replacing=pairs(spark, "(1, ''), (3, '')"))}
+    )
     assert rows_of(store.read("t")) == {(1, "b"): 1, (2, "a"): 1}
     parts = store.split(store.tables()["t"])
     assert {value: rows_of(store.read(part), "k") for value, part in parts.items()} == {"a": {(2,): 1}, "b": {(1,): 1}}
@@ -72,7 +76,11 @@ def test_tables_can_be_read_by_name_or_query(spark, store):
 def test_csv_reports_come_back_unchanged(spark, tmp_path):
     exports = Store(spark, str(tmp_path), CSV_REPORTS)
     report = pairs(spark, r"""(1, '["R_1","N_1"]'), (2, ''), (3, NULL), (NULL, ' a,\\\n"b" '), (5, '#é')""").selectExpr(
-        "*", "k / 3 AS share", "TIMESTAMP_NTZ '2019-03-10 02:30:00.123456' AS seen", "DATE '2019-01-01' AS day", "k > 1 AS flag"
+        "*",
+        "k / 3 AS share",
+        "TIMESTAMP_NTZ '2019-03-10 02:30:00.123456' AS seen",
+        "DATE '2019-01-01' AS day",
+        "k > 1 AS flag",
     )
     assert rows_of(exports.write("report", report)) == rows_of(report)
     assert exports.write("empty", report.limit(0)).count() == 0
@@ -82,7 +90,9 @@ def test_csv_reports_come_back_unchanged(spark, tmp_path):
 @pytest.mark.parametrize("reachable", [True, False])
 def test_batches_are_stored_alike_with_and_without_an_arrow_file_system(spark, store, monkeypatch, reachable):
     monkeypatch.setattr(columnar, "reachable", lambda uri: reachable)
-    rows = spark.range(50).selectExpr("id", "CAST(id / 7 AS DECIMAL(38, 6)) AS d", "date_add(DATE '1500-01-01', int(id)) AS day")
+    rows = spark.range(50).selectExpr(
+        "id", "CAST(id / 7 AS DECIMAL(38, 6)) AS d", "date_add(DATE '1500-01-01', int(id)) AS day"
+    )
     snapshot = store.stage_batches("wide", Batches.of(rows.repartition(3, "id")))
     assert rows_of(store.read(snapshot)) == rows_of(rows)
     assert rows_of(store.batches(snapshot, ["day", "id"]).to_frame()) == rows_of(rows, "day", "id")

@@ -28,7 +28,9 @@ def deliver(store, tmp_path):
             pq.write_table(rows, feed / f"{len(list(feed.iterdir()))}.parquet")
             query = job(store, Feed(str(feed)))
             query.awaitTermination()
-            for marker in Path(store.root.removeprefix("file:")).glob(f"_streams/*/commits/*{query.lastProgress.batchId}*"):
+            for marker in Path(store.root.removeprefix("file:")).glob(
+                f"_streams/*/commits/*{query.lastProgress.batchId}*"
+            ):
                 marker.unlink()
 
     return run
@@ -63,15 +65,24 @@ def test_late_readings_correct_and_withdraw_alerts(store, deliver):
         deliver(series.track_counter_jumps, [table("smart_readings", [reading(1, day(n), r_5=v) for n, v in values])])
         return rows_of(store.read(series.COUNTER_ALERTS), "previous_date", "observation_date", "increase")
 
-    assert alerts_after((0, 1), (1, 1), (9, 4), (20, 6)) == Counter([(day(1), day(9), Decimal(3)), (day(9), day(20), Decimal(2))])
-    assert alerts_after((5, 5), (7, None), (20, 2), (20, 7)) == Counter([(day(1), day(5), Decimal(4)), (day(9), day(20), Decimal(3))])
+    assert alerts_after((0, 1), (1, 1), (9, 4), (20, 6)) == Counter(
+        [(day(1), day(9), Decimal(3)), (day(9), day(20), Decimal(2))]
+    )
+    assert alerts_after((5, 5), (7, None), (20, 2), (20, 7)) == Counter(
+        [(day(1), day(5), Decimal(4)), (day(9), day(20), Decimal(3))]
+    )
 
 
 def test_a_trip_counts_once_however_late_its_copies_come(spark, store, deliver):
     zones = frame(spark, "taxi_zones", [{"locationid": 1, "borough": "North"}])
     batches = [
         [trip(), trip(), trip(vendorid=None, total_amount=0.0)],
-        [trip(tip_amount=9.0), trip(vendorid=None, total_amount=-0.0), trip(pulocationid=None), trip(vendorid=7, fare_amount=-1.0)],
+        [
+            trip(tip_amount=9.0),
+            trip(vendorid=None, total_amount=-0.0),
+            trip(pulocationid=None),
+            trip(vendorid=7, fare_amount=-1.0),
+        ],
     ]
     deliver(lambda *given: trips.total_trip_stream(*given, zones), [table("taxi_trips", rows) for rows in batches])
     totals = store.read(trips.DAILY_TRIP_TOTALS)
@@ -86,7 +97,10 @@ def test_an_older_day_is_counted_but_keeps_the_newer_score(spark, store, deliver
         keys = {"smart_daily_key": [f"{drive}{n}" for drive, n, _ in rows], "ssd_key": drives}
         return pa.table(keys | {"observation_date": [day(n) for n in days], "x": pa.array(values, pa.float64())})
 
-    deliver(telemetry.score_feature_stream, [features(("a", 5, 2), ("b", 1, 9), ("c", 0, 3)), features(("a", 4, 9), ("b", 2, None))])
+    deliver(
+        telemetry.score_feature_stream,
+        [features(("a", 5, 2), ("b", 1, 9), ("c", 0, 3)), features(("a", 4, 9), ("b", 2, None))],
+    )
     assert rows_of(store.read(telemetry.LATEST_RISK)) == Counter(
         [("a", day(5), "a5", 2, 0.75), ("b", day(2), "b2", 2, 0.5), ("c", day(0), "c0", 1, 0.8)]
     )

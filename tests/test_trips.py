@@ -23,7 +23,9 @@ def load_by_hand(data_dir) -> list[dict]:
         "bigint": lambda value: int(Decimal(str(value)).to_integral_value(ROUND_HALF_UP)),
         "double": lambda value: float(Decimal(str(value))),
     }
-    logged = pq.read_table(f"{data_dir}/trip_load_log.parquet", filters=[("status", "=", "SUCCESS")])["source_file"].to_pylist()
+    logged = pq.read_table(
+        f"{data_dir}/trip_load_log.parquet", filters=[("status", "=", "SUCCESS")]
+    )["source_file"].to_pylist()
     rows = []
     for name, content in (file.values() for file in pq.read_table(f"{data_dir}/trip_files.parquet").to_pylist()):
         year, month = map(int, re.search(r"(\d{4})-(\d\d)\.parquet", name).groups())
@@ -57,7 +59,9 @@ def test_the_monthly_update_equals_a_star_built_from_all_rows(spark, data_dir, s
     summary = queries.trip_files_to_star(spark, data_dir).collect()
     assert new and sum(row.raw_rows for row in summary) == len(old + new)
     for row in summary:
-        before, added, trips = ([r for r in rows if (r["_source_year"], r["_source_month"]) == row[:2]] for rows in (old, new, fact))
+        before, added, trips = (
+            [r for r in rows if (r["_source_year"], r["_source_month"]) == row[:2]] for rows in (old, new, fact)
+        )
         assert row[2:] == pytest.approx((
             len(before + added),
             len(added),
@@ -78,7 +82,9 @@ def test_each_file_loads_whole_or_not_at_all(store, tmp_path):
             "unknown": [[1], [2]],
             PICKUP: pa.array([moment, None], pa.timestamp("ns", "UTC")),
         }),
-        "types_2025-02.parquet": parquet_bytes({"fare_amount": [Decimal("0.30")], "vendorid": ["1.49"], PICKUP: [date(2025, 2, 1)]}),
+        "types_2025-02.parquet": parquet_bytes(
+            {"fare_amount": [Decimal("0.30")], "vendorid": ["1.49"], PICKUP: [date(2025, 2, 1)]}
+        ),
         "foreign_2025-03.parquet": parquet_bytes({"other": [1]}),
         "empty_2025-04.parquet": parquet_bytes({"vendorid": pa.array([], pa.int64())}),
         "word_2025-05.parquet": parquet_bytes({"fare_amount": ["1"] * 2500 + ["12,50"]}, row_group_size=1000),
@@ -141,7 +147,9 @@ def test_the_star_tests_find_broken_keys(spark):
     tables[star.TIMES] = tables[star.TIMES].union(tables[star.TIMES])
     tables[star.FACT] = tables[star.FACT].withColumn("date_key", F.lit(None).cast("int"))
     tables = {name: spark.createDataFrame(rows.toArrow()) for name, rows in tables.items()}
-    assert rows_of(star.star_test_report(tables, trips.limit(1)).where("status = 'FAIL'"), "table_name", "test", "failures") == Counter([
+    assert rows_of(
+        star.star_test_report(tables, trips.limit(1)).where("status = 'FAIL'"), "table_name", "test", "failures"
+    ) == Counter([
         ("dim_payment", "null_payment_key", 1),
         (star.TIMES, "duplicate_time_key", 1),
         (star.FACT, "orphan_vendor_key", 1),

@@ -27,7 +27,11 @@ def features_by_hand(rows: list[dict], windows) -> dict[int, dict]:
     expected = defaultdict(dict)
     for row in rows:
         for name in MEASURES:
-            ages = [((row[DAY] - other[DAY]).days, other[name]) for other in series[row["disk_id"]] if other.get(name) is not None]
+            ages = [
+                ((row[DAY] - other[DAY]).days, other[name])
+                for other in series[row["disk_id"]]
+                if other.get(name) is not None
+            ]
             for n in windows:
                 now, before = ([Fraction(value) for age, value in ages if age // n == lag] for lag in (0, 1))
                 mean, previous = (sum(values) / len(values) if values else None for values in (now, before))
@@ -68,7 +72,9 @@ def days() -> list[dict]:
 def as_batches(rows, windows, batch_rows):
     packed = rows.select("source_row", "disk_id", DAY, F.struct(*MEASURES).alias("values"))
     columns = ["source_row", *(name for measure in MEASURES for name in feature_family(measure, windows))]
-    return rolling_feature_batches(packed, "disk_id", DAY, "values", windows, columns, F.lit(True), batch_rows).to_frame()
+    return rolling_feature_batches(
+        packed, "disk_id", DAY, "values", windows, columns, F.lit(True), batch_rows
+    ).to_frame()
 
 
 @pytest.mark.parametrize("windows", [(7, 14, 30), (1, 3)])
@@ -91,7 +97,9 @@ def test_batch_features_refuse_a_repeated_day(spark):
 def test_every_reading_of_a_crowded_day_counts(spark, days):
     crowded = days + [reading(3, day(number % 3), r_5=number, n_5=number % 2 or None) for number in range(400)]
     rows = frame(spark, "smart_readings", crowded).select(*RECORD_KEY, "disk_id", DAY, *MEASURES)
-    assert_features(rolling_features_of_readings(rows, ["disk_id"], DAY, MEASURES, (7, 30), RECORD_KEY), crowded, (7, 30))
+    assert_features(
+        rolling_features_of_readings(rows, ["disk_id"], DAY, MEASURES, (7, 30), RECORD_KEY), crowded, (7, 30)
+    )
 
 
 def test_labels_at_the_edges_of_the_horizon(spark):
@@ -107,7 +115,9 @@ def test_labels_at_the_edges_of_the_horizon(spark):
         ([None], 30, "NEGATIVE", 0),
     ]
     seen = {(drive, day(offset)) for drive, (_, last, *_) in enumerate(cases) for offset in (0, last)}
-    failed = [(drive, None if ahead is None else day(ahead)) for drive, (days, *_) in enumerate(cases) for ahead in days]
+    failed = [
+        (drive, None if ahead is None else day(ahead)) for drive, (days, *_) in enumerate(cases) for ahead in days
+    ]
     labelled = labels.horizon_labels(
         spark.createDataFrame(sorted(seen), "drive int, day date"),
         spark.createDataFrame(failed, "drive int, failure_date date"),

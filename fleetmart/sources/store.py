@@ -146,6 +146,7 @@ class Store:
         if in_range is None:
             return stored
         candidates = self._scan(stored, with_file=True).where(in_range)
+        # At most one row per data file, which is what listing the table holds anyway.
         touched = [row[0] for row in matching_rows(candidates, cleared, keys).select("_file").distinct().collect()]
         if touched:
             rows = rows.unionByName(other_rows(self._scan(stored, only_files=touched), cleared, keys))

@@ -120,12 +120,12 @@ def star_test_report(star: dict[str, DataFrame], trips: DataFrame) -> DataFrame:
         star[table].select(F.lit(table).alias("dimension"), F.col(key).cast("bigint").alias("key"))
         for table, key in DIMENSION_KEYS.items()
     )
-    references = [
+    lookups = [
         {"column": literal(column), "dimension": literal(table), "key": f"CAST({column} AS BIGINT)"}
         for column, table in FOREIGN_KEYS.items()
     ]
     orphans = (
-        stack(star[FACT], [], references)
+        stack(star[FACT], [], lookups)
         .where(F.col("key").isNotNull() | F.col("column").isin(*_REQUIRED_KEYS))
         .groupBy("column", "dimension", "key")
         .count()

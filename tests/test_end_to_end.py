@@ -8,11 +8,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetmart import cli
+from fleetmart.catalog import QUERIES
 from fleetmart.plans.features.queries import archives_to_features
 from fleetmart.plans.telemetry.queries import warehouse_build_from_raw
 from fleetmart.plans.telemetry.warehouse import describe_warehouse
 from fleetmart.schemas.telemetry import MEASURES
-from tests.builders import LOADED, daily_csv, land, parquet_bytes, table, trip, write_tables, zipped
+from fleetmart.sources.csv_files import write_staged_csv
+from tests.builders import (
+    LOADED,
+    daily_csv,
+    frame,
+    land,
+    parquet_bytes,
+    raw_reading,
+    staged_reading,
+    table,
+    trip,
+    write_tables,
+    zipped,
+)
 from tests.comparison import assert_same_table, rows_of
 from tests.test_archives import load_by_hand
 
@@ -92,6 +106,28 @@ def test_a_run_resumes_after_its_first_layers(spark, store, tmp_path):
     assert cli.main(["build-features", *paths[:2], "--drive-limit", "0", "--validate-only"]) == 2
 
 
+def test_a_staged_load_is_incomplete_until_it_is_merged(spark, store, tmp_path):
+    store.write("raw_smart_2019", frame(spark, "smart_raw", [raw_reading(2)]))
+    write_staged_csv(frame(spark, "smart_staged", [staged_reading(2), staged_reading(3)]), f"{tmp_path}/stage")
+    options = ["--store", store.root, "--stage", f"{tmp_path}/stage", "--dataset", "smart_2019"]
+    assert [
+        cli.main([command, *options]) for command in ("compare-staged", "merge-staged", "compare-staged")
+    ] == [2, 0, 0]
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("feature_table_build", 0),
+        ("stream_counter_jumps", 0),
+        ("measure_correlations", 231),
+        ("attribute_retention_policy", 51),
+    ],
+)
+def test_empty_tables_give_a_result(spark, tmp_path, name, rows):
+    assert len(QUERIES[name](spark, write_tables(tmp_path)).collect()) == rows
+
+
 def test_trips_are_updated_and_queried_from_the_command_line(spark, store, tmp_path, capsys):
     files = {
         "landing/a_2025-03.parquet": parquet_bytes(table("taxi_trips", [trip(), trip(), trip(vendorid=2)])),

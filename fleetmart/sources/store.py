@@ -96,10 +96,7 @@ class Store:
         rows = self._scan(snapshot.select(columns) if columns else snapshot)
         if snapshot.partition_by or self._format != PARQUET:
             return Batches.of(rows)
-        replaced = set(snapshot.replaced_files)
-        return Batches.of_files(
-            rows, [uri for uri in rows.inputFiles() if uri.rpartition("/write_id=")[2] not in replaced]
-        )
+        return Batches.of_files(rows, _live_files(rows, snapshot.replaced_files))
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write the full new contents of a table."""
@@ -145,14 +142,21 @@ class Store:
         in_range = within_key_range(cleared, keys)
         if in_range is None:
             return stored
-        candidates = self._scan(stored, with_file=True).where(in_range)
+        current = self._scan(stored, with_file=True)
+        matched = matching_rows(current.where(in_range), cleared, keys)
         # At most one row per data file, which is what listing the table holds anyway.
-        touched = [row[0] for row in matching_rows(candidates, cleared, keys).select("_file").distinct().collect()]
+        touched = [row[0] for row in matched.select("_file").distinct().collect()]
         if touched:
             rows = rows.unionByName(other_rows(self._scan(stored, only_files=touched), cleared, keys))
         added = self.stage(name, rows, stored.partition_by)
+
+        # A write whose files have all been replaced is forgotten, so the table's entry does not keep growing.
+        replaced = [*stored.replaced_files, *touched]
+        in_use = {_write_id(uri) for uri in _live_files(current, replaced)}
         return replace(
-            stored, folders=[*stored.folders, *added.folders], replaced_files=[*stored.replaced_files, *touched]
+            stored,
+            folders=[*(folder for folder in stored.folders if _write_id(folder) in in_use), *added.folders],
+            replaced_files=[name for name in replaced if _write_id(name) in in_use],
         )
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
@@ -253,6 +257,16 @@ def _new_folder(table: str) -> str:
     return f"{table}/write_id={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
+def _write_id(path: str) -> str:
+    return path.rpartition("/write_id=")[2].partition("/")[0]
+
+
+def _live_files(scan: DataFrame, replaced: Sequence[str]) -> list[str]:
+    """The URIs of the files in a scan's folders, less the replaced ones."""
+    gone = set(replaced)
+    return [uri for uri in scan.inputFiles() if uri.rpartition("/write_id=")[2] not in gone]
+
+
 # A data file's name from its write id on. Spark applies filters on it while listing files.
 _FILE = "substring_index(_metadata.file_path, '/write_id=', -1)"
 

@@ -35,14 +35,30 @@ def test_staged_rows_show_only_after_their_commit(spark, store):
 def test_an_upsert_rewrites_only_files_that_hold_its_keys(spark, store):
     store.write("t", pairs(spark, "(1, 'a'), (NULL, 'b'), (9, 'c')"))
     store.append("t", pairs(spark, "(4, 'd'), (6, 'e')"))
+    first_write = f"{store.root}/{store.tables()['t'].folders[0]}"
     store.commit({"t": store.stage_upsert("t", pairs(spark, "(5, 'new')"), ["k"])})
-    assert not store.tables()["t"].replaced_files
+    assert store.unused_folders() == []
     store.commit({"t": store.stage_upsert("t", pairs(spark, "(NULL, 'B'), (9, NULL), (7, 'new')"), ["k"])})
-    assert len(store.tables()["t"].replaced_files) == 1
+    assert store.unused_folders() == [first_write]
     expected = Counter([(1, "a"), (None, "B"), (9, None), (4, "d"), (6, "e"), (5, "new"), (7, "new")])
     assert rows_of(store.read("t")) == rows_of(store.batches("t").to_frame()) == expected
 
 
+def test_a_replaced_file_is_hidden_while_its_neighbours_stay(spark, store):
+    store.write("t", pairs(spark, "(1, 'a'), (2, 'b'), (3, 'c')").repartitionById(3, "k"))
+    store.commit({"t": store.stage_upsert("t", pairs(spark, "(2, 'B')"), ["k"])})
+    assert len(store.tables()["t"].replaced_files) == 1
+    assert rows_of(store.read("t")) == rows_of(store.batches("t").to_frame()) == Counter([(1, "a"), (2, "B"), (3, "c")])
+
+
+def test_a_write_that_is_replaced_in_full_becomes_unused(spark, store):
+    store.write("t", pairs(spark, "(1, 'kept')"))
+    for value in "abc":
+        store.commit({"t": store.stage_upsert("t", pairs(spark, f"(2, '{value}')"), ["k"])})
+    assert rows_of(store.read("t")) == {(1, "kept"): 1, (2, "c"): 1}
+    assert len(store.unused_folders()) == 2 and not store.tables()["t"].replaced_files
+
+
 def test_an_upsert_can_withdraw_rows_and_move_them_between_partitions(spark, store):
     store.write("t", pairs(spark, "(1, 'a'), (2, 'a'), (3, 'b')"), ["v"])
     store.commit(

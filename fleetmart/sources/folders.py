@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file that readers see whole or not at all."""
         draft = self._path(f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
@@ -48,3 +51,13 @@ class Folder:
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder under ``parent`` with a name that nobody else has. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path(self.uri), True)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.session import is_local
+from fleetmart.sources.folders import OwnFolder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return OwnFolder(spark, shared_folder(spark), purpose).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,9 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     shuffled afresh, which is the plan shape in which adaptive execution splits hot keys.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, shared_folder(spark), "intermediate")
+    rows.write.parquet(folder.uri, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block."""
+    table = materialize(rows)
+    try:
+        yield table
+    finally:
+        release(table)
 
 
 @contextmanager

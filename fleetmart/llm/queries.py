@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.llm.documents import text_or_empty
 from fleetmart.llm.exact_dedup import exact_duplicates
 from fleetmart.llm.jaccard_join import jaccard_classes
+from fleetmart.llm.language_id import fit_language_model, identify_languages
 from fleetmart.llm.mixing import mix_plan, with_copies
+from fleetmart.llm.neighbours import nearest_neighbours
 from fleetmart.llm.personal_data import KINDS, find_personal_data
+from fleetmart.llm.piece_encoding import PieceModel, encode_pieces
 from fleetmart.llm.substring_dedup import remove_repeated_windows
+from fleetmart.llm.token_counts import WordBpe, count_tokens
 from fleetmart.llm.url_filter import UrlRules, judge_urls
-from fleetmart.sources.relations import read_table, small_table
+from fleetmart.sources.relations import read_table, small_table, use_all_cores
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -68,3 +77,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_copies(documents, mix_plan(documents)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source"
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, among all, of each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its bytes and tokens, and how many code points fit into 2,048 tokens."""
+    texts = _texts(spark, data_dir).withColumn("n_bytes", F.octet_length(text_or_empty()).cast("long"))
+    return count_tokens(texts, WordBpe(_tokenizer_file(tokenizer_dir, WORD_TOKENIZER)), budget=2048).drop("text")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its predicted language. A quarter of the documents is held out from learning."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    return identify_languages(_texts(spark, data_dir), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its SentencePiece ids with an end id, and their decoded text, as digests."""
+    encoded = encode_pieces(_texts(spark, data_dir), piece_model(tokenizer_dir), add_end=True, with_decoded=True)
+    return encoded.select("doc_id", *piece_digests())
+
+
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    return PieceModel(_tokenizer_file(tokenizer_dir, PIECE_TOKENIZER))
+
+
+def piece_digests() -> list[Column]:
+    """The length of ``ids``, and digests of them and of ``decoded``."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"), ["doc_id"])
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -34,7 +34,7 @@ class CrossPolytopeHash:
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        units, buckets = _unit_columns(vectors), np.zeros((len(vectors), self.tables), np.int64)
+        units, buckets = self._unit_columns(vectors), np.zeros((len(vectors), self.tables), np.int64)
         for table in range(self.tables):
             for nearness in self._nearness(units, table):
                 buckets[:, table] = buckets[:, table] * nearness.shape[1] + nearness.argmax(axis=1)
@@ -51,7 +51,7 @@ class CrossPolytopeHash:
 
     def _probe(self, vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
         buckets, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
-        for nearness in self._nearness(_unit_columns(vectors), table):
+        for nearness in self._nearness(self._unit_columns(vectors), table):
             corners = np.argsort(-nearness, axis=1, kind="stable")[:, :probes]
             lags = nearness.max(axis=1, keepdims=True) - np.take_along_axis(nearness, corners, axis=1)
             # The i-th best start with the j-th best corner has i * j combinations at least as good.
@@ -71,7 +71,8 @@ class CrossPolytopeHash:
             products.append(np.concatenate([rotated[:axes], -rotated[:axes]]).T)
         return products
 
-
-def _unit_columns(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return np.ascontiguousarray((scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T)
+    def _unit_columns(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        units = np.zeros((self.width, len(vectors)))
+        units[: vectors.shape[1]] = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
+        return units

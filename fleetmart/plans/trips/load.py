@@ -19,7 +19,7 @@ from fleetmart.session import concurrently
 from fleetmart.sources.landing import list_files
 from fleetmart.sources.parquet_files import read_conformed, read_footers
 from fleetmart.sources.store import Store
-from fleetmart.sources.workspace import materialize
+from fleetmart.sources.workspace import materialize, release
 
 RAW_TRIPS = "raw_trips"
 LOAD_LOG = "trip_load_log"
@@ -36,13 +36,16 @@ def load_trip_files(store: Store, landing: str) -> DataFrame:
     per file: ``outcome`` (SKIPPED, LOADED or FAILED), the ``reason`` of a failure and ``row_count``.
     """
     spark = store.spark
-    report, loaded_at = concurrently(
-        spark, lambda: store.stage(LOAD_REPORT, _judge(store, list_files(spark, landing))), lambda: _load_time(store)
+    skipped, waiting = _split_by_log(store, list_files(spark, landing))
+    footers = materialize(read_footers(waiting))
+    decoded, loaded_at = concurrently(
+        spark, lambda: materialize(read_conformed(footers, TRIP_FIELDS)), lambda: _load_time(store)
     )
+    report = store.stage(LOAD_REPORT, _judge(footers, decoded).unionByName(skipped, allowMissingColumns=True))
     files = store.read(report)
     accepted = files.where(F.col("outcome") == "LOADED")
 
-    trips = read_conformed(accepted, TRIP_FIELDS).where(F.col("problem").isNull())
+    trips = decoded.join(accepted, "file_name", "left_semi")
     added = store.stage(RAW_TRIPS, trips.select(*TRIP_FIELDS, *_lineage(loaded_at, prefix="_")))
     log_entries = accepted.select(*_lineage(loaded_at, prefix=""), "row_count", F.lit(SUCCESS).alias("status"))
     log, written, expected, _ = concurrently(
@@ -52,6 +55,7 @@ def load_trip_files(store: Store, landing: str) -> DataFrame:
         lambda: accepted.agg(F.sum("row_count")).first()[0] or 0,
         lambda: warn_about(files.where(F.col("outcome") == "FAILED").select("file_name", "reason"), "Failed trip file"),
     )
+    release(footers, decoded)
     if written != expected:
         raise ValidationError(f"The files changed while loading: {written} rows were written, not {expected}")
     store.commit({RAW_TRIPS: store.appended(RAW_TRIPS, added), LOAD_LOG: log, LOAD_REPORT: report})
@@ -75,20 +79,24 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def _judge(store: Store, files: DataFrame) -> DataFrame:
-    """Every file's outcome, from a first pass over the waiting ones that writes no trip."""
+def _split_by_log(store: Store, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that the log shows as loaded, with that outcome, and the others."""
     skipped = files.limit(0)
     if LOAD_LOG in store:
         logged = store.read(LOAD_LOG).where(F.col("status") == SUCCESS).select(F.col("source_file").alias("file_name"))
         skipped, files = (files.join(logged, "file_name", how) for how in ("left_semi", "left_anti"))
-    footers = materialize(read_footers(files))
-    problems = read_conformed(footers, TRIP_FIELDS).groupBy("file_name").agg(F.max("problem").alias("problem"))
+    return skipped.withColumn("outcome", F.lit("SKIPPED")), files
+
+
+def _judge(footers: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The outcome of every waiting file, from its footer and the problems of its rows."""
+    problems = decoded.dropna(subset="problem").groupBy("file_name").agg(F.max("problem").alias("problem"))
     reason = (
         F.when(~F.col("file_name").rlike(_PERIOD_IN_NAME), "NO_PERIOD_IN_NAME")
         .when(~F.col("readable"), "UNREADABLE")
         .otherwise(F.col("problem"))
     )
-    judged = footers.join(problems, "file_name", "left").select(
+    return footers.join(problems, "file_name", "left").select(
         "file_name",
         "uri",
         F.when(reason.isNull(), "LOADED").otherwise("FAILED").alias("outcome"),
@@ -96,7 +104,6 @@ def _judge(store: Store, files: DataFrame) -> DataFrame:
         "row_count",
         "row_groups",
     )
-    return judged.unionByName(skipped.withColumn("outcome", F.lit("SKIPPED")), allowMissingColumns=True)
 
 
 def _load_time(store: Store) -> datetime:

@@ -1,10 +1,10 @@
 """ZIP archives of CSV files as DataFrames.
 
-Tasks first list each archive's directory. The members are then shuffled over the cluster, so a
-huge archive is read by many tasks, and each member is streamed in bounded batches. A compressed
-member has no entry points, so a huge one is shared out differently: several tasks inflate it, which
-is cheap, and each takes its own records. Python only inflates the text and finds the records;
-choosing members, splitting plain lines, packing and hashing are Spark expressions.
+Tasks first list each archive's directory. The members are then dealt over the cluster in date
+order, so a huge archive is read by many tasks. Each member is inflated once and cut into blocks at
+record boundaries. Spark expressions split the blocks into records and fields and check them; only
+a record with a quote goes through Python. A compressed member has no entry points, so one task
+inflates a huge one, and its blocks are shuffled to share out the rest of the work.
 """
 
 from __future__ import annotations
@@ -18,23 +18,23 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetmart.errors import ValidationError
 from fleetmart.functions.dates import within_dates
 from fleetmart.functions.parsing import parse_compact_date
-from fleetmart.operators.ranking import with_totals
 from fleetmart.operators.sets import union_all
 from fleetmart.schemas.telemetry import Dataset
 from fleetmart.session import shuffle_partitions
 from fleetmart.sources.landing import list_files
 from fleetmart.sources.task_files import open_file, ship_with_tasks
+from fleetmart.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -47,11 +47,9 @@ VERDICTS = (
 ARCHIVE = ("dataset", "archive_name")
 MEMBER = (*ARCHIVE, "member_path", "member_date")
 
-# A member is shared out only if it exceeds both this size and one task's fair part of the load.
-LEAST_SHARE_BYTES = 4 << 20
-# Beyond this many shares, inflating outweighs the work that is shared out.
-_MOST_SHARES = 32
-_BATCH_RECORDS = 4096
+# The blocks of a member above this inflated size are shuffled.
+LARGE_MEMBER_BYTES = 128 << 20
+BLOCK_CHARS = 1 << 20
 
 _CSV_PATH = r"(?i)\.csv\z"
 _HIDDEN_PATH = r"(^|/)(\.|__MACOSX/)"
@@ -69,7 +67,7 @@ _CONTENTS = pa.schema({
     "member_path": pa.string(),
     "member_date": pa.date32(),
     "record_number": pa.int64(),
-    "line": pa.string(),
+    "lines": pa.string(),
     "fields": pa.list_(pa.string()),
     "verdict": pa.string(),
 })
@@ -124,110 +122,132 @@ def select_backfill(members: DataFrame, start: date | None, end: date | None) ->
 
 
 def read_archive_csv(
-    members: DataFrame, datasets: Sequence[Dataset], with_records: bool = True, least_share: int = LEAST_SHARE_BYTES
+    members: DataFrame,
+    datasets: Sequence[Dataset],
+    large_member: int = LARGE_MEMBER_BYTES,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Read and check the members in one pass.
 
-    Each data record gives a row with its ``fields`` and ``record_number`` (the header is 1). Each
-    task that reads a member adds a closing row with its ``verdict`` and the last record's number.
-    Records of a member that turns out to be faulty are the caller's to discard.
+    Each sound data record gives a row with its ``fields`` and ``record_number`` (the header is 1).
+    Each faulty record gives a row with a ``verdict``, and so does the end of each member, under its
+    last record's number. The other records of a faulty member are the caller's to discard.
     """
-    headers = {dataset.name: list(dataset.header) for dataset in datasets}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = groupby((share for batch in batches for share in batch.to_pylist()), itemgetter("uri"))
-        rows = (row for uri, shares in work for row in _archive_contents(uri, shares, headers, with_records))
-        while chunk := list(islice(rows, _BATCH_RECORDS)):
-            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=_CONTENTS)
-
-    tasks = shuffle_partitions(members.sparkSession)
-    shares = F.lit(1)
-    if with_records:
-        members = with_totals(members, [], share_size=F.greatest(F.sum("size") / tasks, F.lit(least_share)))
-        needed = F.least(F.floor(F.col("size") / F.col("share_size")) + 1, F.lit(_MOST_SHARES))
-        shares = F.when(F.col("verdict").isNull(), needed).otherwise(1)
-    contents = (
-        members.withColumn("shares", shares.cast("int"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartitionById(tasks, F.pmod(F.hash("uri", "position"), F.lit(tasks)) + F.col("share"))
-        .sortWithinPartitions("uri", "position")
-        .mapInArrow(read, from_arrow_schema(_CONTENTS))
+        work = groupby((member for batch in batches for member in batch.to_pylist()), itemgetter("uri"))
+        pending, size = [], 0
+        for row in (row for uri, some in work for row in _archive_contents(uri, some, block_chars)):
+            pending.append(row)
+            size += 1 + len(row.get("lines") or ",".join(row.get("fields") or ()))
+            if size >= block_chars:
+                yield pa.RecordBatch.from_pylist(pending, _CONTENTS)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, _CONTENTS)
+
+    def inflate(some: DataFrame) -> DataFrame:
+        dealt = some.repartitionByRange(tasks, "member_date", "uri", "position")
+        return dealt.sortWithinPartitions("uri", "position").mapInArrow(read, from_arrow_schema(_CONTENTS))
+
+    members, tasks = materialize(members), shuffle_partitions(members.sparkSession)
+    is_large = F.coalesce("size", F.lit(0)) > large_member
+    blocks = inflate(members.where(~is_large))
+    if not members.where(is_large).isEmpty():
+        blocks = blocks.union(inflate(members.where(is_large)).repartition(tasks, *MEMBER, "record_number"))
+
+    records = blocks.select("*", F.posexplode_outer(F.split("lines", "\n")).alias("place", "line")).select(
+        *MEMBER,
+        (F.col("record_number") + F.coalesce("place", F.lit(0))).alias("record_number"),
+        F.coalesce("fields", F.split("line", ",")).alias("fields"),
+        "verdict",
     )
-    return contents.withColumn("fields", F.coalesce("fields", F.split("line", ","))).drop("line")
+    return records.withColumn("verdict", F.coalesce("verdict", *map(_record_verdict, datasets)))
 
 
 def check_csv_contract(contents: DataFrame) -> DataFrame:
-    """One verdict per member, with ``row_count`` where it is OK.
+    """One verdict per member, the gravest of its records', with ``row_count`` where it is OK.
 
     An archive whose directory or any member cannot be read gives a single BAD_ARCHIVE row.
     """
+    gravity = F.array_position(F.lit(list(VERDICTS)), F.col("verdict"))
+    judged = contents.groupBy(*MEMBER).agg(
+        F.element_at(F.lit(list(VERDICTS)), F.min(gravity).cast("int")).alias("verdict"),
+        F.max("record_number").alias("records"),
+    )
     readable = ~F.bool_or(F.col("verdict") == BAD_ARCHIVE).over(Window.partitionBy(*ARCHIVE))
-    closing = contents.where(F.col("verdict").isNotNull()).withColumn("readable", readable)
-    return closing.select(
+    return judged.withColumn("readable", readable).select(
         *ARCHIVE,
         F.when(F.col("readable"), F.col("member_path")).otherwise("").alias("member_path"),
         F.when(F.col("readable"), F.col("member_date")).alias("member_date"),
         F.when(F.col("readable"), F.col("verdict")).otherwise(BAD_ARCHIVE).alias("verdict"),
-        F.when(F.col("readable") & (F.col("verdict") == OK), F.col("record_number") - 1).alias("row_count"),
+        F.when(F.col("readable") & (F.col("verdict") == OK), F.col("records") - 1).alias("row_count"),
     ).distinct()
 
 
+def _record_verdict(dataset: Dataset) -> Column:
+    """What a record of the dataset says about its member; null for a sound data record."""
+    header = F.split(F.lit(",".join(dataset.header)), ",")
+    verdict = (
+        F.when(F.col("record_number") == 1, F.when(F.col("fields") == header, OK).otherwise("BAD_HEADER"))
+        .when(F.size("fields") != len(dataset.header), "FIELD_COUNT")
+    )
+    return F.when(F.col("dataset") == dataset.name, verdict)
+
+
 def _directory(uri: str) -> list[tuple]:
     """The path and inflated size of each entry; one entry without a path if the ZIP is unreadable."""
     with open_file(uri) as stream:
         try:
-            # zipfile probes before the start of a tiny archive, which Arrow's files do not allow.
-            archive = zipfile.ZipFile(io.BytesIO(stream.read()) if stream.size() < 1024 else stream)
-            return [(entry.filename, entry.file_size) for entry in archive.infolist()]
+            return [(entry.filename, entry.file_size) for entry in zipfile.ZipFile(stream).infolist()]
         except _DAMAGED_ZIP:
             return [(None, None)]
 
 
-def _archive_contents(
-    uri: str, shares: Iterable[dict], headers: dict[str, list[str]], with_records: bool
-) -> Iterator[tuple]:
+def _archive_contents(uri: str, members: Iterable[dict], block_chars: int) -> Iterator[dict]:
     with open_file(uri) as stream:
         archive = None
-        for share in shares:
-            member = itemgetter(*MEMBER)(share)
-            if share["verdict"]:
-                yield *member, None, None, None, share["verdict"]
+        for member in members:
+            name = {column: member[column] for column in MEMBER}
+            if member["verdict"]:
+                yield name | {"verdict": member["verdict"]}
                 continue
             try:
                 archive = archive or zipfile.ZipFile(stream)
-                with archive.open(archive.infolist()[share["position"]]) as data:
-                    lines = io.TextIOWrapper(io.BufferedReader(data, 1 << 20), encoding="utf-8-sig", newline="\n")
-                    for number, line, fields, verdict in _checked_records(lines, headers[share["dataset"]]):
-                        if verdict or (with_records and number % share["shares"] == share["share"]):
-                            yield *member, number, line, fields, verdict
+                with archive.open(archive.infolist()[member["position"]]) as data:
+                    text = io.TextIOWrapper(io.BufferedReader(data, 1 << 20), encoding="utf-8-sig", newline="\n")
+                    yield from (name | part for part in _member_parts(text, block_chars))
             except _DAMAGED_ZIP:
-                yield *member, None, None, None, BAD_ARCHIVE
-
+                yield name | {"verdict": BAD_ARCHIVE}
 
-def _checked_records(lines: io.TextIOWrapper, header: list[str]) -> Iterator[tuple]:
-    """The records up to the first defect, as a plain line or as fields, then the member's verdict.
 
-    Reading goes on after a defect, because a graver one further down decides the verdict.
-    """
-    number, defects = 0, set()
+def _member_parts(text: io.TextIOWrapper, block_chars: int) -> Iterator[dict]:
+    """A member as runs of plain ``lines`` and the ``fields`` of quoted records, then its closing ``verdict``."""
+    records = 0
     try:
-        for number, line in enumerate(lines, start=1):
-            if '"' not in line:
-                line, fields = line.removesuffix("\r\n").removesuffix("\n"), None
-            elif fields := _quoted_record(chain([line], lines)):
-                line = None
-            else:
-                defects.add("BAD_QUOTING")
-            if number == 1 and (fields or line.split(",")) != header:
-                defects.add("BAD_HEADER")
-            if (len(fields) if fields else line.count(",") + 1) != len(header):
-                defects.add("FIELD_COUNT")
-            if number > 1 and not defects:
-                yield number, line, fields, None
+        while block := text.read(block_chars) + text.readline():
+            for part in _block_parts(block, text):
+                yield part | {"record_number": records + 1}
+                records += 1 + part.get("lines", "").count("\n")
+        yield {"record_number": records, "verdict": {0: "BAD_HEADER", 1: "NO_ROWS"}.get(records, OK)}
     except UnicodeDecodeError:
-        defects.add("BAD_ENCODING")
-    defects.add({0: "BAD_HEADER", 1: "NO_ROWS"}.get(number, OK))
-    yield number, None, None, min(defects, key=VERDICTS.index)
+        yield {"verdict": "BAD_ENCODING"}
+
+
+def _block_parts(block: str, following: Iterator[str]) -> Iterator[dict]:
+    """The parts of a block of whole lines. A quoted record may run on into the ``following`` lines."""
+    position, lines = 0, None
+    while position < len(block):
+        quote = block.find('"', position)
+        end = len(block) if quote < 0 else max(block.rfind("\n", position, quote) + 1, position)
+        if end > position:
+            yield {"lines": block[position:end].replace("\r\n", "\n").removesuffix("\n")}
+        if quote >= 0:
+            lines = lines or io.StringIO(block, newline="\n")
+            lines.seek(end)
+            fields = _quoted_record(chain(lines, following))
+            yield {"fields": fields} if fields else {"verdict": "BAD_QUOTING"}
+            end = lines.tell()
+        position = end
 
 
 def _quoted_record(lines: Iterator[str]) -> list[str] | None:

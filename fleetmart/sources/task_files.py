@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -12,8 +13,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-_ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
-
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the package."""
@@ -33,11 +32,6 @@ def run_tasks(rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], None])
     rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
-def reachable(uri: str) -> bool:
-    """Whether Arrow has a file system for a Hadoop URI."""
-    return uri.partition(":")[0] in _ARROW_SCHEMES
-
-
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a Hadoop URI, whose path is not percent-encoded."""
     scheme, _, rest = uri.partition(":")
@@ -48,10 +42,21 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return files, f"{base.rstrip('/')}/{path}"
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for random access."""
+@contextmanager
+def open_file(uri: str) -> Iterator[io.RawIOBase]:
+    """Open a file for random access.
+
+    Parsers report an outage of the storage as they report a damaged file. So whatever the block
+    made of such an error, it is raised again at its end, and Spark runs the task again.
+    """
     files, path = locate(uri)
-    return files.open_input_file(path)
+    with files.open_input_file(path) as file:
+        stream = _WatchedFile(file)
+        try:
+            yield stream
+        finally:
+            if stream.failure:
+                raise stream.failure
 
 
 @contextmanager
@@ -64,3 +69,37 @@ def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
     files.move(draft, target)
+
+
+class _WatchedFile(io.RawIOBase):
+    """Remembers a failed read. Places outside the file, which a damaged one may name, never reach the storage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+        self.failure: Exception | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("The position lies before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        size = left if size < 0 else min(size, left)
+        try:
+            data = self._file.read_at(size, self._position) if size else b""
+            if len(data) != size:
+                raise OSError(f"The storage returned {len(data)} of {size} bytes")
+        except Exception as error:
+            self.failure = error
+            raise
+        self._position += size
+        return data

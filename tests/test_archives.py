@@ -163,13 +163,19 @@ def test_a_large_member_is_shared_among_tasks(spark, tmp_path):
         tmp_path, {"failure_labels/a.zip": zipped({"labels.csv": HEADER + b"\n" + "\r\n".join(lines).encode()})}
     )
     members = archives.list_members(archives.list_archives(spark, landing, [FAILURE_DATASET]))
-    contents = archives.read_archive_csv(members, [FAILURE_DATASET], least_share=3000)
+    contents = archives.read_archive_csv(members, [FAILURE_DATASET], large_member=3000, block_chars=1000)
     found = contents.withColumn("task", F.spark_partition_id()).where("verdict IS NULL").collect()
     assert sorted((row.record_number, row.fields) for row in found) == list(enumerate(records, start=2))
     assert len({row.task for row in found}) > 1
     assert rows_of(archives.check_csv_contract(contents), "verdict", "row_count") == {("OK", len(records)): 1}
 
 
+def test_text_without_quotes_leaves_python_in_whole_blocks():
+    text = io.StringIO("a,b\r\n" * 1000, newline="\n")
+    parts = list(archives._member_parts(text, 2498))
+    assert [(part["record_number"], part.get("verdict")) for part in parts] == [(1, None), (501, None), (1000, "OK")]
+
+
 def test_a_backfill_opens_only_its_days_and_leaves_the_others(store, tmp_path):
     days = {f"2019030{n}.csv": daily_csv({"r_5": "1"}, {"r_5": "1"}) for n in (1, 2, 3)}
     raw.ingest_archives(store, land(tmp_path / "first", {"smart_2019/a.zip": zipped(days)}), [YEAR_2019])

@@ -156,3 +156,21 @@ def test_the_star_tests_find_broken_keys(spark):
         (star.FACT, "orphan_date_key", 2),
         (star.FACT, "lost_rows", -1),
     ])
+
+
+def test_the_schema_check_covers_every_given_file(spark, data_dir):
+    def rows_in(content: bytes) -> int | None:
+        try:
+            return pq.read_metadata(pa.BufferReader(content)).num_rows
+        except pa.ArrowInvalid:
+            return None
+
+    files = pq.read_table(f"{data_dir}/trip_files.parquet").to_pylist()
+    expected = Counter((file["file_name"], rows_in(file["file_bytes"])) for file in files)
+    assert rows_of(queries.trip_file_schema_check(spark, data_dir), "file_name", "row_count") == expected
+
+
+def test_the_report_of_a_built_star_names_its_one_defect(spark, tmp_path):
+    folder = write_tables(tmp_path, taxi_trips=[trip(), trip(vendorid=2, payment_type=None)], taxi_zones=[{"locationid": 1}])
+    report = queries.trip_star_test_report(spark, folder)
+    assert rows_of(report.where("status != 'PASS'")) == {("dim_payment", "null_payment_key", 1, "FAIL"): 1}

@@ -14,3 +14,9 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     """The percentage, rounded half away from zero to six places."""
     return F.round(percent(part, whole), 6)
+
+
+def excess(value: str, origin: str) -> Column:
+    """The difference of two decimal columns as a double. It is taken before rounding, unless that overflows."""
+    rounded = F.col(value).cast("double") - F.col(origin).cast("double")
+    return F.coalesce(F.try_subtract(value, origin).cast("double"), rounded)

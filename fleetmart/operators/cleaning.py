@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import any_present
-from fleetmart.functions.sql_text import quoted
+from fleetmart.operators.checks import check_unique
+from fleetmart.sources.workspace import materialize
 
 
 def where_wide(rows: DataFrame, condition: Column) -> DataFrame:
@@ -37,12 +38,10 @@ def in_cohort(column: str, code: str) -> Column:
     return F.upper(column) == code.upper()
 
 
-def keep_unrepeated(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The keys and values of the rows that are alone with their key. No copy of a repeat wins.
+def keep_unrepeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are alone with their key. No copy of a repeat wins.
 
-    An aggregation, not a window: the copies of a hot key collapse before the shuffle. The values
-    travel as one struct, which Spark copies without decoding them.
+    The repeats are found on the keys alone and stored. While they are few the other columns are not
+    shuffled at all; beyond the broadcast threshold adaptive execution splits a hot key.
     """
-    carried = [F.expr(f"first(struct({', '.join(map(quoted, values))})) AS _values")] if values else []
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), *carried)
-    return groups.where(F.col("_copies") == 1).select(*keys, *(["_values.*"] if values else []))
+    return rows.join(materialize(check_unique(rows, keys).select(*keys)), list(keys), "left_anti")

@@ -94,5 +94,6 @@ def approx_distinct_by_period(rows: DataFrame, by: Sequence[str], period: str, k
 
 
 def _with_share(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    totalled = with_totals(counts, by, _total=F.sum("record_count"))
+    """The groups are column names."""
+    totalled = with_totals(counts, by, few_groups=True, _total=F.sum("record_count"))
     return totalled.withColumn("record_percent", rounded_percent("record_count", "_total")).drop("_total")

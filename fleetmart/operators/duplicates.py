@@ -44,18 +44,20 @@ def key_conflicts(rows: DataFrame, period: str, key: str, attribute: str, day: s
         F.min(period).alias("first_period"),
         F.max(period).alias("last_period"),
     )
-    return with_totals(materialize(reused.where(F.size("values") > 1)), ["scope"], conflict_count=F.count("*"))
+    conflicts = materialize(reused.where(F.size("values") > 1))
+    return with_totals(conflicts, ["scope"], few_groups=True, conflict_count=F.count("*"))
 
 
 def grain_duplicates(rows: DataFrame, by: Sequence[str], keys: Sequence[str], source: str) -> DataFrame:
-    """Every key with several rows, nulls equal, and the sources that they came from."""
+    """Every key with several rows, nulls equal, and the sources that they came from. ``by`` names periods."""
     groups = rows.groupBy(*by, *keys, source).count().groupBy(*by, *keys).agg(
         F.sum("count").alias("row_count"),
         F.count(source).alias(f"{source}_count"),
         F.min(source).alias(f"first_{source}"),
         F.max(source).alias(f"last_{source}"),
     )
-    return with_totals(materialize(groups.where(F.col("row_count") > 1)), by, duplicate_group_count=F.count("*"))
+    repeated = materialize(groups.where(F.col("row_count") > 1))
+    return with_totals(repeated, by, few_groups=True, duplicate_group_count=F.count("*"))
 
 
 def identical_rows(

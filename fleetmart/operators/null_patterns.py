@@ -63,15 +63,16 @@ def null_count_distribution(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def leading_patterns(
-    counts: DataFrame, by: Sequence[str], columns: Sequence[str], top: int, **totals: Column
+    counts: DataFrame, by: Sequence[str], columns: Sequence[str], top: int, few_groups: bool = True, **totals: Column
 ) -> DataFrame:
     """The most frequent patterns of each group, ties by id.
 
     Adds ``null_pattern``, its SHA-256 ``null_pattern_id``, ``pattern_rank``, ``rows_so_far``, and
-    ``group_rows`` with any other totals, which are taken before the cut.
+    ``group_rows`` with any other totals, which are taken before the cut. ``few_groups`` is as in
+    ``with_totals``, and holds for periods.
     """
     named = (
-        with_totals(counts, by, group_rows=F.sum("row_count"), **totals)
+        with_totals(counts, by, few_groups, group_rows=F.sum("row_count"), **totals)
         .withColumn("null_pattern", pattern_text(columns))
         .withColumn("null_pattern_id", F.sha2("null_pattern", 256))
     )
@@ -82,7 +83,7 @@ def leading_patterns(
 def group_null_patterns(counts: DataFrame, period: str, group: str, columns: Sequence[str], top: int = 10) -> DataFrame:
     """Each model's leading patterns per period, and how much of each pattern is that model's."""
     shared = with_totals(counts, [period, "null_flags"], pattern_rows=F.sum("row_count"))
-    return leading_patterns(shared, [period, group], columns, top).select(
+    return leading_patterns(shared, [period, group], columns, top, few_groups=False).select(
         period,
         group,
         "pattern_rank",

@@ -13,15 +13,16 @@ from fleetmart.sources.workspace import materialize
 _SHORTLISTS = 256
 
 
-def with_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
+def with_totals(rows: DataFrame, by: Sequence[str], few_groups: bool = False, **totals: Column) -> DataFrame:
     """Attach aggregates of each row's group, or of all rows if ``by`` is empty.
 
-    An unbounded window would do the same in one task per group. The rows are read twice, so
-    pass a stored table where they are costly to compute.
+    An unbounded window would do the same in one task per group. ``few_groups`` promises that their
+    number does not depend on the rows, as with years or column names; the totals are then broadcast.
+    The rows are read twice, so pass a stored table where they are costly to compute.
     """
     summary = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
     if by:
-        return join_nulls_equal(rows, summary, by)
+        return join_nulls_equal(rows, F.broadcast(summary) if few_groups else summary, by)
     return rows.withColumns({name: summary.select(name).scalar() for name in totals})
 
 
@@ -64,6 +65,27 @@ def rank_all(rows: DataFrame, by: Sequence[str], order: Sequence[Column], rank:
     )
 
 
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Add each column's sum up to the row, ``<name>_so_far``, and over its whole group, ``<name>_in_all``.
+
+    The order must be total. As in ``rank_all``, the sums run within stored range slices.
+    """
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    group, within = Window.partitionBy(*by), Window.partitionBy(*by, "_slice").orderBy(*order)
+    offsets = sliced.groupBy(*by, "_slice").agg(*(F.sum(name).alias(name) for name in columns)).select(
+        *by,
+        "_slice",
+        *((F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_{name}_before") for name in columns),
+        *(F.sum(name).over(group).alias(f"{name}_in_all") for name in columns),
+    )
+    summed = sliced.withColumns({f"{name}_so_far": F.sum(name).over(within) for name in columns})
+    return (
+        join_nulls_equal(summed, offsets, [*by, "_slice"])
+        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"_{name}_before") for name in columns})
+        .drop("_slice", *(f"_{name}_before" for name in columns))
+    )
+
+
 def _first_rows(
     rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column], limit: int, rank: str
 ) -> DataFrame:

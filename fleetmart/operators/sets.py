@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.records import checksum
@@ -46,29 +46,28 @@ def multiset_differences(expected: DataFrame, copies: Mapping[str, DataFrame], c
     )
 
 
-def same_rows(tables: Sequence[DataFrame], columns: Sequence[str]) -> bool:
-    """Whether the tables hold the same rows equally often, judged without shuffling any.
+def content_totals(rows: DataFrame, by: Sequence[str], columns: Sequence[str], **flags: Column) -> DataFrame:
+    """Per group: ``content``, which is equal for equal multisets of rows, and the rows with each flag.
 
-    Each table is reduced to its row count and the sum of its rows' 64-bit checksums.
+    It is the row count and the sum of the rows' 64-bit checksums, so no row is shuffled.
     """
-    digests = union_all(
-        table.select(F.lit(index).alias("table"), checksum(columns).alias("checksum"))
-        for index, table in enumerate(tables)
-    )
-    totals = digests.groupBy("table").agg(F.count("*"), F.sum(F.col("checksum").cast("decimal(38,0)"))).collect()
-    return len(totals) in (0, len(tables)) and len({total[1:] for total in totals}) <= 1
+    digests = rows.select(*by, checksum(columns).alias("_checksum"), *(flag.alias(name) for name, flag in flags.items()))
+    content = F.struct(F.count("*").alias("rows"), F.sum(F.col("_checksum").cast("decimal(38,0)")).alias("checksums"))
+    return digests.groupBy(*by).agg(content.alias("content"), *(F.count_if(name).alias(name) for name in flags))
+
+
+def same_rows(tables: Sequence[DataFrame], columns: Sequence[str]) -> bool:
+    """Whether the tables hold the same rows equally often, by their ``content_totals``."""
+    return len(set(union_all(content_totals(table, [], columns) for table in tables).collect())) <= 1
 
 
 def reconcile(whole: DataFrame, parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The keys at which the parts together differ from the whole, in either direction.
 
     It proves both that a union holds its sources and that a split has lost nothing. All columns
-    of the whole are compared. Only if ``same_rows`` sees a difference are rows shuffled to find
-    it, and then just their keys and checksums.
+    of the whole are compared, but only the keys and a checksum are shuffled.
     """
     together = union_all(part.selectExpr(*map(quoted, whole.columns)) for part in (whole.limit(0), *parts))
-    if same_rows([whole, together], whole.columns):
-        whole = together = whole.select(*keys).limit(0)
     expected, found = (rows.select(*keys, checksum(whole.columns).alias("checksum")) for rows in (whole, together))
     return multiset_differences(expected, {"parts": found}, [*keys, "checksum"]).drop("variant")
 

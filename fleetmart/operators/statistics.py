@@ -8,33 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import all_present
-from fleetmart.functions.numeric import rounded_percent
-from fleetmart.functions.sql_text import quoted
-from fleetmart.operators.columnwise import split_evenly, unpivot
-from fleetmart.operators.ranking import top_per_group, with_totals
-from fleetmart.operators.sets import union_all
+from fleetmart.functions.numeric import excess, rounded_percent
+from fleetmart.operators.columnwise import unpivot
+from fleetmart.operators.merge import join_nulls_equal, other_rows
+from fleetmart.operators.ranking import running_totals, top_per_group
 from fleetmart.sources.workspace import materialize
 
-# A correlation this close to zero is rounding noise and has no sign.
-_NOISE = 1e-13
+# Where the mean is this many standard deviations from zero, doubles start to lose digits of the spread.
+_FAR_FROM_ZERO = 1e4
 
 
 def univariate_stats(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Counts, exact range, mean and sample spread of each column.
+    """Counts, exact range, mean and sample spread of each decimal column, per period in ``by``.
 
-    Moments are taken in doubles, so the largest counters cannot overflow a sum.
+    Moments are taken in doubles, so the largest counters cannot overflow a sum. Only a column whose
+    spread is too small beside its size for that is read again, less its minimum.
     """
-    number = F.col("value").cast("double")
-    totals = unpivot(rows, by, columns).groupBy(*by, "variable").agg(
-        F.count("*").alias("total_rows"),
-        F.count("value").alias("non_null_rows"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        F.avg(number).alias("mean"),
-        F.var_samp(number).alias("variance"),
-    )
+    series = [*by, "variable"]
+    totals = materialize(value_moments(unpivot(rows, by, columns), series))
+    narrow = totals.where(
+        (F.col("minimum") < F.col("maximum")) & (F.abs("mean") > _FAR_FROM_ZERO * F.sqrt("variance"))
+    ).select(*series, F.col("minimum").alias("origin"))
+    if names := {row.variable for row in narrow.collect()}:
+        cells = unpivot(rows, by, [name for name in columns if name.upper() in names])
+        centred = value_moments(join_nulls_equal(cells, F.broadcast(narrow), series), series, "origin")
+        totals = other_rows(totals, narrow, series).unionByName(centred)
     nulls = F.col("total_rows") - F.col("non_null_rows")
-    variance = _zero_if(F.col("minimum") == F.col("maximum"), F.col("variance"))
+    # Merging partial moments leaves rounding noise where a constant column must give exactly 0.
+    variance = F.col("variance") * (F.col("minimum") < F.col("maximum")).cast("int")
     return totals.select(
         *by,
         "variable",
@@ -50,6 +51,62 @@ def univariate_stats(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     )
 
 
+def value_moments(cells: DataFrame, series: Sequence[str], origin: str | None = None) -> DataFrame:
+    """The counts, range, mean and sample variance of ``value``, whose moments may be taken about an ``origin``."""
+    number = excess("value", origin) if origin else F.col("value").cast("double")
+    return cells.groupBy(*series).agg(
+        F.count("*").alias("total_rows"),
+        F.count("value").alias("non_null_rows"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+        (F.avg(number) + (F.min(origin).cast("double") if origin else 0)).alias("mean"),
+        F.var_samp(number).alias("variance"),
+    )
+
+
+def exact_summaries(cells: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The ``count``, ``minimum``, exact ``median`` and sample ``deviation`` of each series' decimal ``value``.
+
+    ``above_minimum`` is the mean less the minimum, which keeps the digits of large counters. The
+    middle is found by running counts over range slices, so no task holds a whole series.
+    """
+    counts = materialize(cells.dropna(subset="value").groupBy(*series, "value").agg(F.count("*").alias("rows")))
+    least = materialize(counts.groupBy(*series).agg(F.min("value").alias("minimum")))
+    ranked = join_nulls_equal(running_totals(counts, series, [F.col("value")], ["rows"]), least, series)
+    rows, so_far, in_all, above = F.col("rows"), F.col("rows_so_far"), F.col("rows_in_all"), excess("value", "minimum")
+    is_middle = (2 * so_far >= in_all) & (2 * (so_far - rows) <= in_all)
+    count, mean = F.sum(rows), F.sum(rows * above) / F.sum(rows)
+    squares = F.greatest(F.sum(rows * above * above) - count * mean * mean, F.lit(0.0))
+    return ranked.groupBy(*series, "minimum").agg(
+        count.alias("count"),
+        mean.alias("above_minimum"),
+        F.avg(F.when(is_middle, F.col("value").cast("double"))).alias("median"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("deviation"),
+    )
+
+
+def rank_dependence(pairs: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series of filled ``a`` and ``b``: their distinct values, Spearman's correlation, and whether a determines b.
+
+    Equal pairs are counted first. Equal values share their mean rank, which comes from running counts.
+    """
+    counts = materialize(pairs.dropna(subset=["a", "b"]).groupBy(*series, "a", "b").agg(F.count("*").alias("rows")))
+    ranked, rows = counts, F.col("rows")
+    for side in ("a", "b"):
+        values = counts.groupBy(*series, side).agg(F.sum(rows).alias("rows"), F.count("*").alias(f"partners_{side}"))
+        # Twice the distance of the value's mean rank from the middle rank.
+        rank = (2 * F.col("rows_so_far") - rows - F.col("rows_in_all")).cast("double").alias(f"rank_{side}")
+        ranks = running_totals(values, series, [F.col(side)], ["rows"]).select(*series, side, f"partners_{side}", rank)
+        ranked = join_nulls_equal(ranked, materialize(ranks), [*series, side])
+    a, b = F.col("rank_a"), F.col("rank_b")
+    correlation = F.try_divide(F.sum(rows * a * b), F.sqrt(F.sum(rows * a * a) * F.sum(rows * b * b)))
+    return ranked.groupBy(*series).agg(
+        *(F.count_distinct(side).alias(f"distinct_{side}") for side in ("a", "b")),
+        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("rank_correlation"),
+        (F.max("partners_a") == 1).alias("a_determines_b"),
+    )
+
+
 def box_summaries(rows: DataFrame, by: Sequence[str], columns: Sequence[str], accuracy: int = 1000) -> DataFrame:
     """Exact count and range of each filled column, with quartiles whose rank errs by at most 1/accuracy."""
     values = unpivot(rows, by, columns).dropna(subset="value").withColumn("value", F.col("value").cast("double"))
@@ -65,55 +122,28 @@ def box_summaries(rows: DataFrame, by: Sequence[str], columns: Sequence[str], ac
 def histogram(rows: DataFrame, by: Sequence[str], columns: Sequence[str], bins: int = 40) -> DataFrame:
     """The non-empty equal-width buckets of each decimal column, with the range found in each.
 
-    A value on an edge belongs to the upper bucket and the maximum to the last. Equal values are
-    counted first, so the rows are read once and exact arithmetic is spent on distinct values only.
+    A value on an edge belongs to the upper bucket and the maximum to the last. ``by`` names periods,
+    so the bounds of a first pass are few enough to broadcast, and only bucket totals are shuffled.
+    Doubles place a value unless it lies within their error of an edge.
     """
     series = [*by, "variable"]
-    counts = materialize(unpivot(rows, by, columns).dropna(subset="value").groupBy(*series, "value").count())
-    bounded = with_totals(counts, series, low=F.min("value"), high=F.max("value"))
-    bucket = F.when(F.col("low") == F.col("high"), 1).otherwise(F.least(_edges_passed(bins) + 1, F.lit(bins)))
-    return bounded.groupBy(*series, bucket.cast("int").alias("bucket")).agg(
-        F.min("value").alias("bin_min"), F.max("value").alias("bin_max"), F.sum("count").alias("row_count")
-    )
-
-
-def pairwise_stats(
-    rows: DataFrame, by: Sequence[str], pairs: Sequence[tuple[str, str]], per_scan: int = 8
-) -> DataFrame:
-    """Covariance, correlation and the regression of b on a, for each (a, b) in ``pairs``.
-
-    ``pair`` is the position in that list. Each pair uses the rows where both of its columns are
-    filled. What a constant column leaves undefined is null rather than an error. Where pairs
-    share columns, raise ``per_scan`` so that those are read once.
-    """
-    values = union_all(_pair_values(rows, by, part) for part in split_evenly(list(enumerate(pairs)), per_scan))
-    paired = all_present(["a", "b"])
-    a, b = F.when(paired, F.col("a")), F.when(paired, F.col("b"))
-    flat_a, flat_b = F.min(a) == F.max(a), F.min(b) == F.max(b)
-    moments = values.groupBy(*by, "pair").agg(
-        F.count(a).alias("paired_rows"),
-        _zero_if(flat_a | flat_b, F.covar_samp(a, b)).alias("covariance"),
-        _zero_if(flat_a, F.var_samp(a)).alias("variance_a"),
-        _zero_if(flat_b, F.var_samp(b)).alias("variance_b"),
-        F.avg(a).alias("mean_a"),
-        F.when(flat_b, F.min(b)).otherwise(F.avg(b)).alias("mean_b"),
-    )
-    correlation = F.try_divide("covariance", F.sqrt(F.col("variance_a") * F.col("variance_b")))
-    slope = F.try_divide("covariance", "variance_a")
-    direction = (
-        F.when(correlation > _NOISE, "INCREASE_TOGETHER")
-        .when(correlation < -_NOISE, "MOVE_OPPOSITELY")
-        .otherwise("NO_LINEAR_RELATIONSHIP")
+    cells = unpivot(rows, by, columns).dropna(subset="value")
+    value, low, high = map(F.col, ("value", "low", "high"))
+    bounds = cells.groupBy(*series).agg(F.min(value).alias("low"), F.max(value).alias("high")).withColumns({
+        "start": low.cast("double"),
+        "scale": F.try_divide(F.lit(bins), excess("high", "low")),
+        "size": F.greatest(-low.cast("double"), high.cast("double")),
+    })
+    place = (value.cast("double") - F.col("start")) * F.col("scale")
+    bucket = (
+        F.when(value == low, 1)
+        .when(value == high, bins)
+        .when(F.abs(place - F.rint(place)) > 1e-14 * F.col("size") * F.col("scale"), F.floor(place) + 1)
+        .otherwise(_edges_passed(bins) + 1)
     )
-    return moments.select(
-        *by,
-        "pair",
-        "paired_rows",
-        "covariance",
-        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
-        slope.alias("slope"),
-        (F.col("mean_b") - slope * F.col("mean_a")).alias("intercept"),
-        direction.alias("direction"),
+    bounded = join_nulls_equal(cells, F.broadcast(materialize(bounds)), series)
+    return bounded.groupBy(*series, bucket.cast("int").alias("bucket")).agg(
+        F.min(value).alias("bin_min"), F.max(value).alias("bin_max"), F.count("*").alias("row_count")
     )
 
 
@@ -136,23 +166,6 @@ def sample_pairs(
     return top_per_group(kept, by, [F.col(name) for name in ("_draw", *row_key)], limit, "_rank").drop("_draw", "_rank")
 
 
-def _pair_values(rows: DataFrame, by: Sequence[str], pairs: Sequence[tuple[int, tuple[str, str]]]) -> DataFrame:
-    """``pair``, ``a`` and ``b`` for every row and numbered pair. Each column is converted once."""
-    columns = list(dict.fromkeys(name for _, pair in pairs for name in pair))
-    numbers = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in columns)
-    positions = ", ".join(f"({number}, {columns.index(a)}, {columns.index(b)})" for number, (a, b) in pairs)
-    return (
-        rows.selectExpr(*by, f"array({numbers}) AS numbers")
-        .selectExpr("*", f"inline(array({positions})) AS (pair, i, j)")
-        .selectExpr(*by, "pair", "numbers[i] AS a", "numbers[j] AS b")
-    )
-
-
-def _zero_if(constant: Column, moment: Column) -> Column:
-    """Merging partial moments leaves rounding noise where a constant column must give exactly 0."""
-    return F.when(constant & moment.isNotNull(), 0.0).otherwise(moment)
-
-
 def _edges_passed(bins: int) -> Column:
     """``floor(bins * (value - low) / (high - low))``, exact over the whole decimal range.
 

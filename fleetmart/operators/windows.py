@@ -3,9 +3,9 @@
 For a window of N days, the current window ends on the row's day and the previous window is the
 N days before it. Missing days are not filled in, nulls are skipped, and no later day is read.
 
-Each window is summed on its own and not as a difference of running totals. One enormous reading
-therefore cannot blur the means after it, and a row's features do not depend on how much older
-history was read.
+A shift is a small difference of two large means, so nothing is rounded before it is taken. Each
+value, in millionths, is cut into three limbs of 13 digits, which doubles add and cross-multiply
+exactly for windows of up to 30 values. Beyond that only limbs near their full size are rounded.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.sql_text import quoted
+from fleetmart.schemas.telemetry import MEASURE_TYPE
 from fleetmart.session import shuffle_partitions
 
 # The kinds of feature and their types, in table order.
@@ -30,6 +31,12 @@ FEATURE_KINDS = {
 
 # One salt for each bit of a positive bigint.
 _SALTS = 63
+# The limbs of a decimal {x}, highest first. Most values fit the last and need no decimal division.
+_LIMBS = {
+    "high": "if(abs(double({x})) < 1e7, 0D, double({x} div 100000000000000000000BD))",
+    "middle": "if(abs(double({x})) < 1e7, 0D, double({x} % 100000000000000000000BD div 10000000BD))",
+    "low": "rint(1e6 * if(abs(double({x})) < 1e7, double({x}), double({x} % 10000000BD)))",
+}
 
 
 def feature_name(measure: str, kind: str, days: int) -> str:
@@ -54,9 +61,9 @@ def rolling_features(
     All measures share one shuffle, one sort and one window operator, and no entity holds more
     rows than the calendar has days.
     """
-    totals = _window_totals(measures, windows, "count(_{})", _frame(entity, day))
+    totals = _window_totals(measures, windows, "count(_{}_low)", _frame(entity, day))
     kept = [quoted(name) for name in days.columns]
-    return _as_numbers(days, measures).selectExpr(*kept, *totals).selectExpr(*kept, *_features(measures, windows))
+    return _with_limbs(days, measures).selectExpr(*kept, *totals).selectExpr(*kept, *_features(measures, windows))
 
 
 def rolling_features_of_readings(
@@ -75,9 +82,9 @@ def rolling_features_of_readings(
     """
     keys = [*entity, day]
     salted = readings.withColumn("_salt", F.pmod(F.hash(*row_key), F.lit(_SALTS)))
-    subtotals = salted.groupBy(*keys).agg(
+    subtotals = _with_limbs(salted, measures).groupBy(*keys).agg(
         F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
-        *(F.sum(F.col(name).cast("double")).alias(f"_{name}") for name in measures),
+        *(F.sum(f"_{name}_{limb}").alias(f"_{name}_{limb}") for name in measures for limb in _LIMBS),
         *(F.count(name).alias(f"_{name}_count") for name in measures),
     )
     series = subtotals.repartition(shuffle_partitions(readings.sparkSession), *entity)
@@ -98,16 +105,18 @@ def latest_features(
     def of_ages(youngest: int, oldest: int) -> str:
         return f"FILTER (WHERE {quoted(age)} BETWEEN {youngest} AND {oldest})"
 
-    totals = _as_numbers(days, [measure]).groupBy(*keys).agg(
+    totals = _with_limbs(days, [measure]).groupBy(*keys).agg(
         *(value.alias(name) for name, value in extra.items()),
         F.max(F.when(F.col(age) == 0, F.col(measure))).alias(measure),
-        *map(F.expr, _window_totals([measure], windows, "count(_{})", of_ages)),
+        *map(F.expr, _window_totals([measure], windows, "count(_{}_low)", of_ages)),
     )
     return totals.selectExpr(*keys, measure, *_features([measure], windows), *extra)
 
 
-def _as_numbers(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", *(f"CAST({name} AS DOUBLE) AS _{name}" for name in measures))
+def _with_limbs(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    exact = {name: f"CAST({name} AS {MEASURE_TYPE})" for name in measures}
+    limbs = (f"{sql.format(x=exact[name])} AS _{name}_{limb}" for name in measures for limb, sql in _LIMBS.items())
+    return rows.selectExpr("*", *limbs)
 
 
 def _frame(entity: Sequence[str], day: str) -> Callable[[int, int], str]:
@@ -118,26 +127,32 @@ def _frame(entity: Sequence[str], day: str) -> Callable[[int, int], str]:
 def _window_totals(
     measures: Sequence[str], windows: Sequence[int], count: str, of_ages: Callable[[int, int], str]
 ) -> list[str]:
-    """Each measure's sum and ``count`` in every window, whose days ``of_ages`` picks."""
+    """Each measure's limb sums and ``count`` in every window, whose days ``of_ages`` picks."""
     totals = []
     for days in windows:
         for when, ages in (("now", of_ages(0, days - 1)), ("before", of_ages(days, 2 * days - 1))):
             for name in measures:
-                totals.append(f"sum(_{name}) {ages} AS _{name}_sum_{when}{days}")
+                totals += [f"sum(_{name}_{limb}) {ages} AS _{name}_{limb}_{when}{days}" for limb in _LIMBS]
                 totals.append(f"{count.format(name)} {ages} AS _{name}_count_{when}{days}")
     return totals
 
 
 def _features(measures: Sequence[str], windows: Sequence[int]) -> list[str]:
     """The feature columns, from the columns of ``_window_totals``. An empty window's sum is null."""
-    mean, previous_mean = "_{m}_sum_now{n} / _{m}_count_now{n}", "_{m}_sum_before{n} / _{m}_count_before{n}"
+
+    def joined(limb_sql: str) -> str:
+        high, middle, low = (limb_sql.replace("LIMB", limb) for limb in _LIMBS)
+        return f"((({high}) * 1e13 + ({middle})) * 1e13 + ({low}))"
+
+    now, before = "_{m}_count_now{n}", "_{m}_count_before{n}"
+    lead = joined(f"_{{m}}_LIMB_now{{n}} * {before} - _{{m}}_LIMB_before{{n}} * {now}")
     templates = {
-        "mean": mean,
-        "count": "_{m}_count_now{n}",
-        "prev_count": "coalesce(_{m}_count_before{n}, 0L)",
-        "mean_valid": "int(_{m}_sum_now{n} IS NOT NULL)",
-        "mean_shift": f"{mean} - {previous_mean}",
-        "mean_shift_valid": "int(_{m}_sum_now{n} IS NOT NULL AND _{m}_sum_before{n} IS NOT NULL)",
+        "mean": f"{joined('_{m}_LIMB_now{n}')} / (1e6 * {now})",
+        "count": now,
+        "prev_count": f"coalesce({before}, 0L)",
+        "mean_valid": "int(_{m}_low_now{n} IS NOT NULL)",
+        "mean_shift": f"{lead} / (1e6 * {now} * {before})",
+        "mean_shift_valid": "int(_{m}_low_now{n} IS NOT NULL AND _{m}_low_before{n} IS NOT NULL)",
     }
     return [
         f"{templates[kind].format(m=name, n=days)} AS {feature_name(name, kind, days)}"

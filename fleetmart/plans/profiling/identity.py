@@ -76,7 +76,7 @@ def repeated_drive_days(readings: DataFrame) -> DataFrame:
 
 def identical_readings(readings: DataFrame) -> DataFrame:
     """The sets of readings of one drive-day that agree in every measure: a file ingested twice."""
-    return with_totals(materialize(_identical(readings)), [YEAR], exact_group_count=F.count("*"))
+    return with_totals(materialize(_identical(readings)), [YEAR], few_groups=True, exact_group_count=F.count("*"))
 
 
 def identity_diagnostics(readings: DataFrame) -> DataFrame:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.statistics import pairwise_stats
+from fleetmart.errors import ValidationError
+from fleetmart.operators.columnwise import stack
+from fleetmart.operators.merge import join_nulls_equal
+from fleetmart.operators.pair_moments import pairwise_stats
+from fleetmart.operators.statistics import rank_dependence
 from fleetmart.plans.profiling.missingness import YEAR, by_year
 from fleetmart.plans.telemetry.clean import is_cohort
-from fleetmart.schemas.telemetry import ATTRIBUTES, COHORT_ATTRIBUTES, pairs_of
+from fleetmart.schemas.telemetry import ATTRIBUTES, COHORT_ATTRIBUTES, MEASURES, pairs_of
+
+_FLAT_WITHIN = 1e-9
 
 
 def normalised_on_raw(readings: DataFrame) -> DataFrame:
@@ -27,7 +33,7 @@ def cohort_correlations(readings: DataFrame) -> DataFrame:
     # One empty row gives every pair its result even if the cohort has no readings.
     cohort = readings.where(is_cohort()).unionByName(readings.sparkSession.range(1).select(), allowMissingColumns=True)
     first, second = zip(*pairs)
-    return pairwise_stats(cohort, [], columns, per_scan=len(columns)).select(
+    return pairwise_stats(cohort, [], columns).select(
         _of_pair(first).alias("attribute_a"),
         _of_pair(second).alias("attribute_b"),
         "paired_rows",
@@ -36,5 +42,32 @@ def cohort_correlations(readings: DataFrame) -> DataFrame:
     )
 
 
+def measure_pairs(readings: DataFrame, pair: tuple[str, str] | None = None) -> DataFrame:
+    """Per year, how the second measure of a pair follows the first. Without a pair, all ordered pairs."""
+    pairs = [tuple(name.lower() for name in pair)] if pair else list(permutations(MEASURES, 2))
+    if len({*pairs[0]} & {*MEASURES}) != 2:
+        raise ValidationError(f"{pair} are not two different measures")
+    names = (F.split(F.lit(" ".join(side).upper()), " ")[F.col("pair")] for side in zip(*pairs))
+    stats = pairwise_stats(by_year(readings), [YEAR], pairs, _FLAT_WITHIN)
+    return stats.select(YEAR, *(name.alias(f"variable_{side}") for name, side in zip(names, "ab")), *stats.columns[2:])
+
+
+def dependence_per_model(readings: DataFrame) -> DataFrame:
+    """Per model and attribute, whether the normalised value follows the raw one in rank, in a line, or wholly."""
+    modelled, pairs = readings.withColumn("model_code", F.upper("model_code")), list(pairs_of(ATTRIBUTES).values())
+    series = ["model_code", "pair"]
+    values = stack(modelled, series[:1], [{"pair": str(pair), "a": a, "b": b} for pair, (a, b) in enumerate(pairs)], 8)
+    return join_nulls_equal(rank_dependence(values, series), pairwise_stats(modelled, series[:1], pairs), series).select(
+        "model_code",
+        _of_pair(ATTRIBUTES).alias("attribute_id"),
+        "paired_rows",
+        F.col("distinct_a").alias("distinct_raw"),
+        F.col("distinct_b").alias("distinct_normalized"),
+        "rank_correlation",
+        F.col("correlation").alias("linear_correlation"),
+        F.col("a_determines_b").alias("raw_determines_normalized"),
+    )
+
+
 def _of_pair(attributes: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, attributes))})[pair]")

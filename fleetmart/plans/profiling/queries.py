@@ -12,7 +12,7 @@ from fleetmart.plans.profiling.missingness import YEAR, by_year
 from fleetmart.plans.telemetry.clean import is_cohort
 from fleetmart.schemas.telemetry import DRIVE_DAY, MEASURES, RECORD_KEY
 from fleetmart.sources.csv_files import CSV_REPORTS
-from fleetmart.sources.relations import read_table, use_all_cores
+from fleetmart.sources.relations import read_table
 from fleetmart.sources.store import Store
 from fleetmart.sources.workspace import materialize
 
@@ -111,7 +111,17 @@ def raw_normalized_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two raw MC1 measures, to find redundant predictors."""
-    return measures.cohort_correlations(use_all_cores(_readings(spark, data_dir), RECORD_KEY))
+    return measures.cohort_correlations(_readings(spark, data_dir))
+
+
+def measure_pair_statistics(spark: SparkSession, data_dir: str, pair: tuple[str, str] | None = None) -> DataFrame:
+    """Give the covariance, correlation and regression line of a chosen pair of measures per year, or of all pairs."""
+    return measures.measure_pairs(_readings(spark, data_dir), pair)
+
+
+def raw_normalized_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell monotonic from linear dependence between each model's raw and normalised values."""
+    return measures.dependence_per_model(_readings(spark, data_dir))
 
 
 def measure_pair_sample(spark: SparkSession, data_dir: str, pair: tuple[str, str] = ("r_9", "r_5")) -> DataFrame:

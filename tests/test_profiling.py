@@ -5,6 +5,8 @@ import math
 import random
 from collections import Counter
 from decimal import Context, Decimal
+from fractions import Fraction
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,13 +16,13 @@ from pyspark.sql import functions as F
 from fleetmart.operators import statistics
 from fleetmart.operators.distributions import approx_distinct_by_period
 from fleetmart.operators.duplicates import identical_rows
-from fleetmart.operators.ranking import rank_all, top_per_group, with_totals
+from fleetmart.operators.pair_moments import pairwise_stats
+from fleetmart.operators.ranking import rank_all, running_totals, top_per_group, with_totals
 from fleetmart.plans.profiling import export, queries
 from fleetmart.plans.telemetry.queries import approx_active_drives
 from fleetmart.sources.csv_files import CSV_REPORTS
-from fleetmart.sources.relations import read_table
 from fleetmart.sources.store import Store
-from tests.builders import day, failure, frame
+from tests.builders import day, failure, frame, reading, write_tables
 from tests.comparison import assert_same_table, rows_of
 
 LARGEST = 10**38 - 1
@@ -78,7 +80,7 @@ def test_regressions_of_degenerate_pairs(spark):
         "none": ([(None, 1)], (0, None, None, None, None, "NO_LINEAR_RELATIONSHIP")),
     }
     rows = [{"name": name, "a": a, "b": b} for name, (pairs, _) in cases.items() for a, b in pairs]
-    fits = statistics.pairwise_stats(
+    fits = pairwise_stats(
         spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(3), ["name"], [("a", "b")]
     )
     assert {row.name: row[2:] for row in fits.collect()} == {
@@ -86,6 +88,43 @@ def test_regressions_of_degenerate_pairs(spark):
     }
 
 
+def test_large_counters_with_a_small_spread_equal_exact_arithmetic(spark):
+    pick = random.Random(4)
+    groups = {
+        "step": [(2**48 + n % 2, 100 - n % 2) for n in range(1000)],
+        "noisy": [(-(10**30) + pick.randrange(9), 2**60 + pick.randrange(5) + n // 300) for n in range(1000)],
+    }
+    rows = [reading(1, day(0), name, r_5=a, n_5=b) for name, pairs in groups.items() for a, b in pairs]
+    # An unpaired outlier must not cost the pair its digits.
+    table = frame(spark, "smart_readings", [*rows, reading(1, day(0), "noisy", n_5=0)]).repartition(3)
+    spreads = {row.model_code: row for row in statistics.univariate_stats(table, ["model_code"], ["r_5"]).collect()}
+    fits = {row.model_code: row for row in pairwise_stats(table, ["model_code"], [("r_5", "n_5")]).collect()}
+    for name, pairs in groups.items():
+        means = [Fraction(sum(side), len(side)) for side in zip(*pairs)]
+        aa, ab, bb = (sum((p[i] - means[i]) * (p[j] - means[j]) for p in pairs) / 999 for i, j in [(0, 0), (0, 1), (1, 1)])
+        assert (spreads[name].mean, spreads[name].sample_variance) == pytest.approx((means[0], aa), rel=1e-9)
+        exact = (ab, ab / math.sqrt(aa * bb), ab / aa, means[1] - ab / aa * means[0])
+        assert fits[name][3:7] == pytest.approx([*map(float, exact)], rel=1e-12)
+
+
+def test_all_pairs_include_the_regressions_of_their_statement(spark, data_dir, stated):
+    pairs = queries.measure_pair_statistics(spark, data_dir).toArrow()
+    expected = stated("raw_normalized_regression", data_dir)
+    assert len(pairs) == len(expected) // 51 * 102 * 101
+    twins = [
+        row | {"attribute_id": int(row["variable_a"][2:])}
+        for row in pairs.to_pylist()
+        if row["variable_a"].replace("R", "N") == row["variable_b"]
+    ]
+    assert_same_table(pa.Table.from_pylist(twins, expected.schema), expected)
+
+
+def test_the_pair_sample_is_a_few_rows_that_have_both_measures(spark, tmp_path):
+    rows = [reading(n, day(0), r_9=n, r_5=n % 2 or None) | {"source_row": n} for n in range(30_000)]
+    sample = queries.measure_pair_sample(spark, write_tables(tmp_path, smart_readings=rows)).collect()
+    assert 1 <= len(sample) <= 20 and all((row.r_9, row.r_5) == (row.source_row, 1) for row in sample)
+
+
 def test_quartiles_lie_within_one_percent_of_their_rank(spark, test_data, stated):
     folder = str(test_data / "sf0.01")
     bounds = {(row["data_year"], row["variable"]): row for row in stated("quartile_bounds", folder).to_pylist()}
@@ -147,6 +186,9 @@ def test_rankings_equal_a_sort(spark):
     assert rows_of(top_per_group(rows, ["g"], [F.desc("v")], 1500, "rank")) == Counter(
         row[:3] for row in ranks if row[2] <= 1500
     )
+    assert rows_of(running_totals(rows, ["g"], [F.col("v")], ["v"]), "g", "v_so_far", "v_in_all") == Counter(
+        (g, total, sum(listed)) for g, listed in groups.items() for total in accumulate(sorted(listed))
+    )
     assert rows_of(with_totals(rows, ["g"], size=F.count("*")), "g", "size") == {(None, 3000): 3000, ("b", 1000): 1000}
     assert rows_of(with_totals(rows, [], size=F.count("*")), "size") == {(4000,): 4000}
 
@@ -160,10 +202,10 @@ def test_identical_rows_are_found_with_and_without_a_broadcast(spark, broadcast_
     assert rows_of(found, "k", "row_count") == {(1, 2): 1, (1, 3): 1} and len(rows_of(found, "fingerprint")) == 2
 
 
-def test_exported_reports_read_back_as_their_statements(spark, data_dir, stated, tmp_path):
+def test_exported_reports_read_back_as_their_statements(spark, data_dir, stated, tmp_path, monkeypatch):
     exports = Store(spark, str(tmp_path), CSV_REPORTS)
-    sources = (read_table(spark, data_dir, name) for name in ("smart_readings", "drive_failures"))
-    summary = export.export_telemetry_profile(exports, *sources).collect()
+    monkeypatch.setattr(Store, "scratch", lambda *_: exports)
+    summary = queries.telemetry_profile_export(spark, data_dir).collect()
     assert len(summary) == 10
     for name, row_count, header in summary:
         expected = stated("identical_reading_sets" if name == "exact_duplicates" else name, data_dir)

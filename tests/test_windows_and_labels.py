@@ -10,8 +10,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fleetmart.operators import labels
-from fleetmart.operators.wide_windows import rolling_feature_batches
-from fleetmart.operators.windows import feature_family, rolling_features, rolling_features_of_readings
+from fleetmart.operators.wide_windows import wide_rolling_features
+from fleetmart.operators.windows import feature_family, latest_features, rolling_features, rolling_features_of_readings
 from fleetmart.schemas.telemetry import RECORD_KEY
 from tests.builders import day, frame, reading
 from tests.comparison import rows_of
@@ -56,7 +56,7 @@ def assert_features(result, rows: list[dict], windows) -> None:
 
 @pytest.fixture(scope="module")
 def days() -> list[dict]:
-    """Dense and sparse drives, a drive without values, single days, and one enormous reading."""
+    """Dense and sparse drives, a drive without values, single days, and large counters that barely move."""
     pick = random.Random(3)
     values = [None, 0, 1, 36.25, -4, 0.000001, 1000]
     rows = [
@@ -66,15 +66,15 @@ def days() -> list[dict]:
     ]
     rows += [reading(10, day(offset)) for offset in range(10)]
     rows += [reading(11, day(offset), r_5=1 if offset else Decimal("9e31"), n_5=1) for offset in range(70)]
+    for disk, level in enumerate([2**48, 10**20, 9 * 10**31], start=20):
+        rows += [reading(disk, day(n), r_5=level + (n == 59), n_5=f"-{level - n % 3}.{n:06d}") for n in range(60)]
     return rows + [reading(12, day(-age), r_5=age) for age in (0, 6, 7, 13, 14, 27, 28, 29, 30, 59, 60, 120, 179)]
 
 
 def as_batches(rows, windows, batch_rows):
     packed = rows.select("source_row", "disk_id", DAY, F.struct(*MEASURES).alias("values"))
     columns = ["source_row", *(name for measure in MEASURES for name in feature_family(measure, windows))]
-    return rolling_feature_batches(
-        packed, "disk_id", DAY, "values", windows, columns, F.lit(True), batch_rows
-    ).to_frame()
+    return wide_rolling_features(packed, "disk_id", DAY, "values", windows, columns, F.lit(True), 3, batch_rows)
 
 
 @pytest.mark.parametrize("windows", [(7, 14, 30), (1, 3)])
@@ -102,6 +102,17 @@ def test_every_reading_of_a_crowded_day_counts(spark, days):
     )
 
 
+def test_the_features_of_the_latest_day_equal_exact_arithmetic(spark, days):
+    rows = frame(spark, "smart_readings", days).withColumn("age", F.datediff(F.lit(day(59)), DAY))
+    expected = features_by_hand(days, (7, 30))
+    latest = {row["disk_id"]: expected[row["source_row"]] for row in days if row[DAY] == day(59)}
+    found = latest_features(rows.where(F.col("disk_id").isin(*latest)), ["disk_id"], "age", "r_5", (7, 30))
+    names = feature_family("r_5", (7, 30))[1:]
+    assert {row.disk_id: [row[name] for name in names] for row in found.collect()} == {
+        disk: pytest.approx([features[name] for name in names], rel=1e-12) for disk, features in latest.items()
+    }
+
+
 def test_labels_at_the_edges_of_the_horizon(spark):
     # Days from the labelled day to each failure and to the last sighting, then the expected label.
     cases = [

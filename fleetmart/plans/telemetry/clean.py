@@ -3,25 +3,28 @@
 A reading with no retained measure goes to quarantine. Everything else stays as it is: null ids,
 repeated drive-days and partial nulls are for later layers to judge.
 
-Each all-years table is partitioned by data year, and every partition is also a table of its own
+Each all-years table is laid out by data year and month, and every year is also a table of its own
 (``clean_2018``, ``quarantine_2018``, ``mc1_2018``), so no row is stored twice.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import any_present
-from fleetmart.operators.checks import count_failures, count_violations, grade, require_absent
+from fleetmart.operators.checks import grade, require_absent
 from fleetmart.operators.cleaning import in_cohort, keep_measured_rows, quarantine_empty_rows
-from fleetmart.operators.sets import reconcile
-from fleetmart.plans.telemetry.typed import data_year, record_id
+from fleetmart.operators.sets import content_totals, reconcile
+from fleetmart.plans.telemetry.typed import BY_SOURCE_MONTH, data_year, record_id
 from fleetmart.schemas.telemetry import COHORT_MEASURES, COHORT_MODEL, MEASURES, RECORD_KEY, RETAINED_MEASURES
+from fleetmart.session import concurrently
+from fleetmart.sources.relations import small_table
 from fleetmart.sources.store import Snapshot, Store
 
 CLEAN = "clean_all_years"
@@ -54,12 +57,9 @@ def select_cohort(clean: DataFrame) -> DataFrame:
 
 def stage_routed(store: Store, readings: DataFrame) -> dict[str, Snapshot]:
     """Write each reading to the clean or the quarantine table, in a single pass."""
-    measured = any_present(RETAINED_MEASURES)
     pruned = prune_attributes(readings, RETAINED_MEASURES)
-    routed = pruned.withColumn("destination", F.when(measured, CLEAN).otherwise(QUARANTINE)).withColumn(
-        "audit_reason", F.when(F.col("destination") == QUARANTINE, NO_MEASURES)
-    )
-    staged = store.stage("routed_readings", routed, ["destination", "source_year"])
+    routed = _with_destination(pruned).withColumn("audit_reason", F.when(F.col("destination") != CLEAN, NO_MEASURES))
+    staged = store.stage("routed_readings", routed, ["destination", "source_year"], BY_SOURCE_MONTH)
     parts, nothing = store.split(staged), replace(staged, partition_by=["source_year"], folders=[])
     return {
         CLEAN: parts.get(CLEAN, nothing).select(pruned.columns),
@@ -67,14 +67,35 @@ def stage_routed(store: Store, readings: DataFrame) -> dict[str, Snapshot]:
     }
 
 
+def stage_cohort(store: Store, clean: DataFrame) -> dict[str, Snapshot]:
+    """Write the cohort table from clean readings."""
+    return {COHORT: store.stage(COHORT, select_cohort(clean), ["source_year"], BY_SOURCE_MONTH)}
+
+
+def stage_changed(store: Store, readings: DataFrame) -> dict[str, Snapshot]:
+    """Route new and corrected readings. Each leaves whichever tables held its earlier version."""
+    empty = quarantine_empty_rows(prune_attributes(readings, RETAINED_MEASURES), RETAINED_MEASURES, NO_MEASURES)
+    tables = {CLEAN: clean_readings(readings), QUARANTINE: empty, COHORT: select_cohort(clean_readings(readings))}
+    upserts = (partial(store.stage_upsert, name, rows, RECORD_KEY, readings) for name, rows in tables.items())
+    return dict(zip(tables, concurrently(store.spark, *upserts)))
+
+
+def with_years(store: Store, tables: Mapping[str, Snapshot]) -> dict[str, Snapshot | None]:
+    """The commit for all-years tables and their yearly tables, which drops years that have no rows any more."""
+    changes: dict[str, Snapshot | None] = dict(tables)
+    for table, snapshot in tables.items():
+        changes |= dict.fromkeys(yearly_tables(store, table)) | _years_of(store, table, snapshot)
+    return changes
+
+
 def build_clean(store: Store, readings: DataFrame) -> None:
     """Rebuild the clean and quarantine tables from typed readings."""
-    _commit_with_years(store, stage_routed(store, readings))
+    store.commit(with_years(store, stage_routed(store, readings)))
 
 
 def build_cohort(store: Store, clean: DataFrame) -> None:
     """Rebuild the cohort tables from clean readings."""
-    _commit_with_years(store, {COHORT: store.stage(COHORT, select_cohort(clean), ["source_year"])})
+    store.commit(with_years(store, stage_cohort(store, clean)))
 
 
 def yearly_tables(store: Store, table: str) -> list[str]:
@@ -83,52 +104,64 @@ def yearly_tables(store: Store, table: str) -> list[str]:
 
 
 def clean_test_report(store: Store, readings: DataFrame) -> DataFrame:
-    """Prove that routing lost and changed nothing, and that each row is on the right side."""
-    clean, quarantine = store.read(CLEAN), store.read(QUARANTINE)
-    for name, rows in ((CLEAN, clean), (QUARANTINE, quarantine)):
-        require_absent(rows, set(MEASURES) - set(RETAINED_MEASURES), name)
-    source = prune_attributes(readings, RETAINED_MEASURES)
-    return grade([
-        _count_differences(CLEAN, "outputs", reconcile(source, [clean, quarantine], RECORD_KEY)),
-        _count_year_differences(store, CLEAN),
-        count_violations(CLEAN, "no_measure", quarantine_empty_rows(clean, RETAINED_MEASURES, NO_MEASURES)),
-        count_violations(QUARANTINE, "has_measure", keep_measured_rows(quarantine, RETAINED_MEASURES)),
-    ])
-
-
-def cohort_test_report(store: Store) -> DataFrame:
-    """Prove that the all-years cohort equals its years, and holds no other model or measure."""
-    cohort = store.read(COHORT)
-    require_absent(cohort, set(MEASURES) - set(COHORT_MEASURES), COHORT)
-    return grade(
-        [_count_year_differences(store, COHORT), count_violations(COHORT, "other_model", cohort.where(~is_cohort()))]
-    )
+    """Prove year by year that routing lost and changed nothing, and that each row is on the right side."""
+    measured = any_present(RETAINED_MEASURES)
+    misplaced = {CLEAN: ("no_measure", ~measured), QUARANTINE: ("has_measure", measured)}
+    return _test_against_source(store, _with_destination(prune_attributes(readings, RETAINED_MEASURES)), misplaced)
 
 
-def _stem(table: str) -> str:
-    return table.removesuffix("_all_years")
+def cohort_test_report(store: Store, clean: DataFrame) -> DataFrame:
+    """Prove year by year that the cohort holds its clean readings, and no other model or measure."""
+    source = select_cohort(clean).withColumn("destination", F.lit(COHORT))
+    return _test_against_source(store, source, {COHORT: ("other_model", ~is_cohort().eqNullSafe(True))})
 
 
-def _commit_with_years(store: Store, tables: dict[str, Snapshot]) -> None:
-    """Commit all-years tables with their yearly tables, dropping years that have no rows any more."""
-    changes: dict[str, Snapshot | None] = dict(tables)
-    for table, snapshot in tables.items():
-        changes |= dict.fromkeys(yearly_tables(store, table))
-        changes |= {f"{_stem(table)}_{year}": part for year, part in store.split(snapshot).items()}
-    store.commit(changes)
+def _with_destination(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("destination", F.when(any_present(RETAINED_MEASURES), CLEAN).otherwise(QUARANTINE))
 
 
-def _count_year_differences(store: Store, table: str) -> DataFrame:
-    """Both sides read the same files, so their record keys show any that one of them lacks."""
-    whole, *years = (
-        store.read(name).select(*RECORD_KEY, "source_year") for name in (table, *yearly_tables(store, table))
-    )
-    return _count_differences(table, "years", reconcile(whole, years, RECORD_KEY))
+def _stem(table: str) -> str:
+    return table.removesuffix("_all_years")
 
 
-def _count_differences(table: str, parts: str, differences: DataFrame) -> DataFrame:
-    tests = {
-        f"missing_from_{parts}": F.count_if(F.col("difference") == "MISSING"),
-        f"unexpected_in_{parts}": F.count_if(F.col("difference") == "UNEXPECTED"),
-    }
-    return count_failures(table, differences, tests)
+def _years_of(store: Store, table: str, snapshot: Snapshot) -> dict[str, Snapshot]:
+    return {f"{_stem(table)}_{year}": part for year, part in store.split(snapshot).items()}
+
+
+def _test_against_source(store: Store, source: DataFrame, misplaced: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """Compare each table, and each of its yearly tables, with the source rows of that ``destination`` and year.
+
+    The source and every table are read once, for their content totals per year. Yearly tables that
+    are exactly the table's folders share its totals. Rows are only traced where something differs.
+    """
+    columns, stored = [name for name in source.columns if name != "destination"], store.tables()
+    totals = [content_totals(source, ["destination", "source_year"], columns)]
+    for table, (_, condition) in misplaced.items():
+        rows = store.read(table)
+        require_absent(rows, set(MEASURES) - set(columns), table)
+        totals.append(content_totals(rows, ["source_year"], columns, misplaced=condition))
+    expected, *found = concurrently(store.spark, *(total.collect for total in totals))
+
+    results = []
+    for (table, (test, _)), years in zip(misplaced.items(), found):
+        yearly = {name: stored[name] for name in yearly_tables(store, table)}
+        sound = {year[:2] for year in years} == {year[1:] for year in expected if year.destination == table}
+        comparisons = {
+            "outputs": (sound, [table]),
+            "years": (sound and yearly == _years_of(store, table, stored[table]), yearly),
+        }
+        for parts, (agrees, names) in comparisons.items():
+            counts = {} if agrees else _count_differences(store, source.where(F.col("destination") == table), names)
+            results.append((table, f"missing_from_{parts}", counts.get("MISSING", 0)))
+            results.append((table, f"unexpected_in_{parts}", counts.get("UNEXPECTED", 0)))
+        results.append((table, test, sum(year.misplaced for year in years)))
+    return grade([small_table(store.spark, results, "table_name string, test string, failures bigint")])
+
+
+def _count_differences(store: Store, source: DataFrame, tables: Sequence[str]) -> dict[str, int]:
+    def read(name: str) -> DataFrame:
+        year = name.rpartition("_")[2]
+        return store.read(name).withColumn("source_year", F.lit(int(year))) if year.isdigit() else store.read(name)
+
+    differences = reconcile(source.drop("destination"), map(read, tables), RECORD_KEY)
+    return dict(differences.groupBy("difference").agg(F.sum("copies")).collect())

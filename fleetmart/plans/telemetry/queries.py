@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import present_count
 from fleetmart.functions.records import value_list
-from fleetmart.operators.merge import merge_actions
+from fleetmart.operators.merge import join_nulls_equal, merge_actions
 from fleetmart.operators.sets import union_all
 from fleetmart.plans.reporting import record_tests
 from fleetmart.plans.telemetry import clean, raw, reports, star, typed, warehouse
@@ -30,7 +30,7 @@ from fleetmart.sources.csv_files import read_staged_csv, write_staged_csv
 from fleetmart.sources.landing import land_files
 from fleetmart.sources.relations import read_table, use_all_cores
 from fleetmart.sources.store import Store
-from fleetmart.sources.workspace import materialize, work_folder
+from fleetmart.sources.workspace import materialize, materialized, work_folder
 
 RELOAD_TIME = datetime(2020, 3, 1, tzinfo=UTC)
 
@@ -49,6 +49,35 @@ def land_archives(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset
     return landing
 
 
+def prepare_reload(store: Store, data_dir: str) -> list[DataFrame]:
+    """Copy the raw table into the store and pack the staged reload; return both."""
+    stored, staged = (read_table(store.spark, data_dir, name) for name in ("smart_raw", "smart_staged"))
+    return concurrently(
+        store.spark,
+        lambda: store.write("smart_raw", use_all_cores(stored, ["source_date"]), periods=raw.BY_SOURCE_DAY),
+        lambda: raw.distinct_records(use_all_cores(staged, RECORD_KEY)),
+    )
+
+
+def reloaded_raw(store: Store, data_dir: str) -> DataFrame:
+    """The raw table once the staged reload is merged into it, at a time after every earlier load."""
+    before, records = prepare_reload(store, data_dir)
+    latest = before.agg(F.unix_seconds(F.max("ingested_at"))).first()[0] or 0
+    loaded_at = max(datetime.now(UTC), datetime.fromtimestamp(latest, UTC) + timedelta(seconds=1))
+    raw.merge_records(store, {"smart_raw": records}, loaded_at)
+    return store.read("smart_raw")
+
+
+def build_star(store: Store, data_dir: str) -> dict[str, DataFrame]:
+    """Write and test the star of the typed tables, and return its tables as stored."""
+    readings, failures = _clean_and_failures(store.spark, data_dir)
+    with materialized(star.drive_summary(readings, failures)) as summary:
+        store.commit(star.stage_star(store, readings, failures, summary))
+        tables = star.read_star(store)
+        record_tests(store, "star_tests", star.star_test_report(tables, summary))
+    return tables
+
+
 def archive_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every CSV member of the archives and name what is wrong with it."""
     return raw.check_archives(spark, land_archives(spark, data_dir, list(DATASETS.values()))).drop("dataset")
@@ -85,7 +114,7 @@ def staged_csv_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_reload_merge(spark: SparkSession, data_dir: str, loaded_at: datetime = RELOAD_TIME) -> DataFrame:
     """Merge a staged reload into the raw table; return the table with what happened to each row."""
     store = Store.scratch(spark)
-    before, records = _prepare_reload(store, data_dir)
+    before, records = prepare_reload(store, data_dir)
     raw.merge_records(store, {"smart_raw": records}, loaded_at)
     return store.read("smart_raw").join(merge_actions(before, records, RECORD_KEY, "source_sha256"), list(RECORD_KEY))
 
@@ -130,7 +159,7 @@ def telemetry_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
         return typed.load_typed(store, typed.READINGS, {"smart_raw": raw_table}, loaded_at=run_times[-1])
 
     def reload() -> None:
-        raw.merge_records(store, {"smart_raw": _prepare_reload(store, data_dir)[1]}, RELOAD_TIME)
+        raw.merge_records(store, {"smart_raw": prepare_reload(store, data_dir)[1]}, RELOAD_TIME)
 
     concurrently(spark, lambda: run(read_table(spark, data_dir, "smart_raw")), reload)
     run(store.read("smart_raw"))
@@ -182,9 +211,9 @@ def clean_layer_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the MC1 readings with their 44 measures from the clean telemetry of all years."""
-    store = Store.scratch(spark)
-    clean.build_cohort(store, _clean_and_failures(spark, data_dir)[0])
-    record_tests(store, "cohort_tests", clean.cohort_test_report(store))
+    store, readings = Store.scratch(spark), clean.clean_readings(read_table(spark, data_dir, "smart_readings"))
+    clean.build_cohort(store, readings)
+    record_tests(store, "cohort_tests", clean.cohort_test_report(store, readings))
     return store.read(clean.COHORT).selectExpr(
         "disk_id", "observation_date", "model_code", *RECORD_KEY, "source_date", *COHORT_MEASURES
     )
@@ -207,11 +236,7 @@ def failure_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the star, and return the daily fact of all models."""
-    store = Store.scratch(spark)
-    readings, failures = _clean_and_failures(spark, data_dir)
-    tables = star.build_star(store, readings, failures)
-    record_tests(store, "star_tests", star.star_test_report(tables, readings, failures))
-    return tables[star.DAILY].select(
+    return build_star(Store.scratch(spark), data_dir)[star.DAILY].select(
         "smart_daily_key",
         "ssd_key",
         "observation_date_key",
@@ -221,14 +246,24 @@ def telemetry_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and test the star, and return the daily fact of the cohort, which the feature job reads."""
+    return build_star(Store.scratch(spark), data_dir)[star.COHORT_DAILY]
+
+
 def star_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the star's twenty data tests ahead of a build, without writing its facts."""
+    """Run the star's twenty data tests ahead of a build, without writing its tables."""
     readings, failures = _clean_and_failures(spark, data_dir)
-    tables = star.star_tables(readings, failures)
-    tables[star.DRIVES], tables[star.CALENDAR] = concurrently(
-        spark, lambda: materialize(tables[star.DRIVES]), lambda: materialize(tables[star.CALENDAR])
-    )
-    return star.star_test_report(tables, readings, failures)
+    summary = materialize(star.drive_summary(readings, failures))
+    return star.star_test_report(star.star_tables(readings, failures, summary), summary)
+
+
+def star_key_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star, and test its stored keys, its coverage of the drives and its failure counts."""
+    store, (readings, failures) = Store.scratch(spark), _clean_and_failures(spark, data_dir)
+    summary = materialize(star.drive_summary(readings, failures))
+    store.commit(star.stage_star(store, readings, failures, summary))
+    return star.star_key_test_report(star.read_star(store), summary)
 
 
 def warehouse_build_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +274,20 @@ def warehouse_build_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.describe_warehouse(store)
 
 
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, carry a reload through it, and return each table's daily totals beside its earlier rows."""
+    store = Store.scratch(spark)
+    readings, failures = ({name: read_table(spark, data_dir, name)} for name in ("smart_raw", "failure_raw"))
+    _, merged = concurrently(
+        spark, lambda: warehouse.build_warehouse(store, readings, failures), lambda: reloaded_raw(store, data_dir)
+    )
+    before = warehouse.daily_totals(store).withColumnRenamed("row_count", "previous_row_count")
+    warehouse.build_warehouse(store, {"smart_raw": merged}, failures, changes_only=True)
+    keys, after = ["table_name", "row_date"], warehouse.daily_totals(store, ["r_12", "r_194"])
+    compared = join_nulls_equal(after, before, keys, "left").fillna(0, "previous_row_count")
+    return compared.select(*keys, "row_count", "previous_row_count", "r_12_sum", "r_194_sum")
+
+
 def drive_lifecycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each drive's observed life and failures."""
     return reports.drive_lifecycles(*_clean_and_failures(spark, data_dir))
@@ -267,16 +316,6 @@ def _ingest(
     return union_all(store.read(dataset.raw_table) for dataset in datasets).select(*raw.RECORD_COLUMNS)
 
 
-def _prepare_reload(store: Store, data_dir: str) -> list[DataFrame]:
-    """Copy the raw table into the store and pack the staged reload; return both."""
-    spark = store.spark
-    return concurrently(
-        spark,
-        lambda: store.write("smart_raw", read_table(spark, data_dir, "smart_raw")),
-        lambda: raw.distinct_records(use_all_cores(read_table(spark, data_dir, "smart_staged"), RECORD_KEY)),
-    )
-
-
 def _typed_load(
     spark: SparkSession, data_dir: str, table: typed.TypedTable, source: str, full_refresh: bool
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The raw layer: every source record as text, with its lineage and a content hash.
 
 Loads merge by record key, so repeating one changes nothing, a corrected file updates only the
-records that differ, and nothing is ever deleted.
+records that differ, and nothing is ever deleted. The tables are laid out by source day, and only
+the days with a corrected record are rewritten.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from fleetmart.schemas.telemetry import DATASETS, READING_FIELDS, RECORD_KEY, Da
 from fleetmart.session import concurrently
 from fleetmart.sources import archives
 from fleetmart.sources.archives import ARCHIVE, OK
-from fleetmart.sources.store import Snapshot, Store
-from fleetmart.sources.workspace import materialize
+from fleetmart.sources.store import Periods, Snapshot, Store
+from fleetmart.sources.workspace import materialize, materialized, release
 
 RECORD_COLUMNS = (*RECORD_KEY, "source_date", "source_sha256", "raw_record")
+BY_SOURCE_DAY = Periods("source_date", "day")
 REJECTED_ARCHIVES = "rejected_archives"
 LOADED_DAYS = "loaded_days"
 
@@ -50,7 +52,7 @@ def check_archives(spark: SparkSession, landing: str) -> DataFrame:
     """The verdict on every CSV member in the landing folder. Nothing is loaded."""
     datasets = list(DATASETS.values())
     members = archives.list_members(archives.list_archives(spark, landing, datasets))
-    return archives.check_csv_contract(archives.read_archive_csv(members, datasets, with_records=False))
+    return archives.check_csv_contract(archives.read_archive_csv(members, datasets))
 
 
 def ingest_archives(
@@ -91,6 +93,7 @@ def ingest_archives(
         partial(warn_about, rejected, "Rejected archive"),
     )
     store.commit({LOADED_DAYS: loaded_days})
+    release(contents)
     return IngestReport(rejected, store.read(loaded_days))
 
 
@@ -155,7 +158,7 @@ def _packed(contents: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     for header in dict.fromkeys(dataset.header for dataset in datasets):
         applies = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.header == header])
         record = canonical_json({name: f"fields[{position}]" for position, name in enumerate(header)})
-        layouts.append(F.when(applies & F.col("fields").isNotNull(), record))
+        layouts.append(F.when(applies & F.col("verdict").isNull(), record))
     return _with_hash(contents.withColumn("raw_record", F.coalesce(*layouts))).drop("fields")
 
 
@@ -172,13 +175,14 @@ def _rejections(listed: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _stage_merge(store: Store, table: str, records: DataFrame, loaded_at: datetime) -> Snapshot:
-    writes, nearby = records, F.lit(True)
-    if table in store:
-        nearby = within_key_range(records, RECORD_KEY)
-        if nearby is None:
-            return store.tables()[table]
-        writes = materialize(changed_rows(records, store.read(table).where(nearby), RECORD_KEY, "source_sha256"))
-    merged = store.stage_upsert(table, writes.withColumn("ingested_at", F.lit(loaded_at)), RECORD_KEY)
+    stamped, nearby = records.withColumn("ingested_at", F.lit(loaded_at)), F.lit(True)
+    if table not in store:
+        merged = store.stage(table, stamped, periods=BY_SOURCE_DAY)
+    elif (nearby := within_key_range(records, RECORD_KEY)) is None:
+        return store.tables()[table]
+    else:
+        with materialized(changed_rows(stamped, store.read(table).where(nearby), RECORD_KEY, "source_sha256")) as writes:
+            merged = store.stage_upsert(table, writes, RECORD_KEY)
     if missing := other_rows(records, store.read(merged).where(nearby), RECORD_KEY).count():
         raise ValidationError(f"{missing} loaded records are missing from {table}")
     return merged

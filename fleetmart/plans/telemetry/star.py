@@ -1,20 +1,24 @@
 """The telemetry star: drive and date dimensions, with daily and failure facts.
 
 Each fact exists for all models and for the cohort. Keys are hashes of business keys, so the facts
-are plain projections and no measure is ever shuffled; the tests prove that the keys resolve.
+are plain projections and no measure is ever shuffled; the tests prove that the keys resolve. The
+daily facts are laid out by month.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.keys import date_key, hash_key
 from fleetmart.functions.nulls import all_present, any_present, any_unpaired
-from fleetmart.operators.checks import check_continuous_dates, check_not_null, check_rules, count_violations, grade
+from fleetmart.operators import checks
+from fleetmart.operators.checks import count_violations, grade
 from fleetmart.operators.dimensions import date_spine, entity_dimension
+from fleetmart.operators.merge import matching_rows, within_key_range
 from fleetmart.operators.sets import union_all
 from fleetmart.plans.telemetry.clean import is_cohort
 from fleetmart.plans.telemetry.typed import record_id
@@ -28,7 +32,8 @@ from fleetmart.schemas.telemetry import (
     measures_of,
     pairs_of,
 )
-from fleetmart.sources.store import Store
+from fleetmart.session import concurrently
+from fleetmart.sources.store import Periods, Snapshot, Store
 
 DRIVES = "dim_ssd"
 CALENDAR = "dim_date"
@@ -36,6 +41,7 @@ DAILY = "fct_smart_daily_all"
 COHORT_DAILY = "fct_smart_daily_mc1"
 EVENTS = "fct_failure_event_all"
 COHORT_EVENTS = "fct_failure_event_mc1"
+BY_MONTH = Periods("observation_date")
 
 _KEY_TESTS = ("duplicate_drive_day", "orphan_key", "lost_rows")
 _MEASURE_TESTS = ("no_measure", "unpaired_measure")
@@ -91,28 +97,65 @@ def event_fact(failures: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def star_tables(clean: DataFrame, failures: DataFrame) -> dict[str, DataFrame]:
-    """The six tables of the star by name."""
+def drive_summary(clean: DataFrame, failures: DataFrame) -> DataFrame:
+    """Per drive, its ``readings`` and ``failures`` and their ``first`` and ``last`` day.
+
+    Stored, this one pass over the key columns gives both dimensions and the counts that the tests expect.
+    """
+    rows = clean.select(*DRIVE, F.col("observation_date").alias("day"), F.lit(True).alias("is_reading")).union(
+        failures.select(*DRIVE, F.to_date("failure_at"), F.lit(False))
+    )
+    return rows.groupBy(*DRIVE).agg(
+        F.count_if("is_reading").alias("readings"),
+        F.count_if(~F.col("is_reading")).alias("failures"),
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+    )
+
+
+def dimensions(summary: DataFrame) -> dict[str, DataFrame]:
+    """The drive and the date dimension by name, from a ``drive_summary``."""
+    return {
+        DRIVES: summary.select(drive_key().alias("ssd_key"), *DRIVE),
+        CALENDAR: date_spine([summary.select(F.explode(F.array("first", "last")))]),
+    }
+
+
+def star_tables(clean: DataFrame, failures: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
+    """The six tables of the star by name. ``summary`` is the ``drive_summary`` of the other two."""
     return {
         DAILY: daily_fact(clean),
         COHORT_DAILY: daily_fact(clean.where(is_cohort()), COHORT_MEASURES),
-        DRIVES: drive_dimension(clean, failures),
-        CALENDAR: calendar_dimension(clean, failures),
+        **dimensions(summary),
         EVENTS: event_fact(failures),
         COHORT_EVENTS: event_fact(failures.where(is_cohort())),
     }
 
 
-def build_star(store: Store, clean: DataFrame, failures: DataFrame) -> dict[str, DataFrame]:
-    """Rebuild the six tables in one commit and return them as stored."""
-    staged = store.stage_all(star_tables(clean, failures))
-    store.commit(staged)
-    return {name: store.read(snapshot) for name, snapshot in staged.items()}
+def stage_star(
+    store: Store, clean: DataFrame, failures: DataFrame, summary: DataFrame, days: DataFrame | None = None
+) -> dict[str, Snapshot]:
+    """Write the six tables. Given ``days``, only those observation dates of the daily facts are made again."""
+    if days is None:
+        return store.stage_all(star_tables(clean, failures, summary), {DAILY: BY_MONTH, COHORT_DAILY: BY_MONTH})
+    nearby = within_key_range(days, days.columns)
+    of_days = clean.limit(0) if nearby is None else matching_rows(clean.where(nearby), days, days.columns)
+    writes = {
+        name: partial(store.stage_upsert, name, rows, days.columns, days)
+        if name in (DAILY, COHORT_DAILY)
+        else partial(store.stage, name, rows)
+        for name, rows in star_tables(of_days, failures, summary).items()
+    }
+    return dict(zip(writes, concurrently(store.spark, *writes.values())))
 
 
-def star_test_report(star: dict[str, DataFrame], clean: DataFrame, failures: DataFrame) -> DataFrame:
+def read_star(store: Store) -> dict[str, DataFrame]:
+    return {name: store.read(name) for name in (DAILY, COHORT_DAILY, DRIVES, CALENDAR, EVENTS, COHORT_EVENTS)}
+
+
+def star_test_report(star: dict[str, DataFrame], summary: DataFrame) -> DataFrame:
     """Run the grain, key, count and measure tests. Two failures of a drive on one day only warn."""
-    expected = _source_rows(clean, DAILY, COHORT_DAILY).union(_source_rows(failures, EVENTS, COHORT_EVENTS))
+    expected = _source_rows(summary)
     findings = _findings_per_drive(star).unionByName(expected, allowMissingColumns=True)
     totals = (
         findings.groupBy("table_name")
@@ -123,13 +166,46 @@ def star_test_report(star: dict[str, DataFrame], clean: DataFrame, failures: Dat
     return grade(
         [
             totals.where(F.concat_ws(".", "table_name", "test").isin(applicable)),
-            count_violations(DRIVES, "null_key", check_not_null(star[DRIVES], ["ssd_key"])),
-            count_violations(CALENDAR, "date_gap", check_continuous_dates(star[CALENDAR], "full_date")),
+            count_violations(DRIVES, "null_key", checks.check_not_null(star[DRIVES], ["ssd_key"])),
+            count_violations(CALENDAR, "date_gap", checks.check_continuous_dates(star[CALENDAR], "full_date")),
         ],
         warnings=[(EVENTS, "duplicate_drive_day"), (COHORT_EVENTS, "duplicate_drive_day")],
     )
 
 
+def star_key_test_report(star: dict[str, DataFrame], summary: DataFrame) -> DataFrame:
+    """Test that keys are filled and unique, that every source drive is known, and that each failure counts once.
+
+    One row per ``table_name``, ``test`` and ``subject``. Each table's own tests share one pass over it.
+    """
+
+    def own_tests(table: str, key: str, *required: str, **offences: Column) -> DataFrame:
+        offences = {f"not_null {name}": F.isnull(name) for name in required} | {
+            f"accepted_values {name}": offence for name, offence in offences.items()
+        }
+        keys = star[table].groupBy(key).agg(
+            F.count("*").alias("rows"), *(F.count_if(offence).alias(test) for test, offence in offences.items())
+        )
+        repeated = F.count_if(F.isnotnull(key) & (F.col("rows") > 1))
+        return checks.count_failures(table, keys, {f"unique {key}": repeated} | {test: F.sum(test) for test in offences})
+
+    unknown = summary.dropna(subset=DRIVE).join(star[DRIVES], list(DRIVE), "left_anti")
+    coverage = {f"covers_source {source}": F.count_if(F.col(source) > 0) for source in ("readings", "failures")}
+    daily = ("smart_daily_key", "ssd_key", "observation_date_key", "observation_date")
+    event = ("failure_event_key", "ssd_key", "failure_date_key", "failure_date")
+    not_once = F.col("failure_count") != 1
+    report = grade([
+        *(own_tests(CALENDAR, key, key) for key in ("date_key", "full_date")),
+        own_tests(DRIVES, "ssd_key", *DRIVE),
+        count_violations(DRIVES, "unique_combination drive", checks.check_unique(star[DRIVES], DRIVE)),
+        checks.count_failures(DRIVES, unknown, coverage),
+        *(own_tests(fact, daily[0], *daily) for fact in (DAILY, COHORT_DAILY)),
+        *(own_tests(fact, event[0], *event, failure_count=not_once) for fact in (EVENTS, COHORT_EVENTS)),
+    ])
+    test, subject = (F.split("test", " ")[part] for part in (0, 1))
+    return report.select("table_name", test.alias("test"), subject.alias("subject"), "failures", "status")
+
+
 def dimension_violations(fact: DataFrame, drives: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per drive, the fact rows whose keys a dimension lacks or contradicts, as after a missed rebuild.
 
@@ -139,8 +215,7 @@ def dimension_violations(fact: DataFrame, drives: DataFrame, calendar: DataFrame
     dates = calendar.select(F.col("date_key").alias("observation_date_key"), "full_date")
     day, listed_day = F.col("observation_date"), F.col("full_date")
     spans = (
-        # The calendar has one row per day.
-        fact.join(F.broadcast(dates), "observation_date_key", "left")
+        fact.join(dates, "observation_date_key", "left")
         .groupBy(*DRIVE, (day == listed_day).alias("date_agrees"))
         .agg(F.count("*").alias("rows"), F.min(day).alias("first"), F.max(day).alias("last"))
         .join(drives.select(*DRIVE, F.lit(True).alias("known")), list(DRIVE), "left")
@@ -150,7 +225,7 @@ def dimension_violations(fact: DataFrame, drives: DataFrame, calendar: DataFrame
         "ORPHAN_DATE_KEY": F.col("date_agrees").isNull(),
         "DATE_MISMATCH": ~F.col("date_agrees"),
     }
-    broken = check_rules(spans, [*DRIVE, "rows", "first", "last"], rules)
+    broken = checks.check_rules(spans, [*DRIVE, "rows", "first", "last"], rules)
     return broken.groupBy(F.col("rule").alias("violation"), *DRIVE).agg(
         F.sum("rows").alias("row_count"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
     )
@@ -167,8 +242,7 @@ def _findings_per_drive(star: dict[str, DataFrame]) -> DataFrame:
         _fact_rows(star, EVENTS, "failure_date"),
         _fact_rows(star, COHORT_EVENTS, "failure_date"),
     ])
-    # The calendar has one row per day.
-    known_dates = F.broadcast(star[CALENDAR].select("date_key", F.lit(True).alias("dated")).distinct())
+    known_dates = star[CALENDAR].select("date_key", F.lit(True).alias("dated")).distinct()
     known_drives = star[DRIVES].groupBy("ssd_key").agg(F.bool_and(is_cohort().eqNullSafe(True)).alias("in_cohort"))
     flags, rows = ("dated", *_MEASURE_TESTS), F.col("rows")
     drives = (
@@ -199,7 +273,12 @@ def _fact_rows(star: dict[str, DataFrame], table: str, day: str, attributes: Seq
     )
 
 
-def _source_rows(source: DataFrame, all_models: str, cohort: str) -> DataFrame:
-    """The rows that a fact and its cohort twin should have, to be set against those they do have."""
-    counts = F.create_map(F.lit(all_models), F.count("*"), F.lit(cohort), F.count_if(is_cohort()))
-    return source.agg(counts.alias("counts")).select(F.explode("counts").alias("table_name", "lost_rows"))
+def _source_rows(summary: DataFrame) -> DataFrame:
+    """The rows that each fact should have, to be set against those that it does have."""
+    totals = summary.agg(
+        F.sum("readings").alias(DAILY),
+        F.sum(F.when(is_cohort(), F.col("readings"))).alias(COHORT_DAILY),
+        F.sum("failures").alias(EVENTS),
+        F.sum(F.when(is_cohort(), F.col("failures"))).alias(COHORT_EVENTS),
+    )
+    return totals.unpivot([], None, "table_name", "lost_rows")

@@ -29,7 +29,9 @@ from fleetmart.schemas.telemetry import (
     pairs_of,
 )
 from fleetmart.sources.relations import use_all_cores
-from fleetmart.sources.store import Store
+from fleetmart.sources.store import Periods, Store
+
+BY_SOURCE_MONTH = Periods("source_date")
 
 
 def record_id() -> Column:
@@ -95,9 +97,10 @@ class TypedTable:
     convert: Callable[[DataFrame, datetime], DataFrame]
     rules: Callable[[], dict[str, Column]]
     partition_by: tuple[str, ...] = ()
+    periods: Periods | None = None
 
 
-READINGS = TypedTable("typed_readings", type_readings, reading_rules, ("source_year",))
+READINGS = TypedTable("typed_readings", type_readings, reading_rules, ("source_year",), BY_SOURCE_MONTH)
 FAILURES = TypedTable("typed_failures", type_failures, failure_rules)
 
 
@@ -117,9 +120,10 @@ def load_typed(
     incremental = table.name in store and not full_refresh
     if incremental:
         raw = incremental_rows(raw, "ingested_at", store.read(table.name), "bronze_ingested_at")
-    typed = table.convert(use_all_cores(raw, RECORD_KEY), loaded_at or datetime.now(UTC))
+    spread = use_all_cores(raw, [table.periods.of_rows()] if table.periods else RECORD_KEY)
+    typed = table.convert(spread, loaded_at or datetime.now(UTC))
     if not incremental:
-        return store.write(table.name, typed, table.partition_by)
+        return store.write(table.name, typed, table.partition_by, table.periods)
     # silver_record_id is the hash of the record key, but only the key itself can skip files.
     store.commit({table.name: store.stage_upsert(table.name, typed, RECORD_KEY)})
     return store.read(table.name)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.operators.merge import incremental_rows, matching_rows
 from fleetmart.operators.sets import union_all
 from fleetmart.plans.reporting import record_tests
 from fleetmart.plans.telemetry import clean, star, typed
-from fleetmart.schemas.telemetry import FAILURE_DATASET, MEASURE_TYPE, READING_DATASETS
+from fleetmart.schemas.telemetry import FAILURE_DATASET, MEASURE_TYPE, READING_DATASETS, RECORD_KEY
 from fleetmart.session import concurrently
 from fleetmart.sources.store import Store
+from fleetmart.sources.workspace import materialize, materialized, release
 
 # The tables of the warehouse, each with the column that dates its rows.
 TABLES = {
@@ -36,11 +38,14 @@ def build_warehouse(
     raw_readings: Mapping[str, DataFrame] | None = None,
     raw_failures: Mapping[str, DataFrame] | None = None,
     full_refresh: bool = False,
+    changes_only: bool = False,
 ) -> DataFrame:
-    """Update the typed tables, rebuild everything after them, and return the test report.
+    """Update the typed tables, bring every table after them up to date, and return the test report.
 
-    The raw tables (name -> rows) default to those in the store. Failed tests are reported and do
-    not stop the build. Each layer is one commit, so after a stop it is enough to run it again.
+    The raw tables (name -> rows) default to those in the store. The later tables are rebuilt, or with
+    ``changes_only`` just the records loaded since the last run are carried through them. Failed tests
+    are reported and do not stop the build. The later tables change in one commit, so after a stop it
+    is enough to run it again.
     """
     spark = store.spark
     raw_readings = raw_readings or {d.raw_table: store.read(d.raw_table) for d in READING_DATASETS}
@@ -50,39 +55,79 @@ def build_warehouse(
         partial(typed.load_typed, store, typed.READINGS, raw_readings, full_refresh),
         partial(typed.load_typed, store, typed.FAILURES, raw_failures, full_refresh),
     )
-    typed_tests = typed.typed_test_report({typed.READINGS: readings, typed.FAILURES: failures})
-    _, typed_results = concurrently(
-        spark, partial(clean.build_clean, store, readings), partial(record_tests, store, "typed_tests", typed_tests)
-    )
-    cleaned = store.read(clean.CLEAN)
-
-    def star_layer() -> DataFrame:
-        tables = star.build_star(store, cleaned, failures)
-        return record_tests(store, "star_tests", star.star_test_report(tables, cleaned, failures))
-
-    def cohort_layer() -> DataFrame:
-        clean.build_cohort(store, cleaned)
-        return record_tests(store, "cohort_tests", clean.cohort_test_report(store))
-
-    def clean_tests() -> DataFrame:
-        return record_tests(store, "clean_tests", clean.clean_test_report(store, readings))
-
-    return union_all([typed_results, *concurrently(spark, star_layer, cohort_layer, clean_tests)])
+    update = _carry_changes if changes_only and not full_refresh and star.DAILY in store else _rebuild
+    summary = update(store, readings, failures)
+
+    tables, subject = star.read_star(store), F.concat_ws("_", "test", "subject")
+    reports = {
+        "typed_tests": lambda: typed.typed_test_report({typed.READINGS: readings, typed.FAILURES: failures}),
+        "clean_tests": lambda: clean.clean_test_report(store, readings),
+        "cohort_tests": lambda: clean.cohort_test_report(store, store.read(clean.CLEAN)),
+        "star_tests": lambda: star.star_test_report(tables, summary),
+        "star_key_tests": lambda: star.star_key_test_report(tables, summary).withColumn("test", subject).drop("subject"),
+    }
+    results = concurrently(spark, *(lambda name=name: record_tests(store, name, reports[name]()) for name in reports))
+    release(summary)
+    return union_all(results)
 
 
 def describe_warehouse(store: Store) -> DataFrame:
     """Control totals of every table: rows, date range and the sum of reallocated sectors."""
-
-    def describe(name: str, day: str | None) -> DataFrame:
-        rows = store.read(name)
-        dates = F.col(day) if day else F.lit(None).cast("date")
-        sectors = F.col("r_5") if "r_5" in rows.columns else F.lit(None).cast(MEASURE_TYPE)
-        return rows.agg(
+    return union_all(
+        _dated_rows(store, name, ["r_5"]).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.min(dates).alias("first_date"),
-            F.max(dates).alias("last_date"),
-            F.try_sum(sectors).alias("r_5_sum"),
+            F.min("row_date").alias("first_date"),
+            F.max("row_date").alias("last_date"),
+            F.try_sum("r_5").alias("r_5_sum"),
         )
+        for name in TABLES
+    )
 
-    return union_all(describe(name, day) for name, day in TABLES.items())
+
+def daily_totals(store: Store, measures: Sequence[str] = ()) -> DataFrame:
+    """Control totals per table and ``row_date``: the ``row_count`` and the exact sums of some measures."""
+    rows = union_all(_dated_rows(store, name, measures).withColumn("table_name", F.lit(name)) for name in TABLES)
+    return rows.groupBy("table_name", "row_date").agg(
+        F.count("*").alias("row_count"), *(F.try_sum(name).alias(f"{name}_sum") for name in measures)
+    )
+
+
+def touched_days(changed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The observation dates that changed readings enter, and those that their ``earlier`` versions leave."""
+    versions = (changed, matching_rows(earlier, changed, RECORD_KEY))
+    return union_all(rows.select("observation_date") for rows in versions).dropna().distinct()
+
+
+def _rebuild(store: Store, readings: DataFrame, failures: DataFrame) -> DataFrame:
+    """Write all tables after the typed ones, and return the stored summary of the drives."""
+    layer = clean.stage_routed(store, readings)
+    cleaned = store.read(layer[clean.CLEAN])
+    summary = materialize(star.drive_summary(cleaned, failures))
+    cohort, tables = concurrently(
+        store.spark,
+        partial(clean.stage_cohort, store, cleaned),
+        partial(star.stage_star, store, cleaned, failures, summary),
+    )
+    store.commit(clean.with_years(store, layer | cohort) | tables)
+    return summary
+
+
+def _carry_changes(store: Store, readings: DataFrame, failures: DataFrame) -> DataFrame:
+    """The same from only the readings that were loaded after all that the clean layer holds."""
+    earlier, loaded = store.read(clean.CLEAN), "bronze_ingested_at"
+    routed = earlier.select(loaded).union(store.read(clean.QUARANTINE).select(loaded))
+    changed = incremental_rows(readings, loaded, routed, loaded)
+    layer = clean.stage_changed(store, changed)
+    cleaned = store.read(layer[clean.CLEAN])
+    summary = materialize(star.drive_summary(cleaned, failures))
+    with materialized(touched_days(changed, earlier)) as days:
+        store.commit(clean.with_years(store, layer) | star.stage_star(store, cleaned, failures, summary, days))
+    return summary
+
+
+def _dated_rows(store: Store, name: str, measures: Sequence[str]) -> DataFrame:
+    """A table's dates and some measures, null where it has no such column."""
+    rows = store.read(name)
+    values = (value if value in rows.columns else f"CAST(NULL AS {MEASURE_TYPE}) AS {value}" for value in measures)
+    return rows.selectExpr(f"CAST({TABLES[name] or 'NULL'} AS DATE) AS row_date", *values)

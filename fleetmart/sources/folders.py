@@ -23,6 +23,11 @@ class Folder:
         """The base names that match a glob, sorted."""
         return [status.getPath().getName() for status in self._files.globStatus(self._path(pattern)) or ()]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob, sorted."""
+        matches = self._files.globStatus(self._path(pattern)) or ()
+        return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest base name that matches a glob."""
         matches = self._files.globStatus(self._path(pattern))

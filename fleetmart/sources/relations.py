@@ -5,20 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetmart.errors import ValidationError
-from fleetmart.session import with_defaults
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``, be that a file or a folder.
-
-    Queries accept any session, so this is also where it gets the library's SQL defaults.
-    """
-    return with_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """The table stored as ``<data_dir>/<name>.parquet``, be that a file or a folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_relation(spark: SparkSession, table: str | None = None, query: str | None = None) -> DataFrame:
@@ -34,7 +30,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
-def use_all_cores(scan: DataFrame, key: Sequence[str]) -> DataFrame:
+def use_all_cores(scan: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     """Spread a file scan by an evenly distributed key if it has too few splits for the cluster.
 
     Put it ahead of costly per-row work. A large input has splits enough and is not shuffled.

@@ -4,34 +4,42 @@ Plain Parquet has no MERGE, a job cannot overwrite its own input, and an overwri
 midway leaves nothing to read. So Spark always writes into a new folder, and a small JSON file
 says which folders make up each table::
 
-    <root>/<table>/write_id=<id>/[<partition>=<value>/]part-*.parquet
+    <root>/<table>/write_id=<id>/[<partition>=<value>/][period=<first day>/]part-*.parquet
     <root>/_commits/<version>.json
 
 Rows are invisible until they are committed, and one commit can cover several tables. Files are
 never changed or removed, so a DataFrame read earlier stays valid. Run one writer per store.
+
+A large table is laid out by the day or month of a date column. Date ranges then prune folders, and
+a change replaces only the folders of the periods that it touches.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
-from fleetmart.functions.sql_text import literal, quoted
+from fleetmart.functions.dates import within_dates
+from fleetmart.functions.sql_text import quoted
 from fleetmart.operators.merge import matching_rows, other_rows, within_key_range
 from fleetmart.session import concurrently
-from fleetmart.sources.columnar import Batches
 from fleetmart.sources.folders import Folder
 from fleetmart.sources.workspace import work_folder
 
+_PERIOD = "period"
+# What Spark calls the partition of null.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -45,14 +53,32 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
+@dataclass(frozen=True)
+class Periods:
+    """A layout with one folder per day or month of a date column."""
+
+    column: str
+    unit: Literal["day", "month"] = "month"
+
+    def of_rows(self) -> Column:
+        return F.col(self.column) if self.unit == "day" else F.trunc(self.column, self.unit)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle scattered rows so that each period gets few files. A large period is split."""
+        return rows.select("*", self.of_rows().alias(_PERIOD)).hint("rebalance", _PERIOD).drop(_PERIOD)
+
+    def of_day(self, day: date) -> date:
+        return day if self.unit == "day" else day.replace(day=1)
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: the files in ``folders``, less those that later writes have replaced."""
+    """One state of a table: the files in ``folders``."""
 
     columns: Mapping[str, str]
     partition_by: Sequence[str]
     folders: Sequence[str]
-    replaced_files: Sequence[str] = ()
+    periods: Periods | None = None
 
     def select(self, names: Sequence[str]) -> Snapshot:
         """The same files, seen as a table with fewer columns."""
@@ -77,7 +103,16 @@ class Store:
 
     def tables(self) -> dict[str, Snapshot]:
         """The committed tables by name."""
-        return {name: Snapshot(**entry) for name, entry in self._last_commit()["tables"].items()}
+        return {
+            name: Snapshot(**entry | {"periods": entry["periods"] and Periods(**entry["periods"])})
+            for name, entry in self._last_commit()["tables"].items()
+        }
+
+    def snapshot(self, name: str) -> Snapshot:
+        """One committed table."""
+        if name not in self:
+            raise ValidationError(f"{self.root} has no table {name}")
+        return self.tables()[name]
 
     def __contains__(self, name: str) -> bool:
         return name in self._last_commit()["tables"]
@@ -86,36 +121,42 @@ class Store:
         """The last micro-batch that a stream has committed here; -1 before its first."""
         return self._last_commit()["batches"].get(stream, -1)
 
-    def read(self, table: str | Snapshot) -> DataFrame:
-        """A committed table by name, or staged rows by their snapshot."""
-        return self._scan(self._snapshot(table))
-
-    def batches(self, table: str | Snapshot, columns: Sequence[str] | None = None) -> Batches:
-        """The same rows as Arrow batches, for work on very many columns."""
-        snapshot = self._snapshot(table)
-        rows = self._scan(snapshot.select(columns) if columns else snapshot)
-        if snapshot.partition_by or self._format != PARQUET:
-            return Batches.of(rows)
-        return Batches.of_files(rows, _live_files(rows, snapshot.replaced_files))
-
-    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
-        """Write the full new contents of a table."""
-        folder = _new_folder(name)
+    def read(self, table: str | Snapshot, start: date | None = None, end: date | None = None) -> DataFrame:
+        """A committed table by name, or staged rows by their snapshot.
+
+        An inclusive range of days applies to the date column that the table is laid out by.
+        """
+        snapshot = self.snapshot(table) if isinstance(table, str) else table
+        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
+        columns = {**snapshot.columns, **({_PERIOD: "date"} if snapshot.periods else {})}
+        reader = reader.schema(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
+        if snapshot.folders:
+            reader = reader.option("basePath", f"{self.root}/{snapshot.folders[0].partition('/')[0]}")
+        rows = reader.load([f"{self.root}/{folder}" for folder in snapshot.folders])
+        if start or end:
+            if not snapshot.periods:
+                raise ValidationError("Only a table that is laid out by date can be read for a range of days")
+            in_folders = within_dates(_PERIOD, start and snapshot.periods.of_day(start), end)
+            rows = rows.where(in_folders & within_dates(snapshot.periods.column, start, end))
+        rows = rows.drop("write_id", *columns.keys() - snapshot.columns.keys())
+        return rows if rows.columns == list(snapshot.columns) else rows.selectExpr(*map(quoted, snapshot.columns))
+
+    def stage(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), periods: Periods | None = None
+    ) -> Snapshot:
+        """Write the full new contents of a table. The rows are not shuffled, so they should arrive near date order."""
+        folder, columns, levels = _new_folder(name), dict(rows.dtypes), list(partition_by)
+        if periods:
+            rows, levels = rows.select("*", periods.of_rows().alias(_PERIOD)), [*levels, _PERIOD]
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.save(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
-        return Snapshot(dict(rows.dtypes), list(partition_by), [folder])
-
-    def stage_batches(self, name: str, batches: Batches) -> Snapshot:
-        """Write the full new contents of a very wide Parquet table."""
-        folder = _new_folder(name)
-        batches.write(f"{self.root}/{folder}")
-        columns = {field.name: field.dataType.simpleString() for field in batches.schema}
-        return Snapshot(columns, [], [folder] if self._folder.exists(folder) else [])
-
-    def stage_append(self, name: str, rows: DataFrame) -> Snapshot:
-        """Write rows to be added to a table, which need not exist yet."""
+        writer.save(f"{self.root}/{folder}", partitionBy=levels or None)
+        return Snapshot(columns, list(partition_by), [folder], periods)
+
+    def stage_append(self, name: str, rows: DataFrame, periods: Periods | None = None) -> Snapshot:
+        """Write rows to be added to a table. One that does not exist yet is laid out by ``periods``."""
         stored = self._compatible(name, dict(rows.dtypes))
-        return self.appended(name, self.stage(name, rows, stored.partition_by if stored else ()))
+        layout = (stored.partition_by, stored.periods) if stored else ((), periods)
+        return self.appended(name, self.stage(name, rows, *layout))
 
     def appended(self, name: str, added: Snapshot) -> Snapshot:
         """A table together with rows that are already staged in the same layout."""
@@ -127,41 +168,42 @@ class Store:
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
         replacing: DataFrame | None = None,
+        into: Snapshot | None = None,
     ) -> Snapshot:
         """Write rows that take the place of stored rows with the same keys; the rest are added.
 
-        Only files that hold such a key are rewritten, so a load of new keys is a plain append.
-        ``replacing`` widens the keys to clear, for callers that also withdraw rows.
+        Only the periods that hold such a key are rewritten, so a load of new keys is a plain append.
+        A table without periods counts as one. ``replacing`` gives the keys to clear instead, for
+        callers that also withdraw rows. ``into`` stands in for the committed table.
         """
-        stored = self._compatible(name, dict(rows.dtypes))
+        stored = into or self._compatible(name, dict(rows.dtypes))
         if stored is None:
-            return self.stage(name, rows, partition_by)
+            return self.stage(name, rows)
         cleared = (rows if replacing is None else replacing).select(*keys)
         in_range = within_key_range(cleared, keys)
         if in_range is None:
             return stored
-        current = self._scan(stored, with_file=True)
-        matched = matching_rows(current.where(in_range), cleared, keys)
-        # At most one row per data file, which is what listing the table holds anyway.
-        touched = [row[0] for row in matched.select("_file").distinct().collect()]
-        if touched:
-            rows = rows.unionByName(other_rows(self._scan(stored, only_files=touched), cleared, keys))
-        added = self.stage(name, rows, stored.partition_by)
-
-        # A write whose files have all been replaced is forgotten, so the table's entry does not keep growing.
-        replaced = [*stored.replaced_files, *touched]
-        in_use = {_write_id(uri) for uri in _live_files(current, replaced)}
-        return replace(
-            stored,
-            folders=[*(folder for folder in stored.folders if _write_id(folder) in in_use), *added.folders],
-            replaced_files=[name for name in replaced if _write_id(name) in in_use],
-        )
-
-    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
-        """Write the full new contents of several tables at the same time."""
-        writes = [partial(self.stage, name, rows) for name, rows in tables.items()]
+        period = stored.periods.of_rows() if stored.periods else F.lit(None)
+        matched = matching_rows(self.read(stored).where(in_range), cleared, keys)
+        touched = {row[0] or _NO_PERIOD for row in matched.select(period.cast("string")).distinct().collect()}
+        rewritten, untouched = self._divide(stored, touched)
+        if rewritten:
+            rows = rows.unionByName(other_rows(self.read(replace(stored, folders=rewritten)), cleared, keys))
+        if stored.periods:
+            rows = stored.periods.gather(rows)
+        # All folders of a table lie at the same depth under one name, as Spark's reader demands.
+        home, inner = _home_of(stored, name)
+        added = self.stage(home, rows.withColumns(inner), [*inner, *stored.partition_by], stored.periods)
+        for _ in inner:
+            added = next(iter(self.split(added).values()), replace(added, folders=[]))
+        return replace(stored, folders=[*untouched, *added.folders])
+
+    def stage_all(
+        self, tables: Mapping[str, DataFrame], periods: Mapping[str, Periods] | None = None
+    ) -> dict[str, Snapshot]:
+        """Write the full new contents of several tables at the same time, some of them by periods."""
+        writes = [partial(self.stage, name, rows, (), (periods or {}).get(name)) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def split(self, snapshot: Snapshot) -> dict[str, Snapshot]:
@@ -169,8 +211,8 @@ class Store:
         column, *inner = snapshot.partition_by
         folders: dict[str, list[str]] = {}
         for folder in snapshot.folders:
-            for name in self._folder.names(f"{folder}/{column}=*"):
-                folders.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")
+            for part in [folder] if f"/{column}=" in folder else self._folder.paths(f"{folder}/{column}=*"):
+                folders.setdefault(part.partition(f"/{column}=")[2].partition("/")[0], []).append(part)
         return {value: replace(snapshot, partition_by=inner, folders=found) for value, found in folders.items()}
 
     def commit(self, changes: Mapping[str, Snapshot | None], batches: Mapping[str, int] | None = None) -> None:
@@ -190,9 +232,11 @@ class Store:
             self._folder.create_text(_commit_file(state["version"]), text)
             self._known_commit = json.loads(text)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), periods: Periods | None = None
+    ) -> DataFrame:
         """Rebuild one table and return it as stored."""
-        snapshot = self.stage(name, rows, partition_by)
+        snapshot = self.stage(name, rows, partition_by, periods)
         self.commit({name: snapshot})
         return self.read(snapshot)
 
@@ -221,12 +265,6 @@ class Store:
                 known = self._known_commit = json.loads(self._folder.read_text(f"_commits/{name}"))
         return known
 
-    def _snapshot(self, table: str | Snapshot) -> Snapshot:
-        snapshot = self.tables().get(table) if isinstance(table, str) else table
-        if snapshot is None:
-            raise ValidationError(f"{self.root} has no table {table}")
-        return snapshot
-
     def _compatible(self, name: str, columns: Mapping[str, str]) -> Snapshot | None:
         """The stored table, if there is one. Rows with other columns or types are refused."""
         stored = self.tables().get(name)
@@ -234,19 +272,20 @@ class Store:
             raise ValidationError(f"The rows differ from table {name} in columns {sorted(difference)}")
         return stored
 
-    def _scan(self, snapshot: Snapshot, with_file: bool = False, only_files: Sequence[str] = ()) -> DataFrame:
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
-        reader = reader.schema(", ".join(f"{quoted(name)} {kind}" for name, kind in snapshot.columns.items()))
-        if snapshot.folders:
-            reader = reader.option("basePath", f"{self.root}/{snapshot.folders[0].partition('/')[0]}")
-        rows = reader.load([f"{self.root}/{folder}" for folder in snapshot.folders])
-        if only_files:
-            rows = rows.where(_file_among(only_files))
-        elif snapshot.replaced_files:
-            rows = rows.where(~_file_among(snapshot.replaced_files))
-        if not with_file and [name for name in rows.columns if name != "write_id"] == list(snapshot.columns):
-            return rows.drop("write_id")
-        return rows.selectExpr(*map(quoted, snapshot.columns), *([f"{_FILE} AS _file"] if with_file else []))
+    def _divide(self, snapshot: Snapshot, periods: Collection[str]) -> tuple[list[str], list[str]]:
+        """The folders that hold these periods, and those that hold the rest of the table."""
+        if not periods:
+            return [], list(snapshot.folders)
+        if not snapshot.periods:
+            return list(snapshot.folders), []
+        inside, outside = [], []
+        for folder in snapshot.folders:
+            below = [f"{level}=*" for level in (*snapshot.partition_by, _PERIOD) if f"/{level}=" not in folder]
+            leaves = self._folder.paths("/".join([folder, *below])) if below else [folder]
+            hit = {leaf for leaf in leaves if leaf.rpartition("=")[2] in periods}
+            inside += sorted(hit)
+            outside += [leaf for leaf in leaves if leaf not in hit] if hit else [folder]
+        return inside, outside
 
 
 def _commit_file(version: int) -> str:
@@ -257,19 +296,8 @@ def _new_folder(table: str) -> str:
     return f"{table}/write_id={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
-def _write_id(path: str) -> str:
-    return path.rpartition("/write_id=")[2].partition("/")[0]
-
-
-def _live_files(scan: DataFrame, replaced: Sequence[str]) -> list[str]:
-    """The URIs of the files in a scan's folders, less the replaced ones."""
-    gone = set(replaced)
-    return [uri for uri in scan.inputFiles() if uri.rpartition("/write_id=")[2] not in gone]
-
-
-# A data file's name from its write id on. Spark applies filters on it while listing files.
-_FILE = "substring_index(_metadata.file_path, '/write_id=', -1)"
-
-
-def _file_among(files: Sequence[str]) -> Column:
-    return F.expr(f"{_FILE} IN ({', '.join(map(literal, files))})")
+def _home_of(snapshot: Snapshot, name: str) -> tuple[str, dict[str, Column]]:
+    """The name that a table was written under, and the partition values by which it was split off."""
+    home, _, *levels = snapshot.folders[0].split("/") if snapshot.folders else (name, None)
+    values = dict(level.split("=", 1) for level in levels)
+    return home, {key: F.lit(value) for key, value in values.items() if key not in (*snapshot.partition_by, _PERIOD)}

@@ -47,3 +47,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def rows_of(frame, *columns: str) -> Counter:
     """The rows of a DataFrame, or of some of its columns, as a multiset of tuples."""
     return Counter(tuple(row.values()) for row in frame.select(*columns or frame.columns).toArrow().to_pylist())
+
+
+def plan_of(frame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()

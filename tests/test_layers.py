@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
-from fleetmart.plans.telemetry import clean, raw, star, typed
+from fleetmart.plans.telemetry import clean, raw, star, typed, warehouse
 from fleetmart.schemas.telemetry import STAGED_SCHEMA
 from fleetmart.sources.csv_files import read_staged_csv, write_staged_csv
+from fleetmart.sources.store import Store
 from tests.builders import LOADED, day, failure, frame, raw_failure, raw_reading, reading, staged_reading
 from tests.comparison import rows_of
 
@@ -38,6 +39,18 @@ def test_a_merge_can_be_stopped_and_repeated(spark, store, monkeypatch):
     assert store.tables()["raw"] == merged
 
 
+def test_a_correction_rewrites_only_its_own_day(spark, store):
+    def records(value: str):
+        rows = [staged_reading(n, r_5=value if n == 4 else "1") | {"source_date": day(n % 3)} for n in range(12)]
+        return {"raw": raw.distinct_records(frame(spark, "smart_staged", rows))}
+
+    raw.merge_records(store, records("1"))
+    before = set(store.read("raw").inputFiles())
+    raw.merge_records(store, records("2"))
+    assert {uri.split("/")[-2] for uri in before ^ set(store.read("raw").inputFiles())} == {f"period={day(1)}"}
+    assert store.read("raw").count() == 12
+
+
 def test_a_stage_with_two_versions_of_a_record_is_refused(spark):
     with pytest.raises(ValidationError, match="differing rows"):
         raw.distinct_records(frame(spark, "smart_staged", [staged_reading(2, r_5="1"), staged_reading(2, r_5="2")]))
@@ -110,22 +123,106 @@ def test_the_clean_tests_find_lost_changed_and_misrouted_rows(spark, store):
         (clean.CLEAN, "missing_from_outputs"): 2,
         (clean.CLEAN, "unexpected_in_outputs"): 1,
         (clean.CLEAN, "missing_from_years"): 1,
-        (clean.CLEAN, "unexpected_in_years"): 2,
+        (clean.CLEAN, "unexpected_in_years"): 1,
         (clean.CLEAN, "no_measure"): 1,
+        (clean.QUARANTINE, "missing_from_outputs"): 2,
+        (clean.QUARANTINE, "unexpected_in_outputs"): 2,
+        (clean.QUARANTINE, "missing_from_years"): 1,
         (clean.QUARANTINE, "has_measure"): 2,
     }
 
 
-def test_the_star_tests_find_keys_that_do_not_resolve(spark, store):
+@pytest.mark.parametrize(
+    ("table", "build", "report"),
+    [(clean.CLEAN, clean.build_clean, clean.clean_test_report), (clean.COHORT, clean.build_cohort, clean.cohort_test_report)],
+)
+def test_a_row_lost_while_writing_a_year_is_reported(spark, store, monkeypatch, table, build, report):
+    source, stage = frame(spark, "smart_readings", [reading(disk, day(disk - 2), r_5=1) for disk in range(4)]), store.stage
+    monkeypatch.setattr(store, "stage", lambda name, rows, *layout: stage(name, rows.where("disk_id != 1"), *layout))
+    build(store, source)
+    assert not_passed(report(store, source)) == {(table, "missing_from_outputs"): 1, (table, "missing_from_years"): 1}
+
+
+def test_the_cohort_tests_find_another_model(spark, store, monkeypatch):
+    source = frame(spark, "smart_readings", [reading(1, day(0), model, r_5=1) for model in ("mc1", "KA7", None)])
+    with monkeypatch.context() as patch:
+        patch.setattr(clean, "is_cohort", lambda: F.lit(True))
+        clean.build_cohort(store, source)
+    found = not_passed(clean.cohort_test_report(store, source))
+    assert found == {(clean.COHORT, test): 2 for test in ("other_model", "unexpected_in_outputs", "unexpected_in_years")}
+
+
+def test_carrying_changes_through_the_warehouse_equals_a_rebuild(spark, store, tmp_path):
+    def record(number: int, filed: int, loaded=LOADED, **fields: str | None) -> dict:
+        fields = {"disk_id": str(number), "ds": f"{day(filed):%Y%m%d}", "r_5": "1"} | fields
+        return raw_reading(number, loaded, **fields) | {"source_date": day(filed)}
+
+    def build(target: Store, *loads: list[dict]):
+        merged = frame(spark, "smart_raw", [*{row["source_row"]: row for load in loads for row in load}.values()])
+        failures = frame(spark, "failure_raw", [raw_failure(2, "2019-01-20")])
+        report = warehouse.build_warehouse(target, {"raw": merged}, {"labels": failures}, changes_only=True)
+        return not_passed(report), {name: rows_of(target.read(name).drop("silver_loaded_at")) for name in target.tables()}
+
+    first = [record(1, -5), record(2, 3), record(3, 3), record(4, 4, r_5=None), record(5, 5), record(6, 200)]
+    # A record enters quarantine, changes its day, changes its model, leaves quarantine; and one is new.
+    reload = [
+        record(1, -5, LATER, r_5=None), record(2, 3, LATER, ds="20190301"), record(3, 3, LATER, model="KA7"),
+        record(4, 4, LATER), record(7, 400, LATER),
+    ]
+    build(store, first)
+    july = {uri for name in warehouse.TABLES for uri in store.read(name).inputFiles() if "=2019-07-01" in uri}
+    assert build(store, first, reload) == build(Store(spark, str(tmp_path / "rebuilt")), first, reload)
+    assert july and july < {uri for name in warehouse.TABLES for uri in store.read(name).inputFiles()}
+
+
+def test_the_key_tests_find_null_repeated_and_unknown_keys(spark):
+    readings = frame(spark, "smart_readings", [reading(1, day(0), r_5=1), reading(2, day(0), "KA7", r_5=1)])
+    failures = frame(spark, "drive_failures", [failure(3, day(0))])
+    summary = star.drive_summary(readings, failures)
+    tables = {name: spark.createDataFrame(rows.toArrow()) for name, rows in star.star_tables(readings, failures, summary).items()}
+    tables[star.DRIVES] = tables[star.DRIVES].where("disk_id = 1")
+    for name in (star.DRIVES, star.CALENDAR, star.EVENTS):
+        tables[name] = tables[name].union(tables[name])
+    tables[star.COHORT_EVENTS] = tables[star.COHORT_EVENTS].withColumn("failure_count", F.lit(2))
+    tables[star.DAILY] = tables[star.DAILY].withColumn("smart_daily_key", F.lit(None).cast("string"))
+    report = star.star_key_test_report(tables, summary).collect()
+    assert len({row[:3] for row in report}) == len(report) == 32
+    assert {row[:3]: row.failures for row in report if row.status == "FAIL"} == {
+        (star.CALENDAR, "unique", "date_key"): 1,
+        (star.CALENDAR, "unique", "full_date"): 1,
+        (star.DRIVES, "unique", "ssd_key"): 1,
+        (star.DRIVES, "unique_combination", "drive"): 1,
+        (star.DRIVES, "covers_source", "readings"): 1,
+        (star.DRIVES, "covers_source", "failures"): 1,
+        (star.DAILY, "not_null", "smart_daily_key"): 2,
+        (star.EVENTS, "unique", "failure_event_key"): 1,
+        (star.COHORT_EVENTS, "accepted_values", "failure_count"): 1,
+    }
+
+
+def test_fact_rows_that_outdated_dimensions_lack_or_contradict_are_counted(spark):
+    rows = frame(spark, "smart_readings", [reading(disk, day(n)) for disk, n in [(1, 0), (1, 1), (1, 5), (1, 6), (2, 0)]])
+    known = rows.where((F.col("disk_id") == 1) & (F.col("observation_date") < day(2)))
+    fact = rows.withColumn("observation_date_key", F.expr("if(day(observation_date) > 2, 20190109, 20190101)"))
+    dimensions = star.dimensions(star.drive_summary(known, frame(spark, "drive_failures", [])))
+    assert rows_of(star.dimension_violations(fact, *dimensions.values())) == Counter([
+        ("DATE_MISMATCH", 1, "MC1", 1, day(1), day(1)),
+        ("ORPHAN_DATE_KEY", 1, "MC1", 2, day(5), day(6)),
+        ("ORPHAN_DRIVE", 2, "MC1", 1, day(0), day(0)),
+    ])
+
+
+def test_the_star_tests_find_keys_that_do_not_resolve(spark):
     rows = [reading(disk, day(offset), r_5=1, n_5=1) for disk, offset in [(1, 0), (1, 1), (2, 0), (2, 1), (3, 2)]]
     readings = clean.clean_readings(frame(spark, "smart_readings", rows))
     failures = frame(spark, "drive_failures", [failure(3, day(1))])
-    tables = star.build_star(store, readings, failures)
+    summary = star.drive_summary(readings, failures)
+    tables = star.star_tables(readings, failures, summary)
     tables[star.CALENDAR] = tables[star.CALENDAR].where(F.col("full_date") != day(1))
     tables[star.DRIVES] = tables[star.DRIVES].where("disk_id != 1").withColumn(
         "model_code", F.expr("if(disk_id = 3, 'KA7', 'MC1')")
     )
-    assert Counter(not_passed(star.star_test_report(tables, readings, failures))) == {
+    assert Counter(not_passed(star.star_test_report(tables, summary))) == {
         (star.DAILY, "orphan_key"): 3,
         (star.COHORT_DAILY, "orphan_key"): 3,
         (star.EVENTS, "orphan_key"): 1,

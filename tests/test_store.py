@@ -1,5 +1,6 @@
 """Commits, upserts and the shared work folder."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote
@@ -7,12 +8,12 @@ from urllib.parse import unquote
 import pytest
 
 from fleetmart.errors import ValidationError
-from fleetmart.sources import columnar, workspace
-from fleetmart.sources.columnar import Batches
+from fleetmart.sources import workspace
 from fleetmart.sources.csv_files import CSV_REPORTS
-from fleetmart.sources.relations import read_relation, use_all_cores
-from fleetmart.sources.store import Store
-from tests.comparison import rows_of
+from fleetmart.sources.relations import read_relation, read_table, use_all_cores
+from fleetmart.sources.store import Periods, Store
+from tests.builders import day
+from tests.comparison import plan_of, rows_of
 
 
 def pairs(spark, values: str):
@@ -32,31 +33,39 @@ def test_staged_rows_show_only_after_their_commit(spark, store):
     ]
 
 
-def test_an_upsert_rewrites_only_files_that_hold_its_keys(spark, store):
+def dated(spark, *rows: tuple):
+    """Rows of a key, a value and a day counted from the start of 2019."""
+    return spark.createDataFrame([(k, v, None if n is None else day(n)) for k, v, n in rows], "k int, v string, d date")
+
+
+def test_an_upsert_of_new_keys_only_appends(spark, store):
     store.write("t", pairs(spark, "(1, 'a'), (NULL, 'b'), (9, 'c')"))
-    store.append("t", pairs(spark, "(4, 'd'), (6, 'e')"))
-    first_write = f"{store.root}/{store.tables()['t'].folders[0]}"
     store.commit({"t": store.stage_upsert("t", pairs(spark, "(5, 'new')"), ["k"])})
     assert store.unused_folders() == []
     store.commit({"t": store.stage_upsert("t", pairs(spark, "(NULL, 'B'), (9, NULL), (7, 'new')"), ["k"])})
-    assert store.unused_folders() == [first_write]
-    expected = Counter([(1, "a"), (None, "B"), (9, None), (4, "d"), (6, "e"), (5, "new"), (7, "new")])
-    assert rows_of(store.read("t")) == rows_of(store.batches("t").to_frame()) == expected
+    assert len(store.unused_folders()) == 2
+    assert rows_of(store.read("t")) == Counter([(1, "a"), (None, "B"), (9, None), (5, "new"), (7, "new")])
 
 
-def test_a_replaced_file_is_hidden_while_its_neighbours_stay(spark, store):
-    store.write("t", pairs(spark, "(1, 'a'), (2, 'b'), (3, 'c')").repartitionById(3, "k"))
-    store.commit({"t": store.stage_upsert("t", pairs(spark, "(2, 'B')"), ["k"])})
-    assert len(store.tables()["t"].replaced_files) == 1
-    assert rows_of(store.read("t")) == rows_of(store.batches("t").to_frame()) == Counter([(1, "a"), (2, "B"), (3, "c")])
+def test_an_upsert_rewrites_only_the_periods_that_hold_its_keys(spark, store):
+    rows = [(1, "a", 0), (2, "a", 40), (3, "a", 41), (4, "a", 70), (5, "a", None)]
+    before = set(store.write("t", dated(spark, *rows), periods=Periods("d")).inputFiles())
+    changes = [(2, "moved", 100), (5, "b", None), (6, "new", 1)]
+    store.commit({"t": store.stage_upsert("t", dated(spark, *changes), ["k"])})
+    table = store.read("t")
+    assert rows_of(table) == rows_of(dated(spark, rows[0], *rows[2:4], *changes))
+    replaced = {Path(uri).parent.name for uri in before - set(table.inputFiles())}
+    assert replaced == {"period=2019-02-01", "period=__HIVE_DEFAULT_PARTITION__"}
+    assert "part-" not in plan_of(table) and "Filter (" not in plan_of(table)
 
 
-def test_a_write_that_is_replaced_in_full_becomes_unused(spark, store):
-    store.write("t", pairs(spark, "(1, 'kept')"))
-    for value in "abc":
-        store.commit({"t": store.stage_upsert("t", pairs(spark, f"(2, '{value}')"), ["k"])})
-    assert rows_of(store.read("t")) == {(1, "kept"): 1, (2, "c"): 1}
-    assert len(store.unused_folders()) == 2 and not store.tables()["t"].replaced_files
+def test_a_range_of_days_prunes_folders(spark, store):
+    store.write("t", dated(spark, *((n, "a", n) for n in range(0, 120, 10))), periods=Periods("d"))
+    some = store.read("t", day(45), day(60))
+    assert rows_of(some, "k") == {(50,): 1, (60,): 1}
+    assert re.search(r"PartitionFilters: \[.*period#\d+ >= 2019-02-01", plan_of(some))
+    with pytest.raises(ValidationError, match="laid out by date"):
+        store.read(store.stage("plain", pairs(spark, "(1, 'a')")), day(0))
 
 
 def test_an_upsert_can_withdraw_rows_and_move_them_between_partitions(spark, store):
@@ -103,26 +112,20 @@ def test_csv_reports_come_back_unchanged(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("empty/*/*.csv")] == ["k,v,share,seen,day,flag\n"]
 
 
-@pytest.mark.parametrize("reachable", [True, False])
-def test_batches_are_stored_alike_with_and_without_an_arrow_file_system(spark, store, monkeypatch, reachable):
-    monkeypatch.setattr(columnar, "reachable", lambda uri: reachable)
-    rows = spark.range(50).selectExpr(
-        "id", "CAST(id / 7 AS DECIMAL(38, 6)) AS d", "date_add(DATE '1500-01-01', int(id)) AS day"
-    )
-    snapshot = store.stage_batches("wide", Batches.of(rows.repartition(3, "id")))
-    assert rows_of(store.read(snapshot)) == rows_of(rows)
-    assert rows_of(store.batches(snapshot, ["day", "id"]).to_frame()) == rows_of(rows, "day", "id")
-
-
-def test_a_repeated_batch_write_replaces_its_own_files(spark, tmp_path):
-    batches = Batches.of(spark.range(50).repartition(3, "id"))
-    for _ in range(2):
-        batches.write(f"file:{tmp_path}")
-    assert spark.read.parquet(str(tmp_path)).count() == 50
+def test_intermediate_tables_go_to_the_shared_folder_until_they_are_released(spark, store):
+    given = store.write("given", spark.range(3))
+    with workspace.materialized(given) as table:
+        file = Path(table.inputFiles()[0].removeprefix("file://"))
+        assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
+    workspace.release(given)
+    assert not file.parent.exists() and given.count() == 3
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in workspace.materialize(spark.range(3)).inputFiles()[0]
+def test_reading_a_table_leaves_the_settings_alone(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, data_dir, "taxi_zones")
+    assert session.conf.getAll == before
 
 
 def test_only_a_scan_with_few_splits_is_spread(spark):

@@ -30,11 +30,16 @@ SET_ASIDE = "cohort_set_aside"
 
 def cohort_days(readings: DataFrame, measures: Sequence[str] = COHORT_MEASURES) -> DataFrame:
     """The cohort days with their keys and the given measures."""
-    alone = keep_unrepeated(_candidates(readings), DRIVE_DAY, measures)
-    keyed = daily_fact(alone, [*DRIVE, *measures])
+    keyed = daily_fact(keep_unrepeated(_candidates(readings), DRIVE_DAY), [*DRIVE, *measures])
     return keyed.withColumn("model_code", F.upper("model_code")).selectExpr(*IDENTITY, *measures)
 
 
+def usable_fact_rows(fact: DataFrame) -> DataFrame:
+    """The same days from the star's daily fact of the cohort."""
+    measured = any_present(ALL_FEATURES.measures("R")) & any_present(ALL_FEATURES.measures("N"))
+    return keep_unrepeated(where_wide(fact, measured), ["ssd_key", "observation_date"])
+
+
 def cohort_failures(failures: DataFrame) -> DataFrame:
     """The cohort's failure fact."""
     return event_fact(failures.where(is_cohort()))

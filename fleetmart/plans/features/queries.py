@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.errors import EmptyInputError
+from fleetmart.operators.merge import incremental_rows
 from fleetmart.operators.windows import rolling_features_of_readings
 from fleetmart.plans.features import cohort, table
 from fleetmart.plans.features.audit import read_audit
 from fleetmart.plans.features.build import BuildOptions, BuildResult, build_features, stage_name
-from fleetmart.plans.features.end_to_end import run_all_layers
+from fleetmart.plans.features.end_to_end import account_for_fact, build_from_star, run_all_layers
 from fleetmart.plans.features.inputs import FeatureInputs
-from fleetmart.plans.features.refresh import describe_changes, refresh_features
-from fleetmart.plans.features.spec import ALL_FEATURES, FEATURE_TABLES, FULL, REALLOCATED_SECTORS
+from fleetmart.plans.features.refresh import describe_changes, describe_corrections, read_features, refresh_features
+from fleetmart.plans.features.spec import ALL_FEATURES, FEATURE_TABLES, FULL, REALLOCATED_SECTORS, FeatureSpec
 from fleetmart.plans.features.table import Scope
-from fleetmart.plans.telemetry.queries import land_archives
+from fleetmart.plans.telemetry import star, typed
+from fleetmart.plans.telemetry.queries import build_star, land_archives, reloaded_raw
 from fleetmart.plans.telemetry.reports import identified
+from fleetmart.plans.telemetry.warehouse import touched_days
 from fleetmart.schemas.telemetry import DATASETS, DRIVE, DRIVE_DAY, RECORD_KEY
+from fleetmart.session import concurrently
 from fleetmart.sources.relations import read_table
 from fleetmart.sources.store import Snapshot, Store
-from fleetmart.sources.workspace import materialize
+from fleetmart.sources.workspace import materialized
 
 TRIAL_SCOPE = Scope(date(2019, 1, 1), date(2019, 1, 31), drive_limit=100)
 REFRESH_CUTOFF = date(2019, 11, 30)
 
 _EXCERPT = REALLOCATED_SECTORS.columns()
+# Power cycles and temperature.
+_CORRECTED = FeatureSpec(attributes=(12, 194))
 
 
 def typed_fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -70,6 +73,14 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.label_balance(horizon_labels(spark, data_dir))
 
 
+def pre_failure_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each MC1 measure moves day by day towards the first failure, against healthy drives."""
+    readings, failures = typed_fleet(spark, data_dir)
+    labelled = table.labelled_days(cohort.cohort_days(readings), cohort.cohort_failures(failures), ALL_FEATURES)
+    with materialized(labelled) as stored:
+        return table.failure_trajectories(stored, ALL_FEATURES.measures())
+
+
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, validate and publish all three tables.
 
@@ -78,13 +89,14 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Store.scratch(spark)
     published = _built(store, FEATURE_TABLES[FULL], build_features(store, _inputs(spark, data_dir)))
-    counts, excerpt = [name for name in ALL_FEATURES.features() if "_count_" in name], _EXCERPT
+    return store.read(published).select(*_EXCERPT, table.count_total(ALL_FEATURES))
 
-    def with_total(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.select(excerpt).append_column("count_total", reduce(pc.add, batch.select(counts).columns))
 
-    batches = store.batches(published, [*excerpt, *counts])
-    return batches.map(with_total, batches.schema[: len(excerpt)].add("count_total", "long")).to_frame()
+def star_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star, build the feature tables from it alone, and account for every row of its MC1 daily fact."""
+    store = Store.scratch(spark)
+    fact = build_star(store, data_dir)[star.COHORT_DAILY]
+    return account_for_fact(fact, store.read(_built(store, FEATURE_TABLES[FULL], build_from_star(store))))
 
 
 def feature_build_bounded(spark: SparkSession, data_dir: str, scope: Scope = TRIAL_SCOPE) -> DataFrame:
@@ -111,14 +123,15 @@ def archives_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_daily_refresh(spark: SparkSession, data_dir: str, cutoff: date = REFRESH_CUTOFF) -> DataFrame:
     """Build the reallocated-sector table as of a day, refresh it with the rest, and say what changed."""
     store, spec, name = Store.scratch(spark), REALLOCATED_SECTORS, FEATURE_TABLES[FULL]
-    readings, failures = typed_fleet(spark, data_dir)
-    days, events = materialize(cohort.cohort_days(readings, spec.measures())), cohort.cohort_failures(failures)
-    known = F.col("observation_date") <= cutoff
-    before = store.write(
-        name, table.feature_table(days.where(known), events.where(F.col("failure_date") <= cutoff), spec)
-    )
-    refresh_features(store, days.where(~known), events, spec)
-    return describe_changes(before, store.read(name), spec).select(
+    inputs = FeatureInputs.from_typed(*typed_fleet(spark, data_dir), spec)
+    days, events = inputs.days.where(F.col("observation_date") <= cutoff), inputs.failures
+    known = table.feature_table(days, events.where(F.col("failure_date") <= cutoff), spec)
+    before = store.write(name, known, periods=star.BY_MONTH)
+    # A cohort day needs some raw and some normalised value, but not those of this one attribute.
+    result = refresh_features(store, inputs, cutoff + timedelta(1), spec, waived=["all_r_null", "all_n_null"])
+    if result.error:
+        raise result.error
+    return describe_changes(before, read_features(store, FULL, spec), spec).select(
         "smart_daily_key",
         "ssd_key",
         "observation_date",
@@ -129,6 +142,35 @@ def feature_daily_refresh(spark: SparkSession, data_dir: str, cutoff: date = REF
     )
 
 
+def feature_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables from the raw records, refresh them after a reload, and say what became of each day."""
+    store, spec, name = Store.scratch(spark), ALL_FEATURES, FEATURE_TABLES[FULL]
+
+    def load(kind: typed.TypedTable, source: str, rows: DataFrame | None = None) -> DataFrame:
+        return typed.load_typed(store, kind, {source: read_table(spark, data_dir, source) if rows is None else rows})
+
+    def published(inputs: FeatureInputs) -> DataFrame:
+        return store.read(_built(store, name, build_features(store, inputs)))
+
+    earlier, failures = load(typed.READINGS, "smart_raw"), load(typed.FAILURES, "failure_raw")
+    before, readings = concurrently(
+        spark,
+        lambda: published(FeatureInputs.from_typed(earlier, failures, spec)),
+        lambda: load(typed.READINGS, "smart_raw", reloaded_raw(store, data_dir)),
+    )
+    inputs = FeatureInputs.from_typed(readings, failures, spec)
+    if name in store:
+        reloaded = incremental_rows(readings, "bronze_ingested_at", earlier, "bronze_ingested_at")
+        since = touched_days(reloaded, earlier).agg(F.min("observation_date")).first()[0]
+        _built(store, name, refresh_features(store, inputs, since))
+        after = read_features(store)
+    else:
+        after = published(inputs)
+    shown = ["smart_daily_key", "ssd_key", "observation_date", *_CORRECTED.features("R"), *spec.labels]
+    totalled = after.select(*dict.fromkeys([*shown, *spec.measures()]), table.count_total(spec))
+    return describe_corrections(before, totalled, spec).select(*shown, "count_total", "row_change")
+
+
 def _inputs(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> FeatureInputs:
     readings, failures = typed_fleet(spark, data_dir)
     return FeatureInputs.from_typed(readings.where(scope.context_dates(ALL_FEATURES)), failures, ALL_FEATURES)

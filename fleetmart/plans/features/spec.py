@@ -21,6 +21,8 @@ IDENTITY = {
 # The published tables by representation: raw and normalised values, or only one of the two.
 FULL = "RN"
 FEATURE_TABLES = {FULL: "features_rn", "R": "features_r", "N": "features_n"}
+# What the labels follow from, per drive, once the tables have been refreshed.
+DRIVE_OUTCOMES = "feature_drive_outcomes"
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,10 @@ class FeatureSpec:
         """All columns of the representation's table, in order."""
         return [*IDENTITY, *self.features(representation), *self.labels]
 
+    def unlabelled_columns(self, representation: str = FULL) -> list[str]:
+        """The columns that no later day can change."""
+        return [*IDENTITY, *self.features(representation)]
+
     def types(self) -> dict[str, str]:
         """The full table's columns with their types."""
         family = [MEASURE_TYPE, *(kind for kind in FEATURE_KINDS.values() for _ in self.windows)]

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
 from fleetmart.functions.dates import within_dates
+from fleetmart.functions.numeric import excess
+from fleetmart.operators.columnwise import unpivot
 from fleetmart.operators.labels import horizon_labels
-from fleetmart.operators.wide_windows import rolling_feature_batches
+from fleetmart.operators.statistics import exact_summaries
+from fleetmart.operators.wide_windows import wide_rolling_features
 from fleetmart.operators.windows import rolling_features
 from fleetmart.plans.features.spec import IDENTITY, FeatureSpec
 from fleetmart.session import shuffle_partitions
-from fleetmart.sources.columnar import Batches
+from fleetmart.sources.workspace import materialize
+
+# At 850 columns a task then sorts about 3 GB of rows by month before it writes them.
+_DAYS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -40,13 +47,14 @@ class Scope:
         """The days that get a feature row."""
         return within_dates("observation_date", self.start, self.end)
 
+    def context_range(self, spec: FeatureSpec) -> tuple[date | None, date | None]:
+        """The first and the last day that those rows' windows and labels read."""
+        lookback, horizon = timedelta(spec.lookback), timedelta(spec.horizon)
+        first = self.start and max(self.start, date.min + lookback) - lookback
+        return first, self.end and min(self.end, date.max - horizon) + horizon
+
     def context_dates(self, spec: FeatureSpec) -> Column:
-        """The days that those rows' windows and labels read."""
-        return within_dates(
-            "observation_date",
-            self.start and self.start - timedelta(spec.lookback),
-            self.end and self.end + timedelta(spec.horizon),
-        )
+        return within_dates("observation_date", *self.context_range(spec))
 
     def drives(self, days: DataFrame) -> DataFrame:
         """The drives with an output day; under a limit those with the least keys, which are hashes."""
@@ -64,20 +72,33 @@ def feature_table(days: DataFrame, failures: DataFrame, spec: FeatureSpec) -> Da
 
     Columns that the caller does not select are not computed.
     """
-    labelled = labelled_days(_by_drive(days), failures, spec)
+    labelled = labelled_days(days.repartition(shuffle_partitions(days.sparkSession), "ssd_key"), failures, spec)
     featured = rolling_features(labelled, ["ssd_key"], "observation_date", spec.measures(), spec.windows)
     return featured.selectExpr(*spec.columns())
 
 
-def feature_batches(days: DataFrame, failures: DataFrame, spec: FeatureSpec, scope: Scope = Scope()) -> Batches:
-    """The same table as Arrow batches, for storing it in its full width, cut to the scope's dates."""
+def wide_feature_table(
+    days: DataFrame, failures: DataFrame, spec: FeatureSpec, tasks: int, scope: Scope = Scope()
+) -> DataFrame:
+    """The same table a column at a time, for storing it in its full width, cut to the scope's dates."""
     packed = days.selectExpr(*IDENTITY, f"struct({', '.join(spec.measures())}) AS measures")
-    labelled = labelled_days(_by_drive(packed), failures, spec)
-    return rolling_feature_batches(
-        labelled, "ssd_key", "observation_date", "measures", spec.windows, spec.columns(), scope.output_dates()
+    labelled = labelled_days(packed.repartition(tasks, "ssd_key"), failures, spec)
+    return wide_rolling_features(
+        labelled, "ssd_key", "observation_date", "measures", spec.windows, spec.columns(), scope.output_dates(), tasks
     )
 
 
+def feature_tasks(spark: SparkSession, days: int) -> int:
+    """The tasks for so many days. Adaptive execution would size them for the narrow rows, not for their features."""
+    return max(spark.sparkContext.defaultParallelism, -(-days // _DAYS_PER_TASK))
+
+
+def count_total(spec: FeatureSpec) -> Column:
+    """A control total over all families of a row: the sum of its window counts."""
+    counts = ", ".join(name for name in spec.features() if "_count_" in name)
+    return F.expr(f"aggregate(array({counts}), 0L, (total, count) -> total + count) AS count_total")
+
+
 def label_balance(labelled: DataFrame) -> DataFrame:
     """Rows and drives per year of observation and label status."""
     return labelled.groupBy(F.year("observation_date").alias("observation_year"), "label_status").agg(
@@ -85,6 +106,25 @@ def label_balance(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _by_drive(days: DataFrame) -> DataFrame:
-    """Adaptive execution would size the partitions for these narrow rows and not for their features."""
-    return days.repartition(shuffle_partitions(days.sparkSession), "ssd_key")
+def failure_trajectories(labelled: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per measure and day before the first failure, its mean and median beside those of drives that never fail.
+
+    The baseline is their NEGATIVE days, and ``standardized_difference`` is in its standard deviations.
+    """
+    ahead = F.col("days_to_failure")
+    compared = labelled.where((ahead >= 0) | (ahead.isNull() & (F.col("label_status") == "NEGATIVE")))
+    series = ["variable", "days_to_failure"]
+    summaries = materialize(exact_summaries(unpivot(compared, series[1:], measures), series))
+    healthy = summaries.where(ahead.isNull()).select("variable", F.struct("*").alias("baseline"))
+    gap = excess("minimum", "baseline.minimum") + (F.col("above_minimum") - F.col("baseline.above_minimum"))
+    # One baseline per measure.
+    return summaries.where(ahead.isNotNull()).join(F.broadcast(healthy), "variable", "left").select(
+        *series,
+        F.col("count").alias("value_count"),
+        (F.col("minimum") + F.col("above_minimum")).alias("mean"),
+        "median",
+        F.coalesce("baseline.count", F.lit(0)).alias("baseline_count"),
+        (F.col("baseline.minimum") + F.col("baseline.above_minimum")).alias("baseline_mean"),
+        F.col("baseline.median").alias("baseline_median"),
+        F.try_divide(gap, "baseline.deviation").alias("standardized_difference"),
+    )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.plans.features.cohort import cohort_days, cohort_failures
 from fleetmart.plans.features.queries import typed_fleet
-from fleetmart.plans.features.spec import ALL_FEATURES, FEATURE_TABLES, FULL, FeatureSpec
-from fleetmart.plans.features.table import feature_batches, feature_table
+from fleetmart.plans.features.spec import ALL_FEATURES, FeatureSpec
+from fleetmart.plans.features.table import feature_table, feature_tasks, wide_feature_table
 from fleetmart.plans.prediction import models
 from fleetmart.plans.prediction.selection import select_features
 from fleetmart.sources.store import Store
-from fleetmart.sources.workspace import materialize
+from fleetmart.sources.workspace import materialize, materialized
 
 
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,9 @@ def representation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each of the 836 feature columns whether it earns a place in the model, and why."""
-    store, name = Store.scratch(spark), FEATURE_TABLES[FULL]
-    features = feature_batches(*_days_and_failures(spark, data_dir, ALL_FEATURES), ALL_FEATURES)
-    store.commit({name: store.stage_batches(name, features)})
-    return select_features(store, name)
+    days, failures = _days_and_failures(spark, data_dir, ALL_FEATURES)
+    with materialized(wide_feature_table(days, failures, ALL_FEATURES, feature_tasks(spark, days.count()))) as features:
+        return select_features(features)
 
 
 def _features(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:

@@ -1,5 +1,6 @@
 """The gate, the validation rules, the audit and the refresh of the feature tables."""
 
+import logging
 import re
 from dataclasses import replace
 from decimal import Decimal
@@ -12,13 +13,11 @@ from fleetmart.errors import ValidationError
 from fleetmart.plans.features import build
 from fleetmart.plans.features.audit import AUDIT, read_audit, redact
 from fleetmart.plans.features.build import BuildOptions, build_features, stage_name
-from fleetmart.plans.features.cohort import cohort_days, cohort_failures
 from fleetmart.plans.features.inputs import FeatureInputs
-from fleetmart.plans.features.refresh import refresh_features
+from fleetmart.plans.features.refresh import read_features, refresh_features
 from fleetmart.plans.features.spec import ALL_FEATURES, FEATURE_TABLES, FeatureSpec
-from fleetmart.plans.features.table import Scope, feature_batches, feature_table
+from fleetmart.plans.features.table import Scope, feature_table, wide_feature_table
 from fleetmart.plans.features.validation import check_feature_table, variant_parity
-from fleetmart.sources.columnar import Batches
 from tests.builders import day, failure, frame, reading
 from tests.comparison import assert_same_table, rows_of
 
@@ -27,13 +26,17 @@ READINGS = [reading(disk, day(n), r_5=n * disk, n_5=100, r_9=n, n_9=99) for disk
 FAILURES = [failure(1, day(45)), failure(1, day(50))]
 
 
-@pytest.fixture(scope="module")
-def inputs(spark) -> FeatureInputs:
+def inputs_of(spark, readings: list[dict], failures: list[dict]) -> FeatureInputs:
     return FeatureInputs.from_typed(
-        frame(spark, "smart_readings", READINGS), frame(spark, "drive_failures", FAILURES), SPEC
+        frame(spark, "smart_readings", readings), frame(spark, "drive_failures", failures), SPEC
     )
 
 
+@pytest.fixture(scope="module")
+def inputs(spark) -> FeatureInputs:
+    return inputs_of(spark, READINGS, FAILURES)
+
+
 @pytest.fixture(scope="module")
 def full_table(inputs) -> pa.Table:
     return feature_table(inputs.days, inputs.failures, SPEC).toArrow()
@@ -50,12 +53,14 @@ def test_the_default_tables_have_their_widths_and_order():
     assert columns[423:425] == ["r_211_mean_shift_valid_30d", "n_1"] and columns[-1] == "target_30d"
 
 
-def test_a_build_publishes_three_tables_from_input_in_any_case(store, inputs, full_table):
+def test_a_build_publishes_three_tables_from_input_in_any_case(store, inputs, full_table, caplog):
+    caplog.set_level(logging.INFO, "fleetmart")
     shouting = inputs.days.toDF(*map(str.upper, inputs.days.columns))
     result = build_features(store, replace(inputs, days=shouting), spec=SPEC)
     assert (result.status, result.exit_code) == ("SUCCEEDED", 0) and re.fullmatch("[0-9a-f]{64}", result.run_id)
     assert set(store.tables()) == {*FEATURE_TABLES.values(), AUDIT}
     assert store.tables()["features_rn"].columns == SPEC.types()
+    assert "2019 POSITIVE: 27 rows of 1 drives" in caplog.messages
     for representation, name in FEATURE_TABLES.items():
         assert_same_table(store.read(name).toArrow(), full_table.select(SPEC.columns(representation)))
 
@@ -66,7 +71,7 @@ def test_failed_builds_keep_their_stages_and_the_published_tables(store, inputs,
     assert stages_of(first) < set(published)
 
     with monkeypatch.context() as patch:
-        patch.setattr(build, "feature_batches", lambda *given: feature_batches(*given).map(lambda batch: batch[1:]))
+        patch.setattr(build, "wide_feature_table", lambda *given: wide_feature_table(*given).where("r_9 > 1"))
         short = build_features(store, inputs, spec=SPEC)
     assert short.exit_code == 2 and "row_count" in short.message
 
@@ -87,12 +92,12 @@ def test_failed_builds_keep_their_stages_and_the_published_tables(store, inputs,
 
 
 def test_a_variant_that_lost_rows_is_not_published(store, inputs, monkeypatch):
-    whole = store.batches
+    whole = store.stage
 
-    def lossy(table, columns=None):
-        return whole(table, columns).map(lambda batch: batch[1:]) if columns else whole(table)
+    def lossy(name, rows, *layout, **more):
+        return whole(name, rows.where("r_9 > 1") if name == "features_r" else rows, *layout, **more)
 
-    monkeypatch.setattr(store, "batches", lossy)
+    monkeypatch.setattr(store, "stage", lossy)
     result = build_features(store, inputs, spec=SPEC)
     assert result.exit_code == 2 and "variants differ" in result.message and "features_r" not in store
 
@@ -126,6 +131,7 @@ def test_a_bounded_build_publishes_nothing_and_has_the_full_features(store, inpu
         ("days", lambda rows: rows.withColumn("observation_date_key", F.lit(20190102)), "days.unmatched_date"),
         ("drives", lambda rows: rows.where("disk_id = 1"), "days.orphan_drive"),
         ("drives", lambda rows: rows.union(rows), "drives.duplicate_ssd_key"),
+        ("drives", lambda rows: rows.withColumn("model_code", F.lit("KA7")), "days.other_model"),
         ("calendar", lambda rows: rows.union(rows), "calendar.duplicate_date_key"),
         ("failures", lambda rows: rows.withColumn("ssd_key", F.lit("unknown")), "failures.orphan_drive"),
         ("failures", lambda rows: rows.withColumn("failure_date_key", F.lit(1)), "failures.unmatched_date"),
@@ -164,9 +170,8 @@ def test_every_rule_finds_its_own_defect(spark, full_table):
     ]
     rows = [row for row in full_table.to_pylist() if row["label_status"] == "POSITIVE"]
     spoiled = [row | change for row, (_, change) in zip(rows, defects)] + [rows[-1]] * 2
-    table = Batches.of(
-        spark.createDataFrame([tuple(row.values()) for row in spoiled], ", ".join(map(" ".join, SPEC.types().items())))
-    )
+    schema = ", ".join(map(" ".join, SPEC.types().items()))
+    table = spark.createDataFrame([tuple(row.values()) for row in spoiled], schema)
     rules = [rule for rule, _ in defects if rule] + ["row_count", "duplicate_key", "duplicate_drive_day"]
     assert rows_of(check_feature_table(table, SPEC, len(spoiled) - 1)) == {
         (rule, rules.count(rule), rule != "rn_count"): 1 for rule in rules
@@ -175,7 +180,7 @@ def test_every_rule_finds_its_own_defect(spark, full_table):
 
 def test_a_table_with_columns_out_of_order_is_refused(spark, full_table):
     with pytest.raises(ValidationError, match="their order"):
-        check_feature_table(Batches.of(spark.createDataFrame(full_table).select(*SPEC.columns()[::-1])), SPEC, 0)
+        check_feature_table(spark.createDataFrame(full_table).select(*SPEC.columns()[::-1]), SPEC, 0)
 
 
 def test_parity_counts_repeats(spark, full_table):
@@ -199,21 +204,37 @@ def test_messages_lose_their_credentials_and_are_cut():
     assert len(redact("x" * 5000)) == 4000
 
 
-def test_a_refresh_with_new_late_and_corrected_days_equals_a_full_build(spark, store, inputs):
+def assert_equals_a_full_build(store, inputs) -> None:
+    expected = feature_table(inputs.days, inputs.failures, SPEC).toArrow()
+    for representation in FEATURE_TABLES:
+        published = read_features(store, representation, SPEC).toArrow()
+        assert_same_table(published, expected.select(SPEC.columns(representation)))
+
+
+def test_a_refresh_with_new_late_corrected_and_newly_repeated_days_equals_a_full_build(spark, store, inputs):
     build_features(store, inputs, spec=SPEC)
-    corrected = READINGS[30] | {"r_5": Decimal(999)}
-    arrivals = [corrected, *(reading(disk, day(n), r_5=5, n_5=5) for disk, n in [(1, 22), (2, 61), (2, 95), (3, 70)])]
-    failures = cohort_failures(frame(spark, "drive_failures", [*FAILURES, failure(2, day(80)), failure(3, day(3))]))
-    new_days = cohort_days(frame(spark, "smart_readings", arrivals), SPEC.measures())
-
-    refresh_features(store, new_days, failures, SPEC)
-    everything = frame(spark, "smart_readings", [*READINGS[:30], *READINGS[31:], *arrivals])
-    expected = feature_table(cohort_days(everything, SPEC.measures()), failures, SPEC).toArrow()
-    for representation, name in FEATURE_TABLES.items():
-        assert_same_table(store.read(name).toArrow(), expected.select(SPEC.columns(representation)))
+    late_or_new, repeats = [(1, 22), (2, 61), (2, 95), (3, 70)], [(2, 25), (1, 59)]
+    arrivals = [reading(disk, day(n), r_5=5, n_5=5) for disk, n in late_or_new + repeats]
+    readings = [*READINGS[:30], READINGS[30] | {"r_5": Decimal(999)}, *READINGS[31:], *arrivals]
+    later = inputs_of(spark, readings, [*FAILURES, failure(2, day(80)), failure(3, day(3))])
+
+    assert refresh_features(store, later, day(22), SPEC).exit_code == 0
+    assert_equals_a_full_build(store, later)
 
     refreshed = store.tables()
-    refresh_features(store, new_days, failures, SPEC)
-    with pytest.raises(ValidationError, match="more than once"):
-        refresh_features(store, new_days.union(new_days), failures, SPEC)
-    assert store.tables() == refreshed
+    assert refresh_features(store, later, None, SPEC).exit_code == 0
+    assert refresh_features(store, replace(later, days=later.days.union(later.days)), None, SPEC).exit_code == 2
+    blank = later.days.withColumns(dict.fromkeys(["r_5", "r_9"], F.lit(None).cast("int")))
+    assert "all_r_null" in refresh_features(store, replace(later, days=blank), day(60), SPEC).message
+    assert all(store.tables()[name] == refreshed[name] for name in FEATURE_TABLES.values())
+    assert rows_of(read_audit(store), "run_status") == {("SUCCEEDED",): 3, ("FAILED_VALIDATION",): 2}
+
+
+def test_a_new_day_relabels_old_rows_without_rewriting_them(spark, store, inputs):
+    build_features(store, inputs, spec=SPEC)
+    files = {name: set(store.read(name).inputFiles()) for name in FEATURE_TABLES.values()}
+    later = inputs_of(spark, [*READINGS, reading(2, day(60), r_5=5, n_5=5)], FAILURES)
+    assert refresh_features(store, later, day(60), SPEC).exit_code == 0
+    assert all(before < set(store.read(name).inputFiles()) for name, before in files.items())
+    assert "label_status" not in store.read("features_rn").columns
+    assert_equals_a_full_build(store, later)

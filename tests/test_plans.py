@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.catalog import QUERIES
+from fleetmart.operators import statistics
 from fleetmart.operators.labels import event_within_horizon
+from fleetmart.plans.features.cohort import cohort_days, cohort_failures
 from fleetmart.plans.features.inputs import FeatureInputs
 from fleetmart.plans.features.queries import typed_fleet
 from fleetmart.plans.features.spec import REALLOCATED_SECTORS
-from fleetmart.plans.features.table import feature_batches, feature_table
+from fleetmart.plans.features.table import feature_table, wide_feature_table
 from fleetmart.plans.telemetry import clean, star
 from fleetmart.plans.trips.clean import clean_trips
-from fleetmart.session import with_defaults
+from fleetmart.session import shuffle_partitions, with_defaults
 from fleetmart.sources.relations import read_table
+from tests.comparison import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +29,6 @@ def large(spark):
     return session
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_the_daily_fact_needs_no_shuffle(large, data_dir):
     assert "Exchange" not in plan_of(
         star.daily_fact(clean.clean_readings(read_table(large, data_dir, "smart_readings")))
@@ -39,10 +38,19 @@ def test_the_daily_fact_needs_no_shuffle(large, data_dir):
 def test_drive_days_are_shuffled_once_for_dimension_labels_and_windows(large, data_dir):
     spec = REALLOCATED_SECTORS
     inputs = FeatureInputs.from_typed(*typed_fleet(large, data_dir), spec).conformed(spec)
-    given = (inputs.enriched_days(spec), inputs.failures, spec)
-    for plan in (plan_of(feature_table(*given)), plan_of(feature_batches(*given).source)):
-        # One each for the days, the drive dimension and the failures.
-        assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(ssd_key") == 3
+    tasks = shuffle_partitions(large)
+    plan = plan_of(wide_feature_table(inputs.enriched_days(spec, tasks), inputs.failures, spec, tasks))
+    # One each for the days, the drive dimension and the failures.
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(ssd_key") == 3
+
+
+def test_repeated_days_are_set_aside_without_a_shuffle_of_the_measures(spark, data_dir):
+    readings, failures = typed_fleet(spark, data_dir)
+    days = cohort_days(readings)
+    assert not re.search("hashpartitioning|Sort", plan_of(days))
+    plan = plan_of(feature_table(days, cohort_failures(failures), REALLOCATED_SECTORS))
+    # One for the days and one for the failures.
+    assert plan.count("hashpartitioning") == 2
 
 
 def test_copies_of_a_trip_are_filtered_in_the_scan_and_dropped_before_the_shuffle(large, data_dir):
@@ -56,8 +64,29 @@ def test_a_narrow_report_reads_only_its_columns(large, data_dir):
     assert schemas == ["disk_id:bigint,observation_date:date,model_code:string"]
 
 
+@pytest.fixture
+def unstored(monkeypatch):
+    """Lets the plan of a statistics query show the passes that it would store."""
+    monkeypatch.setattr(statistics, "materialize", lambda rows: rows)
+
+
+@pytest.mark.parametrize("name", ["daily_grain_duplicates", "exact_duplicates", "disk_id_conflicts", "measure_histograms"])
+def test_detail_rows_are_not_shuffled_to_meet_the_totals_of_their_year(large, data_dir, name):
+    plan = plan_of(QUERIES[name](large, data_dir))
+    assert "BroadcastHashJoin" in plan and not re.search("SortMergeJoin|ShuffledHashJoin", plan)
+
+
+def test_a_histogram_never_groups_by_value(large, data_dir, unstored):
+    assert not re.search(r"keys?=\[[^]]*value#", plan_of(QUERIES["measure_histograms"](large, data_dir)))
+
+
+def test_correlations_read_each_row_once_and_never_multiply_it(large, data_dir):
+    plan = plan_of(QUERIES["measure_correlations"](large, data_dir))
+    assert "Generate" not in plan and plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", ["measure_statistics", "null_counts_by_column", "cohort_attribute_availability"])
-def test_a_profile_of_all_measures_reads_each_once_and_stays_in_the_jvm(large, data_dir, name):
+def test_a_profile_of_all_measures_reads_each_once_and_stays_in_the_jvm(large, data_dir, unstored, name):
     plan = plan_of(QUERIES[name](large, data_dir))
     read = re.findall(r"\b([rn]_\d+):decimal", plan)
     assert len(read) == len(set(read)) == 102

@@ -18,13 +18,16 @@ from fleetmart.operators.columnwise import unpivot
 from fleetmart.operators.windows import latest_features, lookback_days
 from fleetmart.plans.features.spec import ALL_FEATURES
 from fleetmart.plans.telemetry.reports import identified
+from fleetmart.plans.telemetry.star import BY_MONTH
 from fleetmart.schemas.telemetry import DRIVE, DRIVE_DAY, reading_schema
+from fleetmart.session import concurrently
 from fleetmart.sources.store import Snapshot, Store
-from fleetmart.sources.workspace import cached
+from fleetmart.sources.workspace import cached, materialized
 from fleetmart.streaming.feed import Feed, start_job
 
 CURRENT_FEATURES = "current_features"
 COUNTER_DAYS = "counter_days"
+COUNTER_LATEST = "counter_latest"
 COUNTER_ALERTS = "counter_alerts"
 
 _DAY = "observation_date"
@@ -53,19 +56,17 @@ def track_current_features(
 def track_counter_jumps(store: Store, feed: Feed, counters: Sequence[str] = ("r_5", "r_199")) -> StreamingQuery:
     """Keep a table of the days on which a counter is higher than on the last day that had a value.
 
-    A late or repeated reading can raise, correct or withdraw alerts, so each series is judged
-    again from the earliest day that the batch touches. Days that arrive in order only append.
+    Days that arrive in order are set against each series' latest value, and only append. A late or
+    repeated reading can raise, correct or withdraw alerts, so its series is judged again from that
+    day on. Only then is the history read, and only its months from that day on.
     """
 
     def stage(batch: DataFrame) -> dict[str, Snapshot]:
         values = unpivot(batch, DRIVE_DAY, counters).dropna(subset="value")
-        added = store.stage(COUNTER_DAYS, values.groupBy(*_SERIES, _DAY).agg(F.max("value").alias("value")))
-        history = store.appended(COUNTER_DAYS, added)
-        with cached(_steps_since(store.read(history), store.read(added))) as steps:
-            alerts = store.stage_upsert(
-                COUNTER_ALERTS, steps.where("rose").drop("rose"), [*_SERIES, _DAY], replacing=steps
-            )
-        return {COUNTER_DAYS: history, COUNTER_ALERTS: alerts}
+        with materialized(values.groupBy(*_SERIES, _DAY).agg(F.max("value").alias("value"))) as arrivals:
+            known, revises = _known_values(store, arrivals)
+            with materialized(_steps_since(known, arrivals)) as steps:
+                return _stage_steps(store, steps, revises)
 
     return start_job(store, COUNTER_ALERTS, feed, _read_series(store, feed, counters), stage)
 
@@ -83,19 +84,58 @@ def _current_features(readings: DataFrame, measure: str, windows: Sequence[int])
     return features.withColumnRenamed("latest", _DAY)
 
 
-def _steps_since(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each day from a series' earliest arrival on, set against the day with a value before it."""
+def _known_values(store: Store, arrivals: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored values that arrivals must be set against, and whether any of them is late.
+
+    Each day of the history also names the day before it, so no earlier one has to be searched for.
+    """
+    if COUNTER_LATEST not in store:
+        return arrivals.limit(0), False
+    latest = store.read(COUNTER_LATEST)
+    late = arrivals.join(latest.withColumnRenamed(_DAY, "latest"), _SERIES).where(F.col(_DAY) <= F.col("latest"))
+    if (earliest := late.agg(F.min(_DAY)).first()[0]) is None:
+        return latest, False
+    history = store.read(COUNTER_DAYS, earliest)
+    both_days = F.array_compact(F.array(F.struct(_DAY, "value"), "before"))
+    return latest.union(history.select(*_SERIES, F.inline(both_days))), True
+
+
+def _steps_since(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each day from a series' earliest arrival on, with the day and value ``before`` it.
+
+    ``is_new`` marks the steps with an arrival on either day.
+    """
     since = arrivals.groupBy(*_SERIES).agg(F.min(_DAY).alias("since"))
-    # All earlier days fall into one group, of which only the latest is needed.
-    open_day = F.when(F.col(_DAY) >= F.col("since"), F.col(_DAY)).alias("open_day")
-    days = history.join(since, _SERIES).groupBy(*_SERIES, open_day).agg(F.max(F.struct(_DAY, "value")).alias("now"))
-    steps = days.withColumn("before", F.lag("now").over(Window.partitionBy(*_SERIES).orderBy(f"now.{_DAY}")))
-    return steps.dropna(subset="open_day").select(
-        *_SERIES,
-        F.col("open_day").alias(_DAY),
+    values = known.withColumn("arrived", F.lit(False)).unionByName(arrivals.withColumn("arrived", F.lit(True)))
+    days = values.join(since, _SERIES).groupBy(*_SERIES, "since", _DAY).agg(
+        F.max("value").alias("value"), F.bool_or("arrived").alias("arrived")
+    )
+    in_order = Window.partitionBy(*_SERIES).orderBy(_DAY)
+    steps = days.withColumns({
+        "before": F.lag(F.struct(_DAY, "value")).over(in_order),
+        "is_new": F.col("arrived") | F.lag("arrived", default=False).over(in_order),
+        "is_latest": F.lead(_DAY).over(in_order).isNull(),
+    })
+    return steps.where(F.col(_DAY) >= F.col("since")).drop("since", "arrived")
+
+
+def _stage_steps(store: Store, steps: DataFrame, revises: bool) -> dict[str, Snapshot]:
+    key = [*_SERIES, _DAY]
+    new, latest = steps.where("is_new").select(*key, "value", "before"), steps.where("is_latest").select(*key, "value")
+    alerts = new.where(F.col("value") > F.col("before.value")).select(
+        *key,
         F.col(f"before.{_DAY}").alias("previous_date"),
         F.col("before.value").alias("previous_value"),
-        F.col("now.value").alias("current_value"),
-        F.try_subtract("now.value", "before.value").alias("increase"),
-        (F.col("now.value") > F.col("before.value")).alias("rose"),
+        F.col("value").alias("current_value"),
+        F.try_subtract("value", "before.value").alias("increase"),
     )
+    writes = {
+        COUNTER_LATEST: lambda: store.stage_upsert(COUNTER_LATEST, latest, _SERIES),
+        COUNTER_DAYS: lambda: store.stage_append(COUNTER_DAYS, BY_MONTH.gather(new), BY_MONTH),
+        COUNTER_ALERTS: lambda: (
+            store.stage_upsert(COUNTER_ALERTS, alerts, key, replacing=new)
+            if revises
+            else store.stage_append(COUNTER_ALERTS, BY_MONTH.gather(alerts), BY_MONTH)
+        ),
+    }
+    return dict(zip(writes, concurrently(store.spark, *writes.values())))

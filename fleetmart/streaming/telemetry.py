@@ -12,11 +12,11 @@ from fleetmart.functions.dates import utc_date
 from fleetmart.functions.nulls import any_present
 from fleetmart.plans.prediction.models import load_risk_model
 from fleetmart.plans.telemetry.clean import stage_routed
-from fleetmart.plans.telemetry.typed import type_readings
-from fleetmart.schemas.telemetry import RAW_SCHEMA, RECORD_KEY, RETAINED_MEASURES, reading_schema
+from fleetmart.plans.telemetry.typed import BY_SOURCE_MONTH, type_readings
+from fleetmart.schemas.telemetry import RAW_SCHEMA, RETAINED_MEASURES, reading_schema
 from fleetmart.sources.relations import use_all_cores
 from fleetmart.sources.store import Snapshot, Store
-from fleetmart.sources.workspace import materialize
+from fleetmart.sources.workspace import materialized
 from fleetmart.streaming.feed import Feed, start_job, state_on_disk
 
 DELIVERY_MONITOR = "delivery_monitor"
@@ -30,7 +30,7 @@ def route_raw_stream(store: Store, feed: Feed) -> StreamingQuery:
     """Type arriving raw records and append them to the clean and the quarantine table."""
 
     def stage(batch: DataFrame) -> dict[str, Snapshot]:
-        typed = type_readings(use_all_cores(batch, RECORD_KEY), datetime.now(UTC), RETAINED_MEASURES)
+        typed = type_readings(use_all_cores(batch, [BY_SOURCE_MONTH.of_rows()]), datetime.now(UTC), RETAINED_MEASURES)
         return {name: store.appended(name, part) for name, part in stage_routed(store, typed).items()}
 
     raw = feed.read(store.spark, RAW_SCHEMA).withColumn("bronze_source_relation", F.lit(feed.folder))
@@ -71,7 +71,8 @@ def score_feature_stream(store: Store, feed: Feed) -> StreamingQuery:
     )
 
     def stage(updates: DataFrame) -> dict[str, Snapshot]:
-        return {LATEST_RISK: store.stage_upsert(LATEST_RISK, materialize(updates), ["ssd_key"])}
+        with materialized(updates) as drives:
+            return {LATEST_RISK: store.stage_upsert(LATEST_RISK, drives, ["ssd_key"])}
 
     with state_on_disk(store.spark):
         return start_job(store, LATEST_RISK, feed, drives, stage, "update")

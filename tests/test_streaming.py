@@ -73,6 +73,21 @@ def test_late_readings_correct_and_withdraw_alerts(store, deliver):
     )
 
 
+def test_days_in_order_read_no_history_and_late_ones_only_its_later_months(store, deliver, monkeypatch):
+    def send(*values: tuple[int, int]) -> None:
+        deliver(series.track_counter_jumps, [table("smart_readings", [reading(1, day(n), r_5=v) for n, v in values])])
+
+    send((0, 1), (100, 2))
+    read, calls = store.read, []
+    monkeypatch.setattr(store, "read", lambda *given: calls.append(given) or read(*given))
+    send((101, 3))
+    assert not [name for name, *_ in calls if name != series.COUNTER_LATEST and "counter_latest/" not in str(name)]
+    send((90, 2))
+    assert (series.COUNTER_DAYS, day(90)) in calls
+    alerts = rows_of(read(series.COUNTER_ALERTS), "previous_date", "observation_date")
+    assert alerts == Counter([(day(0), day(90)), (day(100), day(101))])
+
+
 def test_a_trip_counts_once_however_late_its_copies_come(spark, store, deliver):
     zones = frame(spark, "taxi_zones", [{"locationid": 1, "borough": "North"}])
     batches = [
@@ -101,9 +116,9 @@ def test_an_older_day_is_counted_but_keeps_the_newer_score(spark, store, deliver
         telemetry.score_feature_stream,
         [features(("a", 5, 2), ("b", 1, 9), ("c", 0, 3)), features(("a", 4, 9), ("b", 2, None))],
     )
-    assert rows_of(store.read(telemetry.LATEST_RISK)) == Counter(
-        [("a", day(5), "a5", 2, 0.75), ("b", day(2), "b2", 2, 0.5), ("c", day(0), "c0", 1, 0.8)]
-    )
+    latest = sorted(store.read(telemetry.LATEST_RISK).collect())
+    assert [row[:4] for row in latest] == [("a", day(5), "a5", 2), ("b", day(2), "b2", 2), ("c", day(0), "c0", 1)]
+    assert [row.risk_score for row in latest] == pytest.approx([0.75, 0.5, 0.8], rel=1e-14)
 
 
 def test_a_replay_has_several_batches_and_every_row(spark):

@@ -1,5 +1,6 @@
 """Whole runs, from files to published tables, and the command line."""
 
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -83,7 +84,53 @@ def test_features_from_archives_equal_those_of_the_statements(spark, data_dir, s
     assert_same_table(archives_to_features(spark, data_dir).toArrow(), expected)
 
 
-def test_a_run_resumes_after_its_first_layers(spark, store, tmp_path):
+@pytest.fixture(scope="module")
+def reload(data_dir, stated, tmp_path_factory) -> list[str]:
+    """Folders of typed tables from before and from after the staged reload."""
+    folder = tmp_path_factory.mktemp("reload")
+    labels = pq.read_table(f"{data_dir}/failure_raw.parquet").to_pylist()
+    merged = write_tables(folder / "raw", smart_raw=stated("raw_reload_merge", data_dir).to_pylist(), failure_raw=labels)
+    return [typed_by_sql(stated, raw, folder / name) for name, raw in (("before", data_dir), ("after", merged))]
+
+
+def test_corrected_features_equal_those_of_the_statements(spark, data_dir, stated, reload):
+    before, after = ({row["smart_daily_key"]: row for row in stated("cohort_days", typed).to_pylist()} for typed in reload)
+    changes = dict.fromkeys(before, "WITHDRAWN") | dict.fromkeys(after, "INSERTED")
+    changes |= {key: "KEPT" if before[key] == after[key] else "CORRECTED" for key in before.keys() & after.keys()}
+    result = QUERIES["feature_late_correction"](spark, data_dir).toArrow()
+    assert dict(zip(result["smart_daily_key"].to_pylist(), result["row_change"].to_pylist())) == changes
+
+    kept, expected = result.filter(pc.field("row_change") != "WITHDRAWN"), stated("feature_table_build", reload[1])
+    shared = [name for name in kept.column_names if name in expected.column_names]
+    assert_same_table(kept.select(shared), expected.select(shared))
+    family = stated("feature_families", reload[1]).filter(pc.field("measure") == "r_194").drop_columns("measure")
+    names = ["smart_daily_key", *(name for name in kept.column_names if name.startswith("r_194"))]
+    assert_same_table(kept.select(names), family.rename_columns(names))
+
+
+def test_the_refreshed_facts_have_the_daily_totals_of_the_statements(spark, data_dir, stated, reload):
+    before, after = (stated("cohort_daily_fact", typed) for typed in reload)
+    earlier = Counter(before["observation_date"].to_pylist())
+    totals = after.group_by("observation_date").aggregate([([], "count_all"), ("r_12", "sum"), ("r_194", "sum")])
+    expected = [(day, rows, earlier[day], *sums) for day, rows, *sums in map(dict.values, totals.to_pylist())]
+    result = QUERIES["warehouse_incremental_refresh"](spark, data_dir)
+    assert rows_of(result.where("table_name = 'fct_smart_daily_mc1'").drop("table_name")) == Counter(expected)
+
+
+def test_the_layer_reports_fail_only_where_the_data_is_at_fault(spark, data_dir, stated):
+    assert rows_of(QUERIES["clean_layer_test_report"](spark, data_dir), "status", "failures") == {("PASS", 0): 10}
+    repeats = {
+        table: sum(copies > 1 for copies in Counter(stated(name, data_dir)["smart_daily_key"].to_pylist()).values())
+        for table, name in (("fct_smart_daily_all", "telemetry_star_build"), ("fct_smart_daily_mc1", "cohort_daily_fact"))
+    }
+    expected = {(table, "unique", "smart_daily_key"): count for table, count in repeats.items()}
+    drives = stated("drive_dimension", data_dir)
+    expected |= {("dim_ssd", "not_null", name): drives[name].null_count for name in ("disk_id", "model_code")}
+    report = QUERIES["star_key_test_report"](spark, data_dir).collect()
+    assert {row[:3]: row.failures for row in report if row.status == "FAIL"} == expected
+
+
+def test_a_run_resumes_after_its_first_layers(spark, store, tmp_path, capsys):
     def archive(*days: str) -> bytes:
         return zipped({f"{day}.csv": daily_csv({"ds": day, "r_5": day[-1], "n_5": "100"}) for day in days})
 
@@ -104,6 +151,15 @@ def test_a_run_resumes_after_its_first_layers(spark, store, tmp_path):
         (1.0, "CENSORED"): 1, (2.0, "POSITIVE"): 1
     }
     assert cli.main(["build-features", *paths[:2], "--drive-limit", "0", "--validate-only"]) == 2
+    assert cli.main(["build-features", *paths[:2], "--start-date", "2019-01-02", "--validate-only", "--explain"]) == 0
+    assert re.search(r"PartitionFilters: \[.*period#\d+ >= 2018-11-01", capsys.readouterr().out)
+    assert [cli.main(["compare-measures", *paths[:2], "r_5", other]) for other in ("N_5", "r_5", "r_999")] == [0, 2, 2]
+
+
+def test_every_faulty_archive_is_in_the_stored_report(spark, tmp_path):
+    landing = land(tmp_path / "landing", {f"smart_2019/{'long' * 20}{number}.zip": b"" for number in range(150)})
+    assert cli.main(["check-archives", "--landing", landing, "--output", f"{tmp_path}/report"]) == 2
+    assert len(set(pq.read_table(tmp_path / "report")["archive_name"].to_pylist())) == 150
 
 
 def test_a_staged_load_is_incomplete_until_it_is_merged(spark, store, tmp_path):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -36,6 +36,7 @@ _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _WORD_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 # Marks and Hangul vowels and finals, which normalisation may merge with the character before them.
 _COMBINING = regex.compile(r"[\p{M}ᅠ-ᇿ]")
+_CHARS_AT_ONCE = 3 << 20
 _UNSEEN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
 
 
@@ -94,7 +95,7 @@ class WordBpe:
             segments += [plain + special for plain, special in zip(parts[::2], parts[1::2])]
             specials += map(len, parts[1::2])
         ends = np.cumsum([len(segment) + 1 for segment in segments]) - 1
-        gains = self._gains(_code_points(" ".join([*segments, ""])))
+        gains = np.concatenate([self._gains(_code_points(part)) for part in _cut_at_spaces(" ".join([*segments, ""]))])
         for end, size in zip(ends.tolist(), specials):
             if size:
                 gains[end - 1] += 1 - gains[end - size : end].sum()
@@ -225,5 +226,14 @@ def _word_starts(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.n
     return opens, np.concatenate(middles)
 
 
+def _cut_at_spaces(text: str) -> Iterator[str]:
+    """A text that ends in a space, in parts that do too, so that a very long one needs no more working memory."""
+    start = 0
+    while start < len(text):
+        end = text.find(" ", start + _CHARS_AT_ONCE) + 1 or len(text)
+        yield text[start:end]
+        start = end
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

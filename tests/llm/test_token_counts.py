@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetmart.errors import ValidationError
-from fleetmart.llm import queries
+from fleetmart.llm import queries, token_counts
 from fleetmart.llm.token_counts import WordBpe, count_tokens, longest_prefix
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose, with_clashing
@@ -61,6 +61,13 @@ def test_every_prefix_of_a_long_word(tokenizer, encoded_length, word):
     assert tokenizer.prefix_counts([word])[0].tolist() == [encoded_length(word[:end]) for end in range(len(word) + 1)]
 
 
+def test_a_text_that_is_worked_through_in_parts_has_the_same_counts(tokenizer, monkeypatch):
+    text = f"{prose(1, 200)} \u0301e\u0301 <|endoftext|>we're " * 3
+    (whole,) = tokenizer.prefix_counts([text])
+    monkeypatch.setattr(token_counts, "_CHARS_AT_ONCE", 1)
+    assert tokenizer.prefix_counts([text])[0].tolist() == whole.tolist()
+
+
 def test_characters_from_all_planes(tokenizer, encoded_length):
     codes = [*range(0x3400), *range(0xA000, 0xAC80), *range(0xF900, 0x12000), *range(0x12000, sys.maxunicode, 997)]
     texts = ["".join(map(chr, codes[first : first + 16])) for first in range(0, len(codes), 16)]

@@ -99,11 +99,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(documents, F.col("text"), fields, model.predict)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.45) -> DataFrame:
     """The rows, with all their columns, that have a letter and a language of at least ``min_score``.
 
-    The default lets a text in two languages pass. A model that knows no language rejects only the
-    texts without a letter.
+    The default rejects guesses but lets a text in two languages pass. A model that knows no
+    language rejects only the texts without a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(_LETTER))

@@ -5,7 +5,7 @@ first, and only the stretches in which every window is repeated, the candidate p
 windows of twice the length.
 
 Each level deals its passages into blocks of a few megabytes. A block sends the hashes of its
-windows, each at most twice, to the buckets that own them, and gets one bit back per hash. No
+windows, each at most twice, to the buckets that own them, and gets one flag back per hash. No
 window becomes a row, and a passage that a third of the corpus shares costs its buckets no more
 than two hashes per block.
 """
@@ -26,14 +26,15 @@ from fleetmart.llm.arrays import as_binary, as_lists, flat_bytes, run_starts
 from fleetmart.llm.documents import join_findings, row_key, text_or_empty
 from fleetmart.llm.tasks import arrow_schema, ship_package, spare_name, stage
 from fleetmart.llm.words import WORD, Words, window_hashes
+from fleetmart.session import shuffle_partitions
 from fleetmart.sources.relations import small_table
 from fleetmart.sources.workspace import release
 
 BLOCK_BYTES = 4 << 20
-_BLOCKS_PER_BUCKET = 2
+_BYTES_PER_WORD = 6
 _PASSAGES = "doc_id long, text_key long, start int, text string"
 _REMOVALS = "doc_id long, text_key long, spans array<struct<start: int, end: int>>"
-_PACKETS = "block int, bucket int, size int, payload binary"
+_PACKETS = "block int, bucket int, payload binary"
 
 
 def remove_repeated_windows(
@@ -202,7 +203,8 @@ class _Firsts:
 def _exchange(passages: DataFrame, level: _Repeats | _Firsts, blocks: int) -> DataFrame:
     """One level: blocks ask, buckets answer, blocks conclude. Both passes read the same shuffle of the text."""
     ship_package(passages.sparkSession)
-    buckets = -(-blocks // _BLOCKS_PER_BUCKET)
+    # A bucket gets about as many bytes as a block has.
+    buckets = -(-blocks * level.record.itemsize // _BYTES_PER_WORD)
     packets, result = arrow_schema(_PACKETS), arrow_schema(level.fields)
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -211,28 +213,29 @@ def _exchange(passages: DataFrame, level: _Repeats | _Firsts, blocks: int) -> Da
         heads = np.flatnonzero(run_starts(bucket))
         bounds = np.append(heads, len(records))
         sender = pa.repeat(rows["block"][0], len(heads))
-        return pa.table([sender, bucket[heads], np.diff(bounds), as_binary(records, bounds)], schema=packets)
+        return pa.table([sender, bucket[heads], as_binary(records, bounds)], schema=packets)
 
     def answer(questions: pa.Table) -> pa.Table:
         data, bounds = flat_bytes(questions["payload"].combine_chunks().cast(pa.binary()))
-        answers = np.split(level.answer(data.view(level.record)), bounds[1:-1] // level.record.itemsize)
-        return pa.table([*questions.columns[:3], [np.packbits(bits).tobytes() for bits in answers]], schema=packets)
+        answers = as_binary(level.answer(data.view(level.record)), bounds // level.record.itemsize)
+        return pa.table([questions["block"], questions["bucket"], answers], schema=packets)
 
     def conclude(rows: pa.Table, replies: pa.Table) -> pa.Table:
         if not replies.num_rows:
             return result.empty_table()
-        answers = [
-            np.unpackbits(np.frombuffer(reply["payload"], np.uint8), count=reply["size"])
-            for reply in replies.sort_by("bucket").to_pylist()
-        ]
+        answers, _ = flat_bytes(replies.sort_by("bucket")["payload"].combine_chunks().cast(pa.binary()))
         block = _Block(rows)
         *_, asked = level.ask(block)
-        return pa.table(list(level.conclude(block, asked, np.concatenate(answers).view(bool))), schema=result)
+        return pa.table(list(level.conclude(block, asked, answers.view(bool))), schema=result)
 
-    dealt = passages.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(blocks)).cast("int"))
-    dealt = dealt.repartition("block").distinct()
-    replies = dealt.groupBy("block").applyInArrow(ask, _PACKETS).groupBy("bucket").applyInArrow(answer, _PACKETS)
-    return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, level.fields)
+    def evenly(rows: DataFrame, key: str, groups: int) -> DataFrame:
+        return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), key)
+
+    block = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(blocks)).cast("int")
+    dealt = evenly(passages.withColumn("block", block), "block", blocks).distinct().groupBy("block")
+    questions = evenly(dealt.applyInArrow(ask, _PACKETS), "bucket", buckets).groupBy("bucket")
+    replies = evenly(questions.applyInArrow(answer, _PACKETS), "block", blocks).groupBy("block")
+    return dealt.cogroup(replies).applyInArrow(conclude, level.fields)
 
 
 def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,8 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         # On one machine the inputs are small, and they should still be split at every row group.
         defaults["spark.sql.files.openCostInBytes"] = "512k"
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A local disk lists thousands of date folders sooner than a listing job starts.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -85,5 +88,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     the first error, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

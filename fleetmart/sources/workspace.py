@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from fleetmart.session import is_local
 from fleetmart.sources.folders import OwnFolder
 
 _FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_MADE_BY_JOB: ContextVar[set[OwnFolder]] = ContextVar("made_by_job")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
+    _MADE_BY_JOB.get(set()).add(folder)
     rows.write.parquet(folder.uri, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(folder.uri)
     _FOLDERS[table] = folder
@@ -64,6 +67,25 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         release(table)
 
 
+@contextmanager
+def releasing_intermediates() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release every table that is materialized within a block, except those given to the yielded function."""
+    made, enclosing = set(), _MADE_BY_JOB.get(set())
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.discard(_FOLDERS[table])
+        enclosing.add(_FOLDERS[table])
+        return table
+
+    token = _MADE_BY_JOB.set(made)
+    try:
+        yield keep
+    finally:
+        _MADE_BY_JOB.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for a few actions. Their lineage is kept, so lost blocks are computed again."""

@@ -8,6 +8,7 @@ from urllib.parse import unquote
 import pytest
 
 from fleetmart.errors import ValidationError
+from fleetmart.session import concurrently
 from fleetmart.sources import workspace
 from fleetmart.sources.csv_files import CSV_REPORTS
 from fleetmart.sources.relations import read_relation, read_table, use_all_cores
@@ -121,6 +122,14 @@ def test_intermediate_tables_go_to_the_shared_folder_until_they_are_released(spa
     assert not file.parent.exists() and given.count() == 3
 
 
+def test_a_job_releases_all_its_tables_but_those_that_it_keeps(spark):
+    with workspace.releasing_intermediates() as keep:
+        tables = concurrently(spark, *[lambda: workspace.materialize(spark.range(3))] * 2)
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+        keep(tables[1])
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_reading_a_table_leaves_the_settings_alone(spark, data_dir):
     session = spark.newSession()
     before = session.conf.getAll

@@ -17,62 +17,95 @@ from fleetmart.errors import ValidationError
 from fleetmart.llm.documents import text_or_empty
 from fleetmart.llm.tasks import spare_name
 from fleetmart.llm.words import WORD
+from fleetmart.operators.merge import join_nulls_equal
 from fleetmart.operators.ranking import rank_all
 from fleetmart.sources.workspace import materialize, materialized
 
+_NEAR = 0.02
+
 
 def mix_plan(
-    documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.0, max_repeats: float = 3
+    documents: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.0,
+    max_repeats: float = 3,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """One row per source: ``source``, ``source_size`` (its words), ``weight``, ``target`` and ``rate``.
+    """One row per source: ``source``, ``source_size`` (its words), ``weight``, ``target``, ``rate`` and ``seed``.
 
     The sources, in code point order with null last, take the ``weights`` in turn and divide
     ``share`` of all words by them. A target stops at ``max_repeats`` times its source's size, and the
     excess is shared again among the others until none is above. A source without words gets rate 0.
+
+    The draws of a source with few documents can miss its target widely. So each source takes the first
+    of the ``seeds`` that brings it within 2 percent, or else the nearest. Give one seed for plain draws.
     """
-    if not weights or min(weights) <= 0 or min(share, max_repeats) < 0:
-        raise ValidationError("Weights must be positive, and the share and the repeats must not be negative.")
-    totals = documents.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_size()).alias("source_size"))
-    with materialized(totals) as sizes:
-        ranked = rank_all(sizes, [], [F.asc_nulls_last("source")], "place", "sources")
-    weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("place") - 1) % len(weights)).cast("int"))
-    with materialized(ranked.select("source", "source_size", weight.alias("weight"))) as sources:
-        plan = sources.withColumn("target", _target(sources, share, F.col("source_size") * float(max_repeats)))
-        return materialize(plan.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))))
+    if not (weights and seeds) or min(weights) <= 0 or min(share, max_repeats) < 0:
+        raise ValidationError("A mix needs positive weights, a seed, and a share and repeats that are not negative.")
+    narrow = documents.select(F.col("source").cast("string"), _size().alias("size"), _identity().alias("identity"))
+    with materialized(narrow) as sizes, materialized(_weighted_sources(sizes, weights)) as sources:
+        rates = sources.withColumn("target", _target(sources, share, F.col("source_size") * float(max_repeats)))
+        rates = rates.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+        planned = join_nulls_equal(sizes, rates, ["source"])
+        return materialize(planned.groupBy(rates.columns).agg(_first_near(seeds).alias("seed")))
 
 
-def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Add each document's ``size`` and number of ``copies``, and its source's ``source_size`` and ``target``.
 
     A null text has size 0, and null is a source like any other. A source that the plan lacks gets no
-    copies. The draw depends only on the seed, the id and the text, so reruns and repeated rows agree.
+    copies. The draw depends only on the plan, the id and the text, so reruns and repeated rows agree.
     """
     name = spare_name(documents)
     source = F.col(name)
     planned = documents.join(
         plan.select(F.struct("*").alias(name)), F.col("source").cast("string").eqNullSafe(source["source"]), "left"
     )
-    rate = F.coalesce(source["rate"], F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), text_or_empty()), 11) / 2.0**53
     return planned.withColumns({
         "size": _size(),
         "source_size": source["source_size"],
         "target": source["target"],
-        "copies": (F.floor(rate) + (draw < rate % 1).cast("int")).cast("int"),
+        "copies": _copies(F.coalesce(source["rate"], F.lit(0.0)), source["seed"], _identity()),
     }).drop(name)
 
 
-def mix_sources(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: every row, with all its columns, as often as ``with_copies`` says."""
     packed = documents.select("doc_id", "source", "text", F.struct("*").alias("whole"))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return with_copies(packed, plan, seed).select("whole", repeats).select("whole.*")
+    return with_copies(packed, plan).select("whole", repeats).select("whole.*")
 
 
 def _size() -> Column:
     return F.size(F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)).cast("long")
 
 
+def _identity() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
+
+
+def _copies(rate: Column, seed: Column, identity: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), identity), 11) / 2.0**53
+    return (F.floor(rate) + (draw < rate % 1).cast("int")).cast("int")
+
+
+def _first_near(seeds: Sequence[int]) -> Column:
+    """An aggregate over a source's documents: the seed whose draws miss the target least, all near ones tying."""
+    outcomes = []
+    for place, seed in enumerate(F.lit(seed).cast("long") for seed in seeds):
+        taken = F.sum(F.col("size") * _copies(F.col("rate"), seed, F.col("identity")))
+        miss = F.greatest(F.abs(taken - F.col("target")), _NEAR * F.col("target"))
+        outcomes.append(F.struct(miss.alias("miss"), F.lit(place).alias("place"), seed.alias("seed")))
+    return F.array_min(F.array(*outcomes))["seed"]
+
+
+def _weighted_sources(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    ranked = rank_all(totals, [], [F.asc_nulls_last("source")], "place", "sources")
+    weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("place") - 1) % len(weights)).cast("int"))
+    return ranked.select("source", "source_size", weight.alias("weight"))
+
+
 def _target(sources: DataFrame, share: float, cap: Column) -> Column:
     """Raise the words per unit of weight until no further source reaches its cap. Only sums leave Spark."""
     level = 0.0

@@ -49,6 +49,18 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark)
     assert rows_of(mix_sources(shuffled, mix_plan(shuffled)), "source", "doc_id") == mixed
 
 
+def test_plain_draws_have_their_probability_and_more_seeds_only_come_nearer(spark):
+    source = documents(spark, [(row, "word " * (1 + row % 7), None, f"source {row % 90}") for row in range(2700)])
+    plain, chosen = (with_copies(source, mix_plan(source, seeds=seeds)).toPandas() for seeds in ([0], range(16)))
+    rates = plain.target / plain.source_size
+    assert abs((plain.copies - rates).sum()) < 4 * (rates % 1 * (1 - rates % 1)).sum() ** 0.5
+
+    def misses(mix):
+        return ((mix["size"] * mix.copies / mix.target).groupby(mix.source).sum() - 1).abs()
+
+    assert (misses(chosen) <= misses(plain) + 1e-12).all() and misses(chosen).max() < 0.15 < misses(plain).max()
+
+
 def test_copies_keep_all_columns(spark):
     source = with_clashing(documents(spark, [(1, "a b", "en", "s"), (1, "a b", "en", "s"), (None, None, None, "s")]), "copies")
     mixed = mix_sources(source, mix_plan(source, share=10))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -20,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from fleetmart.errors import ValidationError
 from fleetmart.llm.tasks import ship_package
-from fleetmart.sources.folders import Folder
+from fleetmart.sources.task_files import create_file
 from fleetmart.sources.workspace import work_folder
 
 ABSENT = -1
@@ -51,13 +52,11 @@ class DigestArray:
             .repartitionByRange(1 + size // segment_bytes, "digest")
             .sortWithinPartitions("digest")
         )
-        folder, segments = Folder(spark, work_folder(spark, "digests")), {}
-        for first, content in ordered.mapInArrow(_segment, "first long, content binary").toLocalIterator():
-            name = f"digests-{uuid4().hex}.arrow"
-            folder.create_bytes(name, content)
-            spark.sparkContext.addFile(f"{folder.uri}/{name}")
-            segments[name] = first
-        return cls(tuple(segments), tuple(segments.values()))
+        folder = work_folder(spark, "digests")
+        segments = sorted(ordered.mapInArrow(partial(_write_segment, folder), "first long, name string").collect())
+        for _, name in segments:
+            spark.sparkContext.addFile(f"{folder}/{name}")
+        return cls(tuple(name for _, name in segments), tuple(first for first, _ in segments))
 
     def look_up(self, keys: Sequence[str]) -> np.ndarray:
         """Each key's flag as 0 or 1, or ``ABSENT``."""
@@ -84,9 +83,10 @@ def search_segment(segment: pa.RecordBatch, digests: np.ndarray, keys: pa.String
     return flags
 
 
-def _segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_segment(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each attempt of a task writes a file of its own, and only the name of a successful one is heard of."""
     if parts := list(batches):
-        entries, content = pa.concat_batches(parts), pa.BufferOutputStream()
-        with pa.ipc.new_file(content, entries.schema) as writer:
+        entries, name = pa.concat_batches(parts), f"digests-{uuid4().hex}.arrow"
+        with create_file(folder, name) as stream, pa.ipc.new_file(stream, entries.schema) as writer:
             writer.write_batch(entries)
-        yield pa.record_batch({"first": entries["digest"][:1], "content": [content.getvalue().to_pybytes()]})
+        yield pa.record_batch({"first": entries["digest"][:1], "name": [name]})

@@ -17,7 +17,7 @@ from fleetmart.llm.piece_encoding import encode_pieces
 from fleetmart.llm.queries import piece_digests, piece_model
 from fleetmart.llm.tasks import stage
 from fleetmart.sources.relations import read_table
-from fleetmart.sources.workspace import release
+from fleetmart.sources.workspace import release, releasing_intermediates
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        before, docs = docs, stage(apply(spark, docs, sf_dir))
+        with releasing_intermediates() as keep:
+            before, docs = docs, keep(stage(apply(spark, docs, sf_dir)))
         release(before)
     return docs

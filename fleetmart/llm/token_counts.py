@@ -35,7 +35,7 @@ _NORMALIZERS = [
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _WORD_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 # Marks and Hangul vowels and finals, which normalisation may merge with the character before them.
-_COMBINING = regex.compile(r"[\p{M}ᅠ-ᇿ]")
+_COMBINING = regex.compile(r"[\p{M}\u1160-\u11ff]")
 _CHARS_AT_ONCE = 3 << 20
 _UNSEEN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
 

@@ -27,5 +27,5 @@ def corpus_dir(corpus, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     (folder / "documents.parquet").mkdir()
     for part in range(3):
-        pq.write_table(pa.Table.from_pylist(corpus[part::3], DOCUMENTS), folder / "documents.parquet" / f"{part}.parquet")
+        pq.write_table(pa.Table.from_pylist(corpus[part::3], DOCUMENTS), folder / f"documents.parquet/{part}.parquet")
     return str(folder)

@@ -64,6 +64,6 @@ def awkward_documents() -> list[dict]:
         (9005, f"{long} and one more", "en", None),
         (9006, "ha " * 70, "en", "src5"),
         (9007, "12345 67 -- 8.9", "fr", "src5"),
-        (9008, "naïve café\x1c\x85 😀 日本語 \x00 ▁ x", "fr", "src6"),
+        (9008, "naïve café\xa0\x1c\x85 😀 日本語 \x00 ▁ x", "fr", "src6"),
         (2**62, "x" * 30_000, None, "src6"),
     ])

@@ -30,7 +30,9 @@ def by_hand(texts: list[tuple]) -> Counter:
             links.update((one, other))
             low, high = sorted((classes[one], classes[other]))
             classes = [low if label == high else label for label in classes]
-    return Counter((ids[row], ids[first], links[row], classes.count(first), row == first) for row, first in enumerate(classes))
+    return Counter(
+        (ids[row], ids[first], links[row], classes.count(first), row == first) for row, first in enumerate(classes)
+    )
 
 
 def test_the_query_equals_brute_force_on_awkward_rows(spark, corpus, corpus_dir):

@@ -39,7 +39,7 @@ def test_the_query_on_awkward_rows(spark, corpus, corpus_dir):
 
 def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark):
     counts = {"a": 100, "b": 2000, "Z": 9000, "～": 900, "😀": 600, None: 3000}
-    rows = [(len(counts) * row + at, "one two", None, source) for at, source in enumerate(counts) for row in range(counts[source])]
+    rows = [(doc_id, "one two", None, source) for doc_id, source in enumerate(Counter(counts).elements())]
     source = documents(spark, rows)
     mixed = rows_of(mix_sources(source, mix_plan(source)), "source", "doc_id")
     taken = Counter(name for name, _ in mixed.elements())
@@ -62,7 +62,8 @@ def test_plain_draws_have_their_probability_and_more_seeds_only_come_nearer(spar
 
 
 def test_copies_keep_all_columns(spark):
-    source = with_clashing(documents(spark, [(1, "a b", "en", "s"), (1, "a b", "en", "s"), (None, None, None, "s")]), "copies")
+    rows = [(1, "a b", "en", "s"), (1, "a b", "en", "s"), (None, None, None, "s")]
+    source = with_clashing(documents(spark, rows), "copies")
     mixed = mix_sources(source, mix_plan(source, share=10))
     assert mixed.columns == source.columns
     assert Counter(mixed.collect()) == Counter(source.collect() * 3)

@@ -55,7 +55,7 @@ def test_a_query_with_too_few_candidates_probes_further(spark):
 
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):
     usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (0, [5.0, 0.0]), (2, [3.0]), (1, [1.0, 1.0]), (3, [-1.0, 0.0, 4.0])]
-    unusable = [(None, [1.0]), (20, None), (21, []), (22, [0.0, -0.0]), (23, [1.0, None]), (24, [nan]), (40, [1.0, -inf])]
+    unusable = [(None, [1.0]), *enumerate([None, [], [0.0, -0.0], [1.0, None], [nan]], 20), (40, [1.0, -inf])]
     rows = with_clashing(embeddings(spark, usable + unusable), "query_id", "copy", "buckets")
     result = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"))
     assert sorted(result.collect()) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)]

@@ -27,7 +27,7 @@ def test_the_query_equals_the_library_on_awkward_rows(spark, corpus, corpus_dir,
 @pytest.mark.parametrize("table_bytes", [0, 300, 1 << 20])
 def test_ids_do_not_depend_on_how_much_of_the_table_fits(spark, library, table_bytes):
     chance = random.Random(0)
-    fragments = [*"   ▁\n\t\rab.é日😀\x00 �́", " " * 17, "the", "ing", "<s>", "</s>", "<unk>", "<0x41>"]
+    fragments = [*"   ▁\n\t\rab.é日😀\xa0\x00 \ufffd\u0301", " " * 17, "the", "<s>", "</s>", "<unk>", "<0x41>"]
     texts = ["".join(chance.choices(fragments, k=chance.randrange(12))) for _ in range(2000)]
     model, rows = queries.piece_model(), with_clashing(documents(spark, enumerate(texts)), "ids", "decoded")
     encoded = encode_pieces(rows, model, add_begin=True, add_end=True, table_bytes=table_bytes)

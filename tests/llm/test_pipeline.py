@@ -26,7 +26,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, toke
 
     assert identified <= given and all(any(map(str.isalpha, text)) for _, text in identified)
     assert identified.total() >= given.total() - 10
-    assert ids(distinct) == Counter(row[0] for row in test_exact_dedup.by_hand([*identified.elements()]).elements() if row[3])
+    groups = test_exact_dedup.by_hand([*identified.elements()])
+    assert ids(distinct) == Counter(row[0] for row in groups.elements() if row[3])
     assert ids(dissimilar) == Counter(row[0] for row in test_jaccard_join.by_hand([*distinct]).elements() if row[4])
     assert dissimilar < distinct < identified
     assert set(mixed) < set(dissimilar) and set(mixed.values()) == {1, 2, 3}

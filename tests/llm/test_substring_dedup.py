@@ -27,7 +27,8 @@ def by_hand(texts: list[tuple], window: int) -> list[tuple]:
 def test_the_query_equals_brute_force_on_awkward_rows(spark, corpus, corpus_dir):
     expected = by_hand([(row["doc_id"], row["text"]) for row in corpus], 20)
     assert sum(removed for _, _, removed, _ in expected) > 40_000
-    assert rows_of(queries.substring_dedup(spark, corpus_dir)) == Counter((*row[:3], sha256(row[3])) for row in expected)
+    digests = Counter((*row[:3], sha256(row[3])) for row in expected)
+    assert rows_of(queries.substring_dedup(spark, corpus_dir)) == digests
 
 
 def test_the_query_equals_its_statement(spark, test_data, stated):

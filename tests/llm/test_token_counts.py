@@ -14,10 +14,10 @@ from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose, with_clashing
 
 FRAGMENTS = [
-    *"aelrstvmdTÉßΣİ日😀1²!.<|>' \n \x1c\x00Å한", "'re", "'LL", "the", "ing", "aaaa", "</w>",
-    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
+    *"aelrstvmdTÉßΣİ日😀1²!.<|>' \n \xa0\x1c\x00Å한", "'re", "'LL", "the", "ing", "aaaa", "</w>",
+    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\N{ANGSTROM SIGN}", "\N{DEVANAGARI LETTER QA}",
 ]
-MARKS = [*"̸̣́̈́ा़ᅡᆨ", "ᄀ", "क़", "="]
+MARKS = [*"\u0338\u0323\u0301\u0344\u093e\u093c\u1161\u11a8", "\u1100", "क", "="]
 
 
 @pytest.fixture(scope="module")

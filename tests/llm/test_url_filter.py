@@ -78,7 +78,9 @@ def test_no_rules_conflicting_rules_and_no_pages(spark, rules, expected):
     assert judge_urls(pages.limit(0), index).collect() == []
 
 
-@pytest.mark.parametrize("rule", [(None, "/", "block"), ("a/b", "/", "block"), ("a", "/", "maybe"), ("a" * 99, "/", "block")])
+@pytest.mark.parametrize(
+    "rule", [(None, "/", "block"), ("a/b", "/", "block"), ("a", "/", "maybe"), ("a" * 99, "/", "block")]
+)
 def test_unsound_rules_and_oversized_lists_are_refused(spark, rule):
     with pytest.raises(ValidationError):
         UrlRules.build(small_table(spark, [rule], RULES), max_bytes=100)

@@ -19,10 +19,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The base names that match a glob, sorted."""
-        return [status.getPath().getName() for status in self._files.globStatus(self._path(pattern)) or ()]
-
     def paths(self, pattern: str) -> list[str]:
         """The relative paths that match a glob, sorted."""
         matches = self._files.globStatus(self._path(pattern)) or ()

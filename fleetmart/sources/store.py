@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Literal
 from uuid import uuid4
 
@@ -51,6 +52,11 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# Hundreds of dictionaries, filled row by row, overflow the CPU caches. Zstandard finds the same repeats.
+_WIDE_COLUMNS = 400
+_WIDE_PARQUET = {
+    "compression": "zstd", "parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -149,6 +155,8 @@ class Store:
         if periods:
             rows, levels = rows.select("*", periods.of_rows().alias(_PERIOD)), [*levels, _PERIOD]
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        if len(columns) > _WIDE_COLUMNS and self._format == PARQUET:
+            writer = writer.options(**_WIDE_PARQUET)
         writer.save(f"{self.root}/{folder}", partitionBy=levels or None)
         return Snapshot(columns, list(partition_by), [folder], periods)
 
@@ -251,11 +259,15 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Written folders that no table reads any more, for the platform's retention job."""
-        used = {"/".join(folder.split("/")[:2]) for table in self.tables().values() for folder in table.folders}
-        written = (
-            f"{table}/{write}" for table in self._folder.names("[^_]*") for write in self._folder.names(f"{table}/*")
-        )
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+        used = {folder for table in self.tables().values() for folder in table.folders}
+        partly_used = {parent.as_posix() for folder in used for parent in PurePosixPath(folder).parents}
+
+        def unused(pattern: str) -> Iterator[str]:
+            for folder in self._folder.paths(pattern):
+                if folder not in used:
+                    yield from unused(f"{folder}/*=*") if folder in partly_used else [f"{self.root}/{folder}"]
+
+        return list(unused("[^_]*/*"))
 
     def _last_commit(self) -> dict:
         """The newest commit. The folder is listed only if one after the last known has appeared."""

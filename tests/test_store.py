@@ -57,6 +57,7 @@ def test_an_upsert_rewrites_only_the_periods_that_hold_its_keys(spark, store):
     assert rows_of(table) == rows_of(dated(spark, rows[0], *rows[2:4], *changes))
     replaced = {Path(uri).parent.name for uri in before - set(table.inputFiles())}
     assert replaced == {"period=2019-02-01", "period=__HIVE_DEFAULT_PARTITION__"}
+    assert {Path(folder).name for folder in store.unused_folders()} == replaced
     assert "part-" not in plan_of(table) and "Filter (" not in plan_of(table)
 
 

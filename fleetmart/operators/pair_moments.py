@@ -29,6 +29,7 @@ _UNIT = 10**6
 # Doubles add the products of such limbs exactly over this many rows.
 _LIMB_BITS, _EXACT_ROWS = 16, 1 << 16
 _PAIRS_PER_ROW = 128
+_SUMS = "pair int, sums array<string>"
 _FITS = "pair int, paired_rows bigint, covariance double, correlation double, slope double, intercept double"
 
 
@@ -44,7 +45,7 @@ def pairwise_stats(
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     firsts, seconds = (np.array([columns.index(name) for name in side]) for side in zip(*pairs))
     groups = rows.select(*by).schema.toNullable().fields
-    summed, fitted = (StructType(groups + StructType.fromDDL(own).fields) for own in ("pair int, sums array<string>", _FITS))
+    summed, fitted = (StructType(groups + StructType.fromDDL(own).fields) for own in (_SUMS, _FITS))
     summed_rows, fitted_rows = to_arrow_schema(summed), to_arrow_schema(fitted)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

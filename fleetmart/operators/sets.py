@@ -51,7 +51,7 @@ def content_totals(rows: DataFrame, by: Sequence[str], columns: Sequence[str], *
 
     It is the row count and the sum of the rows' 64-bit checksums, so no row is shuffled.
     """
-    digests = rows.select(*by, checksum(columns).alias("_checksum"), *(flag.alias(name) for name, flag in flags.items()))
+    digests = rows.select(*by, checksum(columns).alias("_checksum"), *(flags[name].alias(name) for name in flags))
     content = F.struct(F.count("*").alias("rows"), F.sum(F.col("_checksum").cast("decimal(38,0)")).alias("checksums"))
     return digests.groupBy(*by).agg(content.alias("content"), *(F.count_if(name).alias(name) for name in flags))
 

@@ -57,7 +57,8 @@ def dependence_per_model(readings: DataFrame) -> DataFrame:
     modelled, pairs = readings.withColumn("model_code", F.upper("model_code")), list(pairs_of(ATTRIBUTES).values())
     series = ["model_code", "pair"]
     values = stack(modelled, series[:1], [{"pair": str(pair), "a": a, "b": b} for pair, (a, b) in enumerate(pairs)], 8)
-    return join_nulls_equal(rank_dependence(values, series), pairwise_stats(modelled, series[:1], pairs), series).select(
+    lines = pairwise_stats(modelled, series[:1], pairs)
+    return join_nulls_equal(rank_dependence(values, series), lines, series).select(
         "model_code",
         _of_pair(ATTRIBUTES).alias("attribute_id"),
         "paired_rows",

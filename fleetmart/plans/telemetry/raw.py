@@ -181,7 +181,8 @@ def _stage_merge(store: Store, table: str, records: DataFrame, loaded_at: dateti
     elif (nearby := within_key_range(records, RECORD_KEY)) is None:
         return store.tables()[table]
     else:
-        with materialized(changed_rows(stamped, store.read(table).where(nearby), RECORD_KEY, "source_sha256")) as writes:
+        changed = changed_rows(stamped, store.read(table).where(nearby), RECORD_KEY, "source_sha256")
+        with materialized(changed) as writes:
             merged = store.stage_upsert(table, writes, RECORD_KEY)
     if missing := other_rows(records, store.read(merged).where(nearby), RECORD_KEY).count():
         raise ValidationError(f"{missing} loaded records are missing from {table}")

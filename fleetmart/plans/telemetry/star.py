@@ -187,7 +187,8 @@ def star_key_test_report(star: dict[str, DataFrame], summary: DataFrame) -> Data
             F.count("*").alias("rows"), *(F.count_if(offence).alias(test) for test, offence in offences.items())
         )
         repeated = F.count_if(F.isnotnull(key) & (F.col("rows") > 1))
-        return checks.count_failures(table, keys, {f"unique {key}": repeated} | {test: F.sum(test) for test in offences})
+        tests = {f"unique {key}": repeated} | {test: F.sum(test) for test in offences}
+        return checks.count_failures(table, keys, tests)
 
     unknown = summary.dropna(subset=DRIVE).join(star[DRIVES], list(DRIVE), "left_anti")
     coverage = {f"covers_source {source}": F.count_if(F.col(source) > 0) for source in ("readings", "failures")}

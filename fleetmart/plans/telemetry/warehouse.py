@@ -57,18 +57,9 @@ def build_warehouse(
     )
     update = _carry_changes if changes_only and not full_refresh and star.DAILY in store else _rebuild
     summary = update(store, readings, failures)
-
-    tables, subject = star.read_star(store), F.concat_ws("_", "test", "subject")
-    reports = {
-        "typed_tests": lambda: typed.typed_test_report({typed.READINGS: readings, typed.FAILURES: failures}),
-        "clean_tests": lambda: clean.clean_test_report(store, readings),
-        "cohort_tests": lambda: clean.cohort_test_report(store, store.read(clean.CLEAN)),
-        "star_tests": lambda: star.star_test_report(tables, summary),
-        "star_key_tests": lambda: star.star_key_test_report(tables, summary).withColumn("test", subject).drop("subject"),
-    }
-    results = concurrently(spark, *(lambda name=name: record_tests(store, name, reports[name]()) for name in reports))
+    report = _test_layers(store, readings, failures, summary)
     release(summary)
-    return union_all(results)
+    return report
 
 
 def describe_warehouse(store: Store) -> DataFrame:
@@ -126,6 +117,23 @@ def _carry_changes(store: Store, readings: DataFrame, failures: DataFrame) -> Da
     return summary
 
 
+def _test_layers(store: Store, readings: DataFrame, failures: DataFrame, summary: DataFrame) -> DataFrame:
+    tables = star.read_star(store)
+    key_tests = star.star_key_test_report(tables, summary).withColumn("test", F.concat_ws("_", "test", "subject"))
+    reports = {
+        "typed_tests": lambda: typed.typed_test_report({typed.READINGS: readings, typed.FAILURES: failures}),
+        "clean_tests": lambda: clean.clean_test_report(store, readings),
+        "cohort_tests": lambda: clean.cohort_test_report(store, store.read(clean.CLEAN)),
+        "star_tests": lambda: star.star_test_report(tables, summary),
+        "star_key_tests": lambda: key_tests.drop("subject"),
+    }
+
+    def run(name: str) -> DataFrame:
+        return record_tests(store, name, reports[name]())
+
+    return union_all(concurrently(store.spark, *(partial(run, name) for name in reports)))
+
+
 def _dated_rows(store: Store, name: str, measures: Sequence[str]) -> DataFrame:
     """A table's dates and some measures, null where it has no such column."""
     rows = store.read(name)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pyarrow.compute as pc
@@ -10,8 +11,6 @@ import pytest
 
 from fleetmart import cli
 from fleetmart.catalog import QUERIES
-from fleetmart.plans.features.queries import archives_to_features
-from fleetmart.plans.telemetry.queries import warehouse_build_from_raw
 from fleetmart.plans.telemetry.warehouse import describe_warehouse
 from fleetmart.schemas.telemetry import MEASURES
 from fleetmart.sources.csv_files import write_staged_csv
@@ -31,6 +30,18 @@ from tests.builders import (
 from tests.comparison import assert_same_table, rows_of
 from tests.test_archives import load_by_hand
 
+LONG_RUNS = (
+    "warehouse_build_from_raw", "archives_to_features", "feature_late_correction", "warehouse_incremental_refresh",
+)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """The result of a long run. They are started side by side, since each mostly waits."""
+    with ThreadPoolExecutor(len(LONG_RUNS)) as pool:
+        results = {name: pool.submit(QUERIES[name], spark, data_dir) for name in LONG_RUNS}
+        yield lambda name: results[name].result()
+
 
 def typed_by_sql(stated, raw_dir, folder) -> str:
     """A data folder whose typed tables are the raw tables of another, typed by the SQL statements."""
@@ -67,7 +78,7 @@ def test_the_warehouse_totals_equal_those_of_the_statements(spark, data_dir, sta
         sectors = [row["r_5"] for row in rows if row.get("r_5") is not None]
         return name, len(rows), min(days, default=None), max(days, default=None), sum(sectors) if sectors else None
 
-    assert rows_of(warehouse_build_from_raw(spark, data_dir)) == Counter(
+    assert rows_of(result_of("warehouse_build_from_raw")) == Counter(
         totals(name, rows.to_pylist()) for name, rows in tables.items()
     )
 
@@ -81,7 +92,7 @@ def test_features_from_archives_equal_those_of_the_statements(spark, data_dir, s
     typed = typed_by_sql(stated, write_tables(tmp_path / "raw", **raw), tmp_path / "typed")
     expected = stated("feature_table_build", typed).drop_columns("count_total")
     assert expected.num_rows
-    assert_same_table(archives_to_features(spark, data_dir).toArrow(), expected)
+    assert_same_table(result_of("archives_to_features").toArrow(), expected)
 
 
 @pytest.fixture(scope="module")
@@ -89,15 +100,18 @@ def reload(data_dir, stated, tmp_path_factory) -> list[str]:
     """Folders of typed tables from before and from after the staged reload."""
     folder = tmp_path_factory.mktemp("reload")
     labels = pq.read_table(f"{data_dir}/failure_raw.parquet").to_pylist()
-    merged = write_tables(folder / "raw", smart_raw=stated("raw_reload_merge", data_dir).to_pylist(), failure_raw=labels)
+    records = stated("raw_reload_merge", data_dir).to_pylist()
+    merged = write_tables(folder / "raw", smart_raw=records, failure_raw=labels)
     return [typed_by_sql(stated, raw, folder / name) for name, raw in (("before", data_dir), ("after", merged))]
 
 
 def test_corrected_features_equal_those_of_the_statements(spark, data_dir, stated, reload):
-    before, after = ({row["smart_daily_key"]: row for row in stated("cohort_days", typed).to_pylist()} for typed in reload)
+    before, after = (
+        {row["smart_daily_key"]: row for row in stated("cohort_days", typed).to_pylist()} for typed in reload
+    )
     changes = dict.fromkeys(before, "WITHDRAWN") | dict.fromkeys(after, "INSERTED")
     changes |= {key: "KEPT" if before[key] == after[key] else "CORRECTED" for key in before.keys() & after.keys()}
-    result = QUERIES["feature_late_correction"](spark, data_dir).toArrow()
+    result = result_of("feature_late_correction").toArrow()
     assert dict(zip(result["smart_daily_key"].to_pylist(), result["row_change"].to_pylist())) == changes
 
     kept, expected = result.filter(pc.field("row_change") != "WITHDRAWN"), stated("feature_table_build", reload[1])
@@ -113,15 +127,16 @@ def test_the_refreshed_facts_have_the_daily_totals_of_the_statements(spark, data
     earlier = Counter(before["observation_date"].to_pylist())
     totals = after.group_by("observation_date").aggregate([([], "count_all"), ("r_12", "sum"), ("r_194", "sum")])
     expected = [(day, rows, earlier[day], *sums) for day, rows, *sums in map(dict.values, totals.to_pylist())]
-    result = QUERIES["warehouse_incremental_refresh"](spark, data_dir)
+    result = result_of("warehouse_incremental_refresh")
     assert rows_of(result.where("table_name = 'fct_smart_daily_mc1'").drop("table_name")) == Counter(expected)
 
 
 def test_the_layer_reports_fail_only_where_the_data_is_at_fault(spark, data_dir, stated):
     assert rows_of(QUERIES["clean_layer_test_report"](spark, data_dir), "status", "failures") == {("PASS", 0): 10}
+    facts = {"fct_smart_daily_all": "telemetry_star_build", "fct_smart_daily_mc1": "cohort_daily_fact"}
     repeats = {
         table: sum(copies > 1 for copies in Counter(stated(name, data_dir)["smart_daily_key"].to_pylist()).values())
-        for table, name in (("fct_smart_daily_all", "telemetry_star_build"), ("fct_smart_daily_mc1", "cohort_daily_fact"))
+        for table, name in facts.items()
     }
     expected = {(table, "unique", "smart_daily_key"): count for table, count in repeats.items()}
     drives = stated("drive_dimension", data_dir)

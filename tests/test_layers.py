@@ -134,10 +134,14 @@ def test_the_clean_tests_find_lost_changed_and_misrouted_rows(spark, store):
 
 @pytest.mark.parametrize(
     ("table", "build", "report"),
-    [(clean.CLEAN, clean.build_clean, clean.clean_test_report), (clean.COHORT, clean.build_cohort, clean.cohort_test_report)],
+    [
+        (clean.CLEAN, clean.build_clean, clean.clean_test_report),
+        (clean.COHORT, clean.build_cohort, clean.cohort_test_report),
+    ],
 )
 def test_a_row_lost_while_writing_a_year_is_reported(spark, store, monkeypatch, table, build, report):
-    source, stage = frame(spark, "smart_readings", [reading(disk, day(disk - 2), r_5=1) for disk in range(4)]), store.stage
+    source = frame(spark, "smart_readings", [reading(disk, day(disk - 2), r_5=1) for disk in range(4)])
+    stage = store.stage
     monkeypatch.setattr(store, "stage", lambda name, rows, *layout: stage(name, rows.where("disk_id != 1"), *layout))
     build(store, source)
     assert not_passed(report(store, source)) == {(table, "missing_from_outputs"): 1, (table, "missing_from_years"): 1}
@@ -149,7 +153,8 @@ def test_the_cohort_tests_find_another_model(spark, store, monkeypatch):
         patch.setattr(clean, "is_cohort", lambda: F.lit(True))
         clean.build_cohort(store, source)
     found = not_passed(clean.cohort_test_report(store, source))
-    assert found == {(clean.COHORT, test): 2 for test in ("other_model", "unexpected_in_outputs", "unexpected_in_years")}
+    failed = ("other_model", "unexpected_in_outputs", "unexpected_in_years")
+    assert found == {(clean.COHORT, test): 2 for test in failed}
 
 
 def test_carrying_changes_through_the_warehouse_equals_a_rebuild(spark, store, tmp_path):
@@ -161,7 +166,8 @@ def test_carrying_changes_through_the_warehouse_equals_a_rebuild(spark, store, t
         merged = frame(spark, "smart_raw", [*{row["source_row"]: row for load in loads for row in load}.values()])
         failures = frame(spark, "failure_raw", [raw_failure(2, "2019-01-20")])
         report = warehouse.build_warehouse(target, {"raw": merged}, {"labels": failures}, changes_only=True)
-        return not_passed(report), {name: rows_of(target.read(name).drop("silver_loaded_at")) for name in target.tables()}
+        tables = {name: rows_of(target.read(name).drop("silver_loaded_at")) for name in target.tables()}
+        return not_passed(report), tables
 
     first = [record(1, -5), record(2, 3), record(3, 3), record(4, 4, r_5=None), record(5, 5), record(6, 200)]
     # A record enters quarantine, changes its day, changes its model, leaves quarantine; and one is new.
@@ -179,7 +185,8 @@ def test_the_key_tests_find_null_repeated_and_unknown_keys(spark):
     readings = frame(spark, "smart_readings", [reading(1, day(0), r_5=1), reading(2, day(0), "KA7", r_5=1)])
     failures = frame(spark, "drive_failures", [failure(3, day(0))])
     summary = star.drive_summary(readings, failures)
-    tables = {name: spark.createDataFrame(rows.toArrow()) for name, rows in star.star_tables(readings, failures, summary).items()}
+    planned = star.star_tables(readings, failures, summary)
+    tables = {name: spark.createDataFrame(rows.toArrow()) for name, rows in planned.items()}
     tables[star.DRIVES] = tables[star.DRIVES].where("disk_id = 1")
     for name in (star.DRIVES, star.CALENDAR, star.EVENTS):
         tables[name] = tables[name].union(tables[name])
@@ -201,7 +208,8 @@ def test_the_key_tests_find_null_repeated_and_unknown_keys(spark):
 
 
 def test_fact_rows_that_outdated_dimensions_lack_or_contradict_are_counted(spark):
-    rows = frame(spark, "smart_readings", [reading(disk, day(n)) for disk, n in [(1, 0), (1, 1), (1, 5), (1, 6), (2, 0)]])
+    drive_days = [(1, 0), (1, 1), (1, 5), (1, 6), (2, 0)]
+    rows = frame(spark, "smart_readings", [reading(disk, day(n)) for disk, n in drive_days])
     known = rows.where((F.col("disk_id") == 1) & (F.col("observation_date") < day(2)))
     fact = rows.withColumn("observation_date_key", F.expr("if(day(observation_date) > 2, 20190109, 20190101)"))
     dimensions = star.dimensions(star.drive_summary(known, frame(spark, "drive_failures", [])))

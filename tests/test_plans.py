@@ -70,7 +70,9 @@ def unstored(monkeypatch):
     monkeypatch.setattr(statistics, "materialize", lambda rows: rows)
 
 
-@pytest.mark.parametrize("name", ["daily_grain_duplicates", "exact_duplicates", "disk_id_conflicts", "measure_histograms"])
+@pytest.mark.parametrize(
+    "name", ["daily_grain_duplicates", "exact_duplicates", "disk_id_conflicts", "measure_histograms"]
+)
 def test_detail_rows_are_not_shuffled_to_meet_the_totals_of_their_year(large, data_dir, name):
     plan = plan_of(QUERIES[name](large, data_dir))
     assert "BroadcastHashJoin" in plan and not re.search("SortMergeJoin|ShuffledHashJoin", plan)

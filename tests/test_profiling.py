@@ -101,7 +101,8 @@ def test_large_counters_with_a_small_spread_equal_exact_arithmetic(spark):
     fits = {row.model_code: row for row in pairwise_stats(table, ["model_code"], [("r_5", "n_5")]).collect()}
     for name, pairs in groups.items():
         means = [Fraction(sum(side), len(side)) for side in zip(*pairs)]
-        aa, ab, bb = (sum((p[i] - means[i]) * (p[j] - means[j]) for p in pairs) / 999 for i, j in [(0, 0), (0, 1), (1, 1)])
+        centred = [(a - means[0], b - means[1]) for a, b in pairs]
+        aa, ab, bb = (sum(pair[i] * pair[j] for pair in centred) / 999 for i, j in [(0, 0), (0, 1), (1, 1)])
         assert (spreads[name].mean, spreads[name].sample_variance) == pytest.approx((means[0], aa), rel=1e-9)
         exact = (ab, ab / math.sqrt(aa * bb), ab / aa, means[1] - ab / aa * means[0])
         assert fits[name][3:7] == pytest.approx([*map(float, exact)], rel=1e-12)

@@ -171,6 +171,7 @@ def test_the_schema_check_covers_every_given_file(spark, data_dir):
 
 
 def test_the_report_of_a_built_star_names_its_one_defect(spark, tmp_path):
-    folder = write_tables(tmp_path, taxi_trips=[trip(), trip(vendorid=2, payment_type=None)], taxi_zones=[{"locationid": 1}])
+    trips = [trip(), trip(vendorid=2, payment_type=None)]
+    folder = write_tables(tmp_path, taxi_trips=trips, taxi_zones=[{"locationid": 1}])
     report = queries.trip_star_test_report(spark, folder)
     assert rows_of(report.where("status != 'PASS'")) == {("dim_payment", "null_payment_key", 1, "FAIL"): 1}

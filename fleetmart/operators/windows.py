@@ -4,8 +4,8 @@ For a window of N days, the current window ends on the row's day and the previou
 N days before it. Missing days are not filled in, nulls are skipped, and no later day is read.
 
 A shift is a small difference of two large means, so nothing is rounded before it is taken. Each
-value, in millionths, is cut into three limbs of 13 digits, which doubles add and cross-multiply
-exactly for windows of up to 30 values. Beyond that only limbs near their full size are rounded.
+value, in millionths, is cut into three limbs of 13 digits, which doubles add exactly: up to 900
+values of any kind in a window, and tens of thousands of whole numbers.
 """
 
 from __future__ import annotations
@@ -145,9 +145,12 @@ def _features(measures: Sequence[str], windows: Sequence[int]) -> list[str]:
         return f"((({high}) * 1e13 + ({middle})) * 1e13 + ({low}))"
 
     now, before = "_{m}_count_now{n}", "_{m}_count_before{n}"
-    lead = joined(f"_{{m}}_LIMB_now{{n}} * {before} - _{{m}}_LIMB_before{{n}} * {now}")
+    total, previous_total = "_{m}_LIMB_now{n}", "_{m}_LIMB_before{n}"
+    # Both sums are taken about one whole number near the mean, which keeps their cross products small.
+    level = f"rint({total} / {now})"
+    lead = joined(f"({total} - {level} * {now}) * {before} - ({previous_total} - {level} * {before}) * {now}")
     templates = {
-        "mean": f"{joined('_{m}_LIMB_now{n}')} / (1e6 * {now})",
+        "mean": f"{joined(total)} / (1e6 * {now})",
         "count": now,
         "prev_count": f"coalesce({before}, 0L)",
         "mean_valid": "int(_{m}_low_now{n} IS NOT NULL)",

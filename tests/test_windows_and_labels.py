@@ -96,6 +96,7 @@ def test_batch_features_refuse_a_repeated_day(spark):
 
 def test_every_reading_of_a_crowded_day_counts(spark, days):
     crowded = days + [reading(3, day(number % 3), r_5=number, n_5=number % 2 or None) for number in range(400)]
+    crowded += [reading(30, day(number % 2 * 7), r_5=2**48 + (number % 5 == 0)) for number in range(603)]
     rows = frame(spark, "smart_readings", crowded).select(*RECORD_KEY, "disk_id", DAY, *MEASURES)
     assert_features(
         rolling_features_of_readings(rows, ["disk_id"], DAY, MEASURES, (7, 30), RECORD_KEY), crowded, (7, 30)

@@ -21,7 +21,7 @@ import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import PurePosixPath
 from typing import Literal
 from uuid import uuid4
@@ -101,6 +101,8 @@ class Store:
         self._commit_lock = threading.Lock()
         self._known_commit = {"version": 0, "tables": {}, "batches": {}}
         self.root = self._folder.uri
+        # Written folders never change, so a job lists a table's many folders only once.
+        self._load = lru_cache(32)(self._list_and_load)
 
     @classmethod
     def scratch(cls, spark: SparkSession, file_format: FileFormat = PARQUET) -> Store:
@@ -133,12 +135,8 @@ class Store:
         An inclusive range of days applies to the date column that the table is laid out by.
         """
         snapshot = self.snapshot(table) if isinstance(table, str) else table
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         columns = {**snapshot.columns, **({_PERIOD: "date"} if snapshot.periods else {})}
-        reader = reader.schema(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
-        if snapshot.folders:
-            reader = reader.option("basePath", f"{self.root}/{snapshot.folders[0].partition('/')[0]}")
-        rows = reader.load([f"{self.root}/{folder}" for folder in snapshot.folders])
+        rows = self._load(tuple(snapshot.folders), ", ".join(f"{quoted(name)} {columns[name]}" for name in columns))
         if start or end:
             if not snapshot.periods:
                 raise ValidationError("Only a table that is laid out by date can be read for a range of days")
@@ -284,6 +282,12 @@ class Store:
             raise ValidationError(f"The rows differ from table {name} in columns {sorted(difference)}")
         return stored
 
+    def _list_and_load(self, folders: tuple[str, ...], schema: str) -> DataFrame:
+        reader = self.spark.read.format(self._format.name).options(**self._format.read_options).schema(schema)
+        if folders:
+            reader = reader.option("basePath", f"{self.root}/{folders[0].partition('/')[0]}")
+        return reader.load([f"{self.root}/{folder}" for folder in folders])
+
     def _divide(self, snapshot: Snapshot, periods: Collection[str]) -> tuple[list[str], list[str]]:
         """The folders that hold these periods, and those that hold the rest of the table."""
         if not periods:

@@ -52,7 +52,7 @@ def typed_by_sql(stated, raw_dir, folder) -> str:
     return write_tables(folder, smart_readings=readings, drive_failures=stated("typed_failures", raw_dir).to_pylist())
 
 
-def test_the_warehouse_totals_equal_those_of_the_statements(spark, data_dir, stated, tmp_path):
+def test_the_warehouse_totals_equal_those_of_the_statements(result_of, data_dir, stated, tmp_path):
     typed = typed_by_sql(stated, data_dir, tmp_path)
     routed, daily, events, drives = (
         stated(name, typed)
@@ -83,7 +83,7 @@ def test_the_warehouse_totals_equal_those_of_the_statements(spark, data_dir, sta
     )
 
 
-def test_features_from_archives_equal_those_of_the_statements(spark, data_dir, stated, tmp_path):
+def test_features_from_archives_equal_those_of_the_statements(result_of, data_dir, stated, tmp_path):
     records = {"smart_raw": ["smart_2018", "smart_2019"], "failure_raw": ["failure_labels"]}
     raw = {
         name: [row | {"ingested_at": LOADED} for row in load_by_hand(data_dir, datasets)]
@@ -105,7 +105,7 @@ def reload(data_dir, stated, tmp_path_factory) -> list[str]:
     return [typed_by_sql(stated, raw, folder / name) for name, raw in (("before", data_dir), ("after", merged))]
 
 
-def test_corrected_features_equal_those_of_the_statements(spark, data_dir, stated, reload):
+def test_corrected_features_equal_those_of_the_statements(result_of, data_dir, stated, reload):
     before, after = (
         {row["smart_daily_key"]: row for row in stated("cohort_days", typed).to_pylist()} for typed in reload
     )
@@ -122,7 +122,7 @@ def test_corrected_features_equal_those_of_the_statements(spark, data_dir, state
     assert_same_table(kept.select(names), family.rename_columns(names))
 
 
-def test_the_refreshed_facts_have_the_daily_totals_of_the_statements(spark, data_dir, stated, reload):
+def test_the_refreshed_facts_have_the_daily_totals_of_the_statements(result_of, data_dir, stated, reload):
     before, after = (stated("cohort_daily_fact", typed) for typed in reload)
     earlier = Counter(before["observation_date"].to_pylist())
     totals = after.group_by("observation_date").aggregate([([], "count_all"), ("r_12", "sum"), ("r_194", "sum")])

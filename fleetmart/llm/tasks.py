@@ -25,6 +25,7 @@ from fleetmart.sources.workspace import materialize, work_folder
 SLICE_BYTES = 2 << 20
 _PACKAGE = Path(__file__).resolve().parent.parent
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 _SUPPLYING = Lock()
 
@@ -69,7 +70,7 @@ def with_computed(
     rows: DataFrame, texts: Column, fields: str, compute: Callable[[pa.StringArray], Sequence]
 ) -> DataFrame:
     """Add the ``fields`` that ``compute`` derives from slices of a string column, in which null reads as empty."""
-    ship_package(rows.sparkSession)
+    _prepare_for_texts(rows.sparkSession)
     schema = arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -89,7 +90,7 @@ def map_slices(
     rows: DataFrame, fields: str, work: Callable[[pa.RecordBatch], Iterator[Sequence]], slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """``mapInArrow`` for a generator that takes about ``slice_bytes`` of rows and yields lists of columns."""
-    ship_package(rows.sparkSession)
+    _prepare_for_texts(rows.sparkSession)
     schema = arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,3 +108,14 @@ def spans_of_size(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Cut a sequence into spans whose sizes add up to at most ``limit`` plus that of one item."""
     group = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     return list(pairwise([*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(sizes)]))
+
+
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the package, and bound Arrow batches unless the session has done so.
+
+    A batch of whole documents is held several times over, outside the heap. Spark reads this
+    limit when a plan runs, and offers no way to give it per plan. It changes no result.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * SLICE_BYTES))

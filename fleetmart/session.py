@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -30,6 +31,8 @@ _LOCAL_JVM_OPTIONS = (
     "-XX:MaxInlineLevel=4",
     "-XX:InlineSmallCode=700",
 )
+# Without its native library Hadoop starts chmod for every file and folder. This spares each start a helper process.
+QUICK_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
@@ -64,7 +67,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     """A single-machine session."""
     local = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+        "spark.driver.extraJavaOptions": " ".join([*_LOCAL_JVM_OPTIONS, QUICK_PROCESS_START]),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

@@ -57,6 +57,9 @@ _WIDE_COLUMNS = 400
 _WIDE_PARQUET = {
     "compression": "zstd", "parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false",
 }
+# On a local disk Hadoop puts a checksum file beside each file, which would double the many files of a date layout.
+# This is chosen per write, because the streams' state store needs the default. Other storage is not affected.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -153,6 +156,8 @@ class Store:
         if periods:
             rows, levels = rows.select("*", periods.of_rows().alias(_PERIOD)), [*levels, _PERIOD]
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        if periods:
+            writer = writer.options(**_NO_SIDE_FILES)
         if len(columns) > _WIDE_COLUMNS and self._format == PARQUET:
             writer = writer.options(**_WIDE_PARQUET)
         writer.save(f"{self.root}/{folder}", partitionBy=levels or None)

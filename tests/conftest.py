@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetmart.plans.statements import load_statements
-from fleetmart.session import local_session
+from fleetmart.session import QUICK_PROCESS_START, local_session
 from fleetmart.sources.store import Store
 from tests.builders import SCHEMAS, awkward_rows, table
 from tests.comparison import run_sql
@@ -16,11 +16,12 @@ from tests.comparison import run_sql
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The tests run thousands of tiny plans, which never repay the optimising compiler.
+    options = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # The tests run thousands of tiny plans, which never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"{options} {QUICK_PROCESS_START}",
     }
     session = local_session(3, "4g", settings)
     session.sparkContext.setLogLevel("OFF")

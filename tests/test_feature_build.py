@@ -17,7 +17,13 @@ from fleetmart.plans.features.inputs import FeatureInputs
 from fleetmart.plans.features.refresh import read_features, refresh_features
 from fleetmart.plans.features.spec import ALL_FEATURES, FEATURE_TABLES, FeatureSpec
 from fleetmart.plans.features.table import Scope, feature_table, wide_feature_table
-from fleetmart.plans.features.validation import check_feature_table, variant_parity
+from fleetmart.plans.features.validation import (
+    BLOCKING_RULES,
+    WARNING_RULES,
+    check_feature_table,
+    measure_table,
+    variant_parity,
+)
 from tests.builders import day, failure, frame, reading
 from tests.comparison import assert_same_table, rows_of
 
@@ -153,6 +159,7 @@ def test_an_impossible_scope_is_refused_and_audited_without_metrics(store, input
 def test_every_rule_finds_its_own_defect(spark, full_table):
     defects = [
         ("rolling_count", {"r_5_prev_count_7d": 8, "n_5_prev_count_7d": 8}),
+        ("rolling_count", {"r_9_count_7d": 2**62, "n_9_count_7d": 2**62}),
         ("mean", {"n_9_mean_7d": None}),
         ("mean", {"r_5_mean_valid_7d": None}),
         ("shift", {"r_9_mean_shift_valid_7d": 0}),
@@ -178,6 +185,20 @@ def test_every_rule_finds_its_own_defect(spark, full_table):
     }
 
 
+def test_each_count_is_held_to_the_length_of_its_own_window(spark, inputs):
+    spec = replace(SPEC, windows=(3, 7))
+    table = feature_table(inputs.days, inputs.failures, spec)
+    row = table.where(F.col("observation_date") == day(30)).first().asDict()
+
+    def broken(window: int, count: int | None) -> set[str]:
+        changed = row | {f"{measure}_count_{window}d": count for measure in ("r_9", "n_9")}
+        figures = measure_table(spark.createDataFrame([tuple(changed.values())], table.schema.toNullable()), spec, 1)
+        return {rule for rule in (*BLOCKING_RULES, *WARNING_RULES) if figures[rule]}
+
+    assert (broken(7, 4), broken(3, 4)) == (set(), {"rolling_count"})
+    assert broken(7, None) == broken(3, -(2**63)) == {"rolling_count", "mean", "shift"}
+
+
 def test_a_table_with_columns_out_of_order_is_refused(spark, full_table):
     with pytest.raises(ValidationError, match="their order"):
         check_feature_table(spark.createDataFrame(full_table).select(*SPEC.columns()[::-1]), SPEC, 0)

@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def within_dates(day: str, start: date | None, end: date | None) -> Column:
+def within_dates(day: Column | str, start: date | None, end: date | None) -> Column:
     """The day lies in an inclusive range; either end may be open."""
-    after_start = F.col(day) >= start if start else F.lit(True)
-    before_end = F.col(day) <= end if end else F.lit(True)
+    day = F.col(day) if isinstance(day, str) else day
+    after_start = day >= start if start else F.lit(True)
+    before_end = day <= end if end else F.lit(True)
     return after_start & before_end
 
 

@@ -23,6 +23,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: Column) -> Column:
+    """The date that a ``date_key`` stands for."""
+    return F.make_date(F.floor(key / 10000), F.floor(F.pmod(key, 10000) / 100), F.pmod(key, 100))
+
+
 def time_key(time: Column | str) -> Column:
     """A timestamp's time of day as the number HHMMSS, fractions of a second dropped."""
     return F.hour(time) * 10000 + F.minute(time) * 100 + F.second(time)

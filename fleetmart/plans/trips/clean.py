@@ -13,8 +13,10 @@ from fleetmart.functions.nulls import all_present
 from fleetmart.operators.checks import count_failures, count_key_failures, grade
 from fleetmart.operators.ranking import dedupe_first
 from fleetmart.schemas.trips import DROPOFF, PICKUP, TRIP_FIELDS, TRIP_IDENTITY, TRIP_LINEAGE
+from fleetmart.sources.store import Periods, Snapshot, Store
 
 CLEAN_TRIPS = "clean_trips"
+BY_PICKUP_MONTH = Periods(PICKUP)
 
 
 def valid_trips(raw: DataFrame) -> DataFrame:
@@ -41,6 +43,11 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def stage_clean_trips(store: Store, raw: DataFrame) -> Snapshot:
+    """Write the clean trips by month of pickup. Deduplication scatters the months, so they are gathered first."""
+    return store.stage(CLEAN_TRIPS, BY_PICKUP_MONTH.gather(clean_trips(raw)), periods=BY_PICKUP_MONTH)
+
+
 def clean_test_report(clean: DataFrame) -> DataFrame:
     """Test that the id is filled and unique and that both times are filled."""
     times = {f"null_{name}": F.count_if(F.col(name).isNull()) for name in (PICKUP, DROPOFF)}

@@ -64,7 +64,8 @@ def trip_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_clean_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and test the clean trip table, and return it."""
     store = Store.scratch(spark)
-    trips = store.write(clean.CLEAN_TRIPS, _clean(spark, data_dir))
+    store.commit({clean.CLEAN_TRIPS: clean.stage_clean_trips(store, _raw(spark, data_dir))})
+    trips = store.read(clean.CLEAN_TRIPS)
     record_tests(store, "clean_trip_tests", clean.clean_test_report(trips))
     return trips
 

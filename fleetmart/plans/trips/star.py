@@ -12,16 +12,17 @@ from fleetmart.operators.checks import count_failures, count_key_failures, count
 from fleetmart.operators.columnwise import stack
 from fleetmart.operators.sets import union_all
 from fleetmart.plans.reporting import record_tests
-from fleetmart.plans.trips.clean import CLEAN_TRIPS, clean_test_report, clean_trips
+from fleetmart.plans.trips.clean import CLEAN_TRIPS, clean_test_report, stage_clean_trips
 from fleetmart.plans.trips.load import RAW_TRIPS, load_trip_files
 from fleetmart.schemas.trips import CODE_DIMENSIONS, DAY_PERIODS, PICKUP, TRIP_LINEAGE
 from fleetmart.session import concurrently
-from fleetmart.sources.store import Store
+from fleetmart.sources.store import Periods, Store
 
 FACT = "fct_trips"
 DATES = "dim_trip_date"
 TIMES = "dim_time"
 LOCATIONS = "dim_location"
+BY_MONTH = Periods("date_key", keyed=True)
 
 DIMENSION_KEYS = {
     DATES: "date_key",
@@ -142,10 +143,13 @@ def star_test_report(star: dict[str, DataFrame], trips: DataFrame) -> DataFrame:
 
 
 def build_trip_star(store: Store, raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Rebuild the clean table and the star in one commit, and return their test report."""
-    cleaned = store.stage(CLEAN_TRIPS, clean_trips(raw))
+    """Rebuild the clean table and the star in one commit, and return their test report.
+
+    The clean table and the fact are laid out by month of pickup, so a range of days reads only its months.
+    """
+    cleaned = stage_clean_trips(store, raw)
     trips = store.read(cleaned)
-    staged = store.stage_all(star_tables(trips, zones))
+    staged = store.stage_all(star_tables(trips, zones), {FACT: BY_MONTH})
     store.commit({CLEAN_TRIPS: cleaned, **staged})
     star = {name: store.read(snapshot) for name, snapshot in staged.items()}
     reports = concurrently(

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
 from fleetmart.functions.dates import within_dates
+from fleetmart.functions.keys import date_of_key
 from fleetmart.functions.sql_text import quoted
 from fleetmart.operators.merge import matching_rows, other_rows, within_key_range
 from fleetmart.session import concurrently
@@ -64,13 +65,17 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 
 @dataclass(frozen=True)
 class Periods:
-    """A layout with one folder per day or month of a date column."""
+    """A layout with one folder per day or month of a column of dates, clock times or, if ``keyed``, date keys."""
 
     column: str
     unit: Literal["day", "month"] = "month"
+    keyed: bool = False
+
+    def days(self) -> Column:
+        return date_of_key(F.col(self.column)) if self.keyed else F.col(self.column).cast("date")
 
     def of_rows(self) -> Column:
-        return F.col(self.column) if self.unit == "day" else F.trunc(self.column, self.unit)
+        return self.days() if self.unit == "day" else F.trunc(self.days(), self.unit)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle scattered rows so that each period gets few files. A large period is split."""
@@ -144,7 +149,7 @@ class Store:
             if not snapshot.periods:
                 raise ValidationError("Only a table that is laid out by date can be read for a range of days")
             in_folders = within_dates(_PERIOD, start and snapshot.periods.of_day(start), end)
-            rows = rows.where(in_folders & within_dates(snapshot.periods.column, start, end))
+            rows = rows.where(in_folders & within_dates(snapshot.periods.days(), start, end))
         rows = rows.drop("write_id", *columns.keys() - snapshot.columns.keys())
         return rows if rows.columns == list(snapshot.columns) else rows.selectExpr(*map(quoted, snapshot.columns))
 

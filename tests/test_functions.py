@@ -120,3 +120,8 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         dates.utc_date(F.lit(datetime(2025, 3, 9, 1, tzinfo=UTC))),
     )
     assert tuple(row.first()) == (151, "2025-03-09 02:00:00", 23000, 20250308, date(2025, 3, 9))
+
+
+def test_a_date_key_gives_its_date_back(spark):
+    texts = ["2024-02-29", "2025-12-31", "0001-01-01", "-0044-03-15", "+12345-06-07", None]
+    assert converted(spark, lambda text: keys.date_of_key(keys.date_key(text)).cast("string"), texts) == texts

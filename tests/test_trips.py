@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from fleetmart.plans.trips import clean, load, queries, star
 from fleetmart.schemas.trips import PICKUP, TRIP_FIELDS
 from fleetmart.sources.landing import list_files
 from tests.builders import frame, land, parquet_bytes, table, trip, write_tables
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 
 def load_by_hand(data_dir) -> list[dict]:
@@ -158,6 +158,19 @@ def test_the_star_tests_find_broken_keys(spark):
     ])
 
 
+def test_a_range_of_days_reads_only_its_months_of_the_trips_and_their_fact(spark, store):
+    inside = [datetime(2025, 2, 10), datetime(2025, 3, 9, 23, 59, 59, 999999)]
+    outside = [datetime(2001, 1, 1), datetime(2025, 2, 9, 23, 59, 59), datetime(2025, 3, 10), datetime(2025, 4, 1)]
+    raw = [trip(tpep_pickup_datetime=time, tpep_dropoff_datetime=time) for time in inside + outside]
+    star.build_trip_star(store, frame(spark, "taxi_trips", raw), frame(spark, "taxi_zones", [{"locationid": 1}]))
+    times = [time.replace(tzinfo=UTC) for time in inside]
+    for name, column, expected in ((clean.CLEAN_TRIPS, PICKUP, times), (star.FACT, "date_key", [20250210, 20250309])):
+        rows = store.read(name, date(2025, 2, 10), date(2025, 3, 9))
+        assert rows_of(rows, column) == Counter((value,) for value in expected)
+        assert re.search(r"PartitionFilters: \[[^]]*period", plan_of(rows))
+        assert (store.read(name).count(), len(store.read(name).inputFiles())) == (6, 4)
+
+
 def test_the_schema_check_covers_every_given_file(spark, data_dir):
     def rows_in(content: bytes) -> int | None:
         try:

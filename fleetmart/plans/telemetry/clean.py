@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import any_present
@@ -93,6 +93,14 @@ def build_clean(store: Store, readings: DataFrame) -> None:
     store.commit(with_years(store, stage_routed(store, readings)))
 
 
+def build_tested_clean(store: Store, readings: DataFrame) -> DataFrame:
+    """``build_clean``, and then its ``clean_test_report``. The source is totalled while the tables are written."""
+    totals, _ = concurrently(
+        store.spark, partial(_source_totals, _routed_source(readings)), partial(build_clean, store, readings)
+    )
+    return _test_routing(store, readings, totals)
+
+
 def build_cohort(store: Store, clean: DataFrame) -> None:
     """Rebuild the cohort tables from clean readings."""
     store.commit(with_years(store, stage_cohort(store, clean)))
@@ -105,9 +113,7 @@ def yearly_tables(store: Store, table: str) -> list[str]:
 
 def clean_test_report(store: Store, readings: DataFrame) -> DataFrame:
     """Prove year by year that routing lost and changed nothing, and that each row is on the right side."""
-    measured = any_present(RETAINED_MEASURES)
-    misplaced = {CLEAN: ("no_measure", ~measured), QUARANTINE: ("has_measure", measured)}
-    return _test_against_source(store, _with_destination(prune_attributes(readings, RETAINED_MEASURES)), misplaced)
+    return _test_routing(store, readings)
 
 
 def cohort_test_report(store: Store, clean: DataFrame) -> DataFrame:
@@ -120,6 +126,20 @@ def _with_destination(readings: DataFrame) -> DataFrame:
     return readings.withColumn("destination", F.when(any_present(RETAINED_MEASURES), CLEAN).otherwise(QUARANTINE))
 
 
+def _routed_source(readings: DataFrame) -> DataFrame:
+    return _with_destination(prune_attributes(readings, RETAINED_MEASURES))
+
+
+def _source_totals(source: DataFrame) -> list[Row]:
+    return content_totals(source, ["destination", "source_year"], source.drop("destination").columns).collect()
+
+
+def _test_routing(store: Store, readings: DataFrame, source_totals: list[Row] | None = None) -> DataFrame:
+    measured = any_present(RETAINED_MEASURES)
+    misplaced = {CLEAN: ("no_measure", ~measured), QUARANTINE: ("has_measure", measured)}
+    return _test_against_source(store, _routed_source(readings), misplaced, source_totals)
+
+
 def _stem(table: str) -> str:
     return table.removesuffix("_all_years")
 
@@ -128,19 +148,21 @@ def _years_of(store: Store, table: str, snapshot: Snapshot) -> dict[str, Snapsho
     return {f"{_stem(table)}_{year}": part for year, part in store.split(snapshot).items()}
 
 
-def _test_against_source(store: Store, source: DataFrame, misplaced: Mapping[str, tuple[str, Column]]) -> DataFrame:
+def _test_against_source(
+    store: Store, source: DataFrame, misplaced: Mapping[str, tuple[str, Column]], source_totals: list[Row] | None = None
+) -> DataFrame:
     """Compare each table, and each of its yearly tables, with the source rows of that ``destination`` and year.
 
     The source and every table are read once, for their content totals per year. Yearly tables that
     are exactly the table's folders share its totals. Rows are only traced where something differs.
     """
     columns, stored = [name for name in source.columns if name != "destination"], store.tables()
-    totals = [content_totals(source, ["destination", "source_year"], columns)]
+    totals = [lambda: source_totals or _source_totals(source)]
     for table, (_, condition) in misplaced.items():
         rows = store.read(table)
         require_absent(rows, set(MEASURES) - set(columns), table)
-        totals.append(content_totals(rows, ["source_year"], columns, misplaced=condition))
-    expected, *found = concurrently(store.spark, *(total.collect for total in totals))
+        totals.append(content_totals(rows, ["source_year"], columns, misplaced=condition).collect)
+    expected, *found = concurrently(store.spark, *totals)
 
     results = []
     for (table, (test, _)), years in zip(misplaced.items(), found):

@@ -327,8 +327,7 @@ def _typed_load(
 
 def _build_clean_layer(store: Store, data_dir: str) -> DataFrame:
     readings = read_table(store.spark, data_dir, "smart_readings")
-    clean.build_clean(store, readings)
-    return record_tests(store, "clean_tests", clean.clean_test_report(store, readings))
+    return record_tests(store, "clean_tests", clean.build_tested_clean(store, readings))
 
 
 def _clean_and_failures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

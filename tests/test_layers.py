@@ -147,6 +147,14 @@ def test_a_row_lost_while_writing_a_year_is_reported(spark, store, monkeypatch,
     assert not_passed(report(store, source)) == {(table, "missing_from_outputs"): 1, (table, "missing_from_years"): 1}
 
 
+def test_a_tested_build_reports_a_row_that_its_own_write_lost(spark, store, monkeypatch):
+    source = frame(spark, "smart_readings", [reading(disk, day(disk - 2), r_5=1) for disk in range(4)])
+    stage = store.stage
+    monkeypatch.setattr(store, "stage", lambda name, rows, *layout: stage(name, rows.where("disk_id != 1"), *layout))
+    found = not_passed(clean.build_tested_clean(store, source))
+    assert found == {(clean.CLEAN, "missing_from_outputs"): 1, (clean.CLEAN, "missing_from_years"): 1}
+
+
 def test_the_cohort_tests_find_another_model(spark, store, monkeypatch):
     source = frame(spark, "smart_readings", [reading(1, day(0), model, r_5=1) for model in ("mc1", "KA7", None)])
     with monkeypatch.context() as patch:

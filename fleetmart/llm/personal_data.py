@@ -18,6 +18,27 @@ from fleetmart.llm.documents import text_or_empty
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 40, 20
 _SUPPORT, _DOUBT = 0.35, 0.3
 _MARK, _STAND_IN = "\x01", "\x02"
+# The characters of an IBAN, and the countries that have registered that length under ISO 13616.
+_ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -75,6 +96,13 @@ def _is_account(match: Column) -> Column:
     return _let(F.replace(match, F.lit(" ")), lambda code: F.length(code).between(15, 34) & passes_mod_97(code))
 
 
+def _account_pattern() -> str:
+    """An IBAN, packed or in fours. Its country's length keeps out a word or amount that looks like one more group."""
+    known = (f"(?:{lands})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, lands in _ACCOUNT_LENGTHS.items())
+    other = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 def _is_issuable(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000")
 
@@ -119,8 +147,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        pattern=r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)"
-        r"(?![A-Za-z0-9])",
+        pattern=_account_pattern(),
         confirm=_is_account,
         score=0.7,
         supporting="iban|account|bank|transfer|bic",

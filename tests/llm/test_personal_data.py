@@ -75,6 +75,14 @@ def test_checksums_confirm_accounts(spark):
     assert "iban" not in [span.kind for span in wrong]
 
 
+def test_an_account_ends_at_the_length_of_its_country(spark):
+    accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "MU17 BOMM 0101 1010 3030 0200 000M UR"]
+    cases = [(account, after) for account in accounts for after in ("", " BANK", " 250 EUR", " 2024", f" {account}")]
+    for (account, after), spans in zip(cases, spans_of(spark, *map("".join, cases))):
+        found = [(account + after)[span.start : span.end] for span in spans if span.kind == "iban"]
+        assert found == [account] * (1 + (account in after))
+
+
 def test_context_moves_scores_and_decides_only_the_doubtful_kinds(spark):
     (raised,), (plain,), (lowered,), *others = spans_of(
         spark,

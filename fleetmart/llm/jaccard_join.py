@@ -33,7 +33,7 @@ from fleetmart.llm.arrays import as_lists, offsets_of, ranges, run_starts
 from fleetmart.llm.components import smallest_connected
 from fleetmart.llm.documents import by_id, join_findings, kept_rows, row_key
 from fleetmart.llm.tasks import map_slices, spans_of_size, stage, with_computed
-from fleetmart.sources.workspace import release
+from fleetmart.sources.workspace import release, releasing_intermediates
 
 _TILE_SHINGLES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 17
@@ -60,26 +60,14 @@ def jaccard_classes(
     steps, least = _comparison_steps(threshold, tolerance), Fraction(threshold).limit_denominator(10**6)
     step_values = minhash.STEP_BANDS * minhash.BAND_VALUES
     prune = partial(_prune, [minhash.least_matches(least, tolerance, (at + 1) * step_values) for at in range(steps)])
-    sketches = _sketches(documents, shingle_words, steps * minhash.STEP_BANDS)
-    nodes = _distinct_sets(sketches)
-    cells = map_slices(_tiles(nodes, tile_nodes), "nodes array<long>, pairs binary", prune)
-    cells = stage(cells.withColumn("cell", F.monotonically_increasing_id()))
     verify = partial(_verify, least, shingle_words)
-    links = stage(map_slices(_with_texts(cells, nodes, documents), "node long, root long, links long", verify))
-    linked = _linked_nodes(nodes, links)
-    alone = F.isnull("class_size")
-    classes = stage(
-        sketches.join(linked, "digest", "left").select(
-            "doc_id",
-            F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
-            (alone | (F.col("keeper.row") == F.col("row"))).alias("kept"),
-            "text_key",
-        )
-    )
-    release(sketches, nodes, cells, links, linked)
-    return classes
+    with releasing_intermediates() as keep:
+        sketches = _sketches(documents, shingle_words, steps * minhash.STEP_BANDS)
+        nodes = _distinct_sets(sketches)
+        cells = map_slices(_tiles(nodes, tile_nodes), "nodes array<long>, pairs binary", prune)
+        cells = stage(cells.withColumn("cell", F.monotonically_increasing_id()))
+        links = stage(map_slices(_with_texts(cells, nodes, documents), "node long, root long, links long", verify))
+        return keep(stage(_classes_of_rows(sketches, _linked_nodes(nodes, links))))
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
@@ -228,3 +216,16 @@ def _linked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     linked = stage(members.join(classes, "root").select("digest", "n_links", "class_size", "keeper"))
     release(members, classes)
     return linked
+
+
+def _classes_of_rows(sketches: DataFrame, linked: DataFrame) -> DataFrame:
+    """Every row takes the class of its shingle set, or is a class of its own."""
+    alone = F.isnull("class_size")
+    return sketches.join(linked, "digest", "left").select(
+        "doc_id",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (alone | (F.col("keeper.row") == F.col("row"))).alias("kept"),
+        "text_key",
+    )

@@ -11,7 +11,9 @@ from fleetmart.errors import ValidationError
 from fleetmart.llm import minhash, queries
 from fleetmart.llm.components import smallest_connected
 from fleetmart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from fleetmart.sources.folders import Folder
 from fleetmart.sources.relations import small_table
+from fleetmart.sources.workspace import shared_folder
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, id_order, prose, with_clashing, words_of
 
@@ -60,6 +62,14 @@ def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3, 4, 6, 7, 8]
 
 
+def test_only_the_result_is_left_in_the_shared_folder(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.paths("intermediate-*"))
+    result = jaccard_classes(documents(spark, enumerate([prose(1, 100), prose(1, 99), prose(2, 100)])))
+    assert len(set(shared.paths("intermediate-*")) - before) == 1
+    assert rows_of(result, "doc_id", "class_id") == Counter([(0, 0), (1, 0), (2, 2)])
+
+
 def test_an_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 

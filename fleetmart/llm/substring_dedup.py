@@ -80,6 +80,8 @@ def repeated_passages(documents: DataFrame, first_length: int = 5, block_bytes:
     least twice in the corpus: ``length``, ``doc_id``, ``start`` (its first word, from 0), ``text``.
     Odd rows count as in ``remove_repeated_windows``.
     """
+    if first_length < 1:
+        raise ValidationError("Windows must have at least one word.")
     levels = small_table(documents.sparkSession, [], f"length int, {_PASSAGES}")
     passages, length = _whole_texts(documents), first_length
     while blocks := _block_count(passages, block_bytes):

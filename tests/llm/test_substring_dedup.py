@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from fleetmart.errors import ValidationError
 from fleetmart.llm import queries
 from fleetmart.llm.substring_dedup import remove_repeated_windows, repeated_passages
 from tests.comparison import assert_same_table, rows_of
@@ -64,3 +65,9 @@ def test_doubling_goes_on_until_no_candidate_survives(spark):
 def test_corpora_without_repeats(spark, texts):
     result = remove_repeated_windows(documents(spark, texts))
     assert rows_of(result, "doc_id", "n_words", "n_removed", "kept_text") == Counter(by_hand(texts, 20))
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_windows, repeated_passages])
+def test_a_window_without_words_is_refused(spark, operator):
+    with pytest.raises(ValidationError):
+        operator(documents(spark, [(1, "a a a")]), first_length=0)

@@ -14,6 +14,7 @@ from fleetmart.sources.workspace import work_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_REPLAYED_ROWS_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,14 @@ class Feed:
 
     @classmethod
     def replay(cls, table: DataFrame, batches: int = 3) -> Feed:
-        """Deliver a stored table as a new feed, for backfilling a streaming job from history."""
+        """Deliver a stored table as a new feed, for backfilling a streaming job from history.
+
+        Each task cuts its own rows into files, so nothing is shuffled.
+        """
         spark = table.sparkSession
         folder = work_folder(spark, "feed")
-        if table.rdd.getNumPartitions() <= max(batches, spark.sparkContext.defaultParallelism):
-            table = table.repartition(2 * batches)
-        table.write.parquet(folder)
+        rows_per_file = min(_REPLAYED_ROWS_PER_FILE, max(1, -(-table.count() // (2 * batches))))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         written = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
         return cls(folder, files_per_batch=max(1, -(-written // batches)))
 

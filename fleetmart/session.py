@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -34,6 +37,10 @@ _LOCAL_JVM_OPTIONS = (
 # Without its native library Hadoop starts chmod for every file and folder. This spares each start a helper process.
 QUICK_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
+# How many blocks rely on a setting that ``unless_chosen`` made, per session and key.
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWING = threading.Condition()
+
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """The session, with the library's SQL defaults filled in wherever it has made no choice itself."""
@@ -50,6 +57,29 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting within a block, if the session has made no choice itself.
+
+    Threads that ask for the same value share it until the last is done. One that asks for another waits till then.
+    """
+    with _BORROWING:
+        _BORROWING.wait_for(lambda: not _BORROWERS[spark, key] or spark.conf.get(key) == value)
+        if borrowed := _BORROWERS[spark, key] or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _BORROWERS[spark, key] += 1
+    try:
+        yield
+    finally:
+        if borrowed:
+            with _BORROWING:
+                _BORROWERS[spark, key] -= 1
+                if not _BORROWERS[spark, key]:
+                    del _BORROWERS[spark, key]
+                    _BORROWING.notify_all()
+                    spark.conf.unset(key)
+
+
 def build_session(
     app_name: str = "fleetmart", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import lru_cache, partial
@@ -37,6 +38,7 @@ from fleetmart.operators.merge import matching_rows, other_rows, within_key_rang
 from fleetmart.session import concurrently
 from fleetmart.sources.folders import Folder
 from fleetmart.sources.workspace import work_folder
+from fleetmart.sources.writer_options import file_per_folder, parquet_options
 
 _PERIOD = "period"
 # What Spark calls the partition of null.
@@ -53,11 +55,6 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
-# Hundreds of dictionaries, filled row by row, overflow the CPU caches. Zstandard finds the same repeats.
-_WIDE_COLUMNS = 400
-_WIDE_PARQUET = {
-    "compression": "zstd", "parquet.enable.dictionary": "false", "parquet.size.statistics.enabled": "false",
-}
 # On a local disk Hadoop puts a checksum file beside each file, which would double the many files of a date layout.
 # This is chosen per write, because the streams' state store needs the default. Other storage is not affected.
 _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -163,9 +160,10 @@ class Store:
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         if periods:
             writer = writer.options(**_NO_SIDE_FILES)
-        if len(columns) > _WIDE_COLUMNS and self._format == PARQUET:
-            writer = writer.options(**_WIDE_PARQUET)
-        writer.save(f"{self.root}/{folder}", partitionBy=levels or None)
+        if self._format == PARQUET:
+            writer = writer.options(**parquet_options(len(columns), dated=bool(periods)))
+        with file_per_folder(rows.sparkSession, len(columns)) if levels else nullcontext():
+            writer.save(f"{self.root}/{folder}", partitionBy=levels or None)
         return Snapshot(columns, list(partition_by), [folder], periods)
 
     def stage_append(self, name: str, rows: DataFrame, periods: Periods | None = None) -> Snapshot:

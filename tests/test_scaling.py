@@ -1,8 +1,13 @@
 """What keeps the memory and the shuffles of a task small as the tables grow."""
 
+import time
 from collections.abc import Callable
+from functools import partial
 
+from fleetmart.session import concurrently, unless_chosen
+from fleetmart.sources.store import Periods
 from fleetmart.streaming.feed import Feed
+from tests.comparison import rows_of
 
 
 def plans_run_by(spark, work: Callable[[], object]) -> str:
@@ -24,3 +29,26 @@ def plans_run_by(spark, work: Callable[[], object]) -> str:
 def test_a_replay_cuts_its_files_without_a_shuffle(spark):
     plans = plans_run_by(spark, lambda: Feed.replay(spark.range(1000, numPartitions=2)))
     assert "WriteFiles" in plans and "RoundRobinPartitioning" not in plans
+
+
+def test_a_date_layout_is_written_without_sorting_all_rows(spark, store):
+    # A hundred months are more than a task keeps files open for.
+    rows = spark.range(300, numPartitions=1).selectExpr("id", "add_months(DATE '2018-01-05', int(id % 100)) AS day")
+    plans = plans_run_by(spark, lambda: store.write("rows", rows, periods=Periods("day")))
+    assert "WriteFiles" in plans and ") Sort" not in plans
+    assert rows_of(store.read("rows")) == rows_of(rows) and len(store.read("rows").inputFiles()) == 100
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_borrowed_setting_holds_for_its_block_and_yields_to_a_choice(spark):
+    session, key = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+
+    def seen(value: str) -> str:
+        with unless_chosen(session, key, value):
+            time.sleep(0.05)
+            return session.conf.get(key)
+
+    assert concurrently(session, *(partial(seen, value) for value in "80808")) == list("80808")
+    assert session.conf.get(key, None) is None
+    session.conf.set(key, "3")
+    assert seen("8") == session.conf.get(key) == "3"

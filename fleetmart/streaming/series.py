@@ -32,6 +32,8 @@ COUNTER_ALERTS = "counter_alerts"
 
 _DAY = "observation_date"
 _SERIES = [*DRIVE, "variable"]
+# Counter values compress so well that adaptive execution would give a task millions of them to sort.
+_VALUES_PER_TASK = 500_000
 
 
 def track_current_features(
@@ -105,9 +107,9 @@ def _steps_since(known: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     ``is_new`` marks the steps with an arrival on either day.
     """
-    since = arrivals.groupBy(*_SERIES).agg(F.min(_DAY).alias("since"))
     values = known.withColumn("arrived", F.lit(False)).unionByName(arrivals.withColumn("arrived", F.lit(True)))
-    days = values.join(since, _SERIES).groupBy(*_SERIES, "since", _DAY).agg(
+    tasks = max(values.sparkSession.sparkContext.defaultParallelism, -(-values.count() // _VALUES_PER_TASK))
+    days = values.repartition(tasks, *_SERIES).groupBy(*_SERIES, _DAY).agg(
         F.max("value").alias("value"), F.bool_or("arrived").alias("arrived")
     )
     in_order = Window.partitionBy(*_SERIES).orderBy(_DAY)
@@ -115,8 +117,9 @@ def _steps_since(known: DataFrame, arrivals: DataFrame) -> DataFrame:
         "before": F.lag(F.struct(_DAY, "value")).over(in_order),
         "is_new": F.col("arrived") | F.lag("arrived", default=False).over(in_order),
         "is_latest": F.lead(_DAY).over(in_order).isNull(),
+        "reached": F.bool_or("arrived").over(in_order),
     })
-    return steps.where(F.col(_DAY) >= F.col("since")).drop("since", "arrived")
+    return steps.where("reached").drop("reached", "arrived")
 
 
 def _stage_steps(store: Store, steps: DataFrame, revises: bool) -> dict[str, Snapshot]:

@@ -6,8 +6,9 @@ from functools import partial
 
 from fleetmart.session import concurrently, unless_chosen
 from fleetmart.sources.store import Periods
+from fleetmart.streaming import series
 from fleetmart.streaming.feed import Feed
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 
 def plans_run_by(spark, work: Callable[[], object]) -> str:
@@ -52,3 +53,18 @@ def test_a_borrowed_setting_holds_for_its_block_and_yields_to_a_choice(spark):
     assert session.conf.get(key, None) is None
     session.conf.set(key, "3")
     assert seen("8") == session.conf.get(key) == "3"
+
+
+def test_counter_steps_get_more_tasks_as_the_values_grow(spark, monkeypatch):
+    monkeypatch.setattr(series, "_VALUES_PER_TASK", 50)
+    values = spark.range(400).selectExpr(
+        "id % 40 AS disk_id",
+        "'MC1' AS model_code",
+        "'R_5' AS variable",
+        "date_add(DATE '2018-01-01', int(id / 40)) AS observation_date",
+        "id AS value",
+    )
+    steps = series._steps_since(values.where("value != 281"), values.where("value = 281"))
+    assert plan_of(steps).count("Exchange") == 1 and steps.rdd.getNumPartitions() == 8
+    expected = [(281, 241, True), (321, 281, True), (361, 321, False)]
+    assert sorted(rows_of(steps.selectExpr("value", "before.value AS earlier", "is_new")).elements()) == expected

@@ -7,8 +7,10 @@ generation, which Spark abandons beyond a hundred fields.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from fleetmart.operators.sets import union_all
 # Output column -> SQL expression; one such mapping describes one output row.
 Fields = Mapping[str, str]
 
+# The Arrow batches whose cells are counted together.
+_TALLIED_BATCHES = 4
+
 
 def variable_label(column: str) -> str:
     """The SQL literal by which reports name a column."""
@@ -44,6 +49,28 @@ def unpivot(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> Dat
     return stack(rows, keep, [{"variable": variable_label(name), "value": quoted(name)} for name in columns])
 
 
+def tally_cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The filled cells of ``unpivot``, with equal ones of nearby rows merged and counted in ``cells``.
+
+    Nothing is shuffled, so a value can appear many times. Later steps then handle one wide decimal
+    where a column had thousands of equal ones.
+    """
+    schema = unpivot(rows, keep, columns).withColumn("cells", F.lit(0).cast("bigint")).schema.toNullable()
+    value_type, at_once = schema["value"].dataType.simpleString(), _TALLIED_BATCHES
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, at_once)):
+            table = pa.Table.from_batches(some)
+            for name in columns:
+                filled = table.select([*keep, name]).filter(table[name].is_valid())
+                counts = filled.group_by([*keep, name], use_threads=False).aggregate([([], "count_all")])
+                own = [pa.repeat(name.upper(), len(counts)), counts[name], counts["count_all"]]
+                yield from pa.table([*(counts[key] for key in keep), *own], names=schema.names).to_batches()
+
+    values = (f"CAST({quoted(name)} AS {value_type}) AS {quoted(name)}" for name in columns)
+    return rows.selectExpr(*map(quoted, keep), *values).mapInArrow(tally, schema)
+
+
 def split_evenly(items: Sequence, size: int) -> list[Sequence]:
     """The items in as few parts of at most ``size`` as possible, all about equally long."""
     count = -(-len(items) // size)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import all_present
 from fleetmart.functions.numeric import excess, rounded_percent
-from fleetmart.operators.columnwise import unpivot
+from fleetmart.operators.columnwise import tally_cells, unpivot
 from fleetmart.operators.merge import join_nulls_equal, other_rows
 from fleetmart.operators.ranking import running_totals, top_per_group
 from fleetmart.sources.workspace import materialize
@@ -124,10 +124,11 @@ def histogram(rows: DataFrame, by: Sequence[str], columns: Sequence[str], bins:
 
     A value on an edge belongs to the upper bucket and the maximum to the last. ``by`` names periods,
     so the bounds of a first pass are few enough to broadcast, and only bucket totals are shuffled.
-    Doubles place a value unless it lies within their error of an edge.
+    Doubles place a value unless it lies within their error of an edge. The rows are read once, and
+    both passes run over their tallied cells.
     """
     series = [*by, "variable"]
-    cells = unpivot(rows, by, columns).dropna(subset="value")
+    cells = materialize(tally_cells(rows, by, columns))
     value, low, high = map(F.col, ("value", "low", "high"))
     bounds = cells.groupBy(*series).agg(F.min(value).alias("low"), F.max(value).alias("high")).withColumns({
         "start": low.cast("double"),
@@ -143,7 +144,7 @@ def histogram(rows: DataFrame, by: Sequence[str], columns: Sequence[str], bins:
     )
     bounded = join_nulls_equal(cells, F.broadcast(materialize(bounds)), series)
     return bounded.groupBy(*series, bucket.cast("int").alias("bucket")).agg(
-        F.min(value).alias("bin_min"), F.max(value).alias("bin_max"), F.count("*").alias("row_count")
+        F.min(value).alias("bin_min"), F.max(value).alias("bin_max"), F.sum("cells").alias("row_count")
     )
 
 

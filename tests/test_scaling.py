@@ -4,6 +4,8 @@ import time
 from collections.abc import Callable
 from functools import partial
 
+from fleetmart.operators.columnwise import tally_cells
+from fleetmart.operators.statistics import histogram
 from fleetmart.session import concurrently, unless_chosen
 from fleetmart.sources.store import Periods
 from fleetmart.streaming import series
@@ -68,3 +70,14 @@ def test_counter_steps_get_more_tasks_as_the_values_grow(spark, monkeypatch):
     assert plan_of(steps).count("Exchange") == 1 and steps.rdd.getNumPartitions() == 8
     expected = [(281, 241, True), (321, 281, True), (361, 321, False)]
     assert sorted(rows_of(steps.selectExpr("value", "before.value AS earlier", "is_new")).elements()) == expected
+
+
+def test_a_histogram_reads_its_rows_once_and_buckets_equal_cells_together(spark):
+    rows = spark.range(900, numPartitions=1).selectExpr(
+        "int(NULL) AS year", "CAST(nullif(id % 3, 0) AS DECIMAL(38, 6)) AS x", "CAST(NULL AS DECIMAL(38, 6)) AS y"
+    )
+    assert rows_of(tally_cells(rows, ["year"], ["x", "y"])) == {(None, "X", 1, 300): 1, (None, "X", 2, 300): 1}
+    buckets = []
+    plans = plans_run_by(spark, lambda: buckets.extend(histogram(rows, ["year"], ["x", "y"]).collect()))
+    assert plans.count(") Range") == 1
+    assert {row.bucket: row.row_count for row in buckets} == {1: 300, 40: 300}

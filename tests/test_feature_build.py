@@ -259,3 +259,11 @@ def test_a_new_day_relabels_old_rows_without_rewriting_them(spark, store, inputs
     assert all(before < set(store.read(name).inputFiles()) for name, before in files.items())
     assert "label_status" not in store.read("features_rn").columns
     assert_equals_a_full_build(store, later)
+
+
+def test_a_build_takes_as_many_tasks_as_its_sorted_cells_need(store, inputs, full_table, monkeypatch):
+    cells, asked = full_table.num_rows * full_table.num_columns, []
+    monkeypatch.setattr("fleetmart.plans.features.table._SORTED_CELLS_PER_TASK", -(-cells // 10))
+    monkeypatch.setattr(build, "wide_feature_table", lambda days, failures, spec, tasks, scope: asked.append(tasks))
+    assert build_features(store, inputs, BuildOptions(validate_only=True), SPEC).exit_code == 0
+    assert asked == [10]

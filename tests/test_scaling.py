@@ -1,11 +1,13 @@
 """What keeps the memory and the shuffles of a task small as the tables grow."""
 
+import re
 import time
 from collections.abc import Callable
 from functools import partial
 
 from fleetmart.operators.columnwise import tally_cells
 from fleetmart.operators.statistics import histogram
+from fleetmart.plans.features.validation import grain_figures
 from fleetmart.session import concurrently, unless_chosen
 from fleetmart.sources.store import Periods
 from fleetmart.streaming import series
@@ -81,3 +83,19 @@ def test_a_histogram_reads_its_rows_once_and_buckets_equal_cells_together(spark)
     plans = plans_run_by(spark, lambda: buckets.extend(histogram(rows, ["year"], ["x", "y"]).collect()))
     assert plans.count(") Range") == 1
     assert {row.bucket: row.row_count for row in buckets} == {1: 300, 40: 300}
+
+
+def test_unique_keys_are_proved_by_their_hashes_and_repeats_are_counted_exactly(spark):
+    days = spark.range(400).selectExpr(
+        "sha2(string(id), 256) AS smart_daily_key",
+        "string(id % 2) AS ssd_key",
+        "date_add(DATE '1969-10-01', int(id / 2)) AS observation_date",
+    )
+    figures = {}
+    plans = plans_run_by(spark, lambda: figures.update(grain_figures(days)))
+    assert figures == {"rows": 400, "drives": 2, "duplicate_key": 0, "duplicate_drive_day": 0}
+    assert "hashpartitioning" in plans and not re.search(r"hashpartitioning\(smart_daily_key", plans)
+    unkeyed = spark.sql("VALUES (NULL, '0', NULL), ('new', NULL, DATE '2018-01-01')")
+    spoiled = days.union(days.where("ssd_key = '1'")).union(unkeyed)
+    assert grain_figures(spoiled) == {"rows": 602, "drives": 2, "duplicate_key": 201, "duplicate_drive_day": 202}
+    assert set(grain_figures(days.limit(0)).values()) == {0}

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetmart.functions.records import checksum
 from fleetmart.functions.sql_text import quoted
 
+_HASHED_PER_SCAN = 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Repeats stay."""
@@ -46,14 +48,27 @@ def multiset_differences(expected: DataFrame, copies: Mapping[str, DataFrame], c
     )
 
 
-def content_totals(rows: DataFrame, by: Sequence[str], columns: Sequence[str], **flags: Column) -> DataFrame:
+def content_totals(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], keys: Sequence[str] = (), **flags: Column
+) -> DataFrame:
     """Per group: ``content``, which is equal for equal multisets of rows, and the rows with each flag.
 
-    It is the row count and the sum of the rows' 64-bit checksums, so no row is shuffled.
+    It is the row count and the sums of both halves of the rows' 64-bit checksums, so no row is shuffled.
+    Given the ``keys`` that identify a row, the other columns are hashed a few at a time, each time with
+    the keys. The JVM would not compile the code of one scan of them all, and interprets it slowly.
     """
-    digests = rows.select(*by, checksum(columns).alias("_checksum"), *(flags[name].alias(name) for name in flags))
-    content = F.struct(F.count("*").alias("rows"), F.sum(F.col("_checksum").cast("decimal(38,0)")).alias("checksums"))
-    return digests.groupBy(*by).agg(content.alias("content"), *(F.count_if(name).alias(name) for name in flags))
+    others = [name for name in columns if name not in keys]
+    scans = max(1, -(-len(others) // _HASHED_PER_SCAN)) if keys else 1
+
+    def digests(scan: int) -> DataFrame:
+        once = {name: F.lit(False) if scan else flag for name, flag in {"_counts": F.lit(True), **flags}.items()}
+        own = checksum([*keys, *others[scan::scans]], scan).alias("_checksum")
+        return rows.select(*by, own, *(flag.alias(name) for name, flag in once.items()))
+
+    high, low = (F.sum(F.shiftright(F.shiftleft("_checksum", bits), 32)) for bits in (0, 32))
+    content = F.struct(F.count_if("_counts").alias("rows"), high.alias("high"), low.alias("low"))
+    totals = (content.alias("content"), *(F.count_if(name).alias(name) for name in flags))
+    return union_all(map(digests, range(scans))).groupBy(*by).agg(*totals)
 
 
 def same_rows(tables: Sequence[DataFrame], columns: Sequence[str]) -> bool:

@@ -131,7 +131,8 @@ def _routed_source(readings: DataFrame) -> DataFrame:
 
 
 def _source_totals(source: DataFrame) -> list[Row]:
-    return content_totals(source, ["destination", "source_year"], source.drop("destination").columns).collect()
+    columns = source.drop("destination").columns
+    return content_totals(source, ["destination", "source_year"], columns, RECORD_KEY).collect()
 
 
 def _test_routing(store: Store, readings: DataFrame, source_totals: list[Row] | None = None) -> DataFrame:
@@ -161,7 +162,7 @@ def _test_against_source(
     for table, (_, condition) in misplaced.items():
         rows = store.read(table)
         require_absent(rows, set(MEASURES) - set(columns), table)
-        totals.append(content_totals(rows, ["source_year"], columns, misplaced=condition).collect)
+        totals.append(content_totals(rows, ["source_year"], columns, RECORD_KEY, misplaced=condition).collect)
     expected, *found = concurrently(store.spark, *totals)
 
     results = []

@@ -43,6 +43,8 @@ EVENTS = "fct_failure_event_all"
 COHORT_EVENTS = "fct_failure_event_mc1"
 BY_MONTH = Periods("observation_date")
 
+# Blocks of 16 days.
+_BLOCK_BITS = 4
 _KEY_TESTS = ("duplicate_drive_day", "orphan_key", "lost_rows")
 _MEASURE_TESTS = ("no_measure", "unpaired_measure")
 _FACT_TESTS = {
@@ -236,6 +238,7 @@ def _findings_per_drive(star: dict[str, DataFrame]) -> DataFrame:
     """What each drive adds to every test of every fact. Its rows count against ``lost_rows``.
 
     Each fact is read once, and is reduced to one row per drive before it meets the drive dimension.
+    A block of a drive's days is shuffled as one row with a count for each, so its long key travels once.
     """
     facts = union_all([
         _fact_rows(star, DAILY, "observation_date", RETAINED_ATTRIBUTES),
@@ -246,12 +249,15 @@ def _findings_per_drive(star: dict[str, DataFrame]) -> DataFrame:
     known_dates = star[CALENDAR].select("date_key", F.lit(True).alias("dated")).distinct()
     known_drives = star[DRIVES].groupBy("ssd_key").agg(F.bool_and(is_cohort().eqNullSafe(True)).alias("in_cohort"))
     flags, rows = ("dated", *_MEASURE_TESTS), F.col("rows")
+    number = F.unix_date("day")
+    place = F.coalesce(F.pmod(number, F.lit(1 << _BLOCK_BITS)), F.lit(0))
+    repeats = sum((F.count_if(place == day) > 1).cast("int") for day in range(1 << _BLOCK_BITS))
     drives = (
         facts.join(known_dates, "date_key", "left")
-        .groupBy("table_name", "ssd_key", "day")
-        .agg(F.count("*").alias("rows"), *(F.count_if(flag).alias(flag) for flag in flags))
+        .groupBy("table_name", "ssd_key", F.shiftright(number, _BLOCK_BITS))
+        .agg(repeats.alias("repeats"), F.count("*").alias("rows"), *(F.count_if(flag).alias(flag) for flag in flags))
         .groupBy("table_name", "ssd_key")
-        .agg(F.count_if(rows > 1).alias("repeats"), *(F.sum(name).alias(name) for name in ("rows", *flags)))
+        .agg(*(F.sum(name).alias(name) for name in ("repeats", "rows", *flags)))
     )
     return drives.join(known_drives, "ssd_key", "left").select(
         "table_name",

@@ -1,4 +1,7 @@
-"""Which columns are missing, one at a time. These reports count nulls and shuffle only totals."""
+"""Which columns are missing, one at a time. These reports count nulls and shuffle only totals.
+
+With a ``weight`` column, each row stands for that many rows with the same nulls.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +15,18 @@ from fleetmart.functions.sql_text import quoted
 from fleetmart.operators.columnwise import aggregate_each, variable_label
 
 
-def filled_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def filled_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group and ``variable``: the group's ``rows``, and in how many the column is ``filled``."""
     items = [
-        {"variable": variable_label(name), "filled": f"count({quoted(name)})", "rows": "count(*)"} for name in columns
+        {"variable": variable_label(name), "filled": _count(quoted(name), weight), "rows": _count("1", weight)}
+        for name in columns
     ]
     return aggregate_each(rows, by, items, per_scan=40)
 
 
-def null_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def null_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """The columns that have nulls in a group, ranked by how many."""
-    counts = filled_counts(rows, by, columns).withColumn("null_rows", F.col("rows") - F.col("filled"))
+    counts = filled_counts(rows, by, columns, weight).withColumn("null_rows", F.col("rows") - F.col("filled"))
     ranking = Window.partitionBy(*by).orderBy(F.desc("null_rows"), "variable")
     return counts.where(F.col("null_rows") > 0).select(
         *by,
@@ -34,7 +38,7 @@ def null_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
 
 
 def pair_availability(
-    rows: DataFrame, by: Sequence[str], pairs: Mapping[int, tuple[str, str]], cohort: Column
+    rows: DataFrame, by: Sequence[str], pairs: Mapping[int, tuple[str, str]], cohort: Column, weight: str | None = None
 ) -> DataFrame:
     """How often the cohort delivers each attribute's raw (r) and normalised (n) value.
 
@@ -56,7 +60,7 @@ def pair_availability(
         ]
         others.append(elsewhere.alias(f"{member}_other_count"))
         unavailable.append(((size > 0) & (filled == 0) & (elsewhere > 0)).alias(f"{member}_structurally_unavailable"))
-    return _pair_counts(rows, by, pairs, cohort).groupBy(*by, "attribute_id").agg(
+    return _pair_counts(rows, by, pairs, cohort, weight).groupBy(*by, "attribute_id").agg(
         *own,
         agreeing.alias("same_missingness_count"),
         percent(agreeing, size).alias("same_missingness_percent"),
@@ -86,14 +90,21 @@ def absent_attributes(rows: DataFrame, period: str, pairs: Mapping[int, tuple[st
     )
 
 
-def _pair_counts(rows: DataFrame, by: Sequence[str], pairs: Mapping[int, tuple[str, str]], cohort: Column) -> DataFrame:
+def _count(sql: str, weight: str | None) -> str:
+    """The number of rows in which an expression is not null."""
+    return f"sum(if({sql} IS NULL, 0L, {quoted(weight)}))" if weight else f"count({sql})"
+
+
+def _pair_counts(
+    rows: DataFrame, by: Sequence[str], pairs: Mapping[int, tuple[str, str]], cohort: Column, weight: str | None = None
+) -> DataFrame:
     items = [
         {
             "attribute_id": str(attribute),
-            "rows": "count(*)",
-            "r": f"count({quoted(raw)})",
-            "n": f"count({quoted(normalised)})",
-            "agreeing": f"count_if(({quoted(raw)} IS NULL) = ({quoted(normalised)} IS NULL))",
+            "rows": _count("1", weight),
+            "r": _count(quoted(raw), weight),
+            "n": _count(quoted(normalised), weight),
+            "agreeing": _count(f"if(({quoted(raw)} IS NULL) = ({quoted(normalised)} IS NULL), 1, NULL)", weight),
         }
         for attribute, (raw, normalised) in pairs.items()
     ]

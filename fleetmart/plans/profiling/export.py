@@ -31,10 +31,10 @@ def export_telemetry_profile(exports: Store, readings: DataFrame, failures: Data
     reports = {
         "exact_duplicates": lambda: identity.identical_readings(readings),
         "pattern_failure_risk": lambda: missingness.signature_risk(readings, failures),
-        "null_counts_by_column": lambda: missingness.column_null_counts(readings),
+        "null_counts_by_column": lambda: missingness.null_counts_of(combinations),
         "null_patterns": lambda: missingness.ranked_combinations(combinations),
         "model_null_patterns": lambda: missingness.model_signatures(combinations),
-        "cohort_attribute_availability": lambda: missingness.cohort_availability(readings),
+        "cohort_attribute_availability": lambda: missingness.cohort_availability_of(combinations),
         "cohort_pattern_coverage": lambda: missingness.cohort_coverage(combinations),
         "top_disks": lambda: identity.busiest_disks(readings, failures),
         "disk_id_conflicts": lambda: identity.shared_disk_ids(readings),

@@ -57,6 +57,16 @@ def count_combinations(readings: DataFrame) -> DataFrame:
     return null_patterns.count_patterns(by_year(readings), [YEAR, "model_code"], COMBINATION_COLUMNS)
 
 
+def null_counts_of(counts: DataFrame) -> DataFrame:
+    """``column_null_counts`` from the counted combinations, without another pass over the readings."""
+    return missingness.null_counts(_as_nulls(counts), [YEAR], COMBINATION_COLUMNS, "row_count")
+
+
+def cohort_availability_of(counts: DataFrame) -> DataFrame:
+    """``cohort_availability`` from the counted combinations."""
+    return missingness.pair_availability(_as_nulls(counts), [YEAR], pairs_of(ATTRIBUTES), F.col("cohort"), "row_count")
+
+
 def ranked_combinations(counts: DataFrame) -> DataFrame:
     """Every combination of null columns with its rows."""
     return null_patterns.rank_patterns(_regroup(counts), [YEAR], COMBINATION_COLUMNS)
@@ -116,7 +126,10 @@ def followed_up(readings: DataFrame, failures: DataFrame) -> DataFrame:
 
 def signature_risk(readings: DataFrame, failures: DataFrame) -> DataFrame:
     """The failure rate of the cohort's hundred leading signatures against the year's baseline."""
-    return risk.pattern_risk(followed_up(readings, failures), [YEAR], SIGNATURE_COLUMNS, target_name(HORIZON))
+    # Only the nulls matter, and every join would copy a hundred wide decimals.
+    marks = (f"if({name} IS NULL, NULL, true) AS {name}" for name in SIGNATURE_COLUMNS)
+    marked = readings.selectExpr(*DRIVE, "observation_date", "source_date", *marks)
+    return risk.pattern_risk(followed_up(marked, failures), [YEAR], SIGNATURE_COLUMNS, target_name(HORIZON))
 
 
 def measure_risk(readings: DataFrame, failures: DataFrame) -> DataFrame:
@@ -124,6 +137,12 @@ def measure_risk(readings: DataFrame, failures: DataFrame) -> DataFrame:
     return risk.missingness_risk(followed_up(readings, failures), [YEAR], SIGNATURE_COLUMNS, target_name(HORIZON))
 
 
+def _as_nulls(counts: DataFrame) -> DataFrame:
+    """Each counted combination as a row that is null in the same columns as its readings."""
+    columns = (f"nullif(null_flags[{place}], true) AS {name}" for place, name in enumerate(COMBINATION_COLUMNS))
+    return counts.withColumn("cohort", is_cohort()).selectExpr(YEAR, "cohort", "row_count", *columns)
+
+
 def _signature_flags() -> Column:
     return F.slice("null_flags", len(DRIVE) + 1, len(SIGNATURE_COLUMNS)).alias("null_flags")
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,34 @@ def tally_cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) ->
     return rows.selectExpr(*map(quoted, keep), *values).mapInArrow(tally, schema)
 
 
+def count_pairs(rows: DataFrame, by: Sequence[str], pairs: Mapping[int, tuple[str, str]], label: str) -> DataFrame:
+    """Per group and pair of columns, numbered in ``label``: each filled ``a`` and ``b`` with its number of ``rows``.
+
+    Equal values of nearby rows are merged a column at a time, before Spark adds up their counts.
+    """
+    items = [{label: str(number), "a": quoted(a), "b": quoted(b), "rows": "0L"} for number, (a, b) in pairs.items()]
+    schema, at_once = stack(rows, by, items).schema.toNullable(), _TALLIED_BATCHES
+    types = [schema[side].dataType.simpleString() for side in "ab"]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, at_once)):
+            table = pa.Table.from_batches(some)
+            for number in pairs:
+                a, b = f"_a{number}", f"_b{number}"
+                filled = table.select([*by, a, b]).filter(pc.and_(table[a].is_valid(), table[b].is_valid()))
+                counts = filled.group_by([*by, a, b], use_threads=False).aggregate([([], "count_all")])
+                own = [pa.repeat(pa.scalar(number, pa.int32()), len(counts)), counts[a], counts[b], counts["count_all"]]
+                yield from pa.table([*(counts[key] for key in by), *own], names=schema.names).to_batches()
+
+    values = (
+        f"CAST({quoted(name)} AS {sql}) AS `_{side}{number}`"
+        for number, pair in pairs.items()
+        for side, name, sql in zip("ab", pair, types)
+    )
+    tallies = rows.selectExpr(*map(quoted, by), *values).mapInArrow(tally, schema)
+    return tallies.groupBy(*by, label, "a", "b").agg(F.sum("rows").alias("rows"))
+
+
 def split_evenly(items: Sequence, size: int) -> list[Sequence]:
     """The items in as few parts of at most ``size`` as possible, all about equally long."""
     count = -(-len(items) // size)

@@ -34,13 +34,18 @@ _FITS = "pair int, paired_rows bigint, covariance double, correlation double, sl
 
 
 def pairwise_stats(
-    rows: DataFrame, by: Sequence[str], pairs: Sequence[tuple[str, str]], flat_within: float = 0
+    rows: DataFrame,
+    by: Sequence[str],
+    pairs: Sequence[tuple[str, str]],
+    flat_within: float = 0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group and (a, b) in ``pairs``: sample covariance, correlation, the line of b on a and its ``direction``.
 
     ``pair`` is the position in that list. Each pair uses the rows where both of its columns are
     filled, to six decimals. What a constant column leaves undefined is null. A correlation within
     ``flat_within`` of zero has no direction. A task holds the sums of all groups that it meets.
+    With a ``weight`` column of positive whole numbers, each row stands for that many.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     firsts, seconds = (np.array([columns.index(name) for name in side]) for side in zip(*pairs))
@@ -52,7 +57,8 @@ def pairwise_stats(
         totals = defaultdict(int)
         for batch in batches:
             for key, part in _by_group(batch, by):
-                totals[key] += _pair_sums(part.select(columns), firsts, seconds)
+                for times, equal in _by_power_of_two(part, weight) if weight else [(1, part)]:
+                    totals[key] += times * _pair_sums(equal.select(columns), firsts, seconds)
         for key, sums in totals.items():
             starts = range(0, len(sums), _PAIRS_PER_ROW)
             parts = [(*key, start, [*map(str, sums[start : start + _PAIRS_PER_ROW].flat)]) for start in starts]
@@ -64,7 +70,8 @@ def pairwise_stats(
         fits = [(*group, pair, *_fit(*own)) for pair, own in enumerate(sums.reshape(-1, 6), first)]
         yield pa.record_batch(list(zip(*fits)), schema=fitted_rows)
 
-    values = rows.selectExpr(*by, *(f"CAST({quoted(name)} AS {MEASURE_TYPE}) AS {quoted(name)}" for name in columns))
+    exact = (f"CAST({quoted(name)} AS {MEASURE_TYPE}) AS {quoted(name)}" for name in columns)
+    values = rows.selectExpr(*by, *exact, *([quoted(weight)] if weight else []))
     direction = (
         F.when(F.col("correlation") > flat_within, "INCREASE_TOGETHER")
         .when(F.col("correlation") < -flat_within, "MOVE_OPPOSITELY")
@@ -86,6 +93,14 @@ def _by_group(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[tuple[tuple,
             yield tuple(key.values()), part if len(groups) == 1 else part.take(members.values)
 
 
+def _by_power_of_two(batch: pa.RecordBatch, weight: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each power of two with the rows whose weight contains it. Multiplying the limbs instead would round."""
+    weights = batch[weight].to_numpy()
+    for bit in range(int(weights.max()).bit_length()):
+        if len(members := np.flatnonzero(weights >> bit & 1)):
+            yield 1 << bit, batch.take(members)
+
+
 def _pair_sums(batch: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each pair of columns, over the rows that have both: their number, and the sums of a, b, aa, bb and ab."""
     filled, limbs = zip(*(limbs_of(column, _LIMB_BITS) for column in batch.columns))

@@ -85,12 +85,11 @@ def exact_summaries(cells: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_dependence(pairs: DataFrame, series: Sequence[str]) -> DataFrame:
+def rank_dependence(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     """Per series of filled ``a`` and ``b``: their distinct values, Spearman's correlation, and whether a determines b.
 
-    Equal pairs are counted first. Equal values share their mean rank, which comes from running counts.
+    ``counts`` is stored from ``count_pairs``. Equal values share their mean rank, which comes from running counts.
     """
-    counts = materialize(pairs.dropna(subset=["a", "b"]).groupBy(*series, "a", "b").agg(F.count("*").alias("rows")))
     ranked, rows = counts, F.col("rows")
     for side in ("a", "b"):
         values = counts.groupBy(*series, side).agg(F.sum(rows).alias("rows"), F.count("*").alias(f"partners_{side}"))

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.errors import ValidationError
-from fleetmart.operators.columnwise import stack
+from fleetmart.operators.columnwise import count_pairs
 from fleetmart.operators.merge import join_nulls_equal
 from fleetmart.operators.pair_moments import pairwise_stats
 from fleetmart.operators.statistics import rank_dependence
 from fleetmart.plans.profiling.missingness import YEAR, by_year
 from fleetmart.plans.telemetry.clean import is_cohort
 from fleetmart.schemas.telemetry import ATTRIBUTES, COHORT_ATTRIBUTES, MEASURES, pairs_of
+from fleetmart.sources.workspace import materialize
 
 _FLAT_WITHIN = 1e-9
 
@@ -54,13 +55,11 @@ def measure_pairs(readings: DataFrame, pair: tuple[str, str] | None = None) -> D
 
 def dependence_per_model(readings: DataFrame) -> DataFrame:
     """Per model and attribute, whether the normalised value follows the raw one in rank, in a line, or wholly."""
-    modelled, pairs = readings.withColumn("model_code", F.upper("model_code")), list(pairs_of(ATTRIBUTES).values())
-    series = ["model_code", "pair"]
-    values = stack(modelled, series[:1], [{"pair": str(pair), "a": a, "b": b} for pair, (a, b) in enumerate(pairs)], 8)
-    lines = pairwise_stats(modelled, series[:1], pairs)
-    return join_nulls_equal(rank_dependence(values, series), lines, series).select(
-        "model_code",
-        _of_pair(ATTRIBUTES).alias("attribute_id"),
+    modelled, series = readings.withColumn("model_code", F.upper("model_code")), ["model_code", "attribute_id"]
+    counts = materialize(count_pairs(modelled, ["model_code"], pairs_of(ATTRIBUTES), "attribute_id"))
+    lines = pairwise_stats(counts, series, [("a", "b")], weight="rows")
+    return join_nulls_equal(rank_dependence(counts, series), lines, series).select(
+        *series,
         "paired_rows",
         F.col("distinct_a").alias("distinct_raw"),
         F.col("distinct_b").alias("distinct_normalized"),

@@ -3,26 +3,46 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILE_PLACE = ("_file", "_row")
 
+_BLOCK = "shiftright(_row, 6)"
+_BIT = "shiftleft(1L, int(_row & 63))"
+
+
+def place_rows(scan: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan with their file and their number within it."""
+    source = scan.metadataColumn("_metadata")
+    return scan.withColumns(dict(zip(FILE_PLACE, (source["file_path"], source["row_index"]))))
+
 
 def with_file_places(rows: DataFrame) -> DataFrame | None:
-    """The rows with their Parquet file and their number within it; None unless each has a place of its own."""
+    """``place_rows`` for rows of any origin; None unless each has a place of its own."""
     try:
-        source = rows.metadataColumn("_metadata")
-        placed = rows.withColumns(dict(zip(FILE_PLACE, (source["file_path"], source["row_index"]))))
+        placed = place_rows(rows)
     except AnalysisException:
         return None
     found = count_places(placed).first()
     return placed if found.places == found.rows else None
 
 
-def count_places(placed: DataFrame, *by: str) -> DataFrame:
-    """Per group, its ``rows`` and their different ``places``, which are shuffled as bit masks of 64 rows each."""
-    blocks = placed.groupBy(*by, "_file", F.shiftright("_row", 6)).agg(
-        F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, int(_row & 63)))").alias("mask")
+def place_masks(placed: DataFrame, *by: Column | str) -> DataFrame:
+    """Per group, file and block of 64 places: the number of ``rows``, and their places as a bit mask."""
+    return placed.groupBy(*by, "_file", F.expr(_BLOCK).alias("_block")).agg(
+        F.count("*").alias("rows"), F.bit_or(F.expr(_BIT)).alias("_mask")
     )
-    return blocks.groupBy(*by).agg(F.sum("rows").alias("rows"), F.sum(F.bit_count("mask")).alias("places"))
+
+
+def count_places(placed: DataFrame, *by: str) -> DataFrame:
+    """Per group, its ``rows`` and their different ``places``."""
+    blocks = place_masks(placed, *by)
+    return blocks.groupBy(*by).agg(F.sum("rows").alias("rows"), F.sum(F.bit_count("_mask")).alias("places"))
+
+
+def without_places(scan: DataFrame, masks: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan outside some ``place_masks``. These are broadcast, so no row is shuffled."""
+    blocks = place_rows(scan).withColumn("_block", F.expr(_BLOCK))
+    marked = blocks.join(F.broadcast(masks.select("_file", "_block", "_mask")), ["_file", "_block"], "left")
+    return marked.where(f"(coalesce(_mask, 0L) & {_BIT}) = 0").drop(*FILE_PLACE, "_block", "_mask")

@@ -12,15 +12,22 @@ from fleetmart.operators.checks import check_unique
 from fleetmart.sources.workspace import materialize
 
 
+def with_wide(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows.withColumn(name, value)`` for a value that is computed from many columns.
+
+    The one-element explode keeps Spark from merging this step with the next. Their code in one method
+    could be too long for the JVM to compile.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def where_wide(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)`` for a condition over many columns that the first few usually settle.
 
     A filter decodes every column that it names before it starts, while a projection decodes only
-    those that it gets to. The one-element explode keeps Spark from merging the two again; other
-    filters and column pruning still pass through it.
+    those that it gets to. Other filters and column pruning still pass through it.
     """
-    judged = rows.withColumn("_met", condition).withColumn("_met", F.explode(F.array("_met")))
-    return judged.where("_met").drop("_met")
+    return with_wide(rows, "_met", condition).where("_met").drop("_met")
 
 
 def keep_measured_rows(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

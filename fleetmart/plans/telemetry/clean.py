@@ -10,20 +10,23 @@ Each all-years table is laid out by data year and month, and every year is also
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetmart.functions.nulls import any_present
 from fleetmart.operators.checks import grade, require_absent
-from fleetmart.operators.cleaning import in_cohort, keep_measured_rows, quarantine_empty_rows
+from fleetmart.operators.cleaning import in_cohort, keep_measured_rows, quarantine_empty_rows, with_wide
 from fleetmart.operators.sets import content_totals, reconcile
 from fleetmart.plans.telemetry.typed import BY_SOURCE_MONTH, data_year, record_id
 from fleetmart.schemas.telemetry import COHORT_MEASURES, COHORT_MODEL, MEASURES, RECORD_KEY, RETAINED_MEASURES
-from fleetmart.session import concurrently
+from fleetmart.session import concurrently, small_batches
 from fleetmart.sources.relations import small_table
 from fleetmart.sources.store import Snapshot, Store
 
@@ -58,7 +61,8 @@ def select_cohort(clean: DataFrame) -> DataFrame:
 def stage_routed(store: Store, readings: DataFrame) -> dict[str, Snapshot]:
     """Write each reading to the clean or the quarantine table, in a single pass."""
     pruned = prune_attributes(readings, RETAINED_MEASURES)
-    routed = _with_destination(pruned).withColumn("audit_reason", F.when(F.col("destination") != CLEAN, NO_MEASURES))
+    reason = F.when(F.col("destination") != CLEAN, NO_MEASURES)
+    routed = with_wide(pruned, "destination", _destination()).withColumn("audit_reason", reason)
     staged = store.stage("routed_readings", routed, ["destination", "source_year"], BY_SOURCE_MONTH)
     parts, nothing = store.split(staged), replace(staged, partition_by=["source_year"], folders=[])
     return {
@@ -93,12 +97,21 @@ def build_clean(store: Store, readings: DataFrame) -> None:
     store.commit(with_years(store, stage_routed(store, readings)))
 
 
-def build_tested_clean(store: Store, readings: DataFrame) -> DataFrame:
+def build_tested_clean(store: Store, readings: DataFrame, undecoded: DataFrame | None = None) -> DataFrame:
     """``build_clean``, and then its ``clean_test_report``. The source is totalled while the tables are written."""
-    totals, _ = concurrently(
-        store.spark, partial(_source_totals, _routed_source(readings)), partial(build_clean, store, readings)
-    )
-    return _test_routing(store, readings, totals)
+
+    def total_source() -> list[Row] | None:
+        try:
+            return _source_totals(_routed_source(undecoded or readings))
+        except Py4JJavaError as error:
+            # A file may hold a measure as a short decimal, which cannot be read as bytes.
+            if undecoded and "PARQUET_COLUMN_DATA_TYPE_MISMATCH" in str(error):
+                return None
+            raise
+
+    with small_batches(store.spark):
+        totals, _ = concurrently(store.spark, total_source, partial(build_clean, store, readings))
+    return _test_routing(store, readings, None if totals is None else undecoded, totals)
 
 
 def build_cohort(store: Store, clean: DataFrame) -> None:
@@ -111,9 +124,12 @@ def yearly_tables(store: Store, table: str) -> list[str]:
     return sorted(name for name in store.tables() if re.fullmatch(rf"{_stem(table)}_\d+", name))
 
 
-def clean_test_report(store: Store, readings: DataFrame) -> DataFrame:
-    """Prove year by year that routing lost and changed nothing, and that each row is on the right side."""
-    return _test_routing(store, readings)
+def clean_test_report(store: Store, readings: DataFrame, undecoded: DataFrame | None = None) -> DataFrame:
+    """Prove year by year that routing lost and changed nothing, and that each row is on the right side.
+
+    Given the same readings ``undecoded``, measures are compared as stored bytes, and as numbers only if those differ.
+    """
+    return _test_routing(store, readings, undecoded)
 
 
 def cohort_test_report(store: Store, clean: DataFrame) -> DataFrame:
@@ -122,23 +138,34 @@ def cohort_test_report(store: Store, clean: DataFrame) -> DataFrame:
     return _test_against_source(store, source, {COHORT: ("other_model", ~is_cohort().eqNullSafe(True))})
 
 
-def _with_destination(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("destination", F.when(any_present(RETAINED_MEASURES), CLEAN).otherwise(QUARANTINE))
+def _destination() -> Column:
+    return F.when(any_present(RETAINED_MEASURES), CLEAN).otherwise(QUARANTINE)
 
 
 def _routed_source(readings: DataFrame) -> DataFrame:
-    return _with_destination(prune_attributes(readings, RETAINED_MEASURES))
+    return prune_attributes(readings, RETAINED_MEASURES).withColumn("destination", _destination())
 
 
 def _source_totals(source: DataFrame) -> list[Row]:
-    columns = source.drop("destination").columns
-    return content_totals(source, ["destination", "source_year"], columns, RECORD_KEY).collect()
+    # The destination depends on every measure. Grouping by it would make each narrow scan read them all.
+    return content_totals(source, ["source_year"], source.columns, RECORD_KEY).collect()
 
 
-def _test_routing(store: Store, readings: DataFrame, source_totals: list[Row] | None = None) -> DataFrame:
+def _added_up(totals: Iterable[Row]) -> Counter:
+    """Each figure of some content totals, summed per year."""
+    sums = Counter()
+    for year in totals:
+        sums.update({(year.source_year, figure): value for figure, value in year.content.asDict().items()})
+    return sums
+
+
+def _test_routing(
+    store: Store, readings: DataFrame, undecoded: DataFrame | None, source_totals: list[Row] | None = None
+) -> DataFrame:
     measured = any_present(RETAINED_MEASURES)
     misplaced = {CLEAN: ("no_measure", ~measured), QUARANTINE: ("has_measure", measured)}
-    return _test_against_source(store, _routed_source(readings), misplaced, source_totals)
+    source = _routed_source(readings)
+    return _test_against_source(store, source, misplaced, undecoded and _routed_source(undecoded), source_totals)
 
 
 def _stem(table: str) -> str:
@@ -150,25 +177,31 @@ def _years_of(store: Store, table: str, snapshot: Snapshot) -> dict[str, Snapsho
 
 
 def _test_against_source(
-    store: Store, source: DataFrame, misplaced: Mapping[str, tuple[str, Column]], source_totals: list[Row] | None = None
+    store: Store,
+    source: DataFrame,
+    misplaced: Mapping[str, tuple[str, Column]],
+    undecoded: DataFrame | None = None,
+    source_totals: list[Row] | None = None,
 ) -> DataFrame:
     """Compare each table, and each of its yearly tables, with the source rows of that ``destination`` and year.
 
-    The source and every table are read once, for their content totals per year. Yearly tables that
-    are exactly the table's folders share its totals. Rows are only traced where something differs.
+    The source and every table are read once, for content totals per year that cover each row's destination. Yearly
+    tables that are exactly the table's folders share its totals. Rows are only traced if something differs.
     """
-    columns, stored = [name for name in source.columns if name != "destination"], store.tables()
-    totals = [lambda: source_totals or _source_totals(source)]
+    columns, stored = source.columns, store.tables()
+    read = store.read_undecoded if undecoded else store.read
+    totals = [lambda: source_totals or _source_totals(undecoded or source)]
     for table, (_, condition) in misplaced.items():
-        rows = store.read(table)
+        rows = read(table).withColumn("destination", F.lit(table))
         require_absent(rows, set(MEASURES) - set(columns), table)
         totals.append(content_totals(rows, ["source_year"], columns, RECORD_KEY, misplaced=condition).collect)
-    expected, *found = concurrently(store.spark, *totals)
+    with small_batches(store.spark):
+        expected, *found = concurrently(store.spark, *totals)
+    sound = _added_up(expected) == _added_up(chain(*found))
 
     results = []
     for (table, (test, _)), years in zip(misplaced.items(), found):
         yearly = {name: stored[name] for name in yearly_tables(store, table)}
-        sound = {year[:2] for year in years} == {year[1:] for year in expected if year.destination == table}
         comparisons = {
             "outputs": (sound, [table]),
             "years": (sound and yearly == _years_of(store, table, stored[table]), yearly),

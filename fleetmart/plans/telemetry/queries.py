@@ -28,7 +28,7 @@ from fleetmart.schemas.telemetry import (
 from fleetmart.session import concurrently
 from fleetmart.sources.csv_files import read_staged_csv, write_staged_csv
 from fleetmart.sources.landing import land_files
-from fleetmart.sources.relations import read_table, use_all_cores
+from fleetmart.sources.relations import read_table, read_undecoded, use_all_cores
 from fleetmart.sources.store import Store
 from fleetmart.sources.workspace import materialize, materialized, work_folder
 
@@ -325,8 +325,8 @@ def _typed_load(
 
 
 def _build_clean_layer(store: Store, data_dir: str) -> DataFrame:
-    readings = read_table(store.spark, data_dir, "smart_readings")
-    return record_tests(store, "clean_tests", clean.build_tested_clean(store, readings))
+    readings, undecoded = (read(store.spark, data_dir, "smart_readings") for read in (read_table, read_undecoded))
+    return record_tests(store, "clean_tests", clean.build_tested_clean(store, readings, undecoded))
 
 
 def _clean_and_failures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetmart.errors import ValidationError
+from fleetmart.functions.sql_text import quoted
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,13 @@ def undecoded_types(columns: Mapping[str, str]) -> dict[str, str]:
     return {name: "binary" if is_long_decimal(sql_type) else sql_type for name, sql_type in columns.items()}
 
 
+def read_undecoded(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` with the table's ``undecoded_types``."""
+    types = undecoded_types(dict(read_table(spark, data_dir, name).dtypes))
+    schema = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in types.items())
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_relation(spark: SparkSession, table: str | None = None, query: str | None = None) -> DataFrame:
     """A catalog table or view by name, or the result of a SELECT. Nothing runs until it is used."""
     if (table is None) == (query is None):

@@ -132,10 +132,17 @@ def clean_test_report(store: Store, readings: DataFrame, undecoded: DataFrame |
     return _test_routing(store, readings, undecoded)
 
 
-def cohort_test_report(store: Store, clean: DataFrame) -> DataFrame:
-    """Prove year by year that the cohort holds its clean readings, and no other model or measure."""
-    source = select_cohort(clean).withColumn("destination", F.lit(COHORT))
-    return _test_against_source(store, source, {COHORT: ("other_model", ~is_cohort().eqNullSafe(True))})
+def cohort_test_report(store: Store, clean: DataFrame, undecoded: DataFrame | None = None) -> DataFrame:
+    """Prove year by year that the cohort holds its clean readings, and no other model or measure.
+
+    ``undecoded`` serves as in ``clean_test_report``.
+    """
+    misplaced = {COHORT: ("other_model", ~is_cohort().eqNullSafe(True))}
+    return _test_against_source(store, _cohort_source(clean), misplaced, undecoded and _cohort_source(undecoded))
+
+
+def _cohort_source(clean: DataFrame) -> DataFrame:
+    return select_cohort(clean).withColumn("destination", F.lit(COHORT))
 
 
 def _destination() -> Column:

@@ -118,12 +118,13 @@ def _carry_changes(store: Store, readings: DataFrame, failures: DataFrame) -> Da
 
 
 def _test_layers(store: Store, readings: DataFrame, failures: DataFrame, summary: DataFrame) -> DataFrame:
-    tables = star.read_star(store)
+    tables = star.read_star(store, undecoded=True)
+    undecoded, undecoded_clean = map(store.read_undecoded, (typed.READINGS.name, clean.CLEAN))
     key_tests = star.star_key_test_report(tables, summary).withColumn("test", F.concat_ws("_", "test", "subject"))
     reports = {
-        "typed_tests": lambda: typed.typed_test_report({typed.READINGS: readings, typed.FAILURES: failures}),
-        "clean_tests": lambda: clean.clean_test_report(store, readings),
-        "cohort_tests": lambda: clean.cohort_test_report(store, store.read(clean.CLEAN)),
+        "typed_tests": lambda: typed.typed_test_report({typed.READINGS: undecoded, typed.FAILURES: failures}),
+        "clean_tests": lambda: clean.clean_test_report(store, readings, undecoded),
+        "cohort_tests": lambda: clean.cohort_test_report(store, store.read(clean.CLEAN), undecoded_clean),
         "star_tests": lambda: star.star_test_report(tables, summary),
         "star_key_tests": lambda: key_tests.drop("subject"),
     }
